@@ -115,12 +115,14 @@ class Transaction:
         self._connection = connection
 
     def execute(self, sql: str, *texts: str) -> None:
-        self._prepare(sql, texts).execute()
+        with closing(self._prepare(sql, texts)) as statement:
+            statement.execute()
 
     def first_row(self, sql: str, *texts: str) -> list:
-        result = self._prepare(sql, texts).executeQuery()
-        result.next()
-        return [result.getObject(at + 1) for at in range(result.getMetaData().getColumnCount())]
+        with closing(self._prepare(sql, texts)) as statement:
+            result = statement.executeQuery()
+            result.next()
+            return [result.getObject(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
     def has_schema(self, name: str) -> bool:
         return _lists(self._connection.getMetaData().getSchemas(), "TABLE_SCHEM", name)

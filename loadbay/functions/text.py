@@ -13,6 +13,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a ``select`` whose result is filtered later.
+
+    Spark moves a filter below a projection by repeating the expressions that it names, once for
+    each mention. It does not move one below a generator, so a costly split is then done once.
+    """
+    return F.explode(F.array(value))
+
+
 def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
@@ -35,3 +44,8 @@ def tidy(text: ColumnOrName) -> Column:
 def utf8_length(columns: Sequence[str]) -> Column:
     """The bytes that a row's text columns take together, a null counting 0."""
     return F.octet_length(F.concat_ws("", *columns))
+
+
+def digest(value: ColumnOrName) -> Column:
+    """Sixteen bytes that stand for a text or for bytes of any length, to compare and shuffle."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

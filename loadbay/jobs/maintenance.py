@@ -43,7 +43,7 @@ def compact_by_day(table: FolderTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
                 raise RuntimeError(f"row counts changed in the rewrite; {table.root} was kept")
             fragmented = [day for day in written if day.small_files > 1]
             if not fragmented:
-                return table.replace_files(pending, rows.schema, based_on)
+                return table.replace_files(pending, based_on)
         for day in fragmented:
             fewer = min(files[day.load_date] - 1, day.byte_count // file_bytes)
             files[day.load_date] = max(1, fewer)
@@ -109,7 +109,7 @@ def remove_copies(table: FolderTable, content: Sequence[str], removed: FolderTab
         key = f"before-{table.newest_load_key()}"
         count = removed.append(copies, key)
         if removed.has_load(key):
-            table.replace_files(pending, rows.schema, based_on)
+            table.replace_files(pending, based_on)
     return count
 
 

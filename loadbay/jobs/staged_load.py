@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import utf8_length
+from loadbay.functions.text import ColumnOrName, utf8_length
 from loadbay.operators.records import (
     CONTACT_FORMAT,
     RecordFormat,
@@ -59,14 +59,14 @@ def load_staged(area: StagingArea, loader: LineLoader) -> int:
     return area.drain(loader)
 
 
-def file_report(loader: LineLoader) -> DataFrame:
-    """What became of the lines of each ``source_file``, for a loader that keeps origins."""
+def file_report(loader: LineLoader, file: ColumnOrName = "source_file") -> DataFrame:
+    """What became of the lines of each ``file``, for a loader that keeps origins."""
     size = utf8_length(loader.record_format.fields).alias("bytes")
     loaded = loader.target.read().select("source_file", "dropped_text", size)
     quarantined = loader.quarantine.read().select("source_file", "reason")
     return (
         loaded.unionByName(quarantined, allowMissingColumns=True)
-        .groupBy("source_file")
+        .groupBy(file)
         .agg(
             F.count("bytes").alias("loaded_rows"),
             F.count("dropped_text").alias("truncated_rows"),

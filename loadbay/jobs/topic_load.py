@@ -16,7 +16,6 @@ from loadbay.operators.offsets import (
     first_rejects,
     saved_offsets,
     time_ranges,
-    within_ranges,
 )
 from loadbay.operators.records import (
     CONTACT_FORMAT,
@@ -127,7 +126,7 @@ class ScheduledConsumer:
             return 0
         decoded = self._decode(self.topic.read_ranges(self._open_ranges()))
         if self.on_error == "quarantine":
-            self.loader.quarantine.append(quarantine_rows(decoded), key)
+            self.loader.quarantine.append(quarantine_rows(decoded).distinct(), key)
             valid = accepted(decoded)
         else:
             valid = require_accepted(decoded, *POSITION)
@@ -181,7 +180,7 @@ def replay_time_range(topic: Topic, loader: MessageLoader, start: datetime, end:
     decoded = decode_messages(
         topic.read_ranges(time_ranges(topic.read(), start, end)), loader.record_format
     )
-    loader.quarantine.append(_not_stored(quarantine_rows(decoded), loader.quarantine))
+    loader.quarantine.append(_not_stored(quarantine_rows(decoded).distinct(), loader.quarantine))
     records = loader.records(accepted(decoded)).distinct()
     return loader.target.load(_not_stored(records, loader.target))
 

@@ -13,23 +13,23 @@ from loadbay.models.patterns import weighted_patterns, with_features
 
 def field_values(rows: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row of ``field_name`` and ``text`` for each value that is more than spaces."""
-    return rows.unpivot(list(kept), list(fields), "field_name", "text").where(has_text("text"))
+    named = [F.struct(F.lit(name).alias("field_name"), rows[name].alias("text")) for name in fields]
+    return rows.select(*kept, F.inline(F.array(*named))).where(has_text("text"))
 
 
 def text_shape(text: str) -> Column:
     """A few small numbers that describe a whole text, in any script."""
-
-    def count(characters: str, most: int) -> Column:
-        return F.least(F.length(F.regexp_replace(text, f"[^{characters}]+", "")), F.lit(most))
-
+    length = F.octet_length(text)
+    without_digits = F.octet_length(F.regexp_replace(text, "[0-9]+", ""))
+    without_spaces = F.octet_length(F.replace(text, F.lit(" ")))
     return F.array(
-        count("@", 1),
-        count("0-9", 10),
-        count(r"\p{L}", 8),
-        count(r"\s\xA0", 5),
-        count(",", 1),
-        count(r"+()\-.", 2),
-        F.regexp_like(text, F.lit(r"\A\s*[0-9]")).cast("int"),
+        F.least(length - without_digits, F.lit(10)),
+        F.least(length - without_spaces, F.lit(5)),
+        F.least(F.shiftright(without_digits, 2), F.lit(8)),
+        F.contains(text, F.lit("@")).cast("int"),
+        F.contains(text, F.lit(",")).cast("int"),
+        F.contains(text, F.lit(".")).cast("int"),
+        F.substring(F.ltrim(text), 1, 1).between("0", "9").cast("int"),
     )
 
 

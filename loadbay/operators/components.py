@@ -102,9 +102,10 @@ def _best_in_chunk(edges: pa.Table) -> pa.Table:
 def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Union-find on arrays: hook the higher root of each edge to the lower, then flatten."""
     root = np.arange(size)
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while ((above := root[root]) != root).any():
+            root = above
+        is_open = root[left] != root[right]
+        left, right = root[left[is_open]], root[right[is_open]]
     return root

@@ -21,7 +21,8 @@ from loadbay.operators.joins import lookup
 from loadbay.session import shuffle_partitions
 from loadbay.storage import materialize, materialize_counted, new_run_folder
 
-PAIRS_PER_BUCKET = 2048
+# Beyond about sixteen members, pairing them up makes more rows than masking finer blocks.
+PAIRS_PER_BUCKET = 256
 
 # The halves of two masked blocks are four blocks. These are the ways to mask two of those.
 _FINER_MASKS = """inline(array(
@@ -96,7 +97,8 @@ def _in_shared_buckets(signed: DataFrame, pairs_per_bucket: int) -> DataFrame:
     shared = buckets.where("pairs > 1").selectExpr(
         "bucket", f"can_refine AND pairs > {pairs_per_bucket:d} AS is_crowded"
     )
-    return lookup(signed.drop("can_refine"), shared, ["bucket"])
+    # Spark does not see that a text has dozens of roles, and might broadcast them as a small table.
+    return lookup(signed.drop("can_refine"), shared.hint("merge"), ["bucket"])
 
 
 def _paired(members: DataFrame) -> DataFrame:

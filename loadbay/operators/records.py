@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.text import ColumnOrName, quoted
+from loadbay.functions.text import ColumnOrName, computed_once, quoted
 from loadbay.schemas import CONTACT_FIELDS, POSITION
 
 
@@ -24,8 +24,8 @@ class RecordFormat:
     flattened: tuple[str, ...] = ()
 
     def __post_init__(self):
-        if len(self.delimiter) != 1 or self.delimiter in "\r\n":
-            raise ValueError("the delimiter must be one character, and not a line break")
+        if len(self.delimiter) != 1 or self.delimiter in " \r\n":
+            raise ValueError("the delimiter must be one character, and no space or line break")
 
     def sent_value(self, field: str) -> Column:
         """A field as it goes into a record. Null becomes empty, so that no field shifts."""
@@ -53,19 +53,18 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 def require_accepted(rows: DataFrame, *position: str) -> DataFrame:
     """Like ``accepted``, but a rejected row fails the job, with its reason and ``position``."""
-    # The optimizer drops a column that nothing reads, so the check is a filter. It also moves
-    # filters ahead of joins, onto rows that were never meant, but not one that names its task.
-    task = F.concat(F.lit("in task "), F.spark_partition_id())
-    message = F.concat_ws(" ", F.lit("malformed record:"), "reason", F.lit("at"), *position, task)
+    message = F.concat_ws(" ", F.lit("malformed record:"), "reason", F.lit("at"), *position)
+    # The optimizer drops a column that nothing reads, so the check is a filter.
     return rows.where(F.isnull(F.assert_true(F.isnull("reason"), message))).drop("reason")
 
 
 def encode_records(rows: DataFrame, record_format: RecordFormat = CONTACT_FORMAT) -> DataFrame:
     """Add each row's record as ``line_text``, and a ``reason`` if it could not be read back."""
-    content = F.concat(*map(record_format.sent_value, record_format.fields))
+    content = F.concat_ws("", *map(quoted, record_format.fields))
     reason = F.when(F.contains(content, F.lit(record_format.delimiter)), "delimiter_in_field")
-    reason = reason.when(has_line_break(content), "line_break_in_field")
-    return rows.withColumns({"line_text": record_format.line(), "reason": reason})
+    reason = reason.when(has_line_break("line_text"), "line_break_in_field")
+    lines = rows.withColumn("line_text", computed_once(record_format.line()))
+    return lines.withColumn("reason", reason)
 
 
 def unsendable_fields(
@@ -97,15 +96,16 @@ def parse_lines(
     """
     width = len(record_format.fields)
     count = F.array_size("_fields")
-    reason = F.when(F.isnull("line_text"), "null_value").when(count < width, "too_few_fields")
+    reason = F.when(F.isnull("_fields"), "null_value").when(count < width, "too_few_fields")
     columns = {name: F.get("_fields", at) for at, name in enumerate(record_format.fields)}
     if strict:
         reason = reason.when(count > width, "too_many_fields")
     else:
         surplus = F.array_join(F.slice("_fields", width + 1, count), record_format.delimiter)
         columns["dropped_text"] = F.when(count > width, surplus)
+    fields = F.split("line_text", re.escape(record_format.delimiter))
     return (
-        lines.withColumn("_fields", F.split("line_text", re.escape(record_format.delimiter)))
+        lines.withColumn("_fields", computed_once(fields))
         .withColumns({**columns, "field_count": count, "reason": reason})
         .drop("_fields")
     )
@@ -117,10 +117,10 @@ def decode_messages(
     """``parse_lines`` for message values, which must also be well-formed UTF-8."""
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     parsed = parse_lines(messages.withColumn("line_text", text), record_format, strict=strict)
-    reason = "IF(line_text IS NULL AND msg_value IS NOT NULL, 'invalid_utf8', reason)"
+    reason = "IF(field_count IS NULL AND msg_value IS NOT NULL, 'invalid_utf8', reason)"
     return parsed.withColumn("reason", F.expr(reason))
 
 
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
-    """Each rejected message once, with what it takes to find and repair it."""
-    return rejected(decoded).select(*POSITION, "msg_value", "reason", "field_count").distinct()
+    """The rejected messages, with what it takes to find and repair them."""
+    return rejected(decoded).select(*POSITION, "msg_value", "reason", "field_count")

@@ -3,9 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadbay.functions.types import fit
 from loadbay.jobs import csv_load
 from loadbay.jobs.maintenance import upsert
 from loadbay.operators import csv_headers, csv_types, downloads
@@ -16,7 +14,7 @@ from loadbay.operators.profiling import profile_columns
 from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import EMPLOYEE_COLUMNS, GENERATED_COLUMNS
 from loadbay.sinks.database import Database
-from loadbay.sources.csv_files import read_csv_files
+from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import read_table
 from loadbay.sources.landing import Landing, pack_downloads
 from loadbay.sources.urls import fetch_urls
@@ -27,9 +25,6 @@ STANDARD_NAMES = tuple(EMPLOYEE_COLUMNS)
 DECLARED_COLUMNS = EMPLOYEE_COLUMNS | {"badge_no": "bigint", "is_active": "boolean"}
 PACKED_COLUMNS = {"download_id": "bigint"} | DECLARED_COLUMNS
 
-# Files that are only landed to be loaded are cut at about the size of a Spark split.
-_LINES_PER_LOADED_FILE = 1_000_000
-
 
 def fetched_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     """Every download that succeeded."""
@@ -47,6 +42,13 @@ def _standard(files: CsvFiles) -> CsvFiles:
     return files.passing(csv_headers.unless_exactly(STANDARD_NAMES))
 
 
+def _land_and_read(files: CsvFiles, work: Workspace) -> DataFrame:
+    """Write the standard ones of the downloads as CSV files, and read those as text columns."""
+    landing = work.folder / "landing"
+    pack_downloads(files, STANDARD_NAMES, landing)
+    return read_csv(landing.spark, [str(landing)], PACKED_COLUMNS)
+
+
 def employee_csv_load(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -60,17 +62,10 @@ def employee_csv_load(
         csv_headers.unless_exactly(STANDARD_NAMES),
         work.namespace.table("refused_files"),
     )
-    landed = Landing(work.folder / "landing", _LINES_PER_LOADED_FILE).land(standard)
     target = work.namespace.target("emp_records")
-    csv_load.load_inferred(read_csv_files(landed), target, STANDARD_NAMES, load_time)
-    stored = target.read()
-    return stored.withColumns(
-        {
-            name: fit(F.col(name).cast("string"), EMPLOYEE_COLUMNS[name])
-            for name, stored_type in stored.drop(*GENERATED_COLUMNS).dtypes
-            if stored_type != EMPLOYEE_COLUMNS[name]
-        }
-    )
+    texts = _land_and_read(standard, work).drop("download_id")
+    csv_load.load_rows(texts, target, load_time=load_time)
+    return csv_types.apply_types(target.read(), EMPLOYEE_COLUMNS)
 
 
 def employee_csv_append(
@@ -89,17 +84,16 @@ def employee_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.embedded(Workspace.new(spark, "employee-database").folder / "database")
     target = database.target("mdm", "emp_records")
     typed = {"employee_id": "bigint", "salary": "double", "updated_at": "timestamp"}
-    columns = dict.fromkeys(STANDARD_NAMES, "string") | typed
-    csv_load.load_declared(_standard(fetched_files(spark, data_dir)), target, columns)
+    texts = _standard(fetched_files(spark, data_dir)).texts(STANDARD_NAMES)
+    csv_load.load_rows(texts, target, typed)
     return target.read().drop("date_created")
 
 
 def employee_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all standard files and read them under the declared types, each row with its origin."""
-    landing = Workspace.new(spark, "typed-scan").folder / "landing"
     recorded = CsvFiles.of_downloads(read_table(spark, data_dir, "csv_lines"))
-    pack_downloads(recorded, STANDARD_NAMES, landing)
-    return read_csv_files(landing).rows(PACKED_COLUMNS)
+    texts = _land_and_read(recorded, Workspace.new(spark, "typed-scan"))
+    return csv_types.apply_types(texts, PACKED_COLUMNS)
 
 
 def employee_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +130,9 @@ def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = current_employees(read_table(spark, data_dir, "emp_records"))
     table.replace(stored.drop(*GENERATED_COLUMNS))
     origin = ("download_id", "line_no")
-    lines = _standard(current_files(spark, data_dir)).rows(EMPLOYEE_COLUMNS, *origin)
-    newest = latest_per_key(
-        lines.dropna(subset="employee_id"), ["employee_id"], ["updated_at", *origin]
-    )
+    texts = _standard(current_files(spark, data_dir)).texts(STANDARD_NAMES, *origin)
+    lines = csv_types.apply_types(texts, EMPLOYEE_COLUMNS).dropna(subset="employee_id")
+    newest = latest_per_key(lines, ["employee_id"], ["updated_at", *origin])
     upsert(table, newest.drop(*origin), "employee_id", "updated_at")
     return table.read()
 

@@ -144,10 +144,10 @@ def stream_csv_autoload(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = work.folder / "downloads"
     pack_downloads(fetched_files(spark, data_dir), STANDARD_NAMES, recording, DEFAULT_LOTS)
     playback = Playback(recording)
-    target, refused = work.namespace.target("emp_records"), work.namespace.table("refused_files")
+    target = work.namespace.target("emp_records")
     for _ in playback.in_two_deliveries():
         loads.autoload_csv(
-            playback.folder, PACKED_COLUMNS, target, refused, work.runner(), playback.files_per_batch
+            playback.folder, PACKED_COLUMNS, target, work.runner(), playback.files_per_batch
         ).awaitTermination()
     return (
         target.read()

@@ -118,7 +118,8 @@ def topic_replay_time_range(
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of all contact messages that strict decoding rejects."""
     quarantine = Workspace.new(spark, "quarantine").namespace.table("quarantine")
-    quarantine.append(quarantine_rows(decode_messages(contact_topic(spark, data_dir).read())))
+    decoded = decode_messages(contact_topic(spark, data_dir).read())
+    quarantine.append(quarantine_rows(decoded).distinct())
     return quarantine.read().selectExpr(
         *ORIGIN, "hex(msg_value) AS value_hex", "reason", "field_count"
     )

@@ -92,7 +92,8 @@ class CatalogTable(FolderTable):
             raise ValueError(f"{self.identifier} exists, but is not stored in {self.root}")
         return location, list(self.spark.table(self.identifier).schema)
 
-    def _after_change(self) -> None:
+    def _adopt(self, schema: StructType) -> None:
+        super()._adopt(schema)
         self.register()
 
 
@@ -118,12 +119,6 @@ class CatalogTarget(CatalogTable):
         keyed = with_generated_columns(fold_names(rows), self.last_id(), load_time, order_by)
         return self.append(keyed, load_key, widen=widen)
 
-    def last_id(self) -> int:
-        """The highest stored key. Keys rise from load to load, so only the newest is read."""
-        load = self.newest_load()
-        highest = self.read_part(load).agg(F.max("id")).first()[0] if load else None
-        return highest or 0
-
 
 def _plain_name(name: str) -> str:
     if not (name.isascii() and name.isidentifier()) or name.startswith("_"):

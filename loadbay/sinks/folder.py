@@ -8,17 +8,26 @@ An append adds a load to the newest version, and a replacement starts the next v
 one writer at a time, and its file system must rename folders atomically, as checkpoints also need.
 """
 
+import json
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.operators.conform import align_columns
-from loadbay.storage import SharedPath, scratch_folder, unique_name, write_counted
+from loadbay.storage import SharedPath, scratch_folder, unique_name, write_measured
 
 _DIGITS = 8
 _NUMBER = "[0-9]" * _DIGITS
 
+# Each load notes the table's columns and highest key, so the next need not read rows to learn them.
+_NOTE = "_load.json"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing was stored."""
+
 
 class FolderTable:
     """A table in a folder. The first load fixes its columns."""
@@ -32,7 +41,7 @@ class FolderTable:
     def schema(self) -> StructType | None:
         """The table's columns, or None before it is provisioned or loaded."""
         if self._schema is None and (load := self.newest_load()):
-            self._schema = self.spark.read.parquet(str(load), recursiveFileLookup=True).schema
+            self._schema = StructType.fromJson(_read_note(load)["schema"])
         return self._schema
 
     def current_version(self) -> SharedPath:
@@ -52,12 +61,16 @@ class FolderTable:
         """Whether a change with this key was ever made, even if it has since been replaced."""
         return self.root.count_matches(f"v{_NUMBER}/{_NUMBER}-{_checked(load_key)}") > 0
 
+    def last_id(self) -> int:
+        """The highest ``id`` that was ever stored, even if its row has since been removed; or 0."""
+        load = self.newest_load()
+        return _read_note(load)["last_id"] if load else 0
+
     def provision(self, schema: StructType) -> None:
         """Create the table, empty, if it is missing. An existing one is left as it is."""
         if self.schema is None:
             self.current_version().make_folder()
-            self._schema = schema.toNullable()
-            self._after_change()
+            self._adopt(schema)
 
     def read(self) -> DataFrame:
         if self.schema is None:
@@ -82,12 +95,11 @@ class FolderTable:
         newest = self.newest_load()
         number = int(newest.name[:_DIGITS]) + 1 if newest else 1
         with scratch_folder(self.root) as pending:
-            count = write_counted(align_columns(rows, schema), pending)
+            count, highest_id = _write(align_columns(rows, schema), pending)
             if count or added:
-                self._require_unchanged(newest)
+                self._seal(pending, schema, highest_id, newest)
                 pending.move_to(self.current_version() / _load_name(number, load_key))
-                self._schema = schema
-                self._after_change()
+                self._adopt(schema)
         return count
 
     def replace(self, rows: DataFrame, load_key: str | None = None) -> None:
@@ -95,35 +107,48 @@ class FolderTable:
         if load_key is not None and self.has_load(load_key):
             return
         newest = self.newest_load()
-        with scratch_folder(self.root) as pending:
-            rows.write.parquet(str(pending))
-            self.replace_files(pending, rows.schema, newest, load_key)
-
-    def replace_files(
-        self,
-        files: SharedPath,
-        schema: StructType,
-        based_on: SharedPath | None,
-        load_key: str | None = None,
-    ) -> None:
-        """Move written files in as the next version, unless a load has come after ``based_on``."""
-        self._require_unchanged(based_on)
-        number = int(self.current_version().name[1:]) + 1
         with scratch_folder(self.root) as version:
-            files.move_to(version / _load_name(1, load_key))
-            version.move_to(self._version(number))
-        self._schema = schema.toNullable()
-        self._after_change()
+            files = version / _load_name(1, load_key)
+            _, highest_id = _write(rows, files)
+            self._seal(files, rows.schema, highest_id, newest)
+            self._start_version(version, rows.schema)
+
+    def replace_files(self, files: SharedPath, based_on: SharedPath | None) -> None:
+        """Move in files that were rewritten from the table as it was after the load ``based_on``."""
+        self._seal(files, self.schema, 0, based_on)
+        with scratch_folder(self.root) as version:
+            files.move_to(version / _load_name(1, None))
+            self._start_version(version, self.schema)
+
+    def _seal(
+        self, files: SharedPath, schema: StructType, highest_id: int, based_on: SharedPath | None
+    ) -> None:
+        note = {"schema": schema.toNullable().jsonValue(), "last_id": max(self.last_id(), highest_id)}
+        (files / _NOTE).write_text(json.dumps(note))
+        if str(self.newest_load()) != str(based_on):
+            raise ConcurrentWriteError(str(self.root))
+
+    def _start_version(self, version: SharedPath, schema: StructType) -> None:
+        version.move_to(self._version(int(self.current_version().name[1:]) + 1))
+        self._adopt(schema)
 
     def _version(self, number: int) -> SharedPath:
         return self.root / f"v{number:0{_DIGITS}d}"
 
-    def _require_unchanged(self, newest: SharedPath | None) -> None:
-        if str(self.newest_load()) != str(newest):
-            raise RuntimeError(f"another writer changed {self.root} meanwhile; nothing was stored")
+    def _adopt(self, schema: StructType) -> None:
+        """Called after every change, with the columns that the table has now."""
+        self._schema = schema.toNullable()
+
+
+def _write(rows: DataFrame, folder: SharedPath) -> tuple[int, int]:
+    """Write rows, and return their number and their highest ``id`` or 0."""
+    key = F.col("id") if ("id", "bigint") in rows.dtypes else F.lit(0)
+    measured = write_measured(rows, folder, count=F.count("*"), highest_id=F.max(key))
+    return measured["count"], measured["highest_id"] or 0
+
 
-    def _after_change(self) -> None:
-        """Lets a subclass follow the table's files and columns."""
+def _read_note(load: SharedPath) -> dict:
+    return json.loads((load / _NOTE).read_text())
 
 
 def _load_name(number: int, load_key: str | None) -> str:

@@ -1,36 +1,65 @@
-"""CSV files at any address that Spark can read."""
+"""CSV files at any address that Spark can read.
 
-from collections.abc import Sequence
+Files that share a header go through Spark's own reader, which needs no shuffle. Files whose headers
+may differ are read as lines, so that each can be matched by name or refused on its own.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from loadbay.functions.text import quoted
 from loadbay.operators.csv_rows import CsvFiles
-from loadbay.sources.text_files import read_lines
-from loadbay.storage import SharedPath
+from loadbay.sources.text_files import read_lines, watch_options
+from loadbay.storage import SharedPath, materialize
+
+# By default Spark would read a file with another header by position, and swap its values.
+_CHECKED_HEADER = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
 
 
-def read_uniform_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None = None, **options
+def read_csv(
+    spark: SparkSession, paths: Sequence[str], names: Iterable[str] | None = None, **options
 ) -> DataFrame:
-    """Files that all have one header, through Spark's own reader and with any of its options.
+    """The rows of files that all have the header ``names``, by default that of the first file.
 
-    Types are inferred unless a schema is given. A file whose header differs fails the read instead
-    of being read by position.
+    Columns are text unless ``options``, which are those of Spark's reader, ask it to infer types.
+    A file with another header fails the read.
     """
-    defaults = {"header": True, "enforceSchema": False, "inferSchema": schema is None}
-    return spark.read.options(**(defaults | options)).csv(list(paths), schema=schema)
+    reader = spark.read.options(**(_CHECKED_HEADER | options))
+    schema = None if names is None else _text_schema(names)
+    return _without_repeated_headers(reader.csv([str(path) for path in paths], schema=schema))
 
 
-def read_csv_files(*paths: SharedPath) -> CsvFiles:
-    """The files at or below the paths, whose headers may differ or be unusable."""
-    return csv_files_of(read_lines(*paths))
+def watch_csv(
+    folder: SharedPath, names: Iterable[str], files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_csv`` as a stream of the files that arrive in a folder."""
+    folder.make_folder()
+    reader = folder.spark.readStream.options(**(_CHECKED_HEADER | watch_options(files_per_batch)))
+    return _without_repeated_headers(reader.schema(_text_schema(names)).csv(str(folder)))
+
 
+def _text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
-def csv_files_of(lines: DataFrame) -> CsvFiles:
-    """The files behind the result of ``read_lines``, or behind one batch of ``watch_lines``."""
-    headers = describe_files(lines).select("source_file", "header")
+
+def _without_repeated_headers(rows: DataFrame) -> DataFrame:
+    """Drop the rows that spell the header again, as happens where files were joined end to end."""
+    if any(kind != "string" for _, kind in rows.dtypes):
+        return rows
+    same = [F.lower(quoted(name)).eqNullSafe(name.lower()) for name in rows.columns]
+    return rows.where(~reduce(and_, same))
+
+
+def read_csv_files(*paths: SharedPath) -> CsvFiles:
+    """The files at or below the paths, whose headers may differ or be unusable."""
+    lines = read_lines(*paths)
+    # Finding the headers takes a pass over all lines, which must not be repeated for every check.
+    headers = materialize(describe_files(lines).select("source_file", "header"))
     return CsvFiles.of("source_file", headers, lines.select("source_file", "line_text"))
 
 

@@ -11,13 +11,11 @@ from loadbay.operators.joins import lookup
 from loadbay.session import shuffle_partitions
 from loadbay.sources.csv_files import describe_files
 from loadbay.sources.text_files import read_lines, write_line_files
-from loadbay.storage import SharedPath, appearing_whole
+from loadbay.storage import SharedPath, appearing_whole, unmarked_writer
 
 # One task writes a whole file. At about a hundred bytes a line, this is a gigabyte.
 DEFAULT_LINES_PER_FILE = 10_000_000
 
-_PACKED_RUN_BITS = 12
-
 
 class Landing:
     """A folder with the files of the latest landing, one for each download.
@@ -65,25 +63,23 @@ class Landing:
         )
 
 
-def pack_downloads(files: CsvFiles, names: Sequence[str], folder: SharedPath, lots: int = 1) -> None:
-    """Write the downloads whose header is ``names`` as CSV files of even size.
+def pack_downloads(
+    files: CsvFiles, names: Sequence[str], folder: SharedPath, lots: int | None = None
+) -> None:
+    """Write the downloads whose header is ``names`` as CSV files, one for each task.
 
     Small downloads share a file and large ones are spread over many, so each line gets a first
-    column, ``download_id``. The files come in ``lots`` folders, each holding whole downloads.
+    column, ``download_id``. With ``lots``, they come in so many folders of whole downloads.
     """
-    per_lot = shuffle_partitions(folder.spark)
     lines = files.passing(unless_exactly(names)).data_lines()
-    rows = lines.selectExpr(
-        f"pmod(xxhash64(download_id), {lots:d}) AS lot",
-        f"pmod(xxhash64(download_id, line_no >> {_PACKED_RUN_BITS}), {per_lot}) AS file",
-        "line_no",
-        "concat(download_id, ',', line_text) AS line_text",
-    )
-    headers = folder.spark.range(0, lots * per_lot, numPartitions=1).select(
-        F.expr(f"id % {lots:d} AS lot"),
-        F.expr(f"id DIV {lots:d} AS file"),
-        F.lit(0).alias("line_no"),
-        F.lit(",".join(["download_id", *names])).alias("line_text"),
-    )
+    # The writer takes each line for one field, and the header for that field's name. No line holds
+    # a carriage return, so with that as the separator it writes both as they are.
+    line = F.concat_ws(",", "download_id", "line_text").alias(",".join(["download_id", *names]))
+    verbatim = {"sep": "\r", "quote": "", "ignoreTrailingWhiteSpace": False}
+    if lots is None:
+        writer = unmarked_writer(lines.select(line))
+    else:
+        lot = F.pmod(F.xxhash64("download_id"), lots).alias("lot")
+        writer = unmarked_writer(lines.select(lot, line)).partitionBy("lot")
     with appearing_whole(folder) as pending:
-        write_line_files(rows.unionByName(headers), pending, ["lot", "file"])
+        writer.options(header=True, **verbatim).csv(str(pending))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from loadbay.sources.text_files import read_lines
-from loadbay.storage import SharedPath, appearing_whole, unique_name
+from loadbay.storage import SharedPath, appearing_whole, unique_name, unmarked_writer
 
 _VISIBLE = "[!_.]*"
 
@@ -27,7 +27,7 @@ class StagingArea:
         entry = self.folder / (name or unique_name())
         if not entry.exists():
             with appearing_whole(entry) as pending:
-                lines.select("line_text").write.text(str(pending))
+                unmarked_writer(lines.select("line_text")).text(str(pending))
 
     def read(self, name: str | None = None) -> DataFrame:
         """The lines that were added under this name, or all that no load has taken up yet."""

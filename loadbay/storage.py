@@ -6,10 +6,10 @@ import os
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,16 @@ class SharedPath:
     def file_count(self) -> int:
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. An existing one is never replaced."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def glob(self, pattern: str) -> list[SharedPath]:
         """The paths below this one that match ``pattern``, in name order."""
         return [self._of_status(status) for status in self._matches(pattern)]
@@ -126,20 +136,26 @@ def new_run_folder(spark: SparkSession, label: str) -> SharedPath:
     return checkpoint_root(spark) / f"loadbay/{label}-{unique_name()}"
 
 
-def write_counted(rows: DataFrame, folder: SharedPath, counted: Column | None = None) -> int:
-    """Write ``rows`` as Parquet and count them, or those where ``counted`` holds, on the way."""
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer without the ``_SUCCESS`` file, for folders that nobody sees until they are whole."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
+def write_measured(rows: DataFrame, folder: SharedPath, **aggregates: Column) -> dict:
+    """Write ``rows`` as Parquet and compute the named aggregates on the way, in no extra pass."""
     observation = Observation()
-    count = F.count("*") if counted is None else F.count_if(counted)
-    rows.observe(observation, count.alias("rows")).write.parquet(str(folder))
-    return observation.get["rows"]
+    named = (value.alias(name) for name, value in aggregates.items())
+    unmarked_writer(rows.observe(observation, *named)).parquet(str(folder))
+    return observation.get
 
 
 def materialize_counted(
     rows: DataFrame, folder: SharedPath, counted: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """``materialize`` for loops, which also need a count to know when to stop."""
-    count = write_counted(rows, folder, counted)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), count
+    """``materialize`` for loops, with the number of rows, or of those where ``counted`` holds."""
+    count = F.count("*") if counted is None else F.count_if(counted)
+    measured = write_measured(rows, folder, count=count)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), measured["count"]
 
 
 def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
@@ -148,7 +164,7 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     This cuts the lineage, outlives any executor and tells the optimizer the true size.
     """
     folder = folder or new_run_folder(rows.sparkSession, "rows")
-    rows.write.parquet(str(folder))
+    unmarked_writer(rows).parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 

@@ -1,10 +1,14 @@
 """Tables of contacts that follow the contact topic."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.contacts import email_key
+from loadbay.functions.text import digest
 from loadbay.operators.employees import current_columns
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import latest_per_key
@@ -17,24 +21,18 @@ from loadbay.storage import materialize
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
 
-_SALTS = 256
-
 
 def load_distinct_contacts(
     messages: DataFrame, target: Target, runner: StreamRunner
 ) -> StreamingQuery:
     """Append each distinct valid record once, under whatever offsets it is sent again.
 
-    The state holds a digest of every record seen. Spark does not drop duplicates before the shuffle
-    in a stream, so the copies of a record are first thinned out in many tasks and then meet in one.
+    The state holds a digest of every record seen, so a batch costs the same however many came
+    before it.
     """
-    valid = accepted(decode_messages(messages)).selectExpr(
-        "msg_value",
-        "unhex(sha2(msg_value, 256)) AS digest",
-        f"pmod(hash(partition_id, msg_offset), {_SALTS}) AS salt",
-    )
-    distinct = valid.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"])
-    records = decode_messages(distinct).select(*CONTACT_FIELDS)
+    valid = accepted(decode_messages(_thinned_values(messages)))
+    digested = valid.select(digest("msg_value").alias("digest"), *CONTACT_FIELDS)
+    records = digested.dropDuplicates(["digest"]).drop("digest")
     target.provision(records.schema)
 
     def load(batch: DataFrame, load_key: str) -> None:
@@ -47,6 +45,20 @@ def load_distinct_contacts(
     return runner.start(records, load)
 
 
+def _thinned_values(messages: DataFrame) -> DataFrame:
+    """The message values, without those that are repeated among a few thousand neighbours.
+
+    In a stream Spark drops duplicates only after the shuffle, which would bring all copies of a
+    much repeated record to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch["msg_value"].unique()], schema=batch.schema)
+
+    return messages.select("msg_value").mapInArrow(thin, "msg_value binary")
+
+
 def latest_contacts_table(table: FolderTable) -> MergingTable:
     """One row for each ``email_key``, from its message with the latest time, then position."""
 

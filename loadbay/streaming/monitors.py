@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from loadbay.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
+from loadbay.functions.text import digest
 from loadbay.operators.intervals import activity_spans, count_following, merge_spans
 from loadbay.operators.joins import lookup
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat, decode_messages
 from loadbay.schemas import POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
+from loadbay.storage import cached
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
 
@@ -97,15 +99,15 @@ def check_deliveries(
     """Keep ``deliveries_table`` up to date: which queued contacts reached the topic in time?
 
     Both streams are logged by the digest of their record. Each batch then counts again, for the
-    records that it touches, in the stretch of the log that it can affect.
+    queued records that it touches, in the stretch of the log that it can affect.
     """
     queued = contacts.select(
-        F.unhex(F.sha2(CONTACT_FORMAT.line(), 256)).alias("digest"),
+        digest(CONTACT_FORMAT.line()).alias("digest"),
         F.unix_micros("created_at").alias("micros"),
         "contact_id",
     )
-    sent = messages.dropna(subset="msg_value").selectExpr(
-        "unhex(sha2(msg_value, 256)) AS digest", "unix_micros(msg_ts) AS micros", *POSITION
+    sent = messages.dropna(subset="msg_value").select(
+        digest("msg_value").alias("digest"), F.unix_micros("msg_ts").alias("micros"), *POSITION
     )
     table.provision(StructType.fromDDL(_DELIVERIES_SCHEMA))
     log, deliveries = FolderTable(runner.state / "events"), deliveries_table(table)
@@ -118,14 +120,17 @@ def check_deliveries(
         logged = log.read_part(log.newest_load())
         first, last = logged.agg(F.min("micros"), F.max("micros")).first()
         nearby = log.read().where(F.col("micros").between(first - reach, last + reach))
-        touched = lookup(nearby, logged.select("digest").distinct(), ["digest"])
-        counted = count_following(
-            touched.dropna(subset="contact_id").select("contact_id", "digest", "micros"),
-            touched.where("contact_id IS NULL").distinct(),
-            "digest",
-            within_seconds,
-        )
-        columns = "contact_id", "match_count", "timestamp_micros(first_micros) AS first_msg_ts"
-        deliveries.merge(counted.selectExpr(*columns), load_key)
+        awaited = nearby.dropna(subset="contact_id").select("digest").distinct()
+        affected = awaited.join(logged.select("digest").distinct(), "digest")
+        with cached(lookup(nearby, affected, ["digest"], "left_semi").distinct()) as events:
+            deliveries.merge(_count_deliveries(events, within_seconds), load_key)
 
     return runner.start(queued.unionByName(sent, allowMissingColumns=True), recount)
+
+
+def _count_deliveries(events: DataFrame, within_seconds: int) -> DataFrame:
+    queued = events.dropna(subset="contact_id").select("contact_id", "digest", "micros")
+    counted = count_following(queued, events.where("contact_id IS NULL"), "digest", within_seconds)
+    return counted.selectExpr(
+        "contact_id", "match_count", "timestamp_micros(first_micros) AS first_msg_ts"
+    )

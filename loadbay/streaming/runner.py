@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators.offsets import DEFAULT_INTERVAL
-from loadbay.session import default_settings, listing_settings
+from loadbay.session import default_settings
 from loadbay.storage import SharedPath
 
 # Takes a batch and a load key. After a failure the same batch comes again under the same key.
@@ -20,6 +20,8 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would cost a further lookup for each.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Let a small cached batch shrink to a few partitions, and so to a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -52,5 +54,5 @@ class StreamRunner:
             milliseconds = self.interval // timedelta(milliseconds=1)
             writer = writer.trigger(processingTime=f"{milliseconds} milliseconds")
         # A query copies the session's settings when it starts.
-        with default_settings(spark, _STREAM_SETTINGS | listing_settings(spark)):
+        with default_settings(spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=str(self.state / "checkpoint"))

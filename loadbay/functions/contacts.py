@@ -29,11 +29,11 @@ def clean_email(email: ColumnOrName) -> Column:
 def phone_key(phone: ColumnOrName) -> Column:
     """The last ten digits before any extension. Null if there are fewer, or only zeros."""
     digits = F.regexp_replace(phone, r"(?s)[xX].*|[^0-9xX]+", "")
-    last_ten = F.regexp_extract(F.right(digits, F.lit(10)), "[0-9]{10}", 0)
+    last_ten = F.regexp_extract(F.substr(digits, F.lit(-10)), "[0-9]{10}", 0)
     return F.nullif(null_if_empty(last_ten), F.lit(PLACEHOLDER_PHONE))
 
 
 def postal_code(tidy_address: ColumnOrName) -> Column:
     """The last word of a tidied address, if it is five digits."""
-    tail = F.right(tidy_address, F.lit(6))
+    tail = F.substr(tidy_address, F.lit(-6))
     return null_if_empty(F.regexp_extract(tail, r"\A ?([0-9]{5})\z", 1))

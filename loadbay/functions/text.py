@@ -1,5 +1,6 @@
 """Names and plain text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -36,6 +37,11 @@ def matches_fully(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
+def equals_in_any_case(text: ColumnOrName, expected: str) -> Column:
+    """Unlike a comparison in lower case, this stops at the first letter that differs."""
+    return matches_fully(text, f"(?iu){re.escape(expected)}")
+
+
 def tidy(text: ColumnOrName) -> Column:
     """One space for each run of white space and none at the ends. Null if nothing is left."""
     return null_if_empty(F.trim(F.regexp_replace(text, r"[ \t\r\n\xA0]+", " ")))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import utc_date
+from loadbay.functions.text import quoted
 from loadbay.operators.joins import lookup
 from loadbay.operators.versions import merge_newer
 from loadbay.session import default_settings, listing_settings, shuffle_partitions
 from loadbay.sinks.folder import FolderTable
-from loadbay.storage import SharedPath, materialize, scratch_folder
+from loadbay.sinks.target import LoadKey
+from loadbay.storage import SharedPath, materialize
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 
@@ -28,22 +30,23 @@ def compact_by_day(table: FolderTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
     small ones, by an unknown factor, so a day that comes out in too many is planned again from the
     measured sizes. Row counts are compared before the new files take the place of the old.
     """
-    based_on, rows = table.newest_load(), table.read()
-    dated = rows.withColumn("load_date", utc_date("date_created"))
+    dated = table.read().withColumn("load_date", utc_date("date_created"))
     day_rows = dict(dated.groupBy("load_date").count().collect())
     if not day_rows:
         return
-    bytes_per_row = table.current_version().size() / sum(day_rows.values())
-    files = {day: max(1, int(count * bytes_per_row / file_bytes)) for day, count in day_rows.items()}
+    row_bytes = table.version_folder(table.state()).size() / sum(day_rows.values())
+    files = {day: max(1, int(count * row_bytes / file_bytes)) for day, count in day_rows.items()}
     while True:
-        with scratch_folder(table.root) as pending:
-            _write_days(dated, files, pending)
-            written = _measure_days(_read_days(table, pending), file_bytes)
-            if {day.load_date: day.row_count for day in written} != day_rows:
+        with table.rewrite() as rewrite:
+            _write_days(dated, files, rewrite.folder)
+            written = _measure_days(_read_days(table, rewrite.folder), file_bytes)
+            counts = {day.load_date: day.row_count for day in written}
+            if counts != day_rows or sum(counts.values()) != rewrite.rows.count():
                 raise RuntimeError(f"row counts changed in the rewrite; {table.root} was kept")
             fragmented = [day for day in written if day.small_files > 1]
             if not fragmented:
-                return table.replace_files(pending, based_on)
+                rewrite.commit()
+                return
         for day in fragmented:
             fewer = min(files[day.load_date] - 1, day.byte_count // file_bytes)
             files[day.load_date] = max(1, fewer)
@@ -51,7 +54,8 @@ def compact_by_day(table: FolderTable, file_bytes: int = DEFAULT_FILE_BYTES) ->
 
 def read_compacted(table: FolderTable) -> DataFrame:
     """The rows of the last compaction with their ``load_date``, on which filters skip folders."""
-    return _read_days(table, table.oldest_load() or table.current_version())
+    state = table.state()
+    return _read_days(table, table.load_folder(state, min(1, state.load_count)))
 
 
 def _read_days(table: FolderTable, folder: SharedPath) -> DataFrame:
@@ -96,20 +100,22 @@ def remove_copies(table: FolderTable, content: Sequence[str], removed: FolderTab
 
     Each removed id is recorded with the ``kept_id`` that stands for it, before the table changes.
     """
-    based_on, rows = table.newest_load(), table.read()
-    others = [name for name in rows.columns if name not in ("id", *content)]
-    firsts = rows.groupBy(*content).agg(
-        F.min("id").alias("id"), *(F.min_by(name, "id").alias(name) for name in others)
-    )
-    with scratch_folder(table.root) as pending:
-        kept = materialize(firsts.select(*rows.columns), pending)
-        kept_ids = kept.select(*content, F.col("id").alias("kept_id"))
+    state = table.state()
+    # The key names the table's state, so a run that resumes after a failure records nothing twice.
+    key = LoadKey(str(table.root), f"{state.version}-{state.load_count}")
+    with table.rewrite() as rewrite:
+        rows = rewrite.rows
+        others = [name for name in rows.columns if name not in ("id", *content)]
+        firsts = rows.groupBy(*map(quoted, content)).agg(
+            F.min("id").alias("id"), *(F.min_by(quoted(name), "id").alias(name) for name in others)
+        )
+        kept = materialize(firsts.select(*map(quoted, rows.columns)), rewrite.folder)
+        kept_ids = kept.select(*map(quoted, content), F.col("id").alias("kept_id"))
         copies = lookup(rows, kept_ids, content).where("id != kept_id").select("id", "kept_id")
-        # The key names the table's state, so a run that resumes here records nothing twice.
-        key = f"before-{table.newest_load_key()}"
+        is_resumed = removed.has_load(key)
         count = removed.append(copies, key)
-        if removed.has_load(key):
-            table.replace_files(pending, based_on)
+        if count or is_resumed:
+            rewrite.commit()
     return count
 
 

@@ -14,6 +14,7 @@ from loadbay.operators.records import (
     rejected,
 )
 from loadbay.sinks.folder import FolderTable
+from loadbay.sinks.target import LoadKey
 from loadbay.sources.topics import Topic
 
 CONSTANT_KEY = "raw"
@@ -34,7 +35,7 @@ class Publisher:
     record_format: RecordFormat = CONTACT_FORMAT
     key: str | None = None
 
-    def __call__(self, rows: DataFrame, load_key: str | None = None) -> None:
+    def __call__(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
         encoded = encode_records(rows, self.record_format)
         key = F.lit(CONSTANT_KEY)
         if self.key is not None:

@@ -17,7 +17,7 @@ from loadbay.operators.records import (
 )
 from loadbay.session import no_rows
 from loadbay.sinks.folder import FolderTable
-from loadbay.sinks.target import Target
+from loadbay.sinks.target import LoadKey, Target
 from loadbay.sources.staging import StagingArea
 
 
@@ -41,7 +41,7 @@ class LineLoader:
         self.target.provision(records.schema)
         self.quarantine.provision(short_lines.schema)
 
-    def __call__(self, lines: DataFrame, load_key: str) -> int:
+    def __call__(self, lines: DataFrame, load_key: LoadKey) -> int:
         records, short_lines = self._split(lines)
         self.quarantine.append(short_lines, load_key)
         return self.target.load(records, load_key, self.load_time)

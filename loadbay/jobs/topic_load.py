@@ -27,13 +27,14 @@ from loadbay.operators.records import (
     quarantine_rows,
     require_accepted,
 )
+from loadbay.operators.repairs import repair_messages
 from loadbay.schemas import MESSAGE_SCHEMA, POSITION, PROGRESS_SCHEMA
 from loadbay.session import no_rows
 from loadbay.sinks.folder import FolderTable
-from loadbay.sinks.target import Target
+from loadbay.sinks.target import LoadKey, Target
 from loadbay.sources.staging import StagingArea
 from loadbay.sources.topics import Topic
-from loadbay.storage import SharedPath
+from loadbay.storage import SharedPath, unique_name
 
 OnError = Literal["quarantine", "stop", "fail"]
 
@@ -59,7 +60,7 @@ class MessageLoader:
         self.target.provision(self.records(decoded).schema)
         self.quarantine.provision(quarantine_rows(decoded).schema)
 
-    def __call__(self, messages: DataFrame, load_key: str | None = None) -> int:
+    def __call__(self, messages: DataFrame, load_key: LoadKey | None = None) -> int:
         decoded = decode_messages(messages, self.record_format)
         self.quarantine.append(quarantine_rows(decoded), load_key)
         return self.target.load(self.records(accepted(decoded)), load_key)
@@ -92,6 +93,7 @@ class ScheduledConsumer:
         self.loader = loader
         self.on_error = on_error
         self.staging = staging
+        self.state = state
         self.batches = FolderTable(state / "batches")
         self.blocked = FolderTable(state / "blocked")
         self.progress = FolderTable(state / "progress")
@@ -100,7 +102,7 @@ class ScheduledConsumer:
 
     def start_from(self, progress: DataFrame) -> None:
         """Set where a new consumer starts. One that has progress of its own keeps that."""
-        if self.progress.newest_load() is None:
+        if self.progress.state().load_count == 0:
             self.progress.replace(saved_offsets(progress))
 
     def run(self, cap: int | None = DEFAULT_BATCH_SIZE) -> int:
@@ -117,14 +119,14 @@ class ScheduledConsumer:
         if self.on_error == "stop":
             self.blocked.replace(first_rejects(self._decode(waiting)))
             waiting = before_rejects(waiting, self.blocked.read())
-        self.batches.append(batch_ranges(waiting, cap))
+        self.batches.append(batch_ranges(waiting, cap), LoadKey(str(self.state), unique_name()))
 
     def store_batch(self) -> int:
         """Store the open batch. Doing so again changes nothing."""
         key = self._open_batch_key()
         if key is None or self.loader.target.has_load(key):
             return 0
-        decoded = self._decode(self.topic.read_ranges(self._open_ranges()))
+        decoded = self._decode(self.topic.read_ranges(self.batches.read_newest_load()))
         if self.on_error == "quarantine":
             self.loader.quarantine.append(quarantine_rows(decoded).distinct(), key)
             valid = accepted(decoded)
@@ -132,7 +134,7 @@ class ScheduledConsumer:
             valid = require_accepted(decoded, *POSITION)
         records = self.loader.records(valid).distinct()
         if self.staging is not None:
-            records = self._through_staging(records, key)
+            records = self._through_staging(records, key.batch)
         return self.loader.target.load(records, key)
 
     def close_batch(self) -> None:
@@ -141,8 +143,8 @@ class ScheduledConsumer:
         if key is None:
             return
         if self.staging is not None:
-            self.staging.clear(key)
-        reached = self._open_ranges().drop("first_offset")
+            self.staging.clear(key.batch)
+        reached = self.batches.read_newest_load().drop("first_offset")
         self.progress.replace(saved_offsets(self.progress.read().unionByName(reached)), key)
 
     def _finish_open_batch(self) -> int:
@@ -150,12 +152,9 @@ class ScheduledConsumer:
         self.close_batch()
         return loaded
 
-    def _open_batch_key(self) -> str | None:
-        key = self.batches.newest_load_key()
-        return None if key is None or self.progress.has_load(key) else key
-
-    def _open_ranges(self) -> DataFrame:
-        return self.batches.read_part(self.batches.newest_load())
+    def _open_batch_key(self) -> LoadKey | None:
+        keys = self.batches.state().load_keys
+        return keys[-1] if keys and not self.progress.has_load(keys[-1]) else None
 
     def _decode(self, messages: DataFrame) -> DataFrame:
         decoded = decode_messages(messages, self.loader.record_format)
@@ -164,10 +163,10 @@ class ScheduledConsumer:
         unstageable = F.when(has_line_break("line_text"), "line_break")
         return decoded.withColumn("reason", F.coalesce("reason", unstageable))
 
-    def _through_staging(self, records: DataFrame, key: str) -> DataFrame:
+    def _through_staging(self, records: DataFrame, name: str) -> DataFrame:
         line_format = replace(self.loader.record_format, fields=tuple(records.columns))
-        self.staging.add(records.select(line_format.line().alias("line_text")), key)
-        staged = require_accepted(parse_lines(self.staging.read(key), line_format), "source_file")
+        self.staging.add(records.select(line_format.line().alias("line_text")), name)
+        staged = require_accepted(parse_lines(self.staging.read(name), line_format), "source_file")
         return align_columns(staged.select(*records.columns), records.schema)
 
 
@@ -185,5 +184,14 @@ def replay_time_range(topic: Topic, loader: MessageLoader, start: datetime, end:
     return loader.target.load(_not_stored(records, loader.target))
 
 
+def load_repaired(loader: MessageLoader) -> int:
+    """Load the quarantined contacts that can be repaired and that the target does not hold yet.
+
+    The quarantine stays as it is, as the record of what was really sent.
+    """
+    records = loader.records(repair_messages(loader.quarantine.read()))
+    return loader.target.load(_not_stored(records, loader.target))
+
+
 def _not_stored(rows: DataFrame, table: Target | FolderTable) -> DataFrame:
     return rows if table.schema is None else rows.join(table.read(), list(ORIGIN), "left_anti")

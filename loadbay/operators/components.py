@@ -16,34 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.storage import materialize, materialize_counted, new_run_folder
+from loadbay.storage import materialize, materialize_measured, new_run_folder
 
 # Tasks get this module's functions with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_CHUNK = 500_000
+EDGES_PER_CHUNK = 100_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """For each ``node`` of the edges ``left``, ``right``: a ``component``, which is one of its nodes.
+    """A ``component``, which is one of its nodes, for each ``node`` that has an edge to another.
 
-    Tasks see the edges in arbitrary chunks of bounded size, never grouped by node, so a node with a
-    huge number of edges is no burden on any one of them.
+    Edges are the columns ``left`` and ``right``. Tasks see them in arbitrary chunks of bounded
+    size, never grouped by node, so a node with very many edges is no burden on any one task.
     """
     folder = new_run_folder(edges.sparkSession, "components")
     mergers = []
     while True:
         step = folder / f"{len(mergers)}"
-        edges, size = materialize_counted(_simple_edges(edges), step / "edges")
-        if size == 0:
-            break
-        chunks = edges.coalesce(math.ceil(size / edges_per_chunk))
+        edges, size = materialize_measured(_simple_edges(edges), F.count("*"), step / "edges")
+        chunks = edges.coalesce(max(1, math.ceil(size / edges_per_chunk)))
         merger = materialize(_merge_nodes(chunks, len(mergers), edges_per_chunk), step / "merger")
+        if size <= edges_per_chunk:
+            break
         edges = relabel(relabel(edges, "left", merger), "right", merger)
         mergers.append(merger)
-    if not mergers:
-        return edges.toDF("node", "component")
-    components = mergers.pop()
+    # The last pass saw all remaining edges at once. Its labels go back through the earlier ones.
+    components = merger
     while mergers:
         composed = relabel(mergers.pop(), "component", components)
         components = materialize(composed, folder / f"{len(mergers)}/components")

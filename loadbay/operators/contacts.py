@@ -27,15 +27,13 @@ def standardize(contacts: DataFrame) -> DataFrame:
 def identity_clusters(contacts: DataFrame) -> DataFrame:
     """Group contacts that shared emails or phones connect, over any number of steps.
 
-    The graph is one of keys, not of rows: a contact is an edge between its email and its phone.
-    A million copies of a contact are therefore one edge. ``cluster_id`` is the lowest ``id``.
+    The graph is one of shared keys, not of rows: a contact is an edge between its email and its
+    phone, and only if others have each of them too. A million copies of a contact are therefore at
+    most one edge, and most contacts are none. ``cluster_id`` is the lowest ``id``.
     """
-    # Only an email holds '@' and only a phone is all digits, so the kinds of node never collide.
-    keyed = materialize(
-        contacts.select("id", mailbox_key("email").alias("left"), phone_key("phone").alias("right"))
-    )
-    placed = keyed.select("id", F.coalesce("left", "right").alias("identity"))
-    linked = relabel(placed.dropna(), "identity", connected_components(keyed.drop("id")))
+    ends = materialize(_shared_keys(contacts))
+    placed = ends.select("id", F.coalesce("left", "right").alias("identity"))
+    linked = relabel(placed.dropna(), "identity", connected_components(ends.drop("id")))
     clusters = linked.groupBy("identity").agg(
         F.min("id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -45,6 +43,22 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
     return lookup(linked, clusters, ["identity"]).drop("identity").unionByName(alone)
 
 
+def _shared_keys(contacts: DataFrame) -> DataFrame:
+    """Each contact's email as ``left`` and phone as ``right``, or null where no other has it.
+
+    A key goes by the lowest ``id`` that has it. Two keys may get the same, but that contact
+    connects them anyway.
+    """
+    keys = mailbox_key("email").alias("email"), phone_key("phone").alias("phone")
+    labelled = keyed = materialize(contacts.select("id", *keys))
+    for key, end in (("email", "left"), ("phone", "right")):
+        holders = keyed.dropna(subset=key).groupBy(key)
+        counted = holders.agg(F.min("id").alias(end), F.count("*").alias("holders"))
+        shared = counted.where("holders > 1").drop("holders")
+        labelled = lookup(labelled, shared, [key], "left").drop(key)
+    return labelled
+
+
 def golden_records(contacts: DataFrame, masters: DataFrame) -> DataFrame:
     """One record for each ``master_id``, with the newest usable value of each field on its own."""
     usable = {

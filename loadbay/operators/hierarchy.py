@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import lookup
-from loadbay.storage import materialize, materialize_counted, new_run_folder
+from loadbay.storage import materialize, materialize_measured, new_run_folder
 
 _JUMPS_PER_PASS = 3
 
@@ -32,13 +32,14 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     )
     settled, was_open = [], None
     for number in count():
-        stored, is_open = materialize_counted(pointers, folder / f"{number}", F.isnull("state"))
+        unsettled = F.count_if(F.isnull("state"))
+        stored, now_open = materialize_measured(pointers, unsettled, folder / f"{number}")
         settled.append(stored.where("state IS NOT NULL"))
         pointers = stored.where("state IS NULL")
         # Every pass settles the shallowest open node, unless only cycles are left.
-        if is_open in (0, was_open):
+        if now_open in (0, was_open):
             break
-        was_open = is_open
+        was_open = now_open
         ahead = reduce(DataFrame.union, settled, pointers).selectExpr(
             "node AS top", "struct(top, depth, state) AS next"
         )
@@ -73,12 +74,12 @@ def subtree_totals(links: DataFrame) -> DataFrame:
     while True:
         widened = _widen_sums(sums, reach)
         reach *= _JUMPS_PER_PASS + 1
-        sums, is_open = materialize_counted(widened, folder / f"{reach}", F.isnotnull("ancestor"))
-        if is_open in (0, was_open):
+        sums, now_open = materialize_measured(widened, F.count("ancestor"), folder / f"{reach}")
+        if now_open in (0, was_open):
             return sums.where("ancestor IS NULL").selectExpr(
                 "node", "children", "members - 1 AS descendants", "height", "total"
             )
-        was_open = is_open
+        was_open = now_open
 
 
 def _widen_sums(sums: DataFrame, reach: int) -> DataFrame:

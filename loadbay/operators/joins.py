@@ -1,15 +1,19 @@
 """Joins of many rows to a table that has one row per key."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import quoted
+from loadbay.storage import materialize_measured
 
 # Rows of a few numbers and a short name: some megabytes in all.
 MAX_BROADCAST_ROWS = 100_000
+# For rows of any width, measured as JSON text.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +29,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop(*aliases.values())
 
 
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, null where one lacks a column.
+
+    Grouping them does the work of a full outer join of aggregates, in a single shuffle.
+    """
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def store_for_lookups(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute a table once, measure it, and mark it for a broadcast or else for a shuffle join.
+
+    The large side is then not shuffled just to learn that the other is small. The size of the
+    stored files would not do as a measure, since repetitive rows compress a hundredfold.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, byte_count = materialize_measured(table, size)
+    return stored.hint("broadcast" if byte_count <= max_bytes else "merge")
+
+
 def broadcast_if_small(table: DataFrame) -> tuple[DataFrame, pa.Table | None]:
     """Compute a table of narrow rows once and mark it for broadcast, if it is small enough.
 

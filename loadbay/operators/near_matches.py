@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.distance import MAX_EDITS, small_edit_distance
 from loadbay.operators.joins import lookup
 from loadbay.session import shuffle_partitions
-from loadbay.storage import materialize, materialize_counted, new_run_folder
+from loadbay.storage import materialize, materialize_measured, new_run_folder
 
 # Beyond about sixteen members, pairing them up makes more rows than masking finer blocks.
 PAIRS_PER_BUCKET = 256
@@ -59,7 +59,9 @@ def near_pairs(
     while crowded:
         blocks *= 2
         shared = _in_shared_buckets(_signed(_refined(roles), blocks), pairs_per_bucket)
-        members, crowded = materialize_counted(shared, folder / f"{blocks}", F.col("is_crowded"))
+        members, crowded = materialize_measured(
+            shared, F.count_if("is_crowded"), folder / f"{blocks}"
+        )
         candidates.append(_paired(members.where("NOT is_crowded")))
         roles = members.where("is_crowded").select(*_ROLE).distinct().join(texts, "id")
     return _verified(reduce(DataFrame.union, candidates).distinct(), records, fields)

@@ -4,6 +4,7 @@ Messages may be delivered more than once, offsets may have gaps, and one partiti
 a topic. Progress is kept per topic and partition, and only its highest marker counts.
 """
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -19,10 +20,10 @@ from loadbay.schemas import PARTITION, POSITION
 DEFAULT_BATCH_SIZE = 20
 DEFAULT_INTERVAL = timedelta(minutes=5)
 NOTHING_READ = -1
+HIGHEST_OFFSET = 2**63 - 1
 
 # Up to this rank, Spark by default applies a filter on row_number() before the shuffle as well.
 _MAX_PUSHED_RANK = 1000
-_HIGHEST_OFFSET = 2**63 - 1
 
 
 def saved_offsets(progress: DataFrame) -> DataFrame:
@@ -47,20 +48,18 @@ def unseen(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
 
 def _above_lowest_marker(markers: pa.Table) -> Column:
-    """A coarse form of ``unseen`` in literals, with which a scan can skip old files."""
-    topics = markers.group_by("topic").aggregate(
-        [("last_offset", "min"), ("partition_id", "min_max"), ("partition_id", "count")]
-    )
-    condition = F.lit(True)
-    for topic in topics.sort_by([("partition_id_count", "descending")]).slice(0, 1).to_pylist():
-        first, last = topic["partition_id_min_max"].values()
-        if topic["partition_id_count"] == last - first + 1:
-            condition = ~(
-                (F.col("topic") == topic["topic"])
-                & F.col("partition_id").between(first, last)
-                & (F.col("msg_offset") <= topic["last_offset_min"])
-            )
-    return condition
+    """A coarse form of ``unseen`` in literals, with which a scan can skip old files.
+
+    It rules out what lies below all markers of the widest topic, provided that none of that
+    topic's partitions between the first and the last is without one.
+    """
+    topic, count = Counter(markers["topic"].to_pylist()).most_common(1)[0]
+    own = markers.filter(pc.field("topic") == topic)
+    first, last = pc.min_max(own["partition_id"]).as_py().values()
+    if count != last - first + 1:
+        return F.lit(True)
+    is_marked = (F.col("topic") == topic) & F.col("partition_id").between(first, last)
+    return ~is_marked | (F.col("msg_offset") > pc.min(own["last_offset"]).as_py())
 
 
 def consumed(messages: DataFrame, progress: DataFrame) -> DataFrame:
@@ -146,7 +145,7 @@ def time_ranges(messages: DataFrame, start: datetime, end: datetime) -> DataFram
     """
     first = F.min("msg_offset")
     after = F.min(F.when(F.col("msg_ts") >= end, F.col("msg_offset")))
-    last = F.coalesce(after - 1, F.lit(_HIGHEST_OFFSET))
+    last = F.coalesce(after - 1, F.lit(HIGHEST_OFFSET))
     return (
         messages.where(F.col("msg_ts") >= start)
         .groupBy(*PARTITION)

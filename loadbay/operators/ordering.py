@@ -29,9 +29,9 @@ class Ordering:
     block: Column
 
 
-def serial_order(keys: Sequence[str], serial: str) -> Ordering:
+def serial_order(keys: Sequence[str], serial: str, *tie_breakers: str) -> Ordering:
     """The order of an integer that counts upwards, such as an offset or a key."""
-    return Ordering(tuple(keys), (serial,), F.shiftright(serial, SERIAL_BLOCK_BITS))
+    return Ordering(tuple(keys), (serial, *tie_breakers), F.shiftright(serial, SERIAL_BLOCK_BITS))
 
 
 def time_order(keys: Sequence[str], instant: str, *tie_breakers: str) -> Ordering:

@@ -124,3 +124,9 @@ def decode_messages(
 def quarantine_rows(decoded: DataFrame) -> DataFrame:
     """The rejected messages, with what it takes to find and repair them."""
     return rejected(decoded).select(*POSITION, "msg_value", "reason", "field_count")
+
+
+def readable_messages(messages: DataFrame) -> DataFrame:
+    """Messages with their keys and values as text. Bytes that are not UTF-8 are an error."""
+    texts = [F.decode(f"msg_{part}", "UTF-8").alias(f"{part}_text") for part in ("key", "value")]
+    return messages.select(*POSITION, *texts)

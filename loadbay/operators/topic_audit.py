@@ -1,14 +1,21 @@
 """Did a topic deliver what was sent, in order, and did the consumer take it?"""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import DAY, MICROS_PER_SECOND, MINUTE
+from loadbay.functions.dates import DAY, MICROS_PER_SECOND, MINUTE, utc_date
+from loadbay.operators.joins import stacked
 from loadbay.operators.offsets import NOTHING_READ, end_offsets, unseen
-from loadbay.operators.ordering import count_before, max_before, serial_order, with_running
+from loadbay.operators.ordering import (
+    count_before,
+    max_before,
+    min_after,
+    serial_order,
+    time_order,
+    with_running,
+)
 from loadbay.schemas import PARTITION, POSITION
 
 
@@ -23,9 +30,8 @@ def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
         .distinct()
     )
     ends = end_offsets(messages).withColumnRenamed("last_offset", "end_offset")
-    sides = [backlog, ends, progress.select(*PARTITION, "last_offset")]
     partitions = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+        stacked(backlog, ends, progress.select(*PARTITION, "last_offset"))
         .groupBy(*PARTITION)
         .agg(
             F.max("last_offset").alias("marker"),
@@ -50,6 +56,49 @@ def consumer_lag(messages: DataFrame, progress: DataFrame) -> DataFrame:
     )
 
 
+def progress_rewinds(progress: DataFrame) -> DataFrame:
+    """The saves whose marker lies below one that was saved earlier for the same partition.
+
+    A consumer that trusted its latest save would read the ``rewound_offsets`` a second time.
+    """
+    saves = progress.select(*PARTITION, "saved_at", "last_offset").distinct()
+    in_time = time_order(PARTITION, "saved_at", "last_offset")
+    return (
+        with_running(saves, in_time, reached_offset=max_before("last_offset"))
+        .where("last_offset < reached_offset")
+        .withColumn("rewound_offsets", F.expr("reached_offset - last_offset"))
+    )
+
+
+def load_latency(messages: DataFrame, progress: DataFrame) -> DataFrame:
+    """Per topic and UTC day: how long messages waited for the first save at or beyond their offset.
+
+    Messages and saves are lined up by offset, so that no message is joined to all later saves. A
+    save that is stamped before its message counts as no wait.
+    """
+    stamps = messages.select(*POSITION, "msg_ts").distinct().withColumn("is_save", F.lit(False))
+    saves = (
+        progress.groupBy(*PARTITION, F.col("last_offset").alias("msg_offset"))
+        .agg(F.min("saved_at").alias("saved_at"))
+        .withColumn("is_save", F.lit(True))
+    )
+    in_order = serial_order(PARTITION, "msg_offset", "is_save")
+    timed = with_running(stacked(stamps, saves), in_order, taken_at=min_after("saved_at"))
+    micros = F.unix_micros("taken_at") - F.unix_micros("msg_ts")
+    wait = F.when(micros < 0, 0).otherwise(micros) / MICROS_PER_SECOND
+    return (
+        timed.where("NOT is_save")
+        .groupBy("topic", utc_date("msg_ts").alias("msg_date"))
+        .agg(
+            F.count("taken_at").alias("taken_count"),
+            F.count_if(F.isnull("taken_at")).alias("waiting_count"),
+            F.count_if(wait > 5 * MINUTE).alias("over_5_minutes"),
+            F.avg(wait).alias("avg_wait_seconds"),
+            F.max(wait).alias("max_wait_seconds"),
+        )
+    )
+
+
 def offset_irregularities(messages: DataFrame) -> DataFrame:
     """The runs of consecutive offsets that are 'missing' or were 'redelivered'.
 

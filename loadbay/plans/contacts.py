@@ -11,8 +11,10 @@ from loadbay.jobs.staged_load import LineLoader, export_lines, load_staged
 from loadbay.models import contact_match
 from loadbay.models.field_classifier import FieldClassifier, field_values
 from loadbay.operators import contacts
-from loadbay.operators.records import unsendable_fields
-from loadbay.plans.workspace import LOAD_TIME, Workspace, held_out, readable_messages
+from loadbay.operators.records import readable_messages, unsendable_fields
+from loadbay.operators.repairs import rejoin_torn_lines
+from loadbay.plans.inputs import held_out
+from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import CONTACT_FIELDS, CONTACT_TOPIC
 from loadbay.sources.datasets import read_table
 from loadbay.sources.staging import StagingArea
@@ -38,7 +40,7 @@ def contact_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(work.folder / "broker", CONTACT_TOPIC)
     publish = Publisher(topic, work.namespace.table("rejected_contacts"), order_by="contact_id")
     publish(_outbound(spark, data_dir))
-    return readable_messages(topic)
+    return readable_messages(topic.read())
 
 
 def contact_publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,11 @@ def staged_contacts_load(
     return target.read()
 
 
+def staged_torn_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged records that a line break tore in two, put together again."""
+    return rejoin_torn_lines(read_table(spark, data_dir, "staged_lines"))
+
+
 def contact_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a staging area to which the older contacts, and then the newer, were added."""
     work = Workspace.new(spark, "text-export")

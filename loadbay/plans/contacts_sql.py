@@ -25,6 +25,15 @@ SELECT {LOAD_TIME}, fields[1], fields[2], fields[3], fields[4]
 FROM (SELECT string_split(line_text, ';') AS fields FROM staged_lines) WHERE len(fields) >= 4
 """
 
+REJOINED_RECORDS = """
+SELECT file_id, line_no, head[1] AS name, head[2] || ' ' || tail[1] AS address,
+       tail[2] AS phone, tail[3] AS email
+FROM (SELECT *, string_split(line_text, ';') AS head, lead(head) OVER in_file AS tail,
+             lead(line_no) OVER in_file AS next_no
+      FROM staged_lines WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no))
+WHERE len(head) = 2 AND len(tail) = 3 AND next_no = line_no + 1
+"""
+
 EXPORTED_LINES = f"""
 WITH {prepared_contacts("contact_records")}
 SELECT line_text FROM prepared WHERE is_sendable

@@ -11,32 +11,21 @@ from loadbay.operators.csv_rows import CsvFiles
 from loadbay.operators.employees import current_employees
 from loadbay.operators.ordering import latest_per_key
 from loadbay.operators.profiling import profile_columns
+from loadbay.plans.inputs import (
+    DECLARED_COLUMNS,
+    PACKED_COLUMNS,
+    STANDARD_NAMES,
+    all_files,
+    current_files,
+    fetched_files,
+)
 from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import EMPLOYEE_COLUMNS, GENERATED_COLUMNS
-from loadbay.sinks.database import Database
 from loadbay.sources.csv_files import read_csv
 from loadbay.sources.datasets import read_table
 from loadbay.sources.landing import Landing, pack_downloads
 from loadbay.sources.urls import fetch_urls
 
-STANDARD_NAMES = tuple(EMPLOYEE_COLUMNS)
-
-# The employee table keeps badge numbers and the active flag as text; the files promise more.
-DECLARED_COLUMNS = EMPLOYEE_COLUMNS | {"badge_no": "bigint", "is_active": "boolean"}
-PACKED_COLUMNS = {"download_id": "bigint"} | DECLARED_COLUMNS
-
-
-def fetched_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """Every download that succeeded."""
-    fetched = downloads.successful(read_table(spark, data_dir, "csv_downloads"))
-    return CsvFiles.of_downloads(read_table(spark, data_dir, "csv_lines"), fetched)
-
-
-def current_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    """What each URI holds now."""
-    current = downloads.current_downloads(read_table(spark, data_dir, "csv_downloads"))
-    return CsvFiles.of_downloads(read_table(spark, data_dir, "csv_lines"), current)
-
 
 def _standard(files: CsvFiles) -> CsvFiles:
     return files.passing(csv_headers.unless_exactly(STANDARD_NAMES))
@@ -46,7 +35,7 @@ def _land_and_read(files: CsvFiles, work: Workspace) -> DataFrame:
     """Write the standard ones of the downloads as CSV files, and read those as text columns."""
     landing = work.folder / "landing"
     pack_downloads(files, STANDARD_NAMES, landing)
-    return read_csv(landing.spark, [str(landing)], PACKED_COLUMNS)
+    return read_csv(landing.spark, [landing], PACKED_COLUMNS)
 
 
 def employee_csv_load(
@@ -80,9 +69,8 @@ def employee_csv_append(
 
 
 def employee_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All standard files, loaded into a new table of an embedded database and read back from it."""
-    database = Database.embedded(Workspace.new(spark, "employee-database").folder / "database")
-    target = database.target("mdm", "emp_records")
+    """All standard files, loaded into a new table of a database and read back from it."""
+    target = Workspace.new(spark, "employee-database").database_target("emp_records")
     typed = {"employee_id": "bigint", "salary": "double", "updated_at": "timestamp"}
     texts = _standard(fetched_files(spark, data_dir)).texts(STANDARD_NAMES)
     csv_load.load_rows(texts, target, typed)
@@ -91,15 +79,14 @@ def employee_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all standard files and read them under the declared types, each row with its origin."""
-    recorded = CsvFiles.of_downloads(read_table(spark, data_dir, "csv_lines"))
-    texts = _land_and_read(recorded, Workspace.new(spark, "typed-scan"))
+    texts = _land_and_read(all_files(spark, data_dir), Workspace.new(spark, "typed-scan"))
     return csv_types.apply_types(texts, PACKED_COLUMNS)
 
 
 def employee_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of a load that takes only lines which fit the declared types."""
     work = Workspace.new(spark, "employee-rejects")
-    files = _standard(CsvFiles.of_downloads(read_table(spark, data_dir, "csv_lines")))
+    files = _standard(all_files(spark, data_dir))
     target, quarantine = work.namespace.target("emp_records"), work.namespace.table("quarantine")
     csv_load.load_validated(files, target, quarantine, DECLARED_COLUMNS, {"manager_id": "-"})
     return quarantine.read()
@@ -161,7 +148,8 @@ def csv_uri_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fetched file's header departs from the standard one, if it does."""
-    return csv_headers.header_verdicts(fetched_files(spark, data_dir), STANDARD_NAMES)
+    files = fetched_files(spark, data_dir, headers_only=True)
+    return csv_headers.header_verdicts(files, STANDARD_NAMES)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +165,7 @@ def csv_sampled_schema_inference(spark: SparkSession, data_dir: str) -> DataFram
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that were added, removed or moved between successive downloads of a URI."""
-    return downloads.schema_drift(fetched_files(spark, data_dir))
+    return downloads.schema_drift(fetched_files(spark, data_dir, headers_only=True))
 
 
 def csv_repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +175,11 @@ def csv_repeated_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_download_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each successful download looks like a whole export, before anything trusts it."""
+    return downloads.download_health(fetched_files(spark, data_dir))
+
+
 def csv_live_url_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every known URI now, and list for each the file that was stored or the error."""
     folder = Workspace.new(spark, "url-fetch").folder

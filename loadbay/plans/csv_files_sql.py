@@ -239,3 +239,24 @@ FROM contents
 WINDOW same AS (PARTITION BY content ORDER BY fetched_at, download_id)
 QUALIFY download_id != original_download_id
 """
+
+DOWNLOAD_VERDICTS = f"""
+WITH {FILES},
+ends AS (
+    SELECT download_id, count(*) AS line_count, last(len(fields) ORDER BY line_no) AS last_width
+    FROM data_lines GROUP BY download_id
+),
+sized AS (
+    SELECT *, coalesce(line_count, 0) AS row_count,
+           max(row_count) FILTER (len(names) > 1) OVER (
+               PARTITION BY uri ORDER BY fetched_at, download_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS most_rows_before
+    FROM fetched LEFT JOIN headers USING (download_id) LEFT JOIN ends USING (download_id)
+)
+SELECT download_id, uri, row_count, most_rows_before,
+       CASE WHEN header IS NULL THEN 'no_header' WHEN header LIKE '<%' THEN 'error_page'
+            WHEN len(names) = 1 THEN 'single_column' WHEN row_count = 0 THEN 'no_rows'
+            WHEN last_width < len(names) THEN 'cut_short'
+            WHEN 2 * row_count < most_rows_before THEN 'shrunk' ELSE 'ok' END AS verdict
+FROM sized
+"""

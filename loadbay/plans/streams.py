@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from loadbay.jobs.publish import Publisher
 from loadbay.operators.offsets import mark_arrivals
-from loadbay.plans.csv_files import PACKED_COLUMNS, STANDARD_NAMES, fetched_files
-from loadbay.plans.workspace import Workspace, contact_topic
+from loadbay.plans.inputs import (
+    PACKED_COLUMNS,
+    STANDARD_NAMES,
+    contact_topic,
+    fetched_files,
+    replayed_topic,
+    topic_of,
+)
+from loadbay.plans.workspace import Workspace
 from loadbay.schemas import CONTACT_FIELDS, CONTACT_TOPIC, GENERATED_COLUMNS
 from loadbay.sources.datasets import read_table
 from loadbay.sources.landing import pack_downloads
@@ -19,21 +26,10 @@ from loadbay.streaming import contacts, loads, monitors
 CONSUMER_START = datetime(2024, 3, 18, tzinfo=UTC)
 
 
-def recorded_topic(work: Workspace, data_dir: str) -> tuple[Playback, FolderTopic]:
-    """The contact topic, empty so far, and the playback that fills it."""
-    messages = contact_topic(work.folder.spark, data_dir).read()
-    playback = Playback.of_rows(messages, work.folder / "messages")
-    return playback, _topic_of(playback)
-
-
-def _topic_of(playback: Playback) -> FolderTopic:
-    return FolderTopic(playback.folder, CONTACT_TOPIC, batch_limit=playback.files_per_batch)
-
-
 def contact_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact table that a stream fills from the saved progress on, across a restart."""
     work = Workspace.new(spark, "topic-load")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     progress, runner = read_table(spark, data_dir, "consumer_progress"), work.runner()
     loader = work.contact_loader()
     for _ in playback.in_two_deliveries():
@@ -50,7 +46,7 @@ def stream_start_latest(
     marked = mark_arrivals(contact_topic(spark, data_dir).read(), start)
     lot = F.when(F.col("is_arrival"), 1 + F.monotonically_increasing_id() % 2).otherwise(0)
     playback = Playback.of_lots(marked.withColumn("lot", lot), work.folder / "messages")
-    topic, runner, loader = _topic_of(playback), work.runner(), work.contact_loader()
+    topic, runner, loader = topic_of(playback), work.runner(), work.contact_loader()
     for _ in playback.in_two_deliveries(first_lots=1):
         loads.load_messages(topic.stream_from_end(runner.state), loader, runner).awaitTermination()
     return loader.target.read().drop(*GENERATED_COLUMNS)
@@ -74,7 +70,7 @@ def contact_publish_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct contact record of the stream once, across a restart."""
     work = Workspace.new(spark, "stream-dedup")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     target = work.namespace.target("distinct_contacts")
     for _ in playback.in_two_deliveries():
         contacts.load_distinct_contacts(topic.stream(), target, work.runner()).awaitTermination()
@@ -84,7 +80,7 @@ def stream_contact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest details of each email, merged from the stream across a restart."""
     work = Workspace.new(spark, "stream-upsert")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     table = work.namespace.table("latest_contacts")
     for _ in playback.in_two_deliveries():
         contacts.upsert_contacts(topic.stream(), table, work.runner()).awaitTermination()
@@ -94,7 +90,7 @@ def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_employee_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid contact message with the current employees who have its email."""
     work = Workspace.new(spark, "employee-match")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     playback.deliver()
     staff, table = read_table(spark, data_dir, "emp_records"), work.namespace.table("matches")
     contacts.match_employees(topic.stream(), staff, table, work.runner()).awaitTermination()
@@ -104,7 +100,7 @@ def stream_contact_employee_match(spark: SparkSession, data_dir: str) -> DataFra
 def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute counts of good and malformed messages, kept across a restart."""
     work = Workspace.new(spark, "ingest-metrics")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     table = work.namespace.table("ingest_metrics")
     for _ in playback.in_two_deliveries():
         monitors.track_metrics(topic.stream(), table, work.runner()).awaitTermination()
@@ -114,7 +110,7 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's spells of activity, which end with a pause of over five minutes."""
     work = Workspace.new(spark, "producer-sessions")
-    playback, topic = recorded_topic(work, data_dir)
+    playback, topic = replayed_topic(data_dir, work.folder)
     playback.deliver()
     table = work.namespace.table("producer_sessions")
     monitors.track_sessions(topic.stream(), table, work.runner()).awaitTermination()
@@ -129,7 +125,7 @@ def stream_publish_delivery_check(spark: SparkSession, data_dir: str) -> DataFra
     work = Workspace.new(spark, "delivery-check")
     queued = read_table(spark, data_dir, "outbound_contacts")
     queue = Playback.of_rows(queued, work.folder / "queue")
-    broker, topic = recorded_topic(work, data_dir)
+    broker, topic = replayed_topic(data_dir, work.folder)
     queue.deliver()
     broker.deliver()
     table = work.namespace.table("deliveries")

@@ -1,20 +1,27 @@
 """Queries that decode, load and audit the recorded topics in batch."""
 
 from datetime import UTC, datetime
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.contacts import email_key
 from loadbay.functions.text import utf8_length
 from loadbay.jobs.archive import archive_messages, read_archive
-from loadbay.jobs.topic_load import ORIGIN, OnError, ScheduledConsumer, replay_time_range
+from loadbay.jobs.topic_load import (
+    ORIGIN,
+    OnError,
+    ScheduledConsumer,
+    load_repaired,
+    replay_time_range,
+)
 from loadbay.models.volume import hourly_volumes, volume_anomalies
 from loadbay.operators import offsets, topic_audit, topic_content
+from loadbay.operators.joins import stacked
 from loadbay.operators.offsets import DEFAULT_BATCH_SIZE, NOTHING_READ
 from loadbay.operators.records import accepted, decode_messages, quarantine_rows
-from loadbay.plans.workspace import LOAD_TIME, Workspace, contact_topic
+from loadbay.plans.inputs import contact_topic
+from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import CONTACT_FIELDS, GENERATED_COLUMNS
 from loadbay.sinks.merging import MergingTable
 from loadbay.sources.datasets import read_table
@@ -46,11 +53,8 @@ def _consumer(
     return consumer
 
 
-def _by_partition(*tables: DataFrame):
-    """Rows of several tables side by side, ready to be summed up for each partition."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables).groupBy(
-        "partition_id"
-    )
+def _by_partition(*tables: DataFrame) -> GroupedData:
+    return stacked(*tables).groupBy("partition_id")
 
 
 def contact_scheduled_run(
@@ -125,6 +129,15 @@ def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contacts that are won back from the quarantine, and what was wrong with each."""
+    loader = Workspace.new(spark, "repair").contact_loader("repaired_contacts", ("repair",))
+    decoded = decode_messages(contact_topic(spark, data_dir).read())
+    loader.quarantine.append(quarantine_rows(decoded).distinct())
+    load_repaired(loader)
+    return loader.target.read().drop(*GENERATED_COLUMNS)
+
+
 def topic_lenient_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contact messages with at least four fields, and the text that follows those."""
     messages = contact_topic(spark, data_dir).read().select(*ORIGIN, "msg_value").distinct()
@@ -163,6 +176,16 @@ def topic_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.consumer_lag(_messages(spark, data_dir), _progress(spark, data_dir))
 
 
+def topic_progress_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saves that set a marker back, as overlapping runs do, and by how many offsets."""
+    return topic_audit.progress_rewinds(_progress(spark, data_dir))
+
+
+def topic_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each topic's messages of each day waited until the loader had taken them."""
+    return topic_audit.load_latency(_messages(spark, data_dir), _progress(spark, data_dir))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that never arrived, or arrived more than once."""
     return topic_audit.offset_irregularities(_messages(spark, data_dir))

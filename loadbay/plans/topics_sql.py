@@ -51,6 +51,38 @@ SELECT partition_id, msg_offset, hex(msg_value) AS value_hex, reason,
 FROM decoded WHERE reason IS NOT NULL
 """
 
+REPAIRED_RECORDS = f"""
+WITH {MESSAGES},
+broken AS (
+    SELECT partition_id, msg_offset, fields, array_to_string(fields, ';') AS text,
+           instr(text[2:], '"') + 1 AS closing,
+           string_split(text[closing + 1:], ';') AS after_name,
+           CASE WHEN len(fields) = 1 THEN ',' ELSE ';' END AS delimiter,
+           string_split(text, delimiter) AS parts,
+           text[length(parts[1]) + 2:-length(parts[-2] || parts[-1]) - 3] AS middle
+    FROM decoded WHERE len(fields) != 4
+),
+judged AS (
+    SELECT *,
+           CASE WHEN contains(fields[4], '@') AND array_to_string(fields[5:], '') = ''
+                THEN 'trailing_delimiter'
+                WHEN text LIKE '"%' AND closing > 1 AND len(after_name) = 4 AND after_name[1] = ''
+                THEN 'quoted_name'
+                WHEN len(parts) >= 4 AND NOT contains(parts[1], '"') AND contains(parts[-1], '@')
+                     AND regexp_matches(parts[-2], '[0-9]')
+                     AND NOT contains(middle || parts[-2], '@')
+                THEN CASE delimiter WHEN ';' THEN 'delimiter_in_address' ELSE 'comma_delimited' END
+           END AS repair,
+           CASE repair WHEN 'trailing_delimiter' THEN fields
+                       WHEN 'quoted_name' THEN [text[2:closing - 1]] || after_name[2:]
+                       ELSE [parts[1], middle, parts[-2], parts[-1]] END AS mended
+    FROM broken
+)
+SELECT partition_id, msg_offset, repair,
+       mended[1] AS name, mended[2] AS address, mended[3] AS phone, mended[4] AS email
+FROM judged WHERE repair IS NOT NULL
+"""
+
 LENIENT_RECORDS = f"""
 WITH {MESSAGES}
 SELECT partition_id, msg_offset, {FIELDS},
@@ -110,6 +142,36 @@ FROM partitions LEFT JOIN backlog USING (topic, partition_id)
 GROUP BY topic, partition_id, saved_offset, end_offset, marker
 """
 
+REWOUND_SAVES = """
+SELECT topic, partition_id, later.saved_at, later.last_offset,
+       max(earlier.last_offset) AS reached_offset,
+       reached_offset - later.last_offset AS rewound_offsets
+FROM consumer_progress later JOIN consumer_progress earlier USING (topic, partition_id)
+WHERE earlier.saved_at < later.saved_at AND earlier.last_offset > later.last_offset
+GROUP BY topic, partition_id, later.saved_at, later.last_offset
+"""
+
+DAILY_WAITS = f"""
+WITH {MESSAGES},
+covered AS (
+    SELECT DISTINCT topic, partition_id, last_offset AS msg_offset,
+           min(saved_at) OVER (PARTITION BY topic, partition_id ORDER BY last_offset DESC)
+               AS taken_at
+    FROM consumer_progress
+),
+timed AS (
+    SELECT messages.topic, msg_ts,
+           (epoch_us(taken_at) - epoch_us(least(msg_ts, taken_at))) / 1e6 AS wait
+    FROM messages ASOF LEFT JOIN covered
+        ON messages.topic = covered.topic AND messages.partition_id = covered.partition_id
+       AND messages.msg_offset <= covered.msg_offset
+)
+SELECT topic, (msg_ts AT TIME ZONE 'UTC')::DATE AS msg_date, count(wait) AS taken_count,
+       count(*) - count(wait) AS waiting_count, count(*) FILTER (wait > 300) AS over_5_minutes,
+       avg(wait) AS avg_wait_seconds, max(wait) AS max_wait_seconds
+FROM timed GROUP BY ALL
+"""
+
 OFFSET_IRREGULARITIES = """
 WITH counted AS (
     SELECT topic, partition_id, msg_offset, count(*) AS copies FROM topic_messages GROUP BY ALL

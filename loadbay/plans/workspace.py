@@ -1,22 +1,25 @@
-"""What the named queries share: their own place to write, and the recorded contact topic."""
+"""The place where one run of a named query writes, apart from all other runs."""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from loadbay.jobs.topic_load import MessageLoader
-from loadbay.schemas import CONTACT_TOPIC, POSITION
+from loadbay.schemas import CONTACT_TABLE
 from loadbay.sinks.catalog import DEFAULT_NAMESPACE, CatalogTarget, Namespace
-from loadbay.sources.datasets import read_table, table_path
-from loadbay.sources.topics import FolderTopic
+from loadbay.sinks.database import DatabaseTarget
+from loadbay.sinks.jdbc import Database
+from loadbay.sources.datasets import read_table
 from loadbay.storage import SharedPath, new_run_folder, unique_name
 from loadbay.streaming.runner import StreamRunner
 
 # The recorded tables end the day before. A fixed load time makes results repeatable.
 LOAD_TIME = datetime(2024, 4, 2, tzinfo=UTC)
 
+# The session setting that gives the named queries a database which all executors can reach.
+DATABASE_SETTING = "spark.loadbay.jdbcUrl"
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -36,8 +39,16 @@ class Workspace:
         target.append(read_table(self.folder.spark, data_dir, name))
         return target
 
+    def database_target(self, table_name: str) -> DatabaseTarget:
+        """A table in a new schema of the session's database, or else of an embedded one."""
+        spark = self.folder.spark
+        if url := spark.conf.get(DATABASE_SETTING, None):
+            return DatabaseTarget(Database(spark, url), self.namespace.name, table_name)
+        embedded = Database.embedded(self.folder / "database")
+        return DatabaseTarget(embedded, DEFAULT_NAMESPACE, table_name)
+
     def contact_loader(
-        self, table_name: str = "contact_records", kept: tuple[str, ...] = ()
+        self, table_name: str = CONTACT_TABLE, kept: tuple[str, ...] = ()
     ) -> MessageLoader:
         target, quarantine = self.namespace.target(table_name), self.namespace.table("quarantine")
         return MessageLoader(target, quarantine, kept=kept)
@@ -45,19 +56,3 @@ class Workspace:
     def runner(self, name: str = "stream") -> StreamRunner:
         """Runs a stream until its input is used up. The same name resumes the same stream."""
         return StreamRunner(self.folder / name, interval=None)
-
-
-def contact_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(SharedPath(spark, table_path(data_dir, "topic_messages")), CONTACT_TOPIC)
-
-
-def readable_messages(topic: FolderTopic) -> DataFrame:
-    """A topic's messages with their keys and values as text."""
-    return topic.read().selectExpr(
-        *POSITION, "decode(msg_key, 'UTF-8') AS key_text", "decode(msg_value, 'UTF-8') AS value_text"
-    )
-
-
-def held_out(key: str) -> Column:
-    """Marks the fifth of the rows that a model does not learn from. It still predicts them."""
-    return (F.col(key) % 5 == 0).alias("held_out")

@@ -12,6 +12,8 @@ PROGRESS_SCHEMA = "topic string, partition_id bigint, last_offset bigint"
 # Every target table starts with a serial key and the time at which the row was loaded.
 GENERATED_COLUMNS = ("id", "date_created")
 
+EMPLOYEE_TABLE = "emp_records"
+CONTACT_TABLE = "contact_records"
 CONTACT_TOPIC = "transactions"
 CONTACT_FIELDS = ("name", "address", "phone", "email")
 

@@ -10,7 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Parquet keeps no statistics for Spark's default timestamps, so time filters could skip nothing.
+    # Parquet has no statistics for Spark's default timestamps, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression costs more than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import json
+from contextlib import AbstractContextManager
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from loadbay.functions.text import quoted
 from loadbay.operators.conform import fold_names, with_generated_columns
-from loadbay.sinks.folder import FolderTable
+from loadbay.sinks.folder import FolderTable, TableState
+from loadbay.sinks.target import LoadKey
 from loadbay.storage import SharedPath
 
 DEFAULT_NAMESPACE = "mdm"
@@ -41,8 +43,8 @@ class Namespace:
         self.provision()
         for folder in self.folder.glob("[!_.]*"):
             table = self.table(folder.name)
-            if table.schema is not None:
-                table.register()
+            if (state := table.state()).schema is not None:
+                table.register(state)
 
     def table_names(self) -> list[str]:
         listing = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
@@ -61,40 +63,53 @@ class CatalogTable(FolderTable):
         super().__init__(namespace.folder / name)
         self.namespace = namespace
         self.identifier = f"{quoted(namespace.name)}.{quoted(name)}"
-        self._entry: tuple[str, list[StructField]] | None = None
+        self._entry: _Entry | None = None
 
-    def register(self) -> None:
+    def provision(self, schema: StructType) -> None:
+        super().provision(schema)
+        if self._entry is None:
+            self.register(self.state())
+
+    def register(self, state: TableState) -> None:
         """Create the namespace and the entry if they are missing, or bring the entry up to date."""
-        location, columns = str(self.current_version()), list(self.schema)
+        wanted = _Entry(str(self.version_folder(state)), state.schema.toDDL())
+        location = _sql_text(wanted.location)
         entry = self._entry or self._stored_entry()
-        if entry and entry[1] != columns:
+        if entry and entry.columns != wanted.columns:
             # The table is external, so dropping its entry leaves the files alone.
             self.spark.sql(f"DROP TABLE {self.identifier}")
             entry = None
         if entry is None:
             self.namespace.provision()
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.identifier} ({self.schema.toDDL()}) "
-                f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_sql_text(location)}"
+                f"CREATE TABLE IF NOT EXISTS {self.identifier} ({wanted.columns}) "
+                f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
             )
-        elif entry[0] != location:
-            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {_sql_text(location)}")
+        elif entry.location != wanted.location:
+            self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
         else:
             self.spark.catalog.refreshTable(self.identifier)
-        self._entry = location, columns
+        self._entry = wanted
 
-    def _stored_entry(self) -> tuple[str, list[StructField]] | None:
+    def _stored_entry(self) -> _Entry | None:
+        """What the catalog has under this name. Somebody else's table there is an error."""
         if not self.spark.catalog.tableExists(self.identifier):
             return None
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
-        location = json.loads(described[0]).get("location", "")
-        if not location or str(SharedPath(self.spark, location).parent) != str(self.root):
-            raise ValueError(f"{self.identifier} exists, but is not stored in {self.root}")
-        return location, list(self.spark.table(self.identifier).schema)
+        answer = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON").first()
+        described = json.loads(answer[0])
+        if described["type"] == "EXTERNAL":
+            location = SharedPath(self.spark, described["location"])
+            if location.parent == self.root:
+                columns = self.spark.table(self.identifier).schema.toDDL()
+                return _Entry(str(location), columns)
+        raise ValueError(f"{self.identifier} exists, but is not stored in {self.root}")
+
+    def _change(self, before: TableState, version: int, load: int) -> AbstractContextManager:
+        self._entry = self._entry or self._stored_entry()
+        return super()._change(before, version, load)
 
-    def _adopt(self, schema: StructType) -> None:
-        super()._adopt(schema)
-        self.register()
+    def _changed(self, state: TableState) -> None:
+        self.register(state)
 
 
 class CatalogTarget(CatalogTable):
@@ -109,15 +124,21 @@ class CatalogTarget(CatalogTable):
     def load(
         self,
         rows: DataFrame,
-        load_key: str | None = None,
+        load_key: LoadKey | None = None,
         load_time: datetime | None = None,
         *,
         order_by: str | None = None,
         widen: bool = False,
     ) -> int:
         """Append rows under keys above all stored ones; without gaps, if ``order_by`` is given."""
-        keyed = with_generated_columns(fold_names(rows), self.last_id(), load_time, order_by)
-        return self.append(keyed, load_key, widen=widen)
+        state = self.state()
+        keyed = with_generated_columns(fold_names(rows), state.last_id, load_time, order_by)
+        return self._append(state, keyed, load_key, widen)
+
+
+class _Entry(NamedTuple):
+    location: str
+    columns: str
 
 
 def _plain_name(name: str) -> str:

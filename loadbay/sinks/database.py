@@ -1,158 +1,38 @@
-"""Target tables in a relational database, reached over JDBC."""
+"""Target tables in a relational database."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.operators.conform import SINK_TYPES, ColumnError, align_columns, fold_names
+from loadbay.functions.text import quoted
+from loadbay.operators.conform import align_columns, fold_names
 from loadbay.schemas import GENERATED_COLUMNS
-from loadbay.storage import SharedPath, unique_name
+from loadbay.sinks.jdbc import Database, Transaction, sql_name
+from loadbay.sinks.target import LoadKey
+from loadbay.storage import unique_name
 
-# Stored as they are for callers that skip the sink's type mapping, as with message offsets.
-_PRESERVED_TYPES = {"bigint": "bigint", "boolean": "boolean", "date": "date"}
 _STAGING_ATTEMPTS = 3
 # Names of loaded columns are in lower case, so this one is free.
 _TASK_MARK = "STAGING_TASK"
+_LEDGER_COLUMNS = '"writer" varchar(1000), "batch" varchar(200), PRIMARY KEY ("writer", "batch")'
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class _Dialect:
-    text_type: str
-    compares_text: bool
-
-
-_DIALECTS = {
-    "postgresql": _Dialect(text_type="text", compares_text=True),
-    "derby": _Dialect(text_type="clob", compares_text=False),
-}
-
-
-def sql_name(name: str) -> str:
-    """``name`` as a quoted identifier, which nothing inside it can end."""
-    return '"' + name.replace('"', '""') + '"'
-
-
-@dataclass(frozen=True)
-class Database:
-    """One connection setting for both statements and rows. Credentials go in ``properties``."""
-
-    spark: SparkSession
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-    batch_size: int = 10_000
-
-    @classmethod
-    def embedded(cls, folder: SharedPath) -> Database:
-        """A Derby database inside this process, for trials on one machine.
-
-        Derby can only keep files on a mounted file system. Elsewhere it stays in memory.
-        """
-        settings = folder.spark._jvm.java.lang.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        settings.putIfAbsent("derby.language.sequence.preallocator", "100000")
-        scheme, _, path = str(folder).partition(":")
-        place = path if scheme == "file" else f"memory:{unique_name()}"
-        return cls(folder.spark, f"jdbc:derby:{place};create=true")
-
-    @property
-    def dialect(self) -> _Dialect:
-        product = self.url.removeprefix("jdbc:").partition(":")[0]
-        if product not in _DIALECTS:
-            raise ValueError(f"supported databases are {sorted(_DIALECTS)}, not {product!r}")
-        return _DIALECTS[product]
-
-    def target(self, schema_name: str, table_name: str) -> DatabaseTarget:
-        return DatabaseTarget(self, schema_name, table_name)
-
-    def options(self, table: str) -> dict[str, str]:
-        """The options of Spark's JDBC reader and writer for ``table``."""
-        return {
-            **self.properties,
-            "url": self.url,
-            "dbtable": table,
-            "batchsize": str(self.batch_size),
-            "fetchsize": str(self.batch_size),
-            "numPartitions": str(self.max_connections),
-            "pushDownPredicate": str(self.dialect.compares_text).lower(),
-        }
-
-    def column_definitions(self, schema: StructType) -> str:
-        types = {**SINK_TYPES, **_PRESERVED_TYPES, "string": self.dialect.text_type}
-        declared = {column.name: column.dataType.simpleString() for column in schema}
-        if others := [name for name, type_name in declared.items() if type_name not in types]:
-            raise ColumnError(f"the database has no type for {others}; apply to_sink_types first")
-        return ", ".join(f"{sql_name(name)} {types[kind]}" for name, kind in declared.items())
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Statements that are committed together when the block ends without an error."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield Transaction(connection)
-            except BaseException:
-                connection.rollback()
-                raise
-            connection.commit()
-
-
-class Transaction:
-    """The statements that Spark's JDBC source cannot issue. No rows of data pass through here."""
-
-    def __init__(self, connection):
-        self._connection = connection
-
-    def execute(self, sql: str, *texts: str) -> None:
-        with closing(self._prepare(sql, texts)) as statement:
-            statement.execute()
-
-    def first_row(self, sql: str, *texts: str) -> list:
-        with closing(self._prepare(sql, texts)) as statement:
-            result = statement.executeQuery()
-            result.next()
-            return [result.getObject(at + 1) for at in range(result.getMetaData().getColumnCount())]
-
-    def has_schema(self, name: str) -> bool:
-        return _lists(self._connection.getMetaData().getSchemas(), "TABLE_SCHEM", name)
-
-    def has_table(self, schema_name: str, name: str) -> bool:
-        tables = self._connection.getMetaData().getTables(None, schema_name, name, None)
-        return _lists(tables, "TABLE_NAME", name, schema_name)
 
-    def _prepare(self, sql: str, texts: tuple[str, ...]):
-        statement = self._connection.prepareStatement(sql)
-        for number, text in enumerate(texts, start=1):
-            statement.setString(number, text)
-        return statement
-
-
-def _lists(result, column: str, name: str, schema_name: str | None = None) -> bool:
-    """Metadata is searched by pattern, where '_' matches anything, so compare what it returns."""
-    with closing(result):
-        while result.next():
-            in_schema = schema_name is None or result.getString("TABLE_SCHEM") == schema_name
-            if in_schema and result.getString(column) == name:
-                return True
-    return False
+class _TaskCommittedTwice(Exception):
+    """A task that was lost just after its commit ran again, and staged its rows a second time."""
 
 
 class DatabaseTarget:
     """A database table that is created on demand and fills ``id`` and ``date_created`` itself.
 
     Spark's tasks commit one by one, so they write into a staging table. One transaction then
-    copies that into the target and notes the load's key in ``<table>_loads``.
+    copies that into the target and notes the load's key in the ledger ``<table>_loads``.
     """
 
     def __init__(self, database: Database, schema_name: str, table_name: str):
@@ -161,16 +41,15 @@ class DatabaseTarget:
         self.table_name = table_name.lower()
         self.identifier = self._qualified(self.table_name)
         self._ledger_name = f"{self.table_name}_loads"
+        self._ledger = self._qualified(self._ledger_name)
         self._schema: StructType | None = None
         self._provisioned = False
 
     @property
     def schema(self) -> StructType | None:
         """The table's columns, or None while it does not exist."""
-        if self._schema is None:
-            with self.database.transaction() as transaction:
-                exists = transaction.has_table(self.schema_name, self.table_name)
-            self._schema = self._reader().load().schema if exists else None
+        if self._schema is None and self.table_name in self.database.table_names(self.schema_name):
+            self._schema = self._reader().load().schema
         return self._schema
 
     def create_statement(self, columns: StructType) -> str:
@@ -182,29 +61,30 @@ class DatabaseTarget:
         )
 
     def provision(self, schema: StructType) -> None:
-        """Create the schema, the table and its list of loads, each only if it is missing."""
+        """Create the schema, the table and its ledger, each only if it is missing."""
         if self._provisioned:
             return
         columns = StructType([column for column in schema if column.name not in GENERATED_COLUMNS])
         with self.database.transaction() as transaction:
-            if not transaction.has_schema(self.schema_name):
+            if self.schema_name not in transaction.schema_names():
                 transaction.execute(f"CREATE SCHEMA {sql_name(self.schema_name)}")
-            if not transaction.has_table(self.schema_name, self.table_name):
+            existing = transaction.table_names(self.schema_name)
+            if self.table_name not in existing:
                 transaction.execute(self.create_statement(columns))
-            if not transaction.has_table(self.schema_name, self._ledger_name):
-                ledger = self._qualified(self._ledger_name)
-                transaction.execute(f'CREATE TABLE {ledger} ("load_key" varchar(200) PRIMARY KEY)')
+            if self._ledger_name not in existing:
+                transaction.execute(f"CREATE TABLE {self._ledger} ({_LEDGER_COLUMNS})")
         self._provisioned = True
 
-    def has_load(self, load_key: str) -> bool:
-        question = f'SELECT count(*) FROM {self._qualified(self._ledger_name)} WHERE "load_key" = ?'
+    def has_load(self, load_key: LoadKey) -> bool:
+        """Whether the writer's batch was committed."""
+        question = f'SELECT count(*) FROM {self._ledger} WHERE "writer" = ? AND "batch" = ?'
         with self.database.transaction() as transaction:
-            if not transaction.has_table(self.schema_name, self._ledger_name):
+            if self._ledger_name not in transaction.table_names(self.schema_name):
                 return False
-            return transaction.first_row(question, load_key)[0] > 0
+            return transaction.first_row(question, *load_key)[0] > 0
 
     def load(
-        self, rows: DataFrame, load_key: str | None = None, load_time: datetime | None = None
+        self, rows: DataFrame, load_key: LoadKey | None = None, load_time: datetime | None = None
     ) -> int:
         """Append all rows or none, unless a load with this key was committed before."""
         rows = fold_names(rows)
@@ -223,24 +103,18 @@ class DatabaseTarget:
         ranges = {"partitionColumn": "id", "lowerBound": lowest, "upperBound": highest}
         return self._reader().options(**ranges).load()
 
-    def _insert(self, rows: DataFrame, load_key: str | None) -> int:
+    def _insert(self, rows: DataFrame, load_key: LoadKey | None) -> int:
         self.provision(rows.schema)
         if load_key is not None and self.has_load(load_key):
             return 0
         named = StructType([column for column in self.schema if column.name in rows.columns])
         rows = align_columns(rows, named).withColumn(_TASK_MARK, _first_of_task())
+        if not self.database.dialect.has_nan_and_infinity:
+            rows = _null_unless_finite(rows)
         for _ in range(_STAGING_ATTEMPTS):
-            with self._staging_table(rows.schema) as staging:
+            with suppress(_TaskCommittedTwice), self._staging_table(rows.schema) as staging:
                 self._send(rows, staging)
-                with self.database.transaction() as transaction:
-                    count, commits, tasks = transaction.first_row(
-                        f'SELECT count(*), count("{_TASK_MARK}"), count(DISTINCT "{_TASK_MARK}") '
-                        f"FROM {staging}"
-                    )
-                    # A task that is lost just after its commit runs again and commits twice.
-                    if commits == tasks:
-                        self._take_over(transaction, staging, named.names, load_key)
-                        return count
+                return self._take_over(staging, named.names, load_key)
         raise RuntimeError(f"tasks kept committing twice; nothing was added to {self.identifier}")
 
     @contextmanager
@@ -257,29 +131,36 @@ class DatabaseTarget:
     def _send(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self.database.options(table)).mode("append").save()
 
-    def _take_over(
-        self, transaction: Transaction, staging: str, names: list[str], load_key: str | None
-    ) -> None:
-        if load_key is not None:
-            ledger = self._qualified(self._ledger_name)
-            transaction.execute(f"INSERT INTO {ledger} VALUES (?)", load_key)
-        listed = ", ".join(map(sql_name, names))
-        transaction.execute(
-            f"INSERT INTO {self.identifier} ({listed}) SELECT {listed} FROM {staging}"
-        )
-        if "id" in names:
-            following = self._key_bounds(transaction)[1] + 1
-            transaction.execute(
-                f'ALTER TABLE {self.identifier} ALTER COLUMN "id" RESTART WITH {following}'
+    def _take_over(self, staging: str, names: list[str], load_key: LoadKey | None) -> int:
+        listed, mark = ", ".join(map(sql_name, names)), sql_name(_TASK_MARK)
+        with self.database.transaction() as transaction:
+            if load_key is not None:
+                transaction.execute(f"INSERT INTO {self._ledger} VALUES (?, ?)", *load_key)
+            count = transaction.execute(
+                f"INSERT INTO {self.identifier} ({listed}) SELECT {listed} FROM {staging}"
+            )
+            # Checked after the copy, because a task that Spark has given up may still be running.
+            commits, tasks = transaction.first_row(
+                f"SELECT count({mark}), count(DISTINCT {mark}) FROM {staging}"
             )
+            if commits != tasks:
+                raise _TaskCommittedTwice
+            if "id" in names:
+                following = self._key_bounds(transaction)[1] + 1
+                transaction.execute(
+                    f'ALTER TABLE {self.identifier} ALTER COLUMN "id" RESTART WITH {following}'
+                )
+        log.info("appended %d rows to %s", count, self.identifier)
+        return count
 
     def _key_bounds(self, transaction: Transaction) -> list[int]:
+        """Asked one by one, the lowest and the highest key each come straight from the index."""
         return [
             transaction.first_row(f'SELECT {bound}("id") FROM {self.identifier}')[0] or 0
             for bound in ("min", "max")
         ]
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         options = self.database.options(self.identifier)
         return self.database.spark.read.format("jdbc").options(**options)
 
@@ -291,3 +172,11 @@ def _first_of_task() -> Column:
     """The task's number on its first row and null on the others."""
     # The low 33 bits of this id count the rows of a task.
     return F.expr("IF(monotonically_increasing_id() % (1L << 33) = 0, spark_partition_id(), NULL)")
+
+
+def _null_unless_finite(rows: DataFrame) -> DataFrame:
+    reals = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind in ("float", "double")}
+    # To Spark, NaN is greater than infinity.
+    return rows.withColumns(
+        {name: F.when(F.abs(value) < float("inf"), value) for name, value in reals.items()}
+    )

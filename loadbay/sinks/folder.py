@@ -1,143 +1,194 @@
 """Parquet tables whose changes become visible wholly or not at all.
 
+Spark's own append can leave half a load behind, and its overwrite deletes before it writes. Here
 Spark writes each change into a hidden folder, which is then renamed into place::
 
-    <table>/v00000002/00000007-<load key>/part-*.parquet
+    <table>/v00000002/00000007/part-*.parquet
 
-An append adds a load to the newest version, and a replacement starts the next version. A table has
-one writer at a time, and its file system must rename folders atomically, as checkpoints also need.
+An append adds a load to the newest version, and a replacement starts the next version. Older
+versions are never read again. A table has one writer at a time, and its file system must rename
+folders atomically, as Spark's checkpoints also need.
 """
 
+from __future__ import annotations
+
 import json
-import re
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.operators.conform import align_columns
-from loadbay.storage import SharedPath, scratch_folder, unique_name, write_measured
+from loadbay.sinks.target import LoadKey
+from loadbay.storage import SharedPath, scratch_folder, write_measured
 
 _DIGITS = 8
 _NUMBER = "[0-9]" * _DIGITS
 
-# Each load notes the table's columns and highest key, so the next need not read rows to learn them.
+# Each load notes the state that it leaves, so the next need not read rows or older loads.
 _NOTE = "_load.json"
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was stored."""
 
 
+@dataclass(frozen=True)
+class TableState:
+    """A table after its newest change. The defaults describe one that does not exist."""
+
+    version: int = 0
+    load_count: int = 0
+    schema: StructType | None = None
+    last_id: int = 0
+    load_keys: tuple[LoadKey, ...] = ()
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """A table's ``rows``, and a hidden ``folder`` whose files take their place on ``commit``."""
+
+    rows: DataFrame
+    folder: SharedPath
+    commit: Callable[[], None]
+
+
 class FolderTable:
-    """A table in a folder. The first load fixes its columns."""
+    """A table in a folder. Its columns are fixed when it is provisioned or first loaded."""
 
     def __init__(self, root: SharedPath):
         self.root = root
         self.spark = root.spark
-        self._schema: StructType | None = None
+
+    def state(self) -> TableState:
+        version = self.root.last_match(f"v{_NUMBER}")
+        if version is None:
+            return TableState()
+        load = version.last_match(_NUMBER)
+        note = json.loads((load / _NOTE).read_text())
+        return TableState(
+            version=int(version.name.removeprefix("v")),
+            load_count=int(load.name),
+            schema=StructType.fromJson(note["schema"]),
+            last_id=note["last_id"],
+            load_keys=tuple(LoadKey(*key) for key in note["load_keys"]),
+        )
 
     @property
     def schema(self) -> StructType | None:
-        """The table's columns, or None before it is provisioned or loaded."""
-        if self._schema is None and (load := self.newest_load()):
-            self._schema = StructType.fromJson(_read_note(load)["schema"])
-        return self._schema
-
-    def current_version(self) -> SharedPath:
-        return self.root.last_match(f"v{_NUMBER}") or self._version(0)
-
-    def newest_load(self) -> SharedPath | None:
-        return self.current_version().last_match(f"{_NUMBER}-*")
-
-    def oldest_load(self) -> SharedPath | None:
-        return self.current_version().last_match(_load_name(1, "*"))
+        """The table's columns, or None while it does not exist."""
+        return self.state().schema
 
-    def newest_load_key(self) -> str | None:
-        load = self.newest_load()
-        return load.name.partition("-")[2] if load else None
-
-    def has_load(self, load_key: str) -> bool:
-        """Whether a change with this key was ever made, even if it has since been replaced."""
-        return self.root.count_matches(f"v{_NUMBER}/{_NUMBER}-{_checked(load_key)}") > 0
-
-    def last_id(self) -> int:
-        """The highest ``id`` that was ever stored, even if its row has since been removed; or 0."""
-        load = self.newest_load()
-        return _read_note(load)["last_id"] if load else 0
+    def has_load(self, load_key: LoadKey) -> bool:
+        """Whether this is the latest change that its writer made to the table."""
+        return load_key in self.state().load_keys
 
     def provision(self, schema: StructType) -> None:
         """Create the table, empty, if it is missing. An existing one is left as it is."""
-        if self.schema is None:
-            self.current_version().make_folder()
-            self._adopt(schema)
+        state = self.state()
+        if state.schema is None:
+            with self._change(state, version=0, load=0) as (_, commit):
+                commit(schema)
 
     def read(self) -> DataFrame:
-        if self.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.root}")
-        return self.read_part(self.current_version())
+        state = self.state()
+        return self._read(state, self.version_folder(state))
 
-    def read_part(self, folder: SharedPath) -> DataFrame:
-        """The rows of one version or one load."""
-        return self.spark.read.schema(self.schema).parquet(str(folder), recursiveFileLookup=True)
+    def read_newest_load(self) -> DataFrame:
+        state = self.state()
+        return self._read(state, self.load_folder(state, state.load_count))
 
-    def append(self, rows: DataFrame, load_key: str | None = None, *, widen: bool = False) -> int:
+    def append(
+        self, rows: DataFrame, load_key: LoadKey | None = None, *, widen: bool = False
+    ) -> int:
         """Add rows, matching columns by name, and return their number.
 
-        Nothing happens if there are none, or if a load with this key is stored already. Columns
-        that the table lacks are refused, unless it may ``widen`` to hold them.
+        Nothing is added if the load with this key is stored already. Columns that the table lacks
+        are refused, unless it may ``widen`` to hold them.
         """
-        self.provision(rows.schema)
-        if load_key is not None and self.has_load(load_key):
+        return self._append(self.state(), rows, load_key, widen)
+
+    def replace(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
+        """Make ``rows``, which may be computed from this table, its whole content."""
+        state = self.state()
+        if load_key not in state.load_keys:
+            with self._change(state, state.version + 1, load=1) as (folder, commit):
+                count, highest_id = _write(rows, folder)
+                commit(rows.schema, highest_id, load_key)
+                log.info("replaced %s by %d rows", self.root, count)
+
+    @contextmanager
+    def rewrite(self) -> Iterator[Rewrite]:
+        """``replace`` for a job that lays out the files itself, or checks them first."""
+        state = self.state()
+        rows = self._read(state, self.version_folder(state))
+        with self._change(state, state.version + 1, load=1) as (folder, commit):
+            yield Rewrite(rows, folder, partial(commit, state.schema))
+
+    def version_folder(self, state: TableState) -> SharedPath:
+        return self.root / f"v{_numbered(state.version)}"
+
+    def load_folder(self, state: TableState, number: int) -> SharedPath:
+        """The files of one load of the current version. They are numbered from 1."""
+        return self.version_folder(state) / _numbered(number)
+
+    def _read(self, state: TableState, folder: SharedPath) -> DataFrame:
+        if state.schema is None:
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return self.spark.read.schema(state.schema).parquet(str(folder), recursiveFileLookup=True)
+
+    def _append(
+        self, state: TableState, rows: DataFrame, load_key: LoadKey | None, widen: bool
+    ) -> int:
+        if load_key in state.load_keys:
             return 0
-        added = [field for field in rows.schema if widen and field.name not in self.schema.names]
-        schema = StructType([*self.schema, *added]).toNullable()
-        newest = self.newest_load()
-        number = int(newest.name[:_DIGITS]) + 1 if newest else 1
-        with scratch_folder(self.root) as pending:
-            count, highest_id = _write(align_columns(rows, schema), pending)
-            if count or added:
-                self._seal(pending, schema, highest_id, newest)
-                pending.move_to(self.current_version() / _load_name(number, load_key))
-                self._adopt(schema)
+        stored = state.schema or rows.schema
+        added = [field for field in rows.schema if widen and field.name not in stored.names]
+        schema = StructType([*stored, *added])
+        with self._change(state, state.version, state.load_count + 1) as (folder, commit):
+            count, highest_id = _write(align_columns(rows, schema), folder)
+            if count:
+                commit(schema, highest_id, load_key)
+                log.info("appended %d rows to %s", count, self.root)
+            elif schema != state.schema:
+                commit(schema)
         return count
 
-    def replace(self, rows: DataFrame, load_key: str | None = None) -> None:
-        """Make ``rows``, which may be computed from this table, its whole content."""
-        if load_key is not None and self.has_load(load_key):
-            return
-        newest = self.newest_load()
-        with scratch_folder(self.root) as version:
-            files = version / _load_name(1, load_key)
-            _, highest_id = _write(rows, files)
-            self._seal(files, rows.schema, highest_id, newest)
-            self._start_version(version, rows.schema)
-
-    def replace_files(self, files: SharedPath, based_on: SharedPath | None) -> None:
-        """Move in files that were rewritten from the table as it was after the load ``based_on``."""
-        self._seal(files, self.schema, 0, based_on)
-        with scratch_folder(self.root) as version:
-            files.move_to(version / _load_name(1, None))
-            self._start_version(version, self.schema)
-
-    def _seal(
-        self, files: SharedPath, schema: StructType, highest_id: int, based_on: SharedPath | None
-    ) -> None:
-        note = {"schema": schema.toNullable().jsonValue(), "last_id": max(self.last_id(), highest_id)}
-        (files / _NOTE).write_text(json.dumps(note))
-        if str(self.newest_load()) != str(based_on):
-            raise ConcurrentWriteError(str(self.root))
-
-    def _start_version(self, version: SharedPath, schema: StructType) -> None:
-        version.move_to(self._version(int(self.current_version().name[1:]) + 1))
-        self._adopt(schema)
-
-    def _version(self, number: int) -> SharedPath:
-        return self.root / f"v{number:0{_DIGITS}d}"
-
-    def _adopt(self, schema: StructType) -> None:
-        """Called after every change, with the columns that the table has now."""
-        self._schema = schema.toNullable()
+    @contextmanager
+    def _change(
+        self, before: TableState, version: int, load: int
+    ) -> Iterator[tuple[SharedPath, Callable[..., None]]]:
+        """A hidden folder for the files of a load, and the function that makes them visible."""
+
+        def commit(schema: StructType, highest_id: int = 0, key: LoadKey | None = None) -> None:
+            keys = before.load_keys
+            if key is not None:
+                keys = (*(other for other in keys if other.writer != key.writer), key)
+            last_id = max(before.last_id, highest_id)
+            after = TableState(version, load, schema.toNullable(), last_id, keys)
+            note = {"schema": after.schema.jsonValue(), "last_id": last_id, "load_keys": keys}
+            (files / _NOTE).write_text(json.dumps(note))
+            if self.state() != before:
+                raise ConcurrentWriteError(str(self.root))
+            if before.schema is not None and version == before.version:
+                files.move_to(self.load_folder(after, load))
+            else:
+                hidden.move_to(self.version_folder(after))
+            self._changed(after)
+
+        with scratch_folder(self.root) as hidden:
+            files = hidden / _numbered(load)
+            yield files, commit
+
+    def _changed(self, state: TableState) -> None:
+        """Called after every change, for subclasses that keep something in step with the table."""
 
 
 def _write(rows: DataFrame, folder: SharedPath) -> tuple[int, int]:
@@ -147,15 +198,5 @@ def _write(rows: DataFrame, folder: SharedPath) -> tuple[int, int]:
     return measured["count"], measured["highest_id"] or 0
 
 
-def _read_note(load: SharedPath) -> dict:
-    return json.loads((load / _NOTE).read_text())
-
-
-def _load_name(number: int, load_key: str | None) -> str:
-    return f"{number:0{_DIGITS}d}-{load_key or unique_name()}"
-
-
-def _checked(load_key: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_key):
-        raise ValueError(f"a load key holds only letters, digits, '_', '.' and '-': {load_key!r}")
-    return load_key
+def _numbered(number: int) -> str:
+    return f"{number:0{_DIGITS}d}"

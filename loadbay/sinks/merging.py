@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from loadbay.sinks.folder import FolderTable
+from loadbay.sinks.target import LoadKey
 
 SMALL_TABLE_BYTES = 16 * 2**20
 
@@ -24,7 +25,7 @@ class MergingTable:
     combine: Callable[[DataFrame], DataFrame]
     small_table_bytes: int = SMALL_TABLE_BYTES
 
-    def merge(self, rows: DataFrame, load_key: str | None = None) -> None:
+    def merge(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
         """Merge a batch, unless one with this key was merged before."""
         base, pending = self._sizes()
         if base == 0:
@@ -46,8 +47,8 @@ class MergingTable:
 
     def _sizes(self) -> tuple[int, int]:
         """The bytes of the folded table and those of the batches that wait beside it."""
-        oldest = self.table.oldest_load()
-        if oldest is None:
+        state = self.table.state()
+        if state.load_count == 0:
             return 0, 0
-        base = oldest.size()
-        return base, self.table.current_version().size() - base
+        base = self.table.load_folder(state, 1).size()
+        return base, self.table.version_folder(state).size() - base

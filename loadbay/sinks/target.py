@@ -1,12 +1,23 @@
 """What a load job needs from the table that it fills."""
 
 from datetime import datetime
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+class LoadKey(NamedTuple):
+    """Names one ``batch`` of one ``writer``, such as a stream, so that it can safely be repeated.
+
+    A writer starts a batch only when the one before is stored. Only its latest can be in doubt
+    after a failure, so that is all a table has to remember of it.
+    """
+
+    writer: str
+    batch: str
+
+
 class Target(Protocol):
     """An append-only table that starts with ``id`` and ``date_created`` and fills both itself.
 
@@ -20,11 +31,11 @@ class Target(Protocol):
     def provision(self, schema: StructType) -> None:
         """Create the table with the generated columns and these, if it is missing."""
 
-    def has_load(self, load_key: str) -> bool:
-        """Whether rows were stored under this key."""
+    def has_load(self, load_key: LoadKey) -> bool:
+        """Whether the writer's batch is stored."""
 
     def load(
-        self, rows: DataFrame, load_key: str | None = None, load_time: datetime | None = None
+        self, rows: DataFrame, load_key: LoadKey | None = None, load_time: datetime | None = None
     ) -> int:
         """Create the table if it is missing, append all rows or none, and return their number.
 

@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loadbay.functions.text import quoted
+from loadbay.functions.text import equals_in_any_case, quoted
 from loadbay.operators.csv_rows import CsvFiles
 from loadbay.sources.text_files import read_lines, watch_options
-from loadbay.storage import SharedPath, materialize
+from loadbay.storage import SharedPath
 
 # By default Spark would read a file with another header by position, and swap its values.
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
 
 
 def read_csv(
-    spark: SparkSession, paths: Sequence[str], names: Iterable[str] | None = None, **options
+    spark: SparkSession,
+    paths: Sequence[SharedPath | str],
+    names: Iterable[str] | None = None,
+    **options,
 ) -> DataFrame:
     """The rows of files that all have the header ``names``, by default that of the first file.
 
@@ -51,16 +54,16 @@ def _without_repeated_headers(rows: DataFrame) -> DataFrame:
     """Drop the rows that spell the header again, as happens where files were joined end to end."""
     if any(kind != "string" for _, kind in rows.dtypes):
         return rows
-    same = [F.lower(quoted(name)).eqNullSafe(name.lower()) for name in rows.columns]
-    return rows.where(~reduce(and_, same))
+    is_header = reduce(and_, (equals_in_any_case(quoted(name), name) for name in rows.columns))
+    return rows.where(~F.coalesce(is_header, F.lit(False)))
 
 
 def read_csv_files(*paths: SharedPath) -> CsvFiles:
     """The files at or below the paths, whose headers may differ or be unusable."""
     lines = read_lines(*paths)
-    # Finding the headers takes a pass over all lines, which must not be repeated for every check.
-    headers = materialize(describe_files(lines).select("source_file", "header"))
-    return CsvFiles.of("source_file", headers, lines.select("source_file", "line_text"))
+    headers = describe_files(lines).select("source_file", "header")
+    files = CsvFiles("source_file", headers, lines.select("source_file", "line_text"))
+    return files.with_stored_headers()
 
 
 def describe_files(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadbay.operators.csv_headers import unless_exactly
 from loadbay.operators.csv_rows import CsvFiles
 from loadbay.operators.joins import lookup
-from loadbay.session import shuffle_partitions
 from loadbay.sources.csv_files import describe_files
 from loadbay.sources.text_files import read_lines, write_line_files
 from loadbay.storage import SharedPath, appearing_whole, unmarked_writer

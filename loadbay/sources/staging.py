@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from loadbay.sinks.target import LoadKey
 from loadbay.sources.text_files import read_lines
 from loadbay.storage import SharedPath, appearing_whole, unique_name, unmarked_writer
 
@@ -37,23 +38,28 @@ class StagingArea:
     def is_empty(self) -> bool:
         return not (self.folder.count_matches(_VISIBLE) or self._loading.count_matches("*"))
 
-    def drain(self, load: Callable[[DataFrame, str], int]) -> int:
+    def drain(self, load: Callable[[DataFrame, LoadKey], int]) -> int:
         """Hand the waiting lines to ``load`` under a load key, and archive them once it returns.
 
         The files are first gathered in a subfolder named by that key. Those that arrive later wait
         for the next run, and after a failure the same files come again under the same key.
         """
+        loaded = self._load_gathered(load)
         arrivals = self._loading / unique_name()
         for entry in self.folder.glob(_VISIBLE):
             entry.move_to(arrivals / entry.name)
-        loaded = 0
-        for files in self._loading.glob("*"):
-            loaded += load(read_lines(files), files.name)
-            files.move_to(self.archive / files.name)
-        return loaded
+        return loaded + self._load_gathered(load)
 
     def clear(self, name: str) -> None:
         """Archive the lines that were added under this name, if they are still here."""
         entry = self.folder / name
         if entry.exists():
             entry.move_to(self.archive / f"{name}-{unique_name()}")
+
+    def _load_gathered(self, load: Callable[[DataFrame, LoadKey], int]) -> int:
+        files = self._loading.last_match("*")
+        if files is None:
+            return 0
+        loaded = load(read_lines(files), LoadKey(str(self.folder), files.name))
+        files.move_to(self.archive / files.name)
+        return loaded

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.joins import broadcast_if_small, lookup
 from loadbay.operators.offsets import (
+    HIGHEST_OFFSET,
     NOTHING_READ,
     end_offsets,
     saved_offsets,
@@ -22,12 +23,14 @@ from loadbay.operators.ordering import count_before, serial_order, with_running
 from loadbay.schemas import MESSAGE_SCHEMA
 from loadbay.session import no_rows
 from loadbay.sinks.folder import FolderTable
+from loadbay.sinks.target import LoadKey
 from loadbay.sources.text_files import watch_options
 from loadbay.storage import SharedPath
 
 KAFKA_PREFIX = "kafka://"
 
 _KAFKA_EARLIEST = -2
+_KAFKA_LATEST = -1
 _FROM_KAFKA = (
     "topic",
     "bigint(partition) AS partition_id",
@@ -69,7 +72,7 @@ class FolderTopic:
         """Only the messages that arrive after the first call with this ``state`` folder."""
         return stream_after(self.stream(), end_offsets(self.read()), state)
 
-    def publish(self, messages: DataFrame, load_key: str | None = None) -> None:
+    def publish(self, messages: DataFrame, load_key: LoadKey | None = None) -> None:
         """Append all messages or none. Each partition's offsets continue without a gap."""
         log = FolderTable(self.folder / self.name)
         order = serial_order(["partition_id"], "sequence")
@@ -90,8 +93,8 @@ class FolderTopic:
 
     def _ends(self, log: FolderTable) -> DataFrame:
         """Each partition's last offset, from the last publish alone if that reached them all."""
-        if newest := log.newest_load():
-            ends, rows = broadcast_if_small(end_offsets(log.read_part(newest)).drop("topic"))
+        if log.schema is not None:
+            ends, rows = broadcast_if_small(end_offsets(log.read_newest_load()).drop("topic"))
             if rows is not None and rows.num_rows == self.partitions:
                 return ends
         return broadcast_if_small(end_offsets(self.read()).drop("topic"))[0]
@@ -123,7 +126,14 @@ class KafkaTopic:
         starts = self._by_partition(ranges, "first_offset")
         if not starts:
             return no_rows(self.spark, MESSAGE_SCHEMA)
-        listed = {"assign": json.dumps({self.name: sorted(starts)})}
+        ends = {
+            number: _KAFKA_LATEST if last == HIGHEST_OFFSET else last + 1
+            for number, last in self._by_partition(ranges, "last_offset").items()
+        }
+        listed = {
+            "assign": json.dumps({self.name: sorted(starts)}),
+            "endingOffsets": json.dumps({self.name: ends}),
+        }
         messages = self._load(self.spark.read, json.dumps({self.name: starts}), listed)
         return within_ranges(messages, ranges)
 
@@ -134,7 +144,7 @@ class KafkaTopic:
         """Only new messages. The query's checkpoint keeps the start, so ``state`` stays empty."""
         return self._load(self._stream_reader(), "latest")
 
-    def publish(self, messages: DataFrame, load_key: str | None = None) -> None:
+    def publish(self, messages: DataFrame, load_key: LoadKey | None = None) -> None:
         """Send messages at least once: Spark's Kafka writer cannot recognize a repeated load.
 
         Kafka keeps the order of one sender only, so one task serves each partition.
@@ -186,6 +196,6 @@ def open_topic(
 def stream_after(messages: DataFrame, progress: DataFrame, state: SharedPath) -> DataFrame:
     """A stream from ``progress`` on. The first start stores that position and restarts keep it."""
     start = FolderTable(state / "start_position")
-    if start.newest_load() is None:
+    if start.schema is None:
         start.replace(saved_offsets(progress))
     return unseen(messages, start.read())

@@ -6,7 +6,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -18,11 +18,12 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadbay.session import shuffle_partitions
-from loadbay.storage import SharedPath, materialize
+from loadbay.storage import SharedPath, materialize, new_run_folder
 
 # Tasks get this module's functions with their code, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,6 +65,22 @@ def fetch_urls(urls: DataFrame, folder: SharedPath, policy: FetchPolicy | None =
     return materialize(spread.mapInArrow(fetch, from_arrow_schema(_OUTCOME)), folder / "outcomes")
 
 
+def readable_paths(
+    spark: SparkSession, sources: Sequence[str], policy: FetchPolicy | None = None
+) -> list[SharedPath]:
+    """Paths for Spark to read. Sources that are URLs are fetched first, and all must succeed."""
+    policy = policy or FetchPolicy()
+    urls = [source for source in sources if urlsplit(source).scheme in policy.schemes]
+    paths = [SharedPath(spark, source) for source in sources if source not in urls]
+    if not urls:
+        return paths
+    folder = new_run_folder(spark, "downloads")
+    listed = spark.range(1).select(F.explode(F.lit(urls)).alias("uri"))
+    if failure := fetch_urls(listed, folder, policy).dropna(subset="error").first():
+        raise OSError(f"could not fetch {failure.uri}: {failure.error}")
+    return [*paths, folder / "files"]
+
+
 def _fetch_batches(
     batches: Iterator[pa.RecordBatch], folder: str, policy: FetchPolicy
 ) -> Iterator[pa.RecordBatch]:

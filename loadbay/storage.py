@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 import re
 import tempfile
@@ -18,10 +19,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike | SharedPath):
         self.spark = spark
-        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-        self._files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._files.makeQualified(hadoop_path)
-        self._text = self._path.toString()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = self._files.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._text
@@ -29,8 +30,14 @@ class SharedPath:
     def __repr__(self) -> str:
         return f"SharedPath({self._text!r})"
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SharedPath) and self._text == other._text
+
+    def __hash__(self) -> int:
+        return hash(self._text)
+
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self._text}/{name}")
+        return self._on_same_storage(f"{self._text.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -38,7 +45,7 @@ class SharedPath:
 
     @property
     def parent(self) -> SharedPath:
-        return SharedPath(self.spark, self._path.getParent().toString())
+        return self._on_same_storage(self._path.getParent().toString())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -88,7 +95,16 @@ class SharedPath:
         return self._files.globStatus((self / pattern)._path) or []
 
     def _of_status(self, status) -> SharedPath:
-        return SharedPath(self.spark, status.getPath().toString())
+        return self._on_same_storage(status.getPath().toString())
+
+    def _on_same_storage(self, text: str) -> SharedPath:
+        other = copy.copy(self)
+        other._text = text
+        return other
+
+    @property
+    def _path(self):
+        return self._hadoop_path(self._text)
 
 
 def unique_name() -> str:
@@ -149,15 +165,6 @@ def write_measured(rows: DataFrame, folder: SharedPath, **aggregates: Column) ->
     return observation.get
 
 
-def materialize_counted(
-    rows: DataFrame, folder: SharedPath, counted: Column | None = None
-) -> tuple[DataFrame, int]:
-    """``materialize`` for loops, with the number of rows, or of those where ``counted`` holds."""
-    count = F.count("*") if counted is None else F.count_if(counted)
-    measured = write_measured(rows, folder, count=count)
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), measured["count"]
-
-
 def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from shared storage.
 
@@ -168,6 +175,15 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
+def materialize_measured(
+    rows: DataFrame, measure: Column, folder: SharedPath | None = None
+) -> tuple[DataFrame, int]:
+    """``materialize``, with a count or sum over the rows that tells the caller how to go on."""
+    folder = folder or new_run_folder(rows.sparkSession, "rows")
+    measured = write_measured(rows, folder, value=measure)["value"]
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), measured or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a bounded batch at hand while several outputs are written from it."""

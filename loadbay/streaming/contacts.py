@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.contacts import email_key
 from loadbay.functions.text import digest
 from loadbay.operators.employees import current_columns
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, store_for_lookups
 from loadbay.operators.ordering import latest_per_key
 from loadbay.operators.records import accepted, decode_messages
 from loadbay.schemas import CONTACT_FIELDS, POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
-from loadbay.sinks.target import Target
-from loadbay.storage import materialize
+from loadbay.sinks.target import LoadKey, Target
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
 
@@ -35,7 +34,7 @@ def load_distinct_contacts(
     records = digested.dropDuplicates(["digest"]).drop("digest")
     target.provision(records.schema)
 
-    def load(batch: DataFrame, load_key: str) -> None:
+    def load(batch: DataFrame, load_key: LoadKey) -> None:
         if target.has_load(load_key):
             # Spark only saves the state of a batch that was computed.
             batch.write.format("noop").mode("append").save()
@@ -95,7 +94,7 @@ def match_employees(
     multiplies no message. The match with the lowest id is named and the others are counted.
     """
     staff = current_columns(employee_records, "email", "job_id")
-    directory = materialize(
+    directory = store_for_lookups(
         staff.groupBy(email_key("email").alias("email_key"))
         .agg(
             F.count("*").alias("match_count"),
@@ -109,7 +108,7 @@ def match_employees(
         found = lookup(rows, directory, ["email_key"], "left")
         return found.fillna({"match_count": 0}).drop("email_key")
 
-    def append(batch: DataFrame, load_key: str) -> None:
+    def append(batch: DataFrame, load_key: LoadKey) -> None:
         table.append(matched(batch), load_key)
 
     senders = accepted(decode_messages(messages)).select(

@@ -19,6 +19,7 @@ from loadbay.operators.records import CONTACT_FORMAT, RecordFormat, decode_messa
 from loadbay.schemas import POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
+from loadbay.sinks.target import LoadKey
 from loadbay.storage import cached
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
@@ -57,7 +58,7 @@ def track_metrics(
     table.provision(measured.select("window_start", *_METRICS).schema)
     metrics = metrics_table(table)
 
-    def add(batch: DataFrame, load_key: str) -> None:
+    def add(batch: DataFrame, load_key: LoadKey) -> None:
         metrics.merge(batch.select("window_start", *_METRICS), load_key)
 
     return runner.start(measured, once_per_message(add, runner.state))
@@ -75,7 +76,7 @@ def track_sessions(
     sessions = sessions_table(table, gap_seconds)
     spans = partial(activity_spans, key="msg_key", instant="msg_ts", gap_seconds=gap_seconds)
 
-    def add(batch: DataFrame, load_key: str) -> None:
+    def add(batch: DataFrame, load_key: LoadKey) -> None:
         sessions.merge(spans(batch), load_key)
 
     keyed = messages.dropna(subset="msg_key").drop("msg_value")
@@ -113,11 +114,11 @@ def check_deliveries(
     log, deliveries = FolderTable(runner.state / "events"), deliveries_table(table)
     reach = within_seconds * MICROS_PER_SECOND
 
-    def recount(batch: DataFrame, load_key: str) -> None:
+    def recount(batch: DataFrame, load_key: LoadKey) -> None:
         log.append(batch, load_key)
-        if log.newest_load_key() != load_key:
+        if not log.has_load(load_key):
             return
-        logged = log.read_part(log.newest_load())
+        logged = log.read_newest_load()
         first, last = logged.agg(F.min("micros"), F.max("micros")).first()
         nearby = log.read().where(F.col("micros").between(first - reach, last + reach))
         awaited = nearby.dropna(subset="contact_id").select("digest").distinct()

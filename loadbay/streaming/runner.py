@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.operators.offsets import DEFAULT_INTERVAL
 from loadbay.session import default_settings
+from loadbay.sinks.target import LoadKey
 from loadbay.storage import SharedPath
 
 # Takes a batch and a load key. After a failure the same batch comes again under the same key.
-BatchHandler = Callable[[DataFrame, str], object]
+BatchHandler = Callable[[DataFrame, LoadKey], object]
 
 _STREAM_SETTINGS = {
     # Keep state off the heap, and save only what a batch changed.
@@ -45,7 +46,7 @@ class StreamRunner:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("Spark did not say which query this batch belongs to")
-            handle(batch, f"{query_id}-{number}")
+            handle(batch, LoadKey(query_id, str(number)))
 
         writer = stream.writeStream.foreachBatch(on_batch)
         if self.interval is None:

@@ -54,8 +54,12 @@ def _details(side: str) -> dict[str, Column]:
     }
 
 
-def train_match_model(compared: DataFrame) -> LogisticRegressionModel:
-    """Fit a model to the compared pairs that have an ``is_match`` verdict."""
+def train_match_model(compared: DataFrame, folder: SharedPath) -> LogisticRegressionModel:
+    """Fit a model to the compared pairs that have an ``is_match`` verdict, and save it.
+
+    The saved model is what is returned. A freshly fitted one still refers to the session, which
+    cannot always be sent to executors.
+    """
     examples = compared.dropna(subset="is_match").selectExpr(
         "pattern", "double(is_match) AS label", "1L AS weight"
     )
@@ -67,11 +71,8 @@ def train_match_model(compared: DataFrame) -> LogisticRegressionModel:
         "1L AS weight",
     )
     learner = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=50, tol=1e-4)
-    return learner.fit(weighted_patterns(examples.unionByName(evident)))
-
-
-def save_match_model(model: LogisticRegressionModel, folder: SharedPath) -> None:
-    model.save(str(folder))
+    learner.fit(weighted_patterns(examples.unionByName(evident))).save(str(folder))
+    return load_match_model(folder)
 
 
 def load_match_model(folder: SharedPath) -> LogisticRegressionModel:

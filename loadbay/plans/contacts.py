@@ -134,9 +134,8 @@ def contact_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "contact_pair_reviews").select("*", held_out("pair_id"))
     compared = contact_match.compare_pairs(pairs, _records(spark, data_dir))
     compared = materialize(compared, folder / "compared")
-    model = contact_match.train_match_model(compared.where("NOT held_out"))
-    contact_match.save_match_model(model, folder / "model")
-    scored = contact_match.score_pairs(compared, contact_match.load_match_model(folder / "model"))
+    model = contact_match.train_match_model(compared.where("NOT held_out"), folder / "model")
+    scored = contact_match.score_pairs(compared, model)
     return scored.select("pair_id", "held_out", "match_score", "predicted_match")
 
 

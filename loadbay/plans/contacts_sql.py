@@ -113,3 +113,27 @@ SELECT cluster_id AS master_id, count(*) AS row_count, max(date_created) AS last
        last(email ORDER BY date_created, id) FILTER (email_key NOTNULL) AS email
 FROM clustered GROUP BY cluster_id
 """
+
+# This tries all pairs of similar length, so it is only fit for small tables.
+TYPO_PAIRS = """
+WITH profiles AS (
+    SELECT min(id) AS id, replace(lower(name), chr(10), ' ') AS who,
+           replace(lower(address), chr(10), ' ') AS place
+    FROM contact_records WHERE name != '' AND address != '' GROUP BY ALL
+),
+lettered AS (SELECT *, list_distinct(string_split(who || place, '')) AS letters FROM profiles),
+candidates AS MATERIALIZED (
+    SELECT a, b, array_to_string(list_distinct(a.letters || b.letters), '') AS alphabet
+    FROM lettered a JOIN lettered b
+        ON a.id < b.id
+       AND abs(length(a.who) - length(b.who)) + abs(length(a.place) - length(b.place)) <= 2
+    WHERE len(list_intersect(a.letters, b.letters)) + 2 >= greatest(len(a.letters), len(b.letters))
+),
+-- levenshtein counts bytes, so each pair is first spelled in letters of one byte.
+single_bytes AS (SELECT string_agg(chr(code::INTEGER), '') AS bytes FROM range(1, 128) AS t(code))
+SELECT a.id AS left_id, b.id AS right_id,
+       (levenshtein(translate(a.who, alphabet, bytes), translate(b.who, alphabet, bytes))
+        + levenshtein(translate(a.place, alphabet, bytes), translate(b.place, alphabet, bytes))
+       )::INTEGER AS distance
+FROM (SELECT *, (SELECT bytes FROM single_bytes) AS bytes FROM candidates) WHERE distance <= 2
+"""

@@ -1,6 +1,14 @@
 """The results of the queries in ``csv_files``, in DuckDB's SQL. Generated keys are left out."""
 
-from loadbay.plans.common_sql import FILES, LOAD_TIME, STAFF, fit, inferred_type, typed_fields
+from loadbay.plans.common_sql import (
+    FILES,
+    LOAD_TIME,
+    STAFF,
+    csv_fields,
+    fit,
+    inferred_type,
+    typed_fields,
+)
 from loadbay.schemas import EMPLOYEE_COLUMNS
 
 _NAMES = list(EMPLOYEE_COLUMNS)
@@ -243,8 +251,10 @@ QUALIFY download_id != original_download_id
 DOWNLOAD_VERDICTS = f"""
 WITH {FILES},
 ends AS (
-    SELECT download_id, count(*) AS line_count, last(len(fields) ORDER BY line_no) AS last_width
-    FROM data_lines GROUP BY download_id
+    SELECT download_id, count(*) AS line_count,
+           last(len({csv_fields("line_text")}) ORDER BY line_no) AS last_width
+    FROM csv_lines LEFT JOIN headers USING (download_id)
+    WHERE trim(line_text, ' ') != '' AND line_text IS DISTINCT FROM header GROUP BY download_id
 ),
 sized AS (
     SELECT *, coalesce(line_count, 0) AS row_count,

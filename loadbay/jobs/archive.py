@@ -26,9 +26,8 @@ def archive_messages(messages: DataFrame, folder: SharedPath) -> None:
     (
         # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
         new.hint("rebalance", "msg_date")
-        .selectExpr(
-            *POSITION, "msg_ts", "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex", "msg_date"
-        )
+        .withColumns({"key_hex": F.hex("msg_key"), "value_hex": F.hex("msg_value")})
+        .drop("msg_key", "msg_value")
         .write.partitionBy("msg_date")
         .parquet(str(folder), mode="append")
     )

@@ -56,7 +56,8 @@ class MessageLoader:
 
     def provision(self) -> None:
         """Create both tables if they are missing, so that they exist before any message does."""
-        decoded = decode_messages(no_rows(self.quarantine.spark, MESSAGE_SCHEMA), self.record_format)
+        nothing = no_rows(self.quarantine.spark, MESSAGE_SCHEMA)
+        decoded = decode_messages(nothing, self.record_format)
         self.target.provision(self.records(decoded).schema)
         self.quarantine.provision(quarantine_rows(decoded).schema)
 

@@ -14,6 +14,7 @@ from loadbay.schemas import CONTACT_FIELDS
 from loadbay.storage import SharedPath
 
 _SIDES = ("left", "right")
+_DETAILS = ("name", "given_name", "address", "phone", "email")
 _TITLE = r"\A(?:dr|mr|mrs|ms|prof)\.? |,? (?:jr|sr)\.?\z"
 
 
@@ -22,15 +23,13 @@ def compare_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
 
     Only the four contact fields are looked at, and every comparison is symmetric.
     """
-    joined = pairs
+    compared = pairs
     for side in _SIDES:
-        fields = contacts.selectExpr(*(f"{name} AS {side}_{name}" for name in ("id", *CONTACT_FIELDS)))
-        joined = lookup(joined, fields, [f"{side}_id"])
-    details = {side: _details(side) for side in _SIDES}
-    compared = joined.withColumns(
-        {f"{side}_{name}": value for side in _SIDES for name, value in details[side].items()}
-    )
-    distances = {name: small_edit_distance(f"left_{name}", f"right_{name}") for name in details["left"]}
+        renamed = [f"{name} AS {side}_{name}" for name in ("id", *CONTACT_FIELDS)]
+        details = {f"{side}_{name}": value for name, value in zip(_DETAILS, _details(side))}
+        compared = lookup(compared, contacts.selectExpr(*renamed), [f"{side}_id"])
+        compared = compared.withColumns(details)
+    distances = {name: small_edit_distance(f"left_{name}", f"right_{name}") for name in _DETAILS}
     # Each detail is equal, close or different; where one side lacks it, it is none of these.
     flags = [
         f"int(coalesce({name} {test}, false))"
@@ -41,17 +40,17 @@ def compare_pairs(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
     return measured.selectExpr(*pairs.columns, f"array({', '.join(flags)}) AS pattern")
 
 
-def _details(side: str) -> dict[str, Column]:
-    """What is compared of one contact. Phone and email are also found in each other's place."""
+def _details(side: str) -> list[Column]:
+    """The ``_DETAILS`` of one contact. Phone and email are also found in each other's place."""
     name, address, phone, email = (f"{side}_{field}" for field in CONTACT_FIELDS)
     full_name = null_if_empty(F.regexp_replace(F.lower(tidy(name)), _TITLE, ""))
-    return {
-        "name": full_name,
-        "given_name": F.substring_index(full_name, " ", 1),
-        "address": F.lower(tidy(address)),
-        "phone": F.coalesce(phone_key(phone), phone_key(email)),
-        "email": F.coalesce(mailbox_key(email), mailbox_key(phone)),
-    }
+    return [
+        full_name,
+        F.substring_index(full_name, " ", 1),
+        F.lower(tidy(address)),
+        F.coalesce(phone_key(phone), phone_key(email)),
+        F.coalesce(mailbox_key(email), mailbox_key(phone)),
+    ]
 
 
 def train_match_model(compared: DataFrame, folder: SharedPath) -> LogisticRegressionModel:
@@ -64,9 +63,9 @@ def train_match_model(compared: DataFrame, folder: SharedPath) -> LogisticRegres
         "pattern", "double(is_match) AS label", "1L AS weight"
     )
     # Two evident examples keep the model defined when there are few verdicts, or one kind only.
-    details = len(_details("left"))
+    equal_or_different = "IF(id = 1, array(1, 0, 0), array(0, 0, 1))"
     evident = compared.sparkSession.range(2, numPartitions=1).selectExpr(
-        f"flatten(array_repeat(IF(id = 1, array(1, 0, 0), array(0, 0, 1)), {details})) AS pattern",
+        f"flatten(array_repeat({equal_or_different}, {len(_DETAILS)})) AS pattern",
         "double(id) AS label",
         "1L AS weight",
     )

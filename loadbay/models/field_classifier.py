@@ -42,7 +42,7 @@ class FieldClassifier:
 
     @classmethod
     def train(cls, values: DataFrame, fields: Sequence[str]) -> "FieldClassifier":
-        """Learn from ``field_values``. Most are in the right place, and outvote those that are not."""
+        """Learn from ``field_values``. Most are in the right place, and outvote the others."""
         label = (F.array_position(F.lit(list(fields)), F.col("field_name")) - 1).cast("double")
         examples = values.withColumns(
             {"pattern": text_shape("text"), "label": label, "weight": F.lit(1)}

@@ -28,7 +28,7 @@ _LARGEST_EXPONENT = 700
 
 @dataclass(frozen=True)
 class SalaryModel:
-    """``jobs`` has each job's mean ``level`` and hire ``year``; unknown jobs take the overall ones."""
+    """``jobs`` has each job's mean ``level`` and hire ``year``. Others take the overall ones."""
 
     jobs: DataFrame
     slope: float
@@ -37,30 +37,15 @@ class SalaryModel:
 
     @classmethod
     def train(cls, staff: DataFrame) -> "SalaryModel":
-        """Learn from the rows of ``job_id``, ``hire_date`` and ``salary`` whose salary is usable."""
-        step = F.rint(F.log(usable_salary()) * _STEPS_PER_UNIT).cast("bigint")
-        measured = staff.select(_job().alias("job"), _hire_year().alias("year"), step.alias("step"))
-        cells = materialize(measured.dropna(subset="step").groupBy("job", "year", "step").count())
-        medians = cells.groupBy("job").agg(F.percentile("step", 0.5, F.col("count")).alias("median"))
-        plausible = lookup(cells, medians, ["job"]).where(f"abs(step - median) <= {_PLAUSIBLE_STEPS}")
-        jobs = materialize(
-            plausible.groupBy("job").agg(
-                F.expr("sum(count) AS heads"),
-                F.expr("sum(count * step) AS steps"),
-                F.expr("sum(IF(year IS NULL, NULL, count)) AS n"),
-                F.expr("sum(count * year) AS x"),
-                F.expr("sum(IF(year IS NULL, NULL, count * step)) AS y"),
-                F.expr("sum(count * year * year) AS xx"),
-                F.expr("sum(count * year * step) AS xy"),
-            )
-        )
+        """Learn from the rows of ``job_id``, ``hire_date`` and ``salary`` with a usable salary."""
+        jobs = materialize(_sums_by_job(_plausible_cells(staff)))
         overall = jobs.selectExpr(
             "try_divide(sum(bigint(xy - x / n * y)), sum(bigint(xx - x / n * x))) AS slope",
             "sum(steps) / sum(heads) AS level",
             "sum(x) / sum(n) AS year",
         ).first()
-        means = jobs.dropna(subset="job").selectExpr("job", "steps / heads AS level", "x / n AS year")
-        return cls(means, *(value or 0.0 for value in overall))
+        means = jobs.selectExpr("job", "steps / heads AS level", "x / n AS year")
+        return cls(means.dropna(subset="job"), *(value or 0.0 for value in overall))
 
     def predict(self, staff: DataFrame) -> DataFrame:
         """Add ``predicted_salary``, which is finite and above 0 whatever the inputs are."""
@@ -72,6 +57,28 @@ class SalaryModel:
         return known.select(*staff.columns, F.exp(exponent).alias("predicted_salary"))
 
 
+def _plausible_cells(staff: DataFrame) -> DataFrame:
+    """The ``count`` of employees with each ``job``, hire ``year`` and salary ``step``."""
+    step = F.rint(F.log(usable_salary()) * _STEPS_PER_UNIT).cast("bigint")
+    measured = staff.select(_job().alias("job"), _hire_year().alias("year"), step.alias("step"))
+    cells = materialize(measured.dropna(subset="step").groupBy("job", "year", "step").count())
+    medians = cells.groupBy("job").agg(F.percentile("step", 0.5, F.col("count")).alias("median"))
+    return lookup(cells, medians, ["job"]).where(f"abs(step - median) <= {_PLAUSIBLE_STEPS}")
+
+
+def _sums_by_job(cells: DataFrame) -> DataFrame:
+    """What least squares needs: ``x`` is the year and ``y`` the step of the ``n`` who have both."""
+    return cells.groupBy("job").agg(
+        F.expr("sum(count) AS heads"),
+        F.expr("sum(count * step) AS steps"),
+        F.expr("sum(IF(year IS NULL, NULL, count)) AS n"),
+        F.expr("sum(count * year) AS x"),
+        F.expr("sum(IF(year IS NULL, NULL, count * step)) AS y"),
+        F.expr("sum(count * year * year) AS xx"),
+        F.expr("sum(count * year * step) AS xy"),
+    )
+
+
 def _job() -> Column:
     return F.upper(F.trim("job_id"))
 

@@ -8,12 +8,14 @@ from loadbay.schemas import POSITION
 
 DEFAULT_THRESHOLD = 4.0
 
+# However steady a topic is, an hour is only flagged if its volume has halved or doubled.
+_LEAST_FACTOR = 2
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_volumes(messages: DataFrame) -> DataFrame:
-    """Each topic's distinct messages in every ``hour`` from its first to its last, silent ones too."""
+    """Each topic's distinct messages in every ``hour`` from its first to its last, even if none."""
     counts = (
         messages.select(*POSITION, time_slot("msg_ts", HOUR).alias("hour"))
         .distinct()
@@ -45,8 +47,10 @@ def volume_anomalies(volumes: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     expected = F.zeroifnull(F.col("level") * F.avg(trimmed_ratio).over(time_of_day))
     # Senders come in bursts, so counts scatter more than chance alone would make them.
     scatter = F.greatest(F.median(F.abs("surprise")).over(topic) * _MAD_TO_SIGMA, F.lit(1.0))
-    score = F.col("score")
-    finding = F.when(score <= -threshold, "outage").when(score >= threshold, "surge")
+    score, count = F.col("score"), F.col("message_count")
+    is_outage = (score <= -threshold) & (count * _LEAST_FACTOR <= F.col("expected_count"))
+    is_surge = (score >= threshold) & (count >= _LEAST_FACTOR * F.col("expected_count"))
+    finding = F.when(is_outage, "outage").when(is_surge, "surge")
     return (
         volumes.withColumn("day_mean", F.avg("message_count").over(day))
         .withColumn("level", F.median("day_mean").over(weekday))

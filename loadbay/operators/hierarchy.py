@@ -90,15 +90,16 @@ def _widen_sums(sums: DataFrame, reach: int) -> DataFrame:
     for _ in range(_JUMPS_PER_PASS):
         climbing = (
             lookup(climbing, further, ["ancestor"], "left")
-            .withColumns({"path": F.array_append("path", F.col("ancestor")), "ancestor": F.col("next")})
+            .withColumn("path", F.array_append("path", F.col("ancestor")))
+            .withColumn("ancestor", F.col("next"))
             .drop("next")
         )
     arrived = sums.where("ancestor IS NULL").withColumn("path", F.array("node"))
-    shares = climbing.unionByName(arrived).drop("node").selectExpr(
-        "*", "posexplode(path) AS (jumps, node)"
-    )
     return (
-        shares.dropna(subset="node")
+        climbing.unionByName(arrived)
+        .drop("node")
+        .selectExpr("*", "posexplode(path) AS (jumps, node)")
+        .dropna(subset="node")
         .groupBy("node")
         .agg(
             F.expr("max(IF(jumps = 0, ancestor, NULL)) AS ancestor"),

@@ -20,10 +20,11 @@ def activity_spans(events: DataFrame, key: str, instant: str, gap_seconds: int)
 def merge_spans(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     """Join a key's spans into sessions wherever no more than the gap lies between them.
 
-    The window sees spans, not events. However busy a key is, it has about one for each slot of time.
+    The window sees spans, not events. However busy a key is, it has about one per slot of time.
     """
     in_time = Window.partitionBy(key).orderBy("first_ts")
-    reached = F.max(F.unix_micros("last_ts")).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("last_ts")).over(earlier)
     continues = F.unix_micros("first_ts") - reached <= gap_seconds * MICROS_PER_SECOND
     return (
         spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_ts")))
@@ -51,7 +52,11 @@ def count_following(probes: DataFrame, events: DataFrame, key: str, seconds: int
     moments = (
         asked.unionByName(happened)
         .groupBy(key, "micros")
-        .agg(F.sum("here").alias("here"), F.sum("next").alias("next"), F.some("is_probe").alias("asked"))
+        .agg(
+            F.sum("here").alias("here"),
+            F.sum("next").alias("next"),
+            F.some("is_probe").alias("asked"),
+        )
     )
     slot = Window.partitionBy(key, F.expr(f"micros - pmod(micros, {width})"))
     rest_of_slot, start_of_next = slot.orderBy(F.desc("micros")), slot.orderBy("micros")

@@ -41,7 +41,7 @@ _ROLE = ("id", "surplus", "shift", "first", "second")
 def near_pairs(
     records: DataFrame, fields: Sequence[str], pairs_per_bucket: int = PAIRS_PER_BUCKET
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and ``distance`` of records whose fields differ by two edits at most.
+    """``left_id``, ``right_id`` and ``distance`` of records that differ by two edits at most.
 
     Records have a unique ``id`` and no null fields, and should be distinct. The distance is the sum
     of the fields' edit distances in code points.
@@ -68,7 +68,7 @@ def near_pairs(
 
 
 def _refined(roles: DataFrame) -> DataFrame:
-    """Halve the blocks. Masks that are apart hold one edit each, so each keeps one of its halves."""
+    """Halve the blocks. Masks that are apart hold one edit each, so each keeps one half."""
     return (
         roles.selectExpr("*", _FINER_MASKS)
         .where("second = first + 1 OR high > low + 1")
@@ -81,7 +81,8 @@ def _signed(roles: DataFrame, blocks: int) -> DataFrame:
         return f"int(size * ({block}) DIV {blocks})"
 
     before = f"left(text, {start('first')})"
-    between = f"substr(text, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
+    resume = start("first + 1")
+    between = f"substr(text, {resume} + shift + 1, {start('second')} - {resume})"
     after = f"substr(text, {start('second + 1')} + surplus + 1)"
     return roles.withColumn("size", F.length("text") - F.col("surplus")).selectExpr(
         *_ROLE,
@@ -114,7 +115,8 @@ def _paired(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
     for side in ("left", "right"):
-        pairs = pairs.join(records.toDF(*(f"{side}_{name}" for name in records.columns)), f"{side}_id")
+        renamed = records.toDF(*(f"{side}_{name}" for name in records.columns))
+        pairs = pairs.join(renamed, f"{side}_id")
     distances = [small_edit_distance(f"left_{name}", f"right_{name}") for name in fields]
     measured = pairs.select("left_id", "right_id", sum(distances).alias("distance"))
     return measured.where(F.col("distance") <= MAX_EDITS)

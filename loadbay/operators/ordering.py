@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from loadbay.functions.dates import HOUR, time_slot
 from loadbay.functions.text import ColumnOrName, quoted
 
-# 16,384 consecutive keys per block: a trillion rows leave 61 million summaries.
+# A block has 16,384 consecutive keys. Unless a shuffle has more tasks than that, the summaries of
+# a whole table are fewer than the rows of one task.
 SERIAL_BLOCK_BITS = 14
 
 
@@ -41,7 +42,10 @@ def time_order(keys: Sequence[str], instant: str, *tie_breakers: str) -> Orderin
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows on one side of each row, which can be computed in pieces."""
+    """An aggregate over the rows on one side of each row, which can be computed in pieces.
+
+    ``of_blocks`` aggregates a column of such pieces, and ``combine`` puts two of them together.
+    """
 
     of_rows: Column
     of_blocks: Callable[[str], Column]

@@ -39,7 +39,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
     counts = ["value_count", "null_count", "distinct_count", "top_count", "padded_count"]
     of_text = ["padded_count", "min_length", "max_length", "min_value", "max_value"]
-    is_text = F.col("place").isin([at for at, kind in enumerate(rows.dtypes) if kind[1] == "string"])
+    text_places = [place for place, (_, kind) in enumerate(rows.dtypes) if kind == "string"]
+    is_text = F.col("place").isin(text_places)
     names = rows.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(rows.columns)).alias("place", "column_name")
     )
@@ -86,7 +87,7 @@ def column_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def daily_totals(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
-    """Control totals for each ``load_date``, which a rewrite of the table must leave as they are."""
+    """Control totals for each ``load_date``, which a rewrite must leave as they are."""
     return rows.groupBy("load_date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("date_created").alias("load_count"),

@@ -134,7 +134,8 @@ def offset_irregularities(messages: DataFrame) -> DataFrame:
 def lateness_summary(messages: DataFrame) -> DataFrame:
     """How far, in each partition, message times fall behind the latest time at a lower offset."""
     stamps = messages.selectExpr(*POSITION, "unix_micros(msg_ts) AS micros").distinct()
-    clocked = with_running(stamps, serial_order(PARTITION, "msg_offset"), clock=max_before("micros"))
+    in_order = serial_order(PARTITION, "msg_offset")
+    clocked = with_running(stamps, in_order, clock=max_before("micros"))
     lateness = F.expr("greatest(clock - micros, 0)")
     return clocked.groupBy(*PARTITION).agg(
         F.count("*").alias("message_count"),

@@ -1,5 +1,7 @@
 """What a topic carries: its keys, its sizes, and how many different things it speaks of."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +12,6 @@ from loadbay.schemas import PARTITION, POSITION
 
 # 2^14 registers: at most 16 KB for a sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
-# Ranks are off by at most one in this many.
-QUANTILE_ACCURACY = 10_000
 
 
 def key_snapshot(messages: DataFrame, record_format: RecordFormat = CONTACT_FORMAT) -> DataFrame:
@@ -52,19 +52,31 @@ def heavy_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def size_quantiles(messages: DataFrame) -> DataFrame:
-    """The median, two upper percentiles and the maximum of each partition's value sizes."""
+def size_quantiles(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Percentiles and the maximum of each partition's value sizes.
+
+    They are exact, and come from a histogram: the broker limits the size of a message, and with it
+    the rows of a window, however many messages there are.
+    """
     sizes = messages.selectExpr(*POSITION, "bigint(length(msg_value)) AS bytes").dropna().distinct()
-    quantiles = F.percentile_approx("bytes", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
-    return sizes.groupBy(*PARTITION).agg(
-        F.count("*").alias("message_count"),
-        F.max("bytes").alias("max_bytes"),
-        *(quantiles[at].alias(f"p{percent}_bytes") for at, percent in enumerate((50, 95, 99))),
+    partition = Window.partitionBy(*PARTITION)
+    histogram = (
+        sizes.groupBy(*PARTITION, "bytes")
+        .count()
+        .withColumn("rank", F.sum("count").over(partition.orderBy("bytes")))
+        .withColumn("message_count", F.sum("count").over(partition))
+    )
+    percentiles = [
+        F.expr(f"min(IF(100 * rank >= {share:d} * message_count, bytes, NULL)) AS p{share}_bytes")
+        for share in percents
+    ]
+    return histogram.groupBy(*PARTITION, "message_count").agg(
+        F.max("bytes").alias("max_bytes"), *percentiles
     )
 
 
 def daily_sketches(messages: DataFrame, item: str) -> DataFrame:
-    """Per topic and UTC day, the messages that have an ``item`` and a sketch of the distinct ones."""
+    """Per topic and UTC day, the messages with an ``item`` and a sketch of the distinct items."""
     items = messages.dropna(subset=item).select(
         *POSITION, utc_date("msg_ts").alias("msg_date"), F.xxhash64(item).alias("item")
     )

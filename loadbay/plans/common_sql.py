@@ -21,7 +21,7 @@ def fit(text: str, type_name: str) -> str:
     if type_name == "string":
         return text
     spelling, sql_type = _SPELLINGS[type_name]
-    value = f"TRY_CAST(CASE WHEN regexp_full_match({text}, '{spelling}') THEN {text} END AS {sql_type})"
+    value = f"TRY_CAST(IF(regexp_full_match({text}, '{spelling}'), {text}, NULL) AS {sql_type})"
     return f"({value} AT TIME ZONE 'UTC')" if type_name == "timestamp" else value
 
 
@@ -49,7 +49,7 @@ def csv_fields(line: str) -> str:
 
 
 def prepared_contacts(table: str) -> str:
-    """Contacts with their fields as they are sent, their line, and whether a record can carry it."""
+    """Contacts with their fields as they are sent, their line, and whether it can be sent."""
     return rf"""prepared AS (
     SELECT *, concat_ws(';', {FIELDS}) AS line_text,
            NOT regexp_matches(concat({FIELDS}), '[;\r\n]') AS is_sendable

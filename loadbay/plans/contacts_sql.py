@@ -96,7 +96,8 @@ reached(id, origin) AS (
     SELECT other, origin FROM reached JOIN edges USING (id) WHERE other > origin
 ),
 clustered AS (
-    SELECT * FROM keyed JOIN (SELECT id, min(origin) AS cluster_id FROM reached GROUP BY id) USING (id)
+    SELECT * FROM keyed
+    JOIN (SELECT id, min(origin) AS cluster_id FROM reached GROUP BY id) USING (id)
 )"""
 
 IDENTITY_CLUSTERS = f"""

@@ -138,7 +138,9 @@ listed AS (
     FROM data_lines WHERE employee_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY download_id, employee_id ORDER BY line_no DESC) = 1
 ),
-newer AS (SELECT download_id, employee_id, fields AS new FROM listed JOIN steps USING (download_id)),
+newer AS (
+    SELECT download_id, employee_id, fields AS new FROM listed JOIN steps USING (download_id)
+),
 older AS (
     SELECT steps.download_id, employee_id, fields AS old
     FROM listed JOIN steps ON listed.download_id = steps.previous_id

@@ -1,6 +1,6 @@
 """The recorded tables in the forms that the jobs take: sets of CSV files, topics and streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.csv_rows import CsvFiles

@@ -228,8 +228,9 @@ def topic_distinct_contacts_approx(spark: SparkSession, data_dir: str) -> DataFr
     valid = accepted(decode_messages(contact_topic(spark, data_dir).read()))
     senders = valid.withColumn("contact", email_key("email"))
     sketches.merge(topic_content.daily_sketches(senders, "contact"))
-    return topic_content.distinct_estimates(sketches.read()).selectExpr(
-        "msg_date", "message_count", "day_items AS day_contacts", "items_to_date AS contacts_to_date"
+    estimates = topic_content.distinct_estimates(sketches.read()).drop("topic")
+    return estimates.withColumnsRenamed(
+        {"day_items": "day_contacts", "items_to_date": "contacts_to_date"}
     )
 
 

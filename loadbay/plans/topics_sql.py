@@ -100,7 +100,8 @@ FROM topic_messages
 PLANNED_BATCHES = f"""
 WITH {MESSAGES},
 numbered AS (
-    SELECT *, (row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) + 19) // 20 AS batch_no
+    SELECT *, (row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) + 19) // 20
+               AS batch_no
     FROM decoded WHERE is_unseen
 )
 SELECT partition_id, batch_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
@@ -181,7 +182,8 @@ runs AS (
     FROM counted WHERE copies > 1
 )
 SELECT topic, partition_id, 'missing' AS kind,
-       lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1 AS first_offset,
+       lag(msg_offset) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset) + 1
+           AS first_offset,
        msg_offset - 1 AS last_offset, 0::BIGINT AS extra_rows
 FROM counted QUALIFY first_offset <= last_offset
 UNION ALL
@@ -245,8 +247,14 @@ SELECT msg_date, count(*) AS message_count, count(DISTINCT email_key) AS day_con
 FROM dated GROUP BY msg_date
 """
 
-SORTED_MESSAGE_SIZES = f"""
-WITH {MESSAGES}
-SELECT topic, partition_id, list_sort(list(octet_length(msg_value))) AS sizes
-FROM messages WHERE msg_value IS NOT NULL GROUP BY ALL
+SIZE_PERCENTILES = f"""
+WITH {MESSAGES},
+sorted AS (
+    SELECT topic, partition_id, count(*) AS n, list_sort(list(octet_length(msg_value))) AS sizes
+    FROM messages WHERE msg_value IS NOT NULL GROUP BY ALL
+)
+SELECT topic, partition_id, n AS message_count, sizes[n] AS max_bytes,
+       sizes[(50 * n + 99) // 100] AS p50_bytes, sizes[(95 * n + 99) // 100] AS p95_bytes,
+       sizes[(99 * n + 99) // 100] AS p99_bytes
+FROM sorted
 """

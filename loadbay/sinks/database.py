@@ -120,8 +120,11 @@ class DatabaseTarget:
     @contextmanager
     def _staging_table(self, schema: StructType) -> Iterator[str]:
         name = self._qualified(f"staging_{unique_name()}")
+        columns = self.database.column_definitions(schema)
         with self.database.transaction() as transaction:
-            transaction.execute(f"CREATE TABLE {name} ({self.database.column_definitions(schema)})")
+            transaction.execute(f"CREATE TABLE {name} ({columns})")
+            if self.database.staging_tuning:
+                transaction.execute(f"ALTER TABLE {name} {self.database.staging_tuning}")
         try:
             yield name
         finally:

@@ -27,6 +27,9 @@ from loadbay.operators.conform import align_columns
 from loadbay.sinks.target import LoadKey
 from loadbay.storage import SharedPath, scratch_folder, write_measured
 
+# Every load is a folder that each read has to list. Five-minute batches make this many a day.
+MAX_LOADS = 288
+
 _DIGITS = 8
 _NUMBER = "[0-9]" * _DIGITS
 
@@ -132,6 +135,14 @@ class FolderTable:
         with self._change(state, state.version + 1, load=1) as (folder, commit):
             yield Rewrite(rows, folder, partial(commit, state.schema))
 
+    def consolidate(self, sorted_by: str, max_loads: int = MAX_LOADS) -> None:
+        """Once there are many loads, rewrite them as one whose files a filter on a column can skip.
+
+        This is for tables that every batch of a stream both extends and reads.
+        """
+        if self.state().load_count >= max_loads:
+            self.replace(self.read().orderBy(sorted_by))
+
     def version_folder(self, state: TableState) -> SharedPath:
         return self.root / f"v{_numbered(state.version)}"
 

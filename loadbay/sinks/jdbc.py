@@ -30,6 +30,13 @@ _DIALECTS = {
     "derby": Dialect(text_type="clob", compares_text=False, has_nan_and_infinity=False),
 }
 
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.language.sequence.preallocator": 100_000,
+    "derby.storage.logBufferSize": 2**20,
+    "derby.storage.checkpointInterval": 128 * 2**20,
+}
+
 
 def sql_name(name: str) -> str:
     """``name`` as a quoted identifier, which nothing inside it can end."""
@@ -38,13 +45,17 @@ def sql_name(name: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """One connection setting for both statements and rows. Credentials go in ``properties``."""
+    """One connection setting for both statements and rows. Credentials go in ``properties``.
+
+    ``staging_tuning`` is an ``ALTER TABLE`` action for each staging table, such as a tablespace.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_size: int = 10_000
+    staging_tuning: str = ""
 
     @classmethod
     def embedded(cls, folder: SharedPath) -> Database:
@@ -54,11 +65,18 @@ class Database:
         system, and elsewhere stays in memory.
         """
         settings = folder.spark._jvm.java.lang.System.getProperties()
-        settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        settings.putIfAbsent("derby.language.sequence.preallocator", "100000")
+        for name, value in _DERBY_SETTINGS.items():
+            settings.putIfAbsent(name, str(value))
         scheme, _, path = str(folder).partition(":")
         place = path if scheme == "file" else f"memory:{unique_name()}"
-        return cls(folder.spark, f"jdbc:derby:{place};create=true")
+        # In Derby, writers that take turns at a table are faster than ones that lock every row.
+        url = f"jdbc:derby:{place};create=true"
+        database = cls(folder.spark, url, batch_size=1000, staging_tuning="LOCKSIZE TABLE")
+        with database.transaction() as transaction:
+            transaction.execute(
+                "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+            )
+        return database
 
     @property
     def dialect(self) -> Dialect:

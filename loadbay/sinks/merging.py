@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loadbay.sinks.folder import FolderTable
+from loadbay.sinks.folder import MAX_LOADS, FolderTable, TableState
 from loadbay.sinks.target import LoadKey
 
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -18,7 +18,7 @@ class MergingTable:
     ``combine`` keeps the columns and gives the same result however its input was combined before.
     Rewriting a large table for every batch would cost more and more, so there a batch is combined
     and stored beside the table, and readers combine the two. Once such batches reach a quarter of
-    the table's size, the next one folds them in. The work per merged row thus stays constant.
+    the table's size, or a day's number, the next one folds them in.
     """
 
     table: FolderTable
@@ -26,29 +26,27 @@ class MergingTable:
     small_table_bytes: int = SMALL_TABLE_BYTES
 
     def merge(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
-        """Merge a batch, unless one with this key was merged before."""
-        base, pending = self._sizes()
-        if base == 0:
+        """Merge a batch, unless it was merged before."""
+        state = self.table.state()
+        if state.load_count == 0:
             self.table.replace(self.combine(rows), load_key)
-        elif base <= self.small_table_bytes or 4 * pending >= base:
+        elif self._is_worth_folding(state):
             self.table.replace(self.combine(rows.unionByName(self.table.read())), load_key)
         else:
             self.table.append(self.combine(rows), load_key)
 
     def read(self) -> DataFrame:
         stored = self.table.read()
-        _, pending = self._sizes()
-        return self.combine(stored) if pending else stored
+        return self.combine(stored) if self.table.state().load_count > 1 else stored
 
     def fold(self) -> None:
         """Fold waiting batches in now, for readers that go to the stored table directly."""
-        if self._sizes()[1]:
+        if self.table.state().load_count > 1:
             self.table.replace(self.read())
 
-    def _sizes(self) -> tuple[int, int]:
-        """The bytes of the folded table and those of the batches that wait beside it."""
-        state = self.table.state()
-        if state.load_count == 0:
-            return 0, 0
-        base = self.table.load_folder(state, 1).size()
-        return base, self.table.version_folder(state).size() - base
+    def _is_worth_folding(self, state: TableState) -> bool:
+        folded = self.table.load_folder(state, 1).size()
+        if folded <= self.small_table_bytes or state.load_count >= MAX_LOADS:
+            return True
+        waiting = self.table.version_folder(state).size() - folded
+        return 4 * waiting >= folded

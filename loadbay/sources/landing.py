@@ -30,7 +30,7 @@ class Landing:
         return self.root.last_match("v[0-9]*")
 
     def land(self, files: CsvFiles) -> SharedPath:
-        """Write downloads out. A very long one continues in further files, under the same header."""
+        """Write downloads out. A very long one continues in further files, with its header."""
         headers = files.headers.select("download_id", "header")
         lines = lookup(files.lines, headers.drop("header"), ["download_id"]).withColumn(
             "part", F.expr(f"(line_no - 1) DIV {self.lines_per_file:d}")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Invented words are one opening, one middle and one ending: 6,912 in all.
-_OPENINGS = "Al Bel Cor Dan El Fen Gar Hal Is Jor Kel Lor Mar Nor Or Pel Quin Ros Sal Tor Ul Ver Wen Zor"
+_OPENINGS = (
+    "Al Bel Cor Dan El Fen Gar Hal Is Jor Kel Lor Mar Nor Or Pel Quin Ros Sal Tor Ul Ver Wen Zor"
+)
 _MIDDLES = "a e i o u an el in or us ad em iv ol ur ast"
 _ENDINGS = "na ra lia ton son den ric mar ley wick ford nis vin dor tha bel mond sen"
 _STREET_KINDS = ("Street", "Avenue", "Road", "Lane", "Court", "Terrace", "Way", "Place")
@@ -39,7 +41,8 @@ def invent_contacts(numbers: DataFrame, seed: int) -> DataFrame:
         parts = enumerate((_OPENINGS, _MIDDLES, _ENDINGS))
         return F.concat(*(choice(f"{purpose} {at}", options.split()) for at, options in parts))
 
-    street = F.concat_ws(" ", number("house", 1, 9999), word("street"), choice("kind", _STREET_KINDS))
+    house = number("house", 1, 9999)
+    street = F.concat_ws(" ", house, word("street"), choice("kind", _STREET_KINDS))
     region = F.concat_ws(" ", choice("region", _REGIONS), number("postal code", 10000, 99999))
     # 555 is no area code, so none of these numbers can be dialled.
     phone = F.concat_ws("-", F.lit("555"), number("exchange", 100, 999), number("line", 1000, 9999))

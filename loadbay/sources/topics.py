@@ -185,7 +185,11 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(
-    spark: SparkSession, address: str, name: str, partitions: int = 1, batch_limit: int | None = None
+    spark: SparkSession,
+    address: str,
+    name: str,
+    partitions: int = 1,
+    batch_limit: int | None = None,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]``, or in the folder at any other address."""
     if address.startswith(KAFKA_PREFIX):

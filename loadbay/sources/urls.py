@@ -61,7 +61,9 @@ def fetch_urls(urls: DataFrame, folder: SharedPath, policy: FetchPolicy | None =
     files = folder / "files"
     files.make_folder()
     fetch = partial(_fetch_batches, folder=str(files), policy=policy or FetchPolicy())
-    spread = urls.select("uri").distinct().repartition(shuffle_partitions(folder.spark), "uri")
+    # A list of URLs is small, so Spark would otherwise leave all of them to one task.
+    tasks = shuffle_partitions(folder.spark)
+    spread = urls.select("uri").distinct().repartition(tasks, F.xxhash64("uri"))
     return materialize(spread.mapInArrow(fetch, from_arrow_schema(_OUTCOME)), folder / "outcomes")
 
 

@@ -11,7 +11,6 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
 
 
 class SharedPath:

@@ -69,7 +69,9 @@ def latest_contacts_table(table: FolderTable) -> MergingTable:
     return MergingTable(table, combine)
 
 
-def upsert_contacts(messages: DataFrame, table: FolderTable, runner: StreamRunner) -> StreamingQuery:
+def upsert_contacts(
+    messages: DataFrame, table: FolderTable, runner: StreamRunner
+) -> StreamingQuery:
     """Keep ``latest_contacts_table`` up to date. Late and repeated messages undo nothing."""
     details = accepted(decode_messages(messages)).select(
         email_key("email").alias("email_key"),

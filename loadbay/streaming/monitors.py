@@ -115,9 +115,10 @@ def check_deliveries(
     reach = within_seconds * MICROS_PER_SECOND
 
     def recount(batch: DataFrame, load_key: LoadKey) -> None:
-        log.append(batch, load_key)
         if not log.has_load(load_key):
-            return
+            log.consolidate("micros")
+            if log.append(batch, load_key) == 0:
+                return
         logged = log.read_newest_load()
         first, last = logged.agg(F.min("micros"), F.max("micros")).first()
         nearby = log.read().where(F.col("micros").between(first - reach, last + reach))

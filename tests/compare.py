@@ -59,7 +59,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if value is None else (1, 0) if value != value else (2, value) for value in row)
+    """Nulls first, then NaNs, then the values that can be compared."""
+    return tuple((0,) if value is None else (1,) if value != value else (2, value) for value in row)
 
 
 def _same(got: object, wanted: object) -> bool:

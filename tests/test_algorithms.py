@@ -159,13 +159,16 @@ def test_small_distances_of_short_and_long_texts(dice):
 @pytest.mark.parametrize("pairs_per_bucket", [4, 10**6])
 def test_no_near_pair_is_missed_in_crowded_buckets(dice, pairs_per_bucket):
     originals = 40 * [("ann lee", "1 long way"), ("a", "b"), ("abab", "ababab")]
-    varied = {tuple(with_typos(dice, text, dice.randint(0, 2)) for text in row) for row in originals}
+    varied = {
+        tuple(with_typos(dice, text, dice.randint(0, 2)) for text in row) for row in originals
+    }
     records = [(number, *fields) for number, fields in enumerate(sorted(varied))]
     measured = [
         (left[0], right[0], sum(map(edit_distance, left[1:], right[1:])))
         for left, right in combinations(records, 2)
     ]
-    found = near_pairs(frame("id bigint, a string, b string", records), ["a", "b"], pairs_per_bucket)
+    given = frame("id bigint, a string, b string", records)
+    found = near_pairs(given, ["a", "b"], pairs_per_bucket)
     assert rows_of(found) == [pair for pair in measured if pair[2] <= 2]
 
 

@@ -32,7 +32,8 @@ def test_each_column_gets_the_first_type_that_all_its_values_fit():
 )
 def test_a_file_is_loaded_in_inferred_types(spark, tmp_path, namespace, preserve_types, expected):
     lines = "N,BADGE,ACTIVE,NOTE", "007,03000000000,TRUE,", "", "N,BADGE,ACTIVE,NOTE"
-    texts, target = read_csv(spark, [write_lines(tmp_path / "a.csv", *lines)]), namespace.target("t")
+    texts = read_csv(spark, [write_lines(tmp_path / "a.csv", *lines)])
+    target = namespace.target("t")
     csv_load.load_rows(texts, target, preserve_types=preserve_types)
     assert rows_of(target.read(), "n", "badge", "active", "note") == [expected]
 

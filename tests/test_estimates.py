@@ -1,11 +1,12 @@
 """Estimates stay within their bounds of the exact figures."""
 
-from bisect import bisect_left, bisect_right
+from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators import topic_content
-from loadbay.operators.csv_types import infer_file_schemas_from_sample, sample_lines
+from loadbay.operators.csv_types import infer_file_schemas_from_sample, is_sampled
 from loadbay.plans import csv_files, csv_files_sql, topics, topics_sql
 from tests.builders import downloaded, message, messages
 from tests.compare import rows_of, run_sql
@@ -22,7 +23,7 @@ def test_distinct_contacts(spark, odd_data_dir):
 
 def test_later_messages_extend_the_sketches():
     def sketches(offsets):
-        sent = [message(offset, seconds=offset * 30_000, key=b"%d" % (offset % 4)) for offset in offsets]
+        sent = [message(n, seconds=n * 30_000, key=b"%d" % (n % 4)) for n in offsets]
         return topic_content.daily_sketches(messages(sent), "msg_key")
 
     combined = topic_content.combine_sketches(sketches([0, 1]).union(sketches([2, 3, 4])))
@@ -30,20 +31,6 @@ def test_later_messages_extend_the_sketches():
     assert [day[2:] for day in estimates] == [(3, 3, 3), (2, 2, 4)]
 
 
-def test_size_quantiles(spark, odd_data_dir):
-    exact = run_sql(topics_sql.SORTED_MESSAGE_SIZES, odd_data_dir).to_pylist()
-    sizes_of = {(row["topic"], row["partition_id"]): row["sizes"] for row in exact}
-    estimated = rows_of(topics.topic_message_size_quantiles(spark, odd_data_dir))
-    assert [row[:2] for row in estimated] == sorted(sizes_of)
-    for topic, partition, count, largest, *estimates in estimated:
-        sizes, slack = sizes_of[topic, partition], 0.001 * count + 1
-        assert (count, largest) == (len(sizes), sizes[-1])
-        for share, size in zip((0.5, 0.95, 0.99), estimates):
-            lowest_rank, highest_rank = bisect_left(sizes, size) + 1, bisect_right(sizes, size)
-            assert size in sizes
-            assert lowest_rank - slack <= share * count <= highest_rank + slack
-
-
 def test_sampled_types_of_small_files_are_exact(spark, odd_data_dir):
     exact = run_sql(csv_files_sql.FILE_SCHEMAS, odd_data_dir).to_pylist()
     types = {(row["download_id"], row["column_name"]): row["inferred_type"] for row in exact}
@@ -52,16 +39,24 @@ def test_sampled_types_of_small_files_are_exact(spark, odd_data_dir):
     assert small and all(kind == types[download, name] for download, name, kind in small)
 
 
-def test_a_sample_is_a_tenth_but_at_least_200_lines_and_always_the_same():
+@pytest.mark.parametrize(
+    ("line_count", "fewest", "most"), [(200, 200, 200), (600, 200, 400), (20_000, 1800, 2200)]
+)
+def test_a_sample_is_a_tenth_but_at_least_200_lines(spark, line_count, fewest, most):
+    lines = spark.range(100 * line_count).selectExpr(
+        "id % 100 AS file", "id DIV 100 AS line_no", f"{line_count} AS line_count"
+    )
+    sizes = lines.where(is_sampled("file", 0.1, 200, seed=1)).groupBy("file").count()
+    assert sizes.where(F.col("count").between(fewest, most)).count() == 100
+
+
+def test_a_sample_finds_a_misfit_that_is_in_every_eighth_line():
     def lines(count):
         return ["n,pay", *(f"{n},{n if n % 8 else 'n/a'}" for n in range(1, count + 1))]
 
     files = downloaded({1: lines(5), 2: lines(600), 3: lines(10_000)})
-    sample = sample_lines(files.data_lines(), "download_id", 0.1, 200, seed=1)
-    sizes = dict(rows_of(sample.groupBy("download_id").count()))
-    assert (sizes[1], sizes[2]) == (5, 200) and 900 < sizes[3] < 1100
-    again = sample_lines(files.data_lines().repartition(3), "download_id", 0.1, 200, seed=1)
-    assert rows_of(again) == rows_of(sample)
-    pay = infer_file_schemas_from_sample(files).where("column_name = 'pay'")
-    expected = [(5, "int"), (600, "string"), (10_000, "string")]
-    assert rows_of(pay, "line_count", "inferred_type") == expected
+    schemas = infer_file_schemas_from_sample(files)
+    pay = rows_of(schemas.where("column_name = 'pay'"), "line_count", "inferred_type")
+    assert pay == [(5, "int"), (600, "string"), (10_000, "string")]
+    reshuffled = replace(files, lines=files.lines.repartition(3))
+    assert rows_of(infer_file_schemas_from_sample(reshuffled)) == rows_of(schemas)

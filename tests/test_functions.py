@@ -72,8 +72,9 @@ def test_short_dates_never_lie_after_the_latest_year():
         "31-dec-24": date(2024, 12, 31),
         "01-JAN-25": date(1925, 1, 1),
         "29-Feb-00": date(2000, 2, 29),
+        None: None,
     }
-    malformed = ["29-FEB-23", "00-JAN-01", "1-JAN-01", "01/JAN/01", "01-ANF-01", "01-JAN-01\n", None]
+    malformed = ["29-FEB-23", "00-JAN-01", "1-JAN-01", "01/JAN/01", "01-ANF-01", "01-JAN-01\n"]
     assert_maps(parse_short_date("text", F.lit(2024)), cases | dict.fromkeys(malformed))
 
 

@@ -12,7 +12,7 @@ def scattered(spark, namespace):
     """Twelve small files, with one busy day and two quiet ones."""
     table = namespace.table("contacts")
     day = F.expr("timestamp_seconds(IF(id < 20, id % 2 + 1, 0) * 86400) AS date_created")
-    table.append(spark.range(6000, numPartitions=12).select("id", day, F.md5(F.hex("id")).alias("t")))
+    table.append(spark.range(6000, numPartitions=12).select("id", day, F.expr("md5(hex(id)) AS t")))
     return table
 
 

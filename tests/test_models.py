@@ -37,10 +37,12 @@ def altered(data_dir, tmp_path):
 
 def test_matches_are_learned(spark, data_dir, altered):
     scored = rows_of(contact_match_model(spark, data_dir))
-    verdicts = dict(rows_of(read_table(spark, data_dir, "contact_pair_reviews"), "pair_id", "is_match"))
+    pairs = read_table(spark, data_dir, "contact_pair_reviews")
+    verdicts = dict(rows_of(pairs, "pair_id", "is_match"))
     assert all(0 <= score <= 1 and said == (score >= 0.5) for _, _, score, said in scored)
     judged = [(said, verdicts[pair]) for pair, held_out, _, said in scored if held_out]
-    hits, errors = judged.count((True, True)), judged.count((True, False)) + judged.count((False, True))
+    hits = judged.count((True, True))
+    errors = judged.count((True, False)) + judged.count((False, True))
     assert 2 * hits / (2 * hits + errors) >= 0.9
 
     swapped_and_flipped = altered(
@@ -58,7 +60,8 @@ def test_pairs_are_scored_without_any_verdict(folder):
         frame("left_id bigint, right_id bigint, is_match boolean", pairs),
         frame(f"id bigint, {CONTACT_SCHEMA}", people),
     )
-    scored = contact_match.score_pairs(compared, contact_match.train_match_model(compared, folder / "m"))
+    model = contact_match.train_match_model(compared, folder / "model")
+    scored = contact_match.score_pairs(compared, model)
     scores = dict(rows_of(scored, "right_id", "match_score"))
     assert scores.keys() == {2, 3, 4}
     assert scores[2] > scores[4] > scores[3]

@@ -52,6 +52,7 @@ EXACT = {
     topics.topic_table_reconcile: topics_sql.UNRECONCILED_CONTACTS,
     topics.topic_key_snapshot: topics_sql.KEY_SNAPSHOT,
     topics.topic_heavy_keys: topics_sql.HEAVY_KEYS,
+    topics.topic_message_size_quantiles: topics_sql.SIZE_PERCENTILES,
     contacts.contact_topic_publish: contacts_sql.PUBLISHED_CONTACTS,
     contacts.contact_publish_rejects: contacts_sql.UNSENDABLE_FIELDS,
     contacts.staged_torn_records: contacts_sql.REJOINED_RECORDS,
@@ -96,8 +97,8 @@ APPENDING = {
     contacts.staged_contacts_load: ("contact_records", contacts_sql.CONTACTS_AFTER_STAGED_LOAD),
 }
 
-# These have no single right result, or none that SQL can find. Other modules test them.
-WITHOUT_SQL = {
+# Models, estimates and the like, which other modules test.
+TESTED_ELSEWHERE = {
     contacts.contact_field_classifier,
     contacts.contact_match_model,
     contacts.contact_table_synthesize,
@@ -106,7 +107,6 @@ WITHOUT_SQL = {
     csv_files.csv_sampled_schema_inference,
     employees.employee_salary_imputation,
     topics.topic_distinct_contacts_approx,
-    topics.topic_message_size_quantiles,
     topics.topic_volume_anomalies,
 }
 
@@ -116,7 +116,8 @@ def each(queries):
 
 
 def test_no_query_is_left_untested():
-    assert {*EXACT, *WITH_OPEN_KEYS, *APPENDING, *WITHOUT_SQL} == set(named_queries().values())
+    tested = {*EXACT, *WITH_OPEN_KEYS, *APPENDING, *TESTED_ELSEWHERE}
+    assert tested == set(named_queries().values())
 
 
 @each(EXACT)

@@ -61,7 +61,7 @@ def test_only_first_deliveries_are_handled(folder, small_ledger_bytes):
     assert handled == [[(0, 63), (0, 64), (0, 5000)], [], [(0, 0), (1, 63)], [(0, 62)]]
 
 
-def test_a_load_resumes_between_its_quarantine_and_its_target(topic, runner, namespace, monkeypatch):
+def test_a_load_resumes_between_quarantine_and_target(topic, runner, namespace, monkeypatch):
     loader = MessageLoader(namespace.target("contacts"), namespace.table("quarantine"))
     deliver(topic, [message(0), message(1, value=b"")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):

@@ -118,6 +118,15 @@ def test_an_empty_load_creates_the_table_and_otherwise_changes_nothing(folder):
     assert table.read().columns == ["n"]
 
 
+def test_many_loads_are_consolidated_into_one(folder):
+    table = FolderTable(folder)
+    for number in (3, 1, 2):
+        table.append(numbers(number), LoadKey("job", str(number)))
+        table.consolidate("n", max_loads=3)
+    assert table.read_newest_load().collect() == [(1,), (2,), (3,)]
+    assert table.has_load(LoadKey("job", "2"))
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, namespace):
     namespace.table("kept").append(numbers(1))
     spark.sql(f"DROP TABLE {namespace.name}.kept")

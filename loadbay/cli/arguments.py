@@ -11,6 +11,9 @@ from loadbay.plans.registry import named_queries
 from loadbay.schemas import CONTACT_FIELDS, CONTACT_TABLE, CONTACT_TOPIC, EMPLOYEE_TABLE
 from loadbay.sinks.catalog import DEFAULT_NAMESPACE
 
+# Makes a function of ``commands`` a command, and returns the parser for its arguments.
+CommandAdder = Callable[[Callable], ArgumentParser]
+
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("loadbay", description="Load CSV files and topics into tables.")
@@ -24,20 +27,25 @@ def build_parser() -> ArgumentParser:
 
     _add_csv_commands(command)
     _add_consumer_commands(command)
+    _add_observer_commands(command)
     _add_staging_commands(command)
     _add_producer_commands(command)
     _add_table_commands(command)
     return parser
 
 
-def _add_csv_commands(command: Callable[[Callable], ArgumentParser]) -> None:
+def _add_csv_commands(command: CommandAdder) -> None:
     load, append, watch = map(command, (commands.load_csv, commands.append_csv, commands.watch_csv))
     for parser in (load, append):
         parser.add_argument("sources", nargs="+", help="files, folders or http(s) URLs")
         _add_load_time(parser)
     for parser in (load, append, watch):
         _add_target(parser, EMPLOYEE_TABLE)
-    load.add_argument("--header", type=_names, help="a,b,...: report files with another header")
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument("--header", type=_names, help="a,b,...: report files with another header")
+    reading.add_argument(
+        "--option", type=_setting, action="append", default=[], help="of Spark's reader, as sep=;"
+    )
     load.add_argument("--columns", type=_columns, help="a:int,b:date,...: instead of inference")
     load.add_argument("--preserve-types", action="store_true", help="keep bigint, date and so on")
     append.add_argument("--widen", action="store_true", help="add new columns to the table")
@@ -46,7 +54,7 @@ def _add_csv_commands(command: Callable[[Callable], ArgumentParser]) -> None:
     _add_stream(watch)
 
 
-def _add_consumer_commands(command: Callable[[Callable], ArgumentParser]) -> None:
+def _add_consumer_commands(command: CommandAdder) -> None:
     runs = commands.load_topic, commands.stream_topic, commands.replay_topic
     load, stream, replay = map(command, runs)
     for parser in (load, stream, replay):
@@ -66,14 +74,23 @@ def _add_consumer_commands(command: Callable[[Callable], ArgumentParser]) -> Non
     _add_stream(stream)
     replay.add_argument("--since", type=_instant, required=True)
     replay.add_argument("--until", type=_instant, required=True, help="exclusive")
+    _add_target(command(commands.repair_quarantine), CONTACT_TABLE)
 
-    archive = command(commands.archive_topic)
-    _add_topic(archive)
+
+def _add_observer_commands(command: CommandAdder) -> None:
+    lag, track, archive = map(command, (commands.lag, commands.track_topic, commands.archive_topic))
+    for parser in (lag, track, archive):
+        _add_topic(parser)
+    _add_warehouse_table(lag, CONTACT_TABLE)
+    _add_state(lag)
+    lag.add_argument("--rows", type=int, default=20)
+    track.add_argument("what", choices=commands.TRACKERS)
+    _add_warehouse_table(track, default=None)
+    _add_stream(track)
     archive.add_argument("folder", help="the archive")
-    _add_target(command(commands.repair_quarantine), CONTACT_TABLE)
 
 
-def _add_staging_commands(command: Callable[[Callable], ArgumentParser]) -> None:
+def _add_staging_commands(command: CommandAdder) -> None:
     load, watch = command(commands.load_staged), command(commands.watch_staged)
     for parser in (load, watch):
         parser.add_argument("folder", help="the staging area")
@@ -83,7 +100,7 @@ def _add_staging_commands(command: Callable[[Callable], ArgumentParser]) -> None
     _add_stream(watch)
 
 
-def _add_producer_commands(command: Callable[[Callable], ArgumentParser]) -> None:
+def _add_producer_commands(command: CommandAdder) -> None:
     publish, invent = command(commands.publish), command(commands.publish_invented)
     for parser in (publish, invent):
         _add_topic(parser)
@@ -99,7 +116,7 @@ def _add_producer_commands(command: Callable[[Callable], ArgumentParser]) -> Non
     _add_stream(invent)
 
 
-def _add_table_commands(command: Callable[[Callable], ArgumentParser]) -> None:
+def _add_table_commands(command: CommandAdder) -> None:
     tables = command(commands.tables)
     _add_namespace(tables)
     _add_database(tables)
@@ -111,10 +128,11 @@ def _add_table_commands(command: Callable[[Callable], ArgumentParser]) -> None:
     preview.add_argument("--rows", type=int, default=5)
     export.add_argument("folder", help="a new folder for the Parquet files")
 
-    compact = command(commands.compact)
-    _add_namespace(compact)
-    compact.add_argument("--table", default=CONTACT_TABLE)
+    compact, dedup = command(commands.compact), command(commands.dedup)
+    for parser in (compact, dedup):
+        _add_warehouse_table(parser, default=None)
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES)
+    dedup.add_argument("--by", type=_names, help="a,b,...: by default all but id and date_created")
 
     query = command(commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
@@ -133,9 +151,14 @@ def _add_database(parser: ArgumentParser) -> None:
     parser.add_argument("--connections", type=int, default=8, help="at most, at the same time")
 
 
-def _add_target(parser: ArgumentParser, table: str) -> None:
+def _add_warehouse_table(parser: ArgumentParser, default: str | None) -> None:
     _add_namespace(parser)
-    parser.add_argument("--table", default=table, help="default: %(default)s")
+    hint = f"default: {default}" if default else None
+    parser.add_argument("--table", default=default, required=default is None, help=hint)
+
+
+def _add_target(parser: ArgumentParser, default: str) -> None:
+    _add_warehouse_table(parser, default)
     _add_database(parser)
 
 
@@ -177,6 +200,11 @@ def _columns(text: str) -> dict[str, str]:
     return dict(pairs)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _cap(text: str) -> int | None:
     return None if text == "all" else int(text)
 

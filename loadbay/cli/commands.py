@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.functions.text import quoted
 from loadbay.jobs import archive, csv_load, maintenance, staged_load, topic_load
 from loadbay.jobs.publish import Publisher
-from loadbay.operators import profiling
+from loadbay.operators import profiling, topic_audit
 from loadbay.operators.csv_headers import unless_exactly
 from loadbay.operators.offsets import end_offsets
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat
 from loadbay.plans.registry import named_queries
+from loadbay.schemas import GENERATED_COLUMNS
 from loadbay.sinks.catalog import CatalogTable, CatalogTarget, Namespace
 from loadbay.sinks.database import DatabaseTarget
 from loadbay.sinks.jdbc import Database
@@ -27,12 +28,19 @@ from loadbay.sources.synthetic import generate_contacts, stream_contacts
 from loadbay.sources.topics import Topic, open_topic
 from loadbay.sources.urls import readable_paths
 from loadbay.storage import SharedPath
-from loadbay.streaming import loads
+from loadbay.streaming import loads, monitors
+from loadbay.streaming.contacts import upsert_contacts
 from loadbay.streaming.runner import StreamRunner
 
 # A password on the command line would show in the process list.
 PASSWORD_VARIABLE = "LOADBAY_DB_PASSWORD"
 
+TRACKERS = {
+    "metrics": monitors.track_metrics,
+    "sessions": monitors.track_sessions,
+    "contacts": upsert_contacts,
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -40,7 +48,7 @@ def load_csv(spark: SparkSession, options: Options) -> None:
     """Load CSV files into a table that is created if missing, with inferred or declared types."""
     paths = readable_paths(spark, options.sources)
     if options.header is None:
-        texts = read_csv(spark, paths)
+        texts = read_csv(spark, paths, **dict(options.option))
     else:
         check, refused = unless_exactly(options.header), _beside_target(spark, options, "refused")
         texts = csv_load.screen_files(read_csv_files(*paths), check, refused).texts(options.header)
@@ -69,7 +77,7 @@ def watch_csv(spark: SparkSession, options: Options) -> None:
 def load_topic(spark: SparkSession, options: Options) -> None:
     """Load the next batch of a topic and save the progress. Meant to be run on a schedule."""
     topic, loader = _topic(spark, options), _message_loader(spark, options)
-    state = _state(spark, options, f"{options.topic}-{options.table}")
+    state = _consumer_state(spark, options)
     staging = StagingArea(SharedPath(spark, options.staging)) if options.staging else None
     consumer = topic_load.ScheduledConsumer(topic, loader, state, options.on_error, staging)
     if options.start == "latest":
@@ -79,6 +87,13 @@ def load_topic(spark: SparkSession, options: Options) -> None:
         log.warning("%d partitions are blocked; see %s", count, consumer.blocked.root)
 
 
+def lag(spark: SparkSession, options: Options) -> None:
+    """Show the partitions in which the scheduled load is furthest behind."""
+    progress = topic_load.progress_table(_consumer_state(spark, options)).read()
+    partitions = topic_audit.consumer_lag(_topic(spark, options).read(), progress)
+    partitions.orderBy("lag_messages", ascending=False).show(options.rows, truncate=False)
+
+
 def stream_topic(spark: SparkSession, options: Options) -> None:
     """Stream a topic into a table, each message exactly once."""
     topic = _topic(spark, options, options.batch_limit)
@@ -87,6 +102,14 @@ def stream_topic(spark: SparkSession, options: Options) -> None:
     loads.load_messages(messages, _message_loader(spark, options), runner).awaitTermination()
 
 
+def track_topic(spark: SparkSession, options: Options) -> None:
+    """Keep a table of five-minute counts, of senders' sessions or of the latest contact details."""
+    messages = _topic(spark, options, options.batch_limit).stream()
+    table = _namespace(spark, options).table(options.table)
+    runner = _runner(spark, options, f"{options.topic}-{options.table}")
+    TRACKERS[options.what](messages, table, runner).awaitTermination()
+
+
 def replay_topic(spark: SparkSession, options: Options) -> None:
     """Load the stretch of a topic between two times, except for what the table has already."""
     topic, loader = _topic(spark, options), _message_loader(spark, options)
@@ -149,7 +172,8 @@ def tables(spark: SparkSession, options: Options) -> None:
 def preview(spark: SparkSession, options: Options) -> None:
     """Show the first rows of a table."""
     rows = _target(spark, options).read()
-    profiling.preview(rows, _selected(rows, options), options.rows).show(options.rows, False)
+    first_rows = profiling.preview(rows, _selected(rows, options), options.rows)
+    first_rows.show(options.rows, truncate=False)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -163,6 +187,13 @@ def compact(spark: SparkSession, options: Options) -> None:
     maintenance.compact_by_day(_namespace(spark, options).table(options.table), options.file_bytes)
 
 
+def dedup(spark: SparkSession, options: Options) -> None:
+    """Remove the rows of a table that repeat an earlier one, and note which those were."""
+    table = _namespace(spark, options).table(options.table)
+    content = options.by or table.read().drop(*GENERATED_COLUMNS).columns
+    maintenance.remove_copies(table, content, _beside_target(spark, options, "removed"))
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query over a folder of recorded tables."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -215,15 +246,19 @@ def _line_loader(spark: SparkSession, options: Options, **settings) -> staged_lo
     return staged_load.LineLoader(target, quarantine, _record_format(options), **settings)
 
 
-def _state(spark: SparkSession, options: Options, subject: str) -> SharedPath:
+def _state(spark: SparkSession, options: Options, job: str) -> SharedPath:
     if options.state:
         return SharedPath(spark, options.state)
-    return _namespace(spark, options).folder / f"_state/{options.command}/{subject}"
+    return _namespace(spark, options).folder / f"_state/{job}"
+
+
+def _consumer_state(spark: SparkSession, options: Options) -> SharedPath:
+    return _state(spark, options, f"load-topic/{options.topic}-{options.table}")
 
 
 def _runner(spark: SparkSession, options: Options, subject: str) -> StreamRunner:
     interval = None if options.drain else options.interval
-    return StreamRunner(_state(spark, options, subject), interval)
+    return StreamRunner(_state(spark, options, f"{options.command}/{subject}"), interval)
 
 
 def _selected(rows: DataFrame, options: Options) -> list[str]:

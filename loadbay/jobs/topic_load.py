@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.operators.conform import align_columns
+from loadbay.operators.conform import ColumnError, align_columns
 from loadbay.operators.offsets import (
     DEFAULT_BATCH_SIZE,
     batch_ranges,
@@ -38,7 +38,7 @@ from loadbay.storage import SharedPath, unique_name
 
 OnError = Literal["quarantine", "stop", "fail"]
 
-# Every loaded row keeps its place in the topic.
+# Where in the topic a loaded row came from.
 ORIGIN = ("partition_id", "msg_offset")
 
 
@@ -64,11 +64,18 @@ class MessageLoader:
     def __call__(self, messages: DataFrame, load_key: LoadKey | None = None) -> int:
         decoded = decode_messages(messages, self.record_format)
         self.quarantine.append(quarantine_rows(decoded), load_key)
-        return self.target.load(self.records(accepted(decoded)), load_key)
+        return self.store(self.records(accepted(decoded)), load_key)
 
     def records(self, decoded: DataFrame) -> DataFrame:
+        """The columns of decoded messages that go into the target."""
         return decoded.select(*ORIGIN, *self.kept, *self.record_format.fields)
 
+    def store(self, records: DataFrame, load_key: LoadKey | None = None) -> int:
+        """Load ``records``. A table that was made without columns for their origin gets none."""
+        schema = self.target.schema or records.schema
+        lacking = [name for name in ORIGIN if name not in schema.names]
+        return self.target.load(records.drop(*lacking), load_key)
+
 
 class ScheduledConsumer:
     """Takes the next batch of a topic with each run, skipping and repeating nothing.
@@ -97,7 +104,7 @@ class ScheduledConsumer:
         self.state = state
         self.batches = FolderTable(state / "batches")
         self.blocked = FolderTable(state / "blocked")
-        self.progress = FolderTable(state / "progress")
+        self.progress = progress_table(state)
         self.progress.provision(StructType.fromDDL(PROGRESS_SCHEMA))
         self.loader.provision()
 
@@ -136,7 +143,7 @@ class ScheduledConsumer:
         records = self.loader.records(valid).distinct()
         if self.staging is not None:
             records = self._through_staging(records, key.batch)
-        return self.loader.target.load(records, key)
+        return self.loader.store(records, key)
 
     def close_batch(self) -> None:
         """Clear the open batch's staged lines and move the progress past it."""
@@ -171,6 +178,11 @@ class ScheduledConsumer:
         return align_columns(staged.select(*records.columns), records.schema)
 
 
+def progress_table(state: SharedPath) -> FolderTable:
+    """The markers of the ``ScheduledConsumer`` that has this state folder."""
+    return FolderTable(state / "progress")
+
+
 def replay_time_range(topic: Topic, loader: MessageLoader, start: datetime, end: datetime) -> int:
     """Load the stretch of a topic between two times, whatever any consumer has seen.
 
@@ -195,4 +207,9 @@ def load_repaired(loader: MessageLoader) -> int:
 
 
 def _not_stored(rows: DataFrame, table: Target | FolderTable) -> DataFrame:
-    return rows if table.schema is None else rows.join(table.read(), list(ORIGIN), "left_anti")
+    schema = table.schema
+    if schema is None:
+        return rows
+    if not set(ORIGIN) <= set(schema.names):
+        raise ColumnError(f"only a table with the columns {ORIGIN} can tell which messages it has")
+    return rows.join(table.read(), list(ORIGIN), "left_anti")

@@ -68,16 +68,31 @@ def sink_type_of(type_name: Column) -> Column:
 
 
 def align_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Match columns to a table's by name. Absent ones are null and unknown ones are refused."""
+    """Match columns to a table's by name. Absent ones are null and unknown ones are refused.
+
+    A value that its column's type cannot hold fails the job, instead of being cut or lost.
+    """
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
-    if unknown := [name for name in rows.columns if name not in schema.names]:
+    given = {field.name: field.dataType for field in rows.schema}
+    if unknown := [name for name in given if name not in schema.names]:
         raise ColumnError(f"the target has no columns named {unknown}")
+    values = (_stored_value(field, given.get(field.name)).alias(field.name) for field in schema)
+    return rows.select(*values)
 
-    def value(name: str) -> Column:
-        return F.col(quoted(name)) if name in rows.columns else F.lit(None)
 
-    return rows.select(*(value(f.name).cast(f.dataType).alias(f.name) for f in schema))
+def _stored_value(field: T.StructField, given_type: T.DataType | None) -> Column:
+    if given_type is None:
+        return F.lit(None).cast(field.dataType)
+    value, type_name = F.col(quoted(field.name)), field.dataType.simpleString()
+    if given_type.simpleString() == type_name:
+        return value
+    converted = value.try_cast(field.dataType)
+    is_lost = F.isnotnull(value) & F.isnull(converted)
+    if isinstance(given_type, T.FractionalType) and isinstance(field.dataType, T.IntegralType):
+        is_lost |= converted != value
+    problem = F.concat(F.lit(f"{field.name} is {type_name} and cannot hold "), value.cast("string"))
+    return F.when(is_lost, F.raise_error(problem)).otherwise(converted)
 
 
 def with_generated_columns(

@@ -23,10 +23,17 @@ class Dialect:
     text_type: str
     compares_text: bool
     has_nan_and_infinity: bool
+    properties: Mapping[str, str] = field(default_factory=dict)
 
 
 _DIALECTS = {
-    "postgresql": Dialect(text_type="text", compares_text=True, has_nan_and_infinity=True),
+    "postgresql": Dialect(
+        text_type="text",
+        compares_text=True,
+        has_nan_and_infinity=True,
+        # Without this, each row of a batch still travels as a statement of its own.
+        properties={"reWriteBatchedInserts": "true"},
+    ),
     "derby": Dialect(text_type="clob", compares_text=False, has_nan_and_infinity=False),
 }
 
@@ -88,6 +95,7 @@ class Database:
     def options(self, table: str) -> dict[str, str]:
         """The options of Spark's JDBC reader and writer for ``table``."""
         return {
+            **self.dialect.properties,
             **self.properties,
             "url": self.url,
             "dbtable": table,

@@ -72,8 +72,21 @@ def test_from_the_producer_to_the_table(run, tmp_path, namespace):
     run(f"publish-invented {broker} --count 25")
     run(f"load-topic {broker} --start latest --staging {tmp_path}/staging")
     assert rows_of(namespace.read("contact_records"), "msg_offset") == list(zip(range(20)))
+    assert "|transactions|0|19|24|5|" in run(f"lag {broker}").replace(" ", "")
     run(f"stream-topic {broker} --table streamed --drain")
     assert namespace.read("streamed").count() == 25
+    run(f"track-topic metrics {broker} --table counts --drain")
+    assert rows_of(namespace.read("counts"), "valid_count") == [(25,)]
+
+
+def test_a_file_that_was_loaded_twice_with_options_of_sparks_reader(run, tmp_path, namespace):
+    source = write_lines(tmp_path / "a.csv", "a;b", "1;.25", "2;-")
+    for _ in range(2):
+        run(f"load-csv {source} --option sep=; --option nullValue=- --option inferSchema=true")
+    run("dedup --table emp_records")
+    stored = namespace.read("emp_records").drop("date_created")
+    assert rows_of(stored) == [(1, 1, 0.25), (2, 2, None)]
+    assert rows_of(namespace.read("emp_records_removed")) == [(3, 1), (4, 2)]
 
 
 def test_any_table_can_be_published(run, tmp_path, folder):

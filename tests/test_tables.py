@@ -11,6 +11,7 @@ from loadbay.sinks.catalog import Namespace
 from loadbay.sinks.folder import ConcurrentWriteError, FolderTable
 from loadbay.sinks.merging import MergingTable
 from loadbay.sinks.target import LoadKey
+from loadbay.storage import unique_name
 from tests.builders import START, frame
 from tests.compare import rows_of
 
@@ -57,6 +58,23 @@ def test_columns_are_matched_by_name(namespace):
     assert rows_of(namespace.read("people"), "phone") == [(None,), (None,), ("555",)]
 
 
+@pytest.mark.parametrize(("kind", "fits", "misfit"), [("double", 2.0, 2.5), ("string", "2", "-")])
+def test_a_value_that_its_column_cannot_hold_fails_the_load(namespace, kind, fits, misfit):
+    target = namespace.target("t")
+    target.load(frame("n int", [(1,)]))
+    target.load(frame(f"n {kind}", [(fits,), (None,)]))
+    with pytest.raises(PySparkException, match=f"n is int and cannot hold {misfit}"):
+        target.load(frame(f"n {kind}", [(fits,), (misfit,)]))
+    assert rows_of(target.read(), "n") == [(None,), (1,), (2,)]
+
+
+def test_a_warehouse_with_an_awkward_path(folder):
+    namespace = Namespace(folder / "it's 100% é", f"test_{unique_name()}")
+    namespace.table("t").append(numbers(1))
+    namespace.table("t").replace(numbers(2))
+    assert rows_of(namespace.read("t")) == [(2,)]
+
+
 def test_loading_again_appends_again_under_higher_keys(spark, namespace):
     for _ in range(2):
         assert namespace.target("t").load(spark.range(10, numPartitions=3).toDF("n")) == 10

@@ -9,9 +9,12 @@ from loadbay.jobs.topic_load import (
     load_repaired,
     replay_time_range,
 )
+from loadbay.operators.conform import ColumnError
+from loadbay.sinks.database import DatabaseTarget
+from loadbay.sinks.jdbc import Database
 from loadbay.sources.staging import StagingArea
 from loadbay.sources.topics import FolderTopic
-from tests.builders import at, deliver, message, outage, progress
+from tests.builders import CONTACT_SCHEMA, at, deliver, frame, message, outage, progress, record
 from tests.compare import rows_of
 
 
@@ -83,6 +86,17 @@ def test_a_malformed_message_can_fail_the_run(topic, loader, folder):
     assert (offsets_in(loader.target), markers_of(consumer)) == ([], {})
 
 
+def test_an_existing_database_table_without_origins_is_continued(topic, folder, namespace):
+    target = DatabaseTarget(Database.embedded(folder / "database"), "mdm", "contact_records")
+    target.load(frame(CONTACT_SCHEMA, [("Earlier", "", "", "")]))
+    loader = MessageLoader(target, namespace.table("quarantine"))
+    deliver(topic, [message(0), message(0), message(1, value=record(0))])
+    assert ScheduledConsumer(topic, loader, folder / "state").run() == 2
+    assert rows_of(target.read(), "id", "name") == [(1, "Earlier"), (2, "Name 0"), (3, "Name 0")]
+    with pytest.raises(ColumnError, match="which messages it has"):
+        replay_time_range(topic, loader, at(0), at(9))
+
+
 def test_overlapping_replays_double_nothing(topic, loader):
     late, malformed = message(3, seconds=0), message(4, value=b"")
     deliver(topic, [late, malformed, *map(message, [0, 1, 2, 5, 6, 7])])

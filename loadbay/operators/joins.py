@@ -48,12 +48,16 @@ def store_for_lookups(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return stored.hint("broadcast" if byte_count <= max_bytes else "merge")
 
 
-def broadcast_if_small(table: DataFrame) -> tuple[DataFrame, pa.Table | None]:
-    """Compute a table of narrow rows once and mark it for broadcast, if it is small enough.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows and mark it for broadcast, if it has few enough of them.
 
-    Its rows are returned too, for filters that can be pushed into a scan. A larger table comes
-    back unchanged and without them, to be joined by shuffle.
+    A larger table comes back unchanged, to be joined by shuffle.
     """
+    return fetch_if_small(table)[0]
+
+
+def fetch_if_small(table: DataFrame) -> tuple[DataFrame, pa.Table | None]:
+    """``broadcast_if_small``, with a small table's rows for filters that a scan can use."""
     rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if rows.num_rows > MAX_BROADCAST_ROWS:
         return table, None

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import broadcast_if_small, lookup
+from loadbay.operators.joins import broadcast_if_small, fetch_if_small, lookup
 from loadbay.operators.ordering import count_before, serial_order, with_running
 from loadbay.operators.records import rejected
 from loadbay.schemas import PARTITION, POSITION
@@ -38,7 +38,7 @@ def end_offsets(messages: DataFrame) -> DataFrame:
 
 def unseen(messages: DataFrame, progress: DataFrame) -> DataFrame:
     """The messages above their partition's marker, or all of a partition that has none."""
-    saved, markers = broadcast_if_small(saved_offsets(progress))
+    saved, markers = fetch_if_small(saved_offsets(progress))
     if markers is not None:
         if markers.num_rows == 0:
             return messages
@@ -69,7 +69,7 @@ def consumed(messages: DataFrame, progress: DataFrame) -> DataFrame:
 
 def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """The messages from ``first_offset`` to ``last_offset`` of their partition's range."""
-    ranges, bounds = broadcast_if_small(ranges.select(*PARTITION, "first_offset", "last_offset"))
+    ranges, bounds = fetch_if_small(ranges.select(*PARTITION, "first_offset", "last_offset"))
     if bounds is not None:
         lowest, highest = pc.min(bounds["first_offset"]), pc.max(bounds["last_offset"])
         messages = messages.where(F.col("msg_offset").between(lowest.as_py(), highest.as_py()))
@@ -156,7 +156,7 @@ def time_ranges(messages: DataFrame, start: datetime, end: datetime) -> DataFram
 def mark_arrivals(messages: DataFrame, instant: datetime) -> DataFrame:
     """Add ``is_arrival``: whether a message lies at or after its partition's position of a time."""
     later = messages.where(F.col("msg_ts") >= instant)
-    positions, _ = broadcast_if_small(batch_ranges(later, cap=None).drop("last_offset"))
+    positions = broadcast_if_small(batch_ranges(later, cap=None).drop("last_offset"))
     marked = lookup(messages, positions, PARTITION, "left")
     is_arrival = F.expr("coalesce(msg_offset >= first_offset, false)")
     return marked.withColumn("is_arrival", is_arrival).drop("first_offset")
@@ -171,6 +171,6 @@ def first_rejects(decoded: DataFrame) -> DataFrame:
 
 def before_rejects(messages: DataFrame, rejects: DataFrame) -> DataFrame:
     """The messages that come before their partition's entry in ``first_rejects``."""
-    blocked, _ = broadcast_if_small(rejects.select(*PARTITION, "blocked_offset"))
+    blocked = broadcast_if_small(rejects.select(*PARTITION, "blocked_offset"))
     marked = lookup(messages, blocked, PARTITION, "left")
     return marked.where("coalesce(msg_offset < blocked_offset, true)").drop("blocked_offset")

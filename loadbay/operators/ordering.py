@@ -5,7 +5,7 @@ block tells it what the blocks before it amount to, and the window only spans a
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,13 +22,18 @@ SERIAL_BLOCK_BITS = 14
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``columns``, which are unique in a group.
 
-    ``block`` never decreases along that order. None of the three may be null.
+    ``block`` never decreases along that order. It is null for all rows of a group that needs no
+    cutting. Keys and columns are never null.
     """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
     block: Column
 
+    def cutting_only(self, is_large: Column) -> "Ordering":
+        """Leave the other groups whole. Where most are tiny, that saves a summary for each row."""
+        return replace(self, block=F.when(is_large, self.block))
+
 
 def serial_order(keys: Sequence[str], serial: str, *tie_breakers: str) -> Ordering:
     """The order of an integer that counts upwards, such as an offset or a key."""
@@ -72,8 +77,10 @@ def with_running(rows: DataFrame, ordering: Ordering, **values: Running) -> Data
     """Add a column for each running value. ``rows`` is read twice, so it must be deterministic."""
     block_keys = [*ordering.keys, "_block"]
     blocked = rows.withColumn("_block", ordering.block)
-    summaries = blocked.groupBy(*block_keys).agg(
-        *(value.of_rows.alias(name) for name, value in values.items())
+    summaries = (
+        blocked.dropna(subset="_block")
+        .groupBy(*block_keys)
+        .agg(*(value.of_rows.alias(name) for name, value in values.items()))
     )
     from_other_blocks = {
         name: value.of_blocks(name).over(_one_side(ordering.keys, ["_block"], value.looks_ahead))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import utc_date
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import broadcast_if_small, lookup
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat, accepted, decode_messages
 from loadbay.schemas import PARTITION, POSITION
 
@@ -42,11 +42,8 @@ def heavy_keys(messages: DataFrame, share: float = 0.002) -> DataFrame:
     keyed = messages.dropna(subset="msg_key")
     counts = keyed.groupBy("topic", "msg_key").agg(F.count("*").alias("delivery_count"))
     totals = keyed.groupBy("topic").agg(F.count("*").alias("topic_deliveries"))
-    # At most 1 / share keys can reach that share, and each task passes on only its largest so many.
-    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("delivery_count")))
-    largest = counts.withColumn("rank", rank).where(F.col("rank") <= int(1 / share) + 1)
     return (
-        lookup(largest, totals, ["topic"])
+        lookup(counts, broadcast_if_small(totals), ["topic"])
         .where(F.col("delivery_count") / F.col("topic_deliveries") >= share)
         .selectExpr("topic", "hex(msg_key) AS key_hex", "delivery_count", "topic_deliveries")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import lookup, store_for_lookups
 from loadbay.operators.ordering import (
     count_before,
     latest_per_key,
@@ -15,6 +16,8 @@ from loadbay.operators.ordering import (
 )
 from loadbay.storage import materialize
 
+ROWS_PER_WINDOW = 1000
+
 
 def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str) -> DataFrame:
     """Insert new keys, and replace a stored row only by one with a strictly later ``version``.
@@ -34,17 +37,25 @@ def merge_newer(stored: DataFrame, incoming: DataFrame, key: str, version: str)
     )
 
 
-def validity_periods(rows: DataFrame, key: str, instant: str, tracked: Sequence[str]) -> DataFrame:
+def validity_periods(
+    rows: DataFrame,
+    key: str,
+    instant: str,
+    tracked: Sequence[str],
+    rows_per_window: int = ROWS_PER_WINDOW,
+) -> DataFrame:
     """One row for each stretch of time in which a key's ``tracked`` columns stayed the same.
 
     Of rows with the same key and instant, the highest ``id`` counts. ``valid_to`` is exclusive, and
-    null for the current version.
+    null for the current version. A key with over ``rows_per_window`` rows is spread over tasks.
     """
     dated = rows.dropna(subset=[key, instant]).select(
         key, F.col(instant).alias("valid_from"), "id", F.struct(*tracked).alias("state")
     )
-    in_time = time_order([key], "valid_from")
-    edits = latest_per_key(dated, [key, "valid_from"], ["id"])
+    large_keys = dated.groupBy(key).count().where(F.col("count") > rows_per_window)
+    marks = store_for_lookups(large_keys.select(key, F.lit(True).alias("is_large")))
+    edits = lookup(latest_per_key(dated, [key, "valid_from"], ["id"]), marks, [key], "left")
+    in_time = time_order([key], "valid_from").cutting_only(F.col("is_large"))
     paired = with_running(edits, in_time, previous=max_before(F.struct("valid_from", "state")))
     changes = paired.where("state IS DISTINCT FROM previous.state").drop("id", "previous")
     periods = with_running(

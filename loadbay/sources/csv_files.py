@@ -61,7 +61,7 @@ def _without_repeated_headers(rows: DataFrame) -> DataFrame:
 def read_csv_files(*paths: SharedPath) -> CsvFiles:
     """The files at or below the paths, whose headers may differ or be unusable."""
     lines = read_lines(*paths)
-    headers = describe_files(lines).select("source_file", "header")
+    headers = describe_files(lines.where("in_first_split")).select("source_file", "header")
     files = CsvFiles("source_file", headers, lines.select("source_file", "line_text"))
     return files.with_stored_headers()
 

@@ -12,8 +12,8 @@ from loadbay.sources.csv_files import describe_files
 from loadbay.sources.text_files import read_lines, write_line_files
 from loadbay.storage import SharedPath, appearing_whole, unmarked_writer
 
-# One task writes a whole file. At about a hundred bytes a line, this is a gigabyte.
-DEFAULT_LINES_PER_FILE = 10_000_000
+# One task writes a whole file. At about a hundred bytes a line, this is a hundred megabytes.
+DEFAULT_LINES_PER_FILE = 1_000_000
 
 
 class Landing:

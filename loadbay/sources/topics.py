@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.joins import broadcast_if_small, lookup
+from loadbay.operators.joins import broadcast_if_small, fetch_if_small, lookup
 from loadbay.operators.offsets import (
     HIGHEST_OFFSET,
     NOTHING_READ,
@@ -94,10 +94,10 @@ class FolderTopic:
     def _ends(self, log: FolderTable) -> DataFrame:
         """Each partition's last offset, from the last publish alone if that reached them all."""
         if log.schema is not None:
-            ends, rows = broadcast_if_small(end_offsets(log.read_newest_load()).drop("topic"))
+            ends, rows = fetch_if_small(end_offsets(log.read_newest_load()).drop("topic"))
             if rows is not None and rows.num_rows == self.partitions:
                 return ends
-        return broadcast_if_small(end_offsets(self.read()).drop("topic"))[0]
+        return broadcast_if_small(end_offsets(self.read()).drop("topic"))
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name)

@@ -19,7 +19,9 @@ from loadbay.operators.ordering import (
     serial_order,
     with_running,
 )
-from loadbay.plans import contacts, contacts_sql
+from loadbay.operators.versions import validity_periods
+from loadbay.plans import contacts, contacts_sql, employees_sql
+from loadbay.sources.datasets import read_table
 from tests.builders import frame, message, messages
 from tests.compare import assert_same_result, rows_of, run_sql
 
@@ -50,6 +52,13 @@ def test_running_values_carry_across_blocks(dice):
     assert rows_of(running) == sorted(expected(*row) for row in rows)
 
 
+def test_histories_are_the_same_when_busy_keys_are_spread(spark, odd_data_dir):
+    records = read_table(spark, odd_data_dir, "emp_records")
+    tracked = ("job_id", "salary", "manager_id", "is_active")
+    periods = validity_periods(records, "employee_id", "updated_at", tracked, rows_per_window=3)
+    assert_same_result(periods, run_sql(employees_sql.EMPLOYEE_VERSIONS, odd_data_dir))
+
+
 @pytest.mark.parametrize("cap", [3, 1500])
 def test_a_batch_takes_the_lowest_distinct_offsets(cap):
     delivered = messages([*map(message, 2 * [*range(0, 40_000, 20)]), message(5, partition=1)])

@@ -47,6 +47,7 @@ def small_edit_distance(left: str, right: str) -> Column:
     # Beyond its threshold levenshtein gives -1, which is 3 modulo 4.
     return F.expr(
         f"""CASE WHEN {left} = {right} THEN 0
+                 WHEN abs(length({left}) - length({right})) > 2 THEN 3
                  WHEN length({left}) > {_LONG_TEXT} AND length({right}) > {_LONG_TEXT}
                  THEN {of_long_texts}
                  ELSE pmod(levenshtein({left}, {right}, 2), 4) END"""

@@ -10,12 +10,17 @@ DEFAULT_THRESHOLD = 4.0
 
 # However steady a topic is, an hour is only flagged if its volume has halved or doubled.
 _LEAST_FACTOR = 2
+_LONGEST_SILENCE_HOURS = 48
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_SIGMA = 1.4826
 
 
 def hourly_volumes(messages: DataFrame) -> DataFrame:
-    """Each topic's distinct messages in every ``hour`` from its first to its last, even if none."""
+    """Each topic's distinct messages in every ``hour``, also in silent ones between messages.
+
+    A silence is listed for two days. Beyond that the topic counts as out of use, so that a single
+    wrong clock does not bury the real traffic under years of empty hours.
+    """
     counts = (
         messages.select(*POSITION, time_slot("msg_ts", HOUR).alias("hour"))
         .distinct()
@@ -23,7 +28,8 @@ def hourly_volumes(messages: DataFrame) -> DataFrame:
         .count()
     )
     following = F.lead("hour").over(Window.partitionBy("topic").orderBy("hour"))
-    until_next = F.sequence("hour", F.coalesce(following - 1, "hour"))
+    last_silent = F.least(F.coalesce(following - 1, "hour"), F.col("hour") + _LONGEST_SILENCE_HOURS)
+    until_next = F.sequence("hour", last_silent)
     return (
         counts.withColumn("hours", until_next)
         .selectExpr("topic", "count", "posexplode(hours) AS (hours_later, hour)")

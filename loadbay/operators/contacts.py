@@ -90,4 +90,4 @@ def typo_pairs(contacts: DataFrame) -> DataFrame:
     fields = ("name", "address")
     folded = [F.replace(F.lower(name), F.lit("\n"), F.lit(" ")).alias(name) for name in fields]
     filled = contacts.where("name != '' AND address != ''")
-    return near_pairs(filled.groupBy(*folded).agg(F.min("id").alias("id")), fields)
+    return near_pairs(filled.groupBy(*folded).agg(F.min("id").alias("id")), *fields)

@@ -1,122 +1,163 @@
 """Find all pairs of records that are at most two edits apart, without comparing all pairs.
 
-Cut the shorter of two texts into blocks. Two edits touch at most two of them, so with those two
-masked out the texts are equal, and a hash of what is left brings them into one bucket. A bucket
-that is crowded, because many records share a name or an address, is not paired up: its members mask
-blocks of half the size and try again. Nothing is capped, so no pair is missed.
-
-Blocks are measured on the shorter text, so a text takes part in several roles: ``surplus`` is how
-much longer it is than its partner, and ``shift`` how far the first edit moved what follows it. A
-text with neither is an anchor, and every pair has one.
+Records go into buckets by text that they have in common, and keep the rest as two open pieces,
+``one`` and ``other``. A bucket stands for one way in which two of its members might differ: by at
+most one edit in each piece, or, where ``other`` is null, by up to two edits in ``one``.
+
+An edit leaves either the first or the last half of a piece intact. So a crowded bucket is never
+paired up: its members move on to smaller buckets by each of those halves, with shorter pieces.
+Nothing is capped, so no pair is missed.
 """
 
-from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.distance import MAX_EDITS, small_edit_distance
+from loadbay.functions.text import computed_once
 from loadbay.operators.joins import lookup
 from loadbay.session import shuffle_partitions
 from loadbay.storage import materialize, materialize_measured, new_run_folder
 
-# Beyond about sixteen members, pairing them up makes more rows than masking finer blocks.
-PAIRS_PER_BUCKET = 256
+# Beyond this, pairing the members of a bucket makes more rows than moving them on.
+MEMBERS_PER_BUCKET = 32
 
-# The halves of two masked blocks are four blocks. These are the ways to mask two of those.
-_FINER_MASKS = """inline(array(
-    named_struct('low', 2 * first, 'high', 2 * first + 1),
-    named_struct('low', 2 * first, 'high', 2 * second),
-    named_struct('low', 2 * first, 'high', 2 * second + 1),
-    named_struct('low', 2 * first + 1, 'high', 2 * second),
-    named_struct('low', 2 * first + 1, 'high', 2 * second + 1),
-    named_struct('low', 2 * second, 'high', 2 * second + 1)))"""
-# A shift matters once there is text between the masks, and then stays what it is.
-_FINER_SHIFTS = """explode(CASE WHEN high = low + 1 THEN array(0)
-    WHEN second = first + 1 THEN sequence(surplus - 1, 1) ELSE array(shift) END) AS shift"""
-_ROLE = ("id", "surplus", "shift", "first", "second")
+_PIECES = ("one", "other")
+_SIZE_STEP = 4
 
 
 def near_pairs(
-    records: DataFrame, fields: Sequence[str], pairs_per_bucket: int = PAIRS_PER_BUCKET
+    records: DataFrame, first: str, second: str, members_per_bucket: int = MEMBERS_PER_BUCKET
 ) -> DataFrame:
     """``left_id``, ``right_id`` and ``distance`` of records that differ by two edits at most.
 
-    Records have a unique ``id`` and no null fields, and should be distinct. The distance is the sum
-    of the fields' edit distances in code points.
+    Records have a unique ``id`` and two text fields without nulls, and should be distinct. The
+    distance is the sum of the fields' edit distances in code points.
     """
     spark = records.sparkSession
     folder = new_run_folder(spark, "near-pairs")
-    spread = records.select("id", *fields).repartition(shuffle_partitions(spark), "id")
-    records = materialize(spread, folder / "records")
-    texts = records.select("id", F.concat_ws("\n", *fields).alias("text"))
+    renamed = records.select("id", first, second).toDF("id", "first", "second")
+    records = materialize(renamed.repartition(shuffle_partitions(spark), "id"), folder / "records")
+
+    members, candidates = _first_members(records), []
+    for step in count():
+        shared = _in_shared_buckets(reduce(_narrowed, _PIECES, members), members_per_bucket)
+        shared, crowded = materialize_measured(shared, F.count_if("is_crowded"), folder / f"{step}")
+        candidates.append(_paired(shared.where("NOT is_crowded")))
+        if not crowded:
+            return _verified(reduce(DataFrame.union, candidates).distinct(), records)
+        members = _with_edits_apart(shared.where("is_crowded").drop("is_crowded"))
+
+
+def _first_members(records: DataFrame) -> DataFrame:
+    """Both edits may be in the first field, both in the second, or one in each."""
+    members = records.selectExpr(
+        "id",
+        """stack(3, xxhash64(1, second), first, NULL, false,
+                    xxhash64(2, first), second, NULL, false,
+                    xxhash64(3), first, second, true) AS (bucket, one, other, narrows_one)""",
+    ).withColumn("narrows_other", F.col("narrows_one"))
+    # Partners must halve their pieces alike, so a bucket fixes a size that none of them is under.
+    edits = F.nvl2("other", F.lit(1), F.lit(MAX_EDITS))
+    for piece in _PIECES:
+        lengths = (F.greatest(F.length(piece) - less, F.lit(0)) for less in (0, edits))
+        sizes = F.array_distinct(F.array(*(length - length % _SIZE_STEP for length in lengths)))
+        members = members.withColumn(f"{piece}_size", F.explode(sizes))
+    return members.withColumn("bucket", F.xxhash64("bucket", "one_size", "other_size"))
+
+
+def _narrowed(members: DataFrame, piece: str) -> DataFrame:
+    """Move the first or the last half of a piece into the bucket, once for each ``choice``.
+
+    A piece that is too short to halve goes there whole, and also without each of its characters in
+    turn. Two texts that are one edit apart have one of those forms in common.
+    """
+    text, size, choice = F.col(piece), F.col(f"{piece}_size"), F.col("choice")
+    half, length = F.shiftright(size, 1), F.length(text)
+    stays = F.isnull(text) | ~F.col(f"narrows_{piece}")
+
+    def by_case(staying: object, short: object, halved: object) -> Column:
+        return F.when(stays, staying).when(half == 0, short).otherwise(halved)
+
+    end = F.when(choice == 0, F.left(text, half)).otherwise(F.right(text, half))
+    rest = F.when(choice == 0, F.substr(text, half + 1)).otherwise(F.left(text, length - half))
+    common = by_case("", _without_character(text, choice), F.concat(choice, end))
+    choices = F.explode(F.sequence(F.lit(0), by_case(0, length, 1)))
+    narrowed = {
+        "bucket": F.xxhash64("bucket", common),
+        piece: by_case(text, "", rest),
+        f"{piece}_size": by_case(size, 0, size - half),
+    }
+    return members.withColumn("choice", choices).withColumns(narrowed).drop("choice")
+
+
+def _with_edits_apart(members: DataFrame) -> DataFrame:
+    """Prepare the pieces that may hold two edits for narrowing, which allows for only one.
+
+    Edits in the same half need nothing more. For one in each half, the piece is also cut in two, at
+    two places because an insertion moves the middle. A short piece spends one edit on a deletion.
+    """
+    text, size, place = F.col("one"), F.col("one_size"), F.col("place")
+    half, holds_two = F.shiftright(size, 1), F.isnull("other")
+    cut = {
+        "bucket": F.xxhash64("bucket"),
+        "one": F.left(text, place),
+        "one_size": half,
+        "other": F.substr(text, place + 1),
+        "other_size": size - half - 1,
+        "narrows_other": F.lit(True),
+    }
+    shortened = {"one": _without_character(text, place), "other": F.lit("")}
+
+    def at_places(condition: Column, first: Column, last: Column, columns: dict) -> DataFrame:
+        placed = members.where(condition).withColumn("place", F.explode(F.sequence(first, last)))
+        return placed.withColumns(columns).drop("place")
 
-    roles = texts.selectExpr(
-        "*", "explode(array(0, 1, 2)) AS surplus", "0 AS shift", "0L AS first", "1L AS second"
-    )
-    candidates, blocks, crowded = [], 2, True
-    while crowded:
-        blocks *= 2
-        shared = _in_shared_buckets(_signed(_refined(roles), blocks), pairs_per_bucket)
-        members, crowded = materialize_measured(
-            shared, F.count_if("is_crowded"), folder / f"{blocks}"
-        )
-        candidates.append(_paired(members.where("NOT is_crowded")))
-        roles = members.where("is_crowded").select(*_ROLE).distinct().join(texts, "id")
-    return _verified(reduce(DataFrame.union, candidates).distinct(), records, fields)
-
-
-def _refined(roles: DataFrame) -> DataFrame:
-    """Halve the blocks. Masks that are apart hold one edit each, so each keeps one half."""
     return (
-        roles.selectExpr("*", _FINER_MASKS)
-        .where("second = first + 1 OR high > low + 1")
-        .selectExpr("id", "text", "surplus", _FINER_SHIFTS, "low AS first", "high AS second")
+        members.where(~holds_two | (half > 0))
+        .unionByName(at_places(holds_two & (half > 0), half, half + 1, cut))
+        .unionByName(at_places(holds_two & (half == 0), F.lit(0), F.length(text), shortened))
     )
 
 
-def _signed(roles: DataFrame, blocks: int) -> DataFrame:
-    def start(block: str) -> str:
-        return f"int(size * ({block}) DIV {blocks})"
+def _without_character(text: Column, place: Column) -> Column:
+    """The text without its character at ``place``, counted from 1. Place 0 leaves it whole."""
+    return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
-    before = f"left(text, {start('first')})"
-    resume = start("first + 1")
-    between = f"substr(text, {resume} + shift + 1, {start('second')} - {resume})"
-    after = f"substr(text, {start('second + 1')} + surplus + 1)"
-    return roles.withColumn("size", F.length("text") - F.col("surplus")).selectExpr(
-        *_ROLE,
-        f"xxhash64(size, first, second, {before}, {between}, {after}) AS bucket",
-        "surplus = 0 AND shift = 0 AS is_anchor",
-        f"size > {blocks} AS can_refine",
-    )
 
+def _in_shared_buckets(members: DataFrame, members_per_bucket: int) -> DataFrame:
+    """The members that are not alone, with whether their bucket ``is_crowded`` and what to narrow.
 
-def _in_shared_buckets(signed: DataFrame, pairs_per_bucket: int) -> DataFrame:
-    buckets = signed.groupBy("bucket").agg(
-        F.expr("double(count(*)) * count_if(is_anchor) AS pairs"),
-        F.expr("any(can_refine) AS can_refine"),
-    )
-    shared = buckets.where("pairs > 1").selectExpr(
-        "bucket", f"can_refine AND pairs > {pairs_per_bucket:d} AS is_crowded"
+    Narrowing a piece that nearly all members share would double them and tell none apart. So only
+    pieces with a good part of the variety are narrowed, which is judged by a sketch of 64 bits.
+    """
+    variety = [
+        F.expr(f"bit_count(bit_or(shiftleft(1L, hash(bucket, {piece}) & 63))) AS {piece}_kinds")
+        for piece in _PIECES
+    ]
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), *variety)
+    plans = buckets.where("members > 1").selectExpr(
+        "bucket",
+        f"members > {members_per_bucket:d} AND one_kinds * other_kinds > 1 AS is_crowded",
+        "one_kinds > 1 AND 2 * one_kinds >= other_kinds AS narrows_one",
+        "other_kinds > 1 AND 2 * other_kinds >= one_kinds AS narrows_other",
     )
-    # Spark does not see that a text has dozens of roles, and might broadcast them as a small table.
-    return lookup(signed.drop("can_refine"), shared.hint("merge"), ["bucket"])
+    # Spark does not see that a record is many members, and might take the buckets for few.
+    return lookup(members.drop("narrows_one", "narrows_other"), plans.hint("merge"), ["bucket"])
 
 
 def _paired(members: DataFrame) -> DataFrame:
-    anchors = members.where("is_anchor").selectExpr("bucket", "id AS anchor_id")
-    return (
-        members.join(anchors, "bucket")
-        .where("id != anchor_id AND (NOT is_anchor OR id > anchor_id)")
-        .selectExpr("least(id, anchor_id) AS left_id", "greatest(id, anchor_id) AS right_id")
-    )
+    left, right = (members.selectExpr("bucket", f"id AS {side}_id") for side in ("left", "right"))
+    return left.join(right, "bucket").where("left_id < right_id").drop("bucket")
 
 
-def _verified(pairs: DataFrame, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _verified(pairs: DataFrame, records: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         renamed = records.toDF(*(f"{side}_{name}" for name in records.columns))
         pairs = pairs.join(renamed, f"{side}_id")
-    distances = [small_edit_distance(f"left_{name}", f"right_{name}") for name in fields]
-    measured = pairs.select("left_id", "right_id", sum(distances).alias("distance"))
+    distance = small_edit_distance("left_first", "right_first")
+    distance += small_edit_distance("left_second", "right_second")
+    measured = pairs.select("left_id", "right_id", computed_once(distance).alias("distance"))
     return measured.where(F.col("distance") <= MAX_EDITS)

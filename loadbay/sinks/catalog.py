@@ -18,6 +18,8 @@ from loadbay.storage import SharedPath
 
 DEFAULT_NAMESPACE = "mdm"
 
+_TABLE_OPTIONS = {"recursiveFileLookup": "true"}
+
 
 class Namespace:
     """A namespace of the session's catalog, whose tables lie in ``warehouse/name``."""
@@ -73,7 +75,6 @@ class CatalogTable(FolderTable):
     def register(self, state: TableState) -> None:
         """Create the namespace and the entry if they are missing, or bring the entry up to date."""
         wanted = _Entry(str(self.version_folder(state)), state.schema.toDDL())
-        location = _sql_text(wanted.location)
         entry = self._entry or self._stored_entry()
         if entry and entry.columns != wanted.columns:
             # The table is external, so dropping its entry leaves the files alone.
@@ -81,11 +82,12 @@ class CatalogTable(FolderTable):
             entry = None
         if entry is None:
             self.namespace.provision()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.identifier} ({wanted.columns}) "
-                f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
+            # Column names come from files, so they are kept out of SQL text.
+            self.spark.catalog.createTable(
+                self.identifier, wanted.location, "parquet", state.schema, **_TABLE_OPTIONS
             )
         elif entry.location != wanted.location:
+            location = _sql_text(wanted.location)
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
         else:
             self.spark.catalog.refreshTable(self.identifier)

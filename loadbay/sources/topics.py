@@ -7,8 +7,9 @@ To publish, both take rows of ``partition_id``, ``msg_key``, ``msg_value`` and a
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loadbay.operators.joins import broadcast_if_small, fetch_if_small, lookup
 from loadbay.operators.offsets import (
@@ -64,6 +65,7 @@ class FolderTopic:
         return within_ranges(self.read(), ranges)
 
     def stream(self) -> DataFrame:
+        """All deliveries, as their files arrive."""
         self.folder.make_folder()
         reader = self.folder.spark.readStream.options(**watch_options(self.batch_limit))
         return self._own(reader.schema(MESSAGE_SCHEMA).parquet(str(self.folder)))
@@ -95,7 +97,8 @@ class FolderTopic:
         """Each partition's last offset, from the last publish alone if that reached them all."""
         if log.schema is not None:
             ends, rows = fetch_if_small(end_offsets(log.read_newest_load()).drop("topic"))
-            if rows is not None and rows.num_rows == self.partitions:
+            reached = set() if rows is None else set(rows["partition_id"].to_pylist())
+            if reached.issuperset(range(self.partitions)):
                 return ends
         return broadcast_if_small(end_offsets(self.read()).drop("topic"))
 
@@ -138,6 +141,7 @@ class KafkaTopic:
         return within_ranges(messages, ranges)
 
     def stream(self) -> DataFrame:
+        """All retained messages and then the new ones."""
         return self._load(self._stream_reader(), "earliest")
 
     def stream_from_end(self, state: SharedPath) -> DataFrame:
@@ -171,11 +175,16 @@ class KafkaTopic:
         own = offsets.where(F.col("topic") == self.name)
         return dict(own.select("partition_id", column).collect())
 
-    def _stream_reader(self):
+    def _stream_reader(self) -> DataStreamReader:
         limit = {"maxOffsetsPerTrigger": self.batch_limit} if self.batch_limit else {}
         return self.spark.readStream.options(**limit)
 
-    def _load(self, reader, start: str, selection: dict[str, str] | None = None) -> DataFrame:
+    def _load(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        start: str,
+        selection: dict[str, str] | None = None,
+    ) -> DataFrame:
         source = {"kafka.bootstrap.servers": self.servers} | (selection or {"subscribe": self.name})
         records = reader.format("kafka").options(startingOffsets=start, **source).load()
         return records.selectExpr(*_FROM_KAFKA)

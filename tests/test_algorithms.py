@@ -165,8 +165,8 @@ def test_small_distances_of_short_and_long_texts(dice):
     assert measured.collect() == [(min(3, edit_distance(*pair)),) for pair in pairs]
 
 
-@pytest.mark.parametrize("pairs_per_bucket", [4, 10**6])
-def test_no_near_pair_is_missed_in_crowded_buckets(dice, pairs_per_bucket):
+@pytest.mark.parametrize("members_per_bucket", [1, 4, 10**6])
+def test_no_near_pair_is_missed_in_crowded_buckets(dice, members_per_bucket):
     originals = 40 * [("ann lee", "1 long way"), ("a", "b"), ("abab", "ababab")]
     varied = {
         tuple(with_typos(dice, text, dice.randint(0, 2)) for text in row) for row in originals
@@ -177,10 +177,18 @@ def test_no_near_pair_is_missed_in_crowded_buckets(dice, pairs_per_bucket):
         for left, right in combinations(records, 2)
     ]
     given = frame("id bigint, a string, b string", records)
-    found = near_pairs(given, ["a", "b"], pairs_per_bucket)
+    found = near_pairs(given, "a", "b", members_per_bucket)
     assert rows_of(found) == [pair for pair in measured if pair[2] <= 2]
 
 
+def test_a_long_text_that_many_share_is_not_taken_apart(spark):
+    records = spark.range(100).selectExpr(
+        "id", "md5(string(id DIV 2)) || id % 2 AS name", "repeat('long way ', 5000) AS address"
+    )
+    pairs = rows_of(near_pairs(records, "name", "address"))
+    assert pairs == [(number, number + 1, 1) for number in range(0, 100, 2)]
+
+
 def test_typo_pairs_of_the_recorded_contacts(spark, odd_data_dir):
     expected = run_sql(contacts_sql.TYPO_PAIRS, odd_data_dir)
     assert_same_result(contacts.contact_typo_pairs(spark, odd_data_dir), expected)

@@ -4,6 +4,7 @@ from loadbay.jobs import csv_load
 from loadbay.operators import downloads
 from loadbay.operators.csv_headers import header_verdicts
 from loadbay.operators.csv_types import infer_types
+from loadbay.operators.profiling import profile_columns
 from loadbay.sources.csv_files import read_csv, read_csv_files
 from loadbay.sources.landing import Landing
 from tests.builders import downloaded, frame, write_lines
@@ -76,6 +77,16 @@ def test_the_gravest_fault_of_a_header_is_reported():
     assert [row[2:] for row in rows_of(header_verdicts(files, ["a", "b"]))] == list(cases.values())
 
 
+def test_any_name_can_become_a_column(namespace):
+    # Made-up names that mean something to SQL, to Spark or to the loader.
+    names = ["a.b", "a`b", "${system:java.home}", "*", "select", " ", "x;{}()=", "it's", "fields"]
+    files = downloaded({1: [",".join(names), ",".join(names[::-1])], 2: ['"late, too"', "1"]})
+    csv_load.load_widening(files, namespace.target("t"), namespace.table("refused"))
+    profile = profile_columns(namespace.read("t").drop("id", "date_created"))
+    stored = dict(rows_of(profile, "column_name", "max_value"))
+    assert stored == dict(zip(names, names[::-1])) | {"late, too": "1"}
+
+
 def test_every_data_line_is_either_loaded_or_quarantined(namespace):
     files = downloaded({1: ["a,b", "1,-", "1", "1,2,3", "x,y", "  ", "a,b", ","]})
     target, quarantine = namespace.target("t"), namespace.table("quarantine")

@@ -124,8 +124,8 @@ def test_an_outage_and_a_surge_stand_out_from_the_rhythm():
 
 
 def test_silent_hours_are_counted_too():
-    volumes = hourly_volumes(messages(map(message, [0, 0, 1, 3 * 3600])))
-    assert [count for _, _, count in rows_of(volumes)] == [2, 0, 0, 1]
+    volumes = hourly_volumes(messages(map(message, [0, 0, 1, 3 * 3600, 10**10])))
+    assert [count for _, _, count in rows_of(volumes)] == [2, 0, 0, 1, *48 * [0], 1]
 
 
 def test_few_recorded_hours_are_unusual(spark, data_dir):

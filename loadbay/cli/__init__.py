@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from loadbay.cli.arguments import build_parser
+from loadbay.operators.conform import ColumnError
 from loadbay.session import build_session
 
 
@@ -14,4 +15,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("loadbay").setLevel(logging.INFO)
-    options.run(spark or build_session(f"loadbay {options.command}"), options)
+    try:
+        options.run(spark or build_session(f"loadbay {options.command}"), options)
+    except (ColumnError, FileNotFoundError) as error:
+        raise SystemExit(f"loadbay {options.command}: {error}") from error

@@ -113,7 +113,7 @@ def _add_producer_commands(command: CommandAdder) -> None:
     amount.add_argument("--count", type=int, help="publish so many and stop")
     amount.add_argument("--per-second", type=int, help="keep publishing at this rate")
     invent.add_argument("--seed", type=int, default=42)
-    _add_stream(invent)
+    _add_runner(invent)
 
 
 def _add_table_commands(command: CommandAdder) -> None:
@@ -182,8 +182,12 @@ def _add_state(parser: ArgumentParser) -> None:
 
 
 def _add_stream(parser: ArgumentParser) -> None:
-    _add_state(parser)
     parser.add_argument("--batch-limit", type=int, help="files, or Kafka messages, in one batch")
+    _add_runner(parser)
+
+
+def _add_runner(parser: ArgumentParser) -> None:
+    _add_state(parser)
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", type=_seconds, default=DEFAULT_INTERVAL, help="default: 300 s")
     pace.add_argument("--drain", action="store_true", help="work off what is there, then stop")

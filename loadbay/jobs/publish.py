@@ -17,6 +17,7 @@ from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
 from loadbay.sources.topics import Topic
 
+# The key of every message of a publisher that has no key column.
 CONSTANT_KEY = "raw"
 
 

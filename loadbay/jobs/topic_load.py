@@ -127,6 +127,7 @@ class ScheduledConsumer:
         if self.on_error == "stop":
             self.blocked.replace(first_rejects(self._decode(waiting)))
             waiting = before_rejects(waiting, self.blocked.read())
+        self.batches.consolidate("last_offset")
         self.batches.append(batch_ranges(waiting, cap), LoadKey(str(self.state), unique_name()))
 
     def store_batch(self) -> int:

@@ -17,8 +17,11 @@ from loadbay.operators.ordering import count_before, serial_order, with_running
 from loadbay.operators.records import rejected
 from loadbay.schemas import PARTITION, POSITION
 
+# How many messages a scheduled run takes from each partition, and how often there is one.
 DEFAULT_BATCH_SIZE = 20
 DEFAULT_INTERVAL = timedelta(minutes=5)
+
+# The marker of a partition that was never read, and the end of a range that has none.
 NOTHING_READ = -1
 HIGHEST_OFFSET = 2**63 - 1
 

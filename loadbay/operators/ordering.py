@@ -58,9 +58,10 @@ class Running:
     looks_ahead: bool = False
 
 
-def count_before() -> Running:
-    """The number of earlier rows: a row number that starts at 0."""
-    return Running(F.count("*"), F.sum, lambda near, far: near + F.coalesce(far, F.lit(0)))
+def count_before(condition: Column | None = None) -> Running:
+    """The number of earlier rows, or of those that meet a condition: a row number from 0."""
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return Running(count, F.sum, lambda near, far: near + F.zeroifnull(far))
 
 
 def max_before(value: ColumnOrName) -> Running:

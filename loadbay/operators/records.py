@@ -44,10 +44,12 @@ def has_line_break(text: ColumnOrName) -> Column:
 
 
 def accepted(rows: DataFrame) -> DataFrame:
+    """The rows against which there is no ``reason``, without that column."""
     return rows.where("reason IS NULL").drop("reason")
 
 
 def rejected(rows: DataFrame) -> DataFrame:
+    """All the rows that ``accepted`` leaves out."""
     return rows.where("reason IS NOT NULL")
 
 

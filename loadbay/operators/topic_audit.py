@@ -104,31 +104,34 @@ def offset_irregularities(messages: DataFrame) -> DataFrame:
 
     Gaps are found between neighbours and never spelled out, so their width costs nothing.
     """
-    in_order = serial_order(PARTITION, "msg_offset")
-    deliveries = messages.groupBy(*POSITION).count()
-    missing = (
-        with_running(deliveries, in_order, previous=max_before("msg_offset"))
-        .where("previous < msg_offset - 1")
-        .selectExpr(
-            *PARTITION,
-            "'missing' AS kind",
-            "previous + 1 AS first_offset",
-            "msg_offset - 1 AS last_offset",
-            "0L AS extra_rows",
-        )
+    is_repeated, follows_gap = F.expr("count > 1"), F.expr("previous < msg_offset - 1")
+    offsets = with_running(
+        messages.groupBy(*POSITION).count(),
+        serial_order(PARTITION, "msg_offset"),
+        previous=max_before("msg_offset"),
+        earlier_repeats=count_before(is_repeated),
+    )
+    gap = F.expr(
+        """named_struct('kind', 'missing', 'run', msg_offset,
+                        'first', previous + 1, 'last', msg_offset - 1, 'extra', 0L)"""
     )
-    # Along a run, offset and row number rise together, so their difference names the run.
-    redelivered = (
-        with_running(deliveries.where("count > 1"), in_order, ahead=count_before())
-        .groupBy(*PARTITION, F.expr("msg_offset - ahead AS run"))
+    # Along a run of repeats, offset and count rise together, so their difference names the run.
+    repeat = F.expr(
+        """named_struct('kind', 'redelivered', 'run', msg_offset - earlier_repeats,
+                        'first', msg_offset, 'last', msg_offset, 'extra', count - 1)"""
+    )
+    findings = F.inline(F.array(F.when(follows_gap, gap), F.when(is_repeated, repeat)))
+    return (
+        offsets.select(*PARTITION, findings)
+        .dropna(subset="kind")
+        .groupBy(*PARTITION, "kind", "run")
         .agg(
-            F.lit("redelivered").alias("kind"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.sum(F.col("count") - 1).alias("extra_rows"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            F.sum("extra").alias("extra_rows"),
         )
+        .drop("run")
     )
-    return missing.unionByName(redelivered.drop("run"))
 
 
 def lateness_summary(messages: DataFrame) -> DataFrame:

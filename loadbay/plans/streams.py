@@ -45,7 +45,8 @@ def stream_start_latest(
     work = Workspace.new(spark, "start-latest")
     marked = mark_arrivals(contact_topic(spark, data_dir).read(), start)
     lot = F.when(F.col("is_arrival"), 1 + F.monotonically_increasing_id() % 2).otherwise(0)
-    playback = Playback.of_lots(marked.withColumn("lot", lot), work.folder / "messages")
+    dealt = marked.withColumn("lot", lot).drop("is_arrival")
+    playback = Playback.of_lots(dealt, work.folder / "messages")
     topic, runner, loader = topic_of(playback), work.runner(), work.contact_loader()
     for _ in playback.in_two_deliveries(first_lots=1):
         loads.load_messages(topic.stream_from_end(runner.state), loader, runner).awaitTermination()

@@ -12,9 +12,12 @@ PROGRESS_SCHEMA = "topic string, partition_id bigint, last_offset bigint"
 # Every target table starts with a serial key and the time at which the row was loaded.
 GENERATED_COLUMNS = ("id", "date_created")
 
+# Where the jobs read and write unless they are told otherwise.
 EMPLOYEE_TABLE = "emp_records"
 CONTACT_TABLE = "contact_records"
 CONTACT_TOPIC = "transactions"
+
+# The fields of a contact record, in the order in which they are sent.
 CONTACT_FIELDS = ("name", "address", "phone", "email")
 
 # The columns of a standard employee file in their order, with their types in the employee table.

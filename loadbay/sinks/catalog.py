@@ -35,9 +35,11 @@ class Namespace:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
 
     def table(self, name: str) -> CatalogTable:
+        """A table that stores rows as they are given. It need not exist yet."""
         return CatalogTable(self, name)
 
     def target(self, name: str) -> CatalogTarget:
+        """A table that adds a key and a load time to each row. It need not exist yet."""
         return CatalogTarget(self, name)
 
     def register_stored_tables(self) -> None:

@@ -71,6 +71,7 @@ class FolderTable:
         self.spark = root.spark
 
     def state(self) -> TableState:
+        """What is stored now, read afresh from the note of the newest load."""
         version = self.root.last_match(f"v{_NUMBER}")
         if version is None:
             return TableState()
@@ -101,6 +102,7 @@ class FolderTable:
                 commit(schema)
 
     def read(self) -> DataFrame:
+        """The rows as they are now. Later changes to the table do not alter the result."""
         state = self.state()
         return self._read(state, self.version_folder(state))
 
@@ -138,7 +140,7 @@ class FolderTable:
     def consolidate(self, sorted_by: str, max_loads: int = MAX_LOADS) -> None:
         """Once there are many loads, rewrite them as one whose files a filter on a column can skip.
 
-        This is for tables that every batch of a stream both extends and reads.
+        This is for tables that every batch of a job both extends and reads.
         """
         if self.state().load_count >= max_loads:
             self.replace(self.read().orderBy(sorted_by))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from loadbay.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
 from loadbay.functions.text import digest
 from loadbay.operators.intervals import activity_spans, count_following, merge_spans
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, store_for_lookups
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat, decode_messages
 from loadbay.schemas import POSITION
 from loadbay.sinks.folder import FolderTable
@@ -123,7 +123,7 @@ def check_deliveries(
         first, last = logged.agg(F.min("micros"), F.max("micros")).first()
         nearby = log.read().where(F.col("micros").between(first - reach, last + reach))
         awaited = nearby.dropna(subset="contact_id").select("digest").distinct()
-        affected = awaited.join(logged.select("digest").distinct(), "digest")
+        affected = store_for_lookups(awaited.join(logged.select("digest").distinct(), "digest"))
         with cached(lookup(nearby, affected, ["digest"], "left_semi").distinct()) as events:
             deliveries.merge(_count_deliveries(events, within_seconds), load_key)
 

@@ -1,4 +1,5 @@
 import os
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from loadbay.session import build_session
 from loadbay.sinks.catalog import Namespace
+from loadbay.sinks.folder import FolderTable
 from loadbay.storage import SharedPath, unique_name
 from tests.odd_rows import copy_with_odd_rows
 
@@ -59,3 +61,10 @@ def configure(spark, request):
         spark.conf.set(name, str(value))
 
     return change
+
+
+@pytest.fixture
+def frequent_consolidation(monkeypatch):
+    """Makes jobs consolidate their state after two loads, where they would wait for a day's."""
+    sooner = partialmethod(FolderTable.consolidate, max_loads=2)
+    monkeypatch.setattr(FolderTable, "consolidate", sooner)

@@ -106,6 +106,11 @@ def test_replay_repair_and_archive(spark, run, folder, namespace):
     assert folder.count_matches("archive/msg_date=*") == 2
 
 
+def test_a_mistake_ends_the_command_with_a_message(run):
+    with pytest.raises(SystemExit, match="there is no table"):
+        run("preview --table missing")
+
+
 def test_a_named_query(spark, data_dir, tmp_path):
     main(["query", "employee_preview", data_dir, "--output", f"{tmp_path}/out"], spark)
     assert spark.read.parquet(f"{tmp_path}/out").count() == 5

@@ -1,17 +1,22 @@
 """Streams with late and repeated messages, restarts and made-up failures."""
 
 from datetime import timedelta
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadbay.jobs.publish import Publisher
 from loadbay.jobs.topic_load import MessageLoader
 from loadbay.sinks.target import LoadKey
+from loadbay.sources.datasets import TABLE_SCHEMAS
+from loadbay.sources.playback import Playback
+from loadbay.sources.synthetic import stream_contacts
 from loadbay.sources.topics import FolderTopic
 from loadbay.streaming import contacts, loads, monitors
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
-from tests.builders import at, deliver, message, messages, outage, record
+from tests.builders import at, deliver, frame, message, messages, outage, record
 from tests.compare import rows_of
 
 
@@ -42,6 +47,7 @@ def die_and_resume(start, runner: StreamRunner) -> None:
     start(runner).awaitTermination()
 
 
+@pytest.mark.usefixtures("frequent_consolidation")
 @pytest.mark.parametrize("small_ledger_bytes", [0, 2**30])
 def test_only_first_deliveries_are_handled(folder, small_ledger_bytes):
     handled = []
@@ -113,3 +119,42 @@ def test_a_late_message_joins_two_sessions(topic, runner, namespace):
     sessions = monitors.sessions_table(table).read().orderBy("first_ts").toArrow().to_pylist()
     spans = [(row["first_ts"], row["last_ts"], row["event_count"]) for row in sessions]
     assert spans == [(at(0), at(600), 3), (at(901), at(901), 1)]
+
+
+@pytest.mark.usefixtures("frequent_consolidation")
+def test_deliveries_are_matched_whichever_side_comes_first(topic, runner, folder, namespace):
+    fields = record(0).decode().split(";")
+    times = {1: 0, 2: 300, 3: 302}
+    rows = [(key, at(seconds), *fields) for key, seconds in times.items()]
+    queued = frame(TABLE_SCHEMAS["outbound_contacts"], rows)
+    queue = Playback.of_lots(queued.withColumn("lot", queued.contact_id), folder / "queue")
+    table = namespace.table("deliveries")
+
+    def start(run):
+        return monitors.check_deliveries(queue.stream(queued.schema), topic.stream(), table, run)
+
+    queue.deliver(below=2)
+    deliver(topic, [message(0), message(301, value=record(0))])
+    deliver(topic, [message(0), message(300, value=record(0))])
+    start(runner).awaitTermination()
+    queue.deliver()
+    die_and_resume(start, runner)
+    matches = rows_of(monitors.deliveries_table(table).read(), "contact_id", "match_count")
+    assert matches == [(1, 2), (2, 2), (3, 0)]
+
+
+def test_invented_contacts_are_published_at_a_steady_rate(spark, topic, folder, namespace):
+    publish, has_sent = Publisher(topic, namespace.table("rejects"), order_by="row_no"), Event()
+
+    def publish_and_tell(batch, load_key):
+        publish(batch, load_key)
+        if not batch.isEmpty():
+            has_sent.set()
+
+    runner = StreamRunner(folder / "state", timedelta(seconds=1))
+    query = runner.start(stream_contacts(spark, per_second=10), publish_and_tell)
+    try:
+        assert has_sent.wait(timeout=120)
+    finally:
+        query.stop()
+    assert rows_of(topic.read(), "msg_offset")[:10] == list(zip(range(10)))

@@ -70,6 +70,14 @@ def test_a_run_that_dies_is_finished_by_the_next(topic, loader, folder, monkeypa
     assert staging.is_empty()
 
 
+@pytest.mark.usefixtures("frequent_consolidation")
+def test_runs_go_on_after_their_batches_are_consolidated(topic, loader, folder):
+    deliver(topic, map(message, [0, 1, 2]))
+    consumer = ScheduledConsumer(topic, loader, folder / "state")
+    assert [consumer.run(cap=1) for _ in range(4)] == [1, 1, 1, 0]
+    assert offsets_in(loader.target) == [0, 1, 2]
+
+
 def test_a_malformed_message_stops_only_its_partition(topic, loader, folder):
     deliver(topic, [message(0), message(1, value=b"\xff"), message(2), message(7, partition=1)])
     consumer = ScheduledConsumer(topic, loader, folder / "state", on_error="stop")

@@ -17,5 +17,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("loadbay").setLevel(logging.INFO)
     try:
         options.run(spark or build_session(f"loadbay {options.command}"), options)
-    except (ColumnError, FileNotFoundError) as error:
+    except (ColumnError, OSError) as error:
         raise SystemExit(f"loadbay {options.command}: {error}") from error

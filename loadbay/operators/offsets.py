@@ -84,15 +84,37 @@ def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def first_positions(messages: DataFrame, cap: int) -> DataFrame:
-    """The ``cap`` lowest offsets of each partition, each once."""
+    """The ``cap`` lowest offsets of each partition, each once.
+
+    For a small batch the backlog is not shuffled message by message, but as one bit for each offset
+    in words of 64. The batch lies within the first ``cap`` words.
+    """
     if cap < 1:
         raise ValueError("a batch must be allowed at least one message")
-    positions = messages.select(*POSITION).distinct()
-    if cap <= _MAX_PUSHED_RANK:
-        rank = F.row_number().over(Window.partitionBy(*PARTITION).orderBy("msg_offset"))
-        return positions.withColumn("rank", rank).where(F.col("rank") <= cap).drop("rank")
-    counted = with_running(positions, serial_order(PARTITION, "msg_offset"), ahead=count_before())
-    return counted.where(F.col("ahead") < cap).drop("ahead")
+    if cap > _MAX_PUSHED_RANK:
+        positions, in_order = messages.select(*POSITION), serial_order(PARTITION, "msg_offset")
+        counted = with_running(positions.distinct(), in_order, ahead=count_before())
+        return counted.where(F.col("ahead") < cap).drop("ahead")
+    words = with_offset_bits(messages).groupBy(*PARTITION, "word")
+    positions = (
+        _lowest(words.agg(F.bit_or("bit").alias("bits")), "word", cap)
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(bits, place) = 1")
+        .selectExpr(*PARTITION, "word * 64 + place AS msg_offset")
+    )
+    return _lowest(positions, "msg_offset", cap)
+
+
+def with_offset_bits(messages: DataFrame) -> DataFrame:
+    """Add the number of the ``word`` of 64 offsets that holds a message, and its ``bit`` there."""
+    return messages.selectExpr(
+        "*", "msg_offset >> 6 AS word", "shiftleft(1L, int(msg_offset & 63)) AS bit"
+    )
+
+
+def _lowest(rows: DataFrame, column: str, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*PARTITION).orderBy(column))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
 def batch_ranges(messages: DataFrame, cap: int | None) -> DataFrame:

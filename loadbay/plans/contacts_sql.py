@@ -115,20 +115,27 @@ SELECT cluster_id AS master_id, count(*) AS row_count, max(date_created) AS last
 FROM clustered GROUP BY cluster_id
 """
 
-# This tries all pairs of similar length, so it is only fit for small tables.
+# This tries all pairs, so it is only fit for small tables.
 TYPO_PAIRS = """
 WITH profiles AS (
     SELECT min(id) AS id, replace(lower(name), chr(10), ' ') AS who,
            replace(lower(address), chr(10), ' ') AS place
     FROM contact_records WHERE name != '' AND address != '' GROUP BY ALL
 ),
-lettered AS (SELECT *, list_distinct(string_split(who || place, '')) AS letters FROM profiles),
-candidates AS MATERIALIZED (
+lettered AS MATERIALIZED (
+    SELECT *, length(who || place) AS size,
+           list_distinct(string_split(who || place, '')) AS letters,
+           list_bit_or([1::BIGINT << (unicode(letter) % 61) FOR letter IN letters]) AS letter_bits
+    FROM profiles
+),
+-- An edit removes at most one letter from a text's set of letters, and adds at most one.
+similar_ids AS MATERIALIZED (
+    SELECT a.id AS a_id, b.id AS b_id FROM lettered a JOIN lettered b ON a.id < b.id
+    WHERE abs(a.size - b.size) <= 2 AND bit_count(xor(a.letter_bits, b.letter_bits)) <= 4
+),
+candidates AS (
     SELECT a, b, array_to_string(list_distinct(a.letters || b.letters), '') AS alphabet
-    FROM lettered a JOIN lettered b
-        ON a.id < b.id
-       AND abs(length(a.who) - length(b.who)) + abs(length(a.place) - length(b.place)) <= 2
-    WHERE len(list_intersect(a.letters, b.letters)) + 2 >= greatest(len(a.letters), len(b.letters))
+    FROM similar_ids JOIN lettered a ON a.id = a_id JOIN lettered b ON b.id = b_id
 ),
 -- levenshtein counts bytes, so each pair is first spelled in letters of one byte.
 single_bytes AS (SELECT string_agg(chr(code::INTEGER), '') AS bytes FROM range(1, 128) AS t(code))

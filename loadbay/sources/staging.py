@@ -19,6 +19,8 @@ class StagingArea:
     """
 
     def __init__(self, folder: SharedPath, archive: SharedPath | None = None):
+        if folder.is_file():
+            raise NotADirectoryError(f"a staging area is a folder of files, unlike {folder}")
         self.folder = folder
         self.archive = archive or folder.parent / f"{folder.name}_archive"
         self._loading = folder / "_loading"

@@ -49,6 +49,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def make_folder(self) -> None:
         if not self.exists() and not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self}")

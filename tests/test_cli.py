@@ -106,7 +106,9 @@ def test_replay_repair_and_archive(spark, run, folder, namespace):
     assert folder.count_matches("archive/msg_date=*") == 2
 
 
-def test_a_mistake_ends_the_command_with_a_message(run):
+def test_a_mistake_ends_the_command_with_a_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="a staging area is a folder"):
+        run(f"load-staged {write_lines(tmp_path / 'one.txt', ';;;')}")
     with pytest.raises(SystemExit, match="there is no table"):
         run("preview --table missing")
 

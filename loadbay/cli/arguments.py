@@ -70,7 +70,7 @@ def _add_consumer_commands(command: CommandAdder) -> None:
         "--cap", type=_cap, default=DEFAULT_BATCH_SIZE, help="messages per partition, or 'all'"
     )
     load.add_argument("--on-error", choices=("quarantine", "stop", "fail"), default="quarantine")
-    load.add_argument("--staging", help="a folder through which the records pass as text")
+    load.add_argument("--staging", help="a folder of its own, where the records pass as text")
     _add_stream(stream)
     replay.add_argument("--since", type=_instant, required=True)
     replay.add_argument("--until", type=_instant, required=True, help="exclusive")

@@ -86,6 +86,8 @@ def readable_paths(
 def _fetch_batches(
     batches: Iterator[pa.RecordBatch], folder: str, policy: FetchPolicy
 ) -> Iterator[pa.RecordBatch]:
+    # Left to themselves, all threads would build an opener and load the certificates at once.
+    urllib.request.install_opener(urllib.request.build_opener())
     with ThreadPoolExecutor(policy.requests_per_task) as pool:
         for batch in batches:
             fetch = partial(fetch_url, folder=folder, policy=policy)

@@ -27,7 +27,8 @@ def test_fields_are_split_at_commas_outside_quotes():
 
 
 def test_header_names_are_lower_case_and_untrimmed():
-    assert_maps(header_names("text"), {'A," B, C"': ["a", " b, c"], "": [], None: []})
+    cases = {'A," B, C"': ["a", " b, c"], "GRÖSSE": ["grösse"], "": [], None: []}
+    assert_maps(header_names("text"), cases)
 
 
 def test_comparison_in_any_case_takes_its_text_literally():

@@ -105,6 +105,7 @@ def _add_producer_commands(command: CommandAdder) -> None:
     for parser in (publish, invent):
         _add_topic(parser)
         _add_namespace(parser)
+        parser.add_argument("--any-order", action="store_true", help="let all tasks send to Kafka")
     publish.add_argument("source", help="a Parquet file or folder")
     publish.add_argument("--order-by", default="id", help="a unique integer column")
     publish.add_argument("--key", help="the column to key and partition by, instead of 'raw'")
@@ -170,6 +171,7 @@ def _add_topic(parser: ArgumentParser) -> None:
     parser.add_argument("--broker", required=True, help="kafka://host:port, or a folder")
     parser.add_argument("--topic", default=CONTACT_TOPIC, help="default: %(default)s")
     parser.add_argument("--partitions", type=int, default=1, help="how many the topic has")
+    parser.set_defaults(any_order=False)
 
 
 def _add_record_format(parser: ArgumentParser) -> None:

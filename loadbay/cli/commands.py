@@ -229,7 +229,8 @@ def _rejects(spark: SparkSession, options: Options) -> CatalogTable:
 
 
 def _topic(spark: SparkSession, options: Options, batch_limit: int | None = None) -> Topic:
-    return open_topic(spark, options.broker, options.topic, options.partitions, batch_limit)
+    place = options.broker, options.topic, options.partitions
+    return open_topic(spark, *place, batch_limit, any_order=options.any_order)
 
 
 def _record_format(options: Options) -> RecordFormat:

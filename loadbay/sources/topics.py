@@ -40,6 +40,7 @@ _FROM_KAFKA = (
     "key AS msg_key",
     "value AS msg_value",
 )
+_TO_KAFKA = ("int(partition_id) AS partition", "msg_key AS key", "msg_value AS value")
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,8 @@ class FolderTopic:
 class KafkaTopic:
     """A topic of a Kafka cluster. It needs Spark's Kafka connector on the class path.
 
-    A stream takes at most ``batch_limit`` messages at a time.
+    A stream takes at most ``batch_limit`` messages at a time. Kafka keeps the order of one sender
+    only, so one task serves each partition, unless messages may be published in ``any_order``.
     """
 
     spark: SparkSession
@@ -118,6 +120,7 @@ class KafkaTopic:
     name: str
     partitions: int = 1
     batch_limit: int | None = None
+    any_order: bool = False
 
     def read(self, progress: DataFrame | None = None) -> DataFrame:
         """All retained messages, or those that come after ``progress``."""
@@ -149,14 +152,13 @@ class KafkaTopic:
         return self._load(self._stream_reader(), "latest")
 
     def publish(self, messages: DataFrame, load_key: LoadKey | None = None) -> None:
-        """Send messages at least once: Spark's Kafka writer cannot recognize a repeated load.
-
-        Kafka keeps the order of one sender only, so one task serves each partition.
-        """
+        """Send messages at least once: Spark's Kafka writer cannot recognize a repeated load."""
+        if not self.any_order:
+            task = F.col("partition_id").cast("int")
+            messages = messages.repartitionById(self.partitions, task)
+            messages = messages.sortWithinPartitions("sequence")
         (
-            messages.repartitionById(self.partitions, F.col("partition_id").cast("int"))
-            .sortWithinPartitions("sequence")
-            .selectExpr("int(partition_id) AS partition", "msg_key AS key", "msg_value AS value")
+            messages.selectExpr(*_TO_KAFKA)
             .write.format("kafka")
             .options(topic=self.name, **{"kafka.bootstrap.servers": self.servers})
             .mode("append")
@@ -199,10 +201,13 @@ def open_topic(
     name: str,
     partitions: int = 1,
     batch_limit: int | None = None,
+    *,
+    any_order: bool = False,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]``, or in the folder at any other address."""
     if address.startswith(KAFKA_PREFIX):
-        return KafkaTopic(spark, address.removeprefix(KAFKA_PREFIX), name, partitions, batch_limit)
+        servers = address.removeprefix(KAFKA_PREFIX)
+        return KafkaTopic(spark, servers, name, partitions, batch_limit, any_order)
     return FolderTopic(SharedPath(spark, address), name, partitions, batch_limit)
 
 

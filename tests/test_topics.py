@@ -2,9 +2,11 @@
 
 import json
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loadbay.jobs.archive import archive_messages, read_archive, restore_messages
@@ -103,3 +105,9 @@ class TestKafka:
         publish(frame("n int", zip([3, 1, 2])))
         assert asked["sent"].columns == ["partition", "key", "value"]
         assert asked["sent"].collect() == [(0, b"raw", value) for value in (b"1", b"2", b"3")]
+
+    def test_all_tasks_send_where_order_does_not_matter(self, spark, topic, asked, folder):
+        unordered = replace(topic, any_order=True)
+        publish = Publisher(unordered, FolderTable(folder), "id", RecordFormat(("id",)))
+        publish(spark.range(100, numPartitions=5))
+        assert asked["sent"].select(F.spark_partition_id()).distinct().count() == 5

@@ -94,11 +94,11 @@ def _best_in_chunk(edges: pa.Table) -> pa.Table:
     rank[numbers] = np.concatenate([edges["left_rank"].to_numpy(), edges["right_rank"].to_numpy()])
     by_rank = np.argsort(rank)
     place = np.argsort(by_rank)
-    best = by_rank[_lowest_connected(*place[numbers].reshape(2, -1), len(nodes))[place]]
+    best = by_rank[lowest_connected(*place[numbers].reshape(2, -1), len(nodes))[place]]
     return pa.table({"node": nodes, "component": nodes.take(best), "rank": rank[best]})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """Union-find on arrays: hook the higher root of each edge to the lower, then flatten."""
     root = np.arange(size)
     while len(left):

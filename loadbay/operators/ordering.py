@@ -64,6 +64,11 @@ def count_before(condition: Column | None = None) -> Running:
     return Running(count, F.sum, lambda near, far: near + F.zeroifnull(far))
 
 
+def sum_before(value: ColumnOrName) -> Running:
+    """The total of earlier rows, which is 0 for the first."""
+    return Running(F.sum(value), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 def max_before(value: ColumnOrName) -> Running:
     """The highest value in earlier rows. For a struct led by the sort columns, the row before."""
     return Running(F.max(value), F.max, F.greatest)

@@ -1,0 +1,65 @@
+"""Files on shared storage, as tasks read and write them. Paths are URIs that Arrow can open."""
+
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import TaskContext
+
+from loadbay.storage import unique_name
+
+
+def attempt_name() -> str:
+    """A file name that no other task uses, nor another attempt at this one.
+
+    A job lists the files it wrote in a manifest that Spark commits. What a lost attempt leaves
+    behind is in no manifest, and so is never read.
+    """
+    return f"{TaskContext.get().partitionId():06d}-{unique_name()}"
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream whose file appears under its name only once it is whole."""
+    storage, path = _locate(uri)
+    folder = posixpath.dirname(path)
+    storage.create_dir(folder)
+    pending = f"{folder}/_{unique_name()}"
+    with storage.open_output_stream(pending, compression=None) as stream:
+        yield stream
+    storage.move(pending, path)
+
+
+def write_file(uri: str, content: bytes) -> None:
+    with new_file(uri) as stream:
+        stream.write(content)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    storage, path = _locate(uri)
+    return storage.open_input_file(path)
+
+
+def read_file(uri: str, offset: int = 0, size: int | None = None) -> bytes:
+    with open_file(uri) as stream:
+        stream.seek(offset)
+        return stream.read(size)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Spark writes paths without percent escapes, so only their first part is read as a URI."""
+    scheme, host = urlsplit(uri)[:2]
+    path = uri.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
+    if scheme in ("", "file"):
+        return LocalFileSystem(), path
+    storage, root = _connect(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
+    return storage, root.rstrip("/") + path
+
+
+@cache
+def _connect(root: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(root)

@@ -1,0 +1,100 @@
+"""Run array code in Spark tasks, on slices of bounded size."""
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import loadbay
+from loadbay.llm.files import write_file
+from loadbay.storage import checkpoint_root, unique_name
+
+Batches = Iterable[pa.RecordBatch]
+Output = Mapping[str, object] | Sequence[tuple]
+
+# Array code needs about twenty times the size of its text while it works.
+SLICE_BYTES = 8 * 2**20
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Output]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields columns by name, or lists of rows as tuples."""
+    spark = rows.sparkSession
+    _ship_library(spark.sparkContext, str(checkpoint_root(spark)))
+    spark_schema = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(spark_schema)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for output in filter(None, function(batches)):
+            if not isinstance(output, Mapping):
+                output = dict(zip(arrow_schema.names, zip(*output), strict=True))
+            yield pa.RecordBatch.from_pydict(output, arrow_schema)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, spark_schema)
+
+
+@cache
+def _ship_library(context: SparkContext, shared_folder: str) -> None:
+    """Make this library importable in tasks, so that executors need only its dependencies."""
+    package = Path(loadbay.__file__).parent
+    if not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{shared_folder}/loadbay/library-{unique_name()}.zip"
+    write_file(path, archive.getvalue())
+    context.addPyFile(path)
+
+
+def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Batches:
+    """Cut batches so that each holds about ``size`` bytes of ``column``, and at least one row."""
+    for batch in batches:
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        total = int(lengths.sum(dtype=np.int64))
+        even_size = total // (total // size + 1) + 1
+        for first, end in runs((np.cumsum(lengths, dtype=np.int64) - lengths) // even_size):
+            yield batch.slice(first, end - first)
+
+
+def rows_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in batch.columns))
+
+
+def runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """The start and end of each run of equal values."""
+    cuts = (np.flatnonzero(values[1:] != values[:-1]) + 1).tolist()
+    return list(zip([0, *cuts], [*cuts, len(values)])) if len(values) else []
+
+
+def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the distinct small whole numbers in ``keys`` with its positions, both ascending."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    for first, end in runs(keys[order]):
+        yield int(keys[order[first]]), order[first:end]
+
+
+def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
+    """Where consecutive parts of these lengths start, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words between ASCII white space of all texts in a row, and the offsets of the texts."""
+    split = pc.ascii_split_whitespace(texts)
+    is_word = pc.binary_length(split.values).to_numpy() > 0
+    offsets = split.offsets.to_numpy()
+    blanks_before = np.searchsorted(np.flatnonzero(~is_word), offsets)
+    return split.values.filter(is_word).dictionary_encode(), offsets - blanks_before

@@ -10,7 +10,7 @@ from functools import cache
 
 import numpy as np
 
-# Larger dishes are drawn from a binomial law with the saddle-point mean and variance of theirs.
+# Larger dishes are drawn from a law that has the saddle-point mean and variance of theirs.
 MAX_EXACT_CUSTOMERS = 256
 
 
@@ -65,8 +65,7 @@ def draw_tables(
         tables[dishes] = 1 + (cumulative < rng.random(len(dishes)) * cumulative[-1]).sum(axis=0)
     crowded = np.flatnonzero(customers > MAX_EXACT_CUSTOMERS)
     mean, variance = further_table_moments(customers[crowded], weights[crowded], discount)
-    trials = np.ceil(mean / np.maximum(1 - variance / mean, 1e-9)).clip(1, customers[crowded] - 1)
-    tables[crowded] = 1 + rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    tables[crowded] = 1 + _draw_counts(mean, variance, customers[crowded] - 1, rng)
     return tables
 
 
@@ -96,6 +95,16 @@ def further_table_moments(
     return mean, mean - (customers - 1) / (1 + (1 - discount) * np.exp(middle))
 
 
+def _draw_counts(
+    mean: np.ndarray, variance: np.ndarray, most: np.ndarray, rng: np.random.Generator
+) -> np.ndarray:
+    """From a binomial law, or from a normal one where no binomial up to ``most`` is wide enough."""
+    trials = np.ceil(mean / np.maximum(1 - variance / mean, 1e-6)).astype(np.int64)
+    binomial = rng.binomial(trials, np.minimum(mean / trials, 1))
+    normal = rng.normal(mean, np.sqrt(np.maximum(variance, 0))).round().clip(0, most)
+    return np.where(trials <= most, binomial, normal)
+
+
 @cache
 def _log_stirling(discount: float, size: int) -> np.ndarray:
     table = np.full((size + 1, size + 1), -np.inf)

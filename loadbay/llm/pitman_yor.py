@@ -98,11 +98,11 @@ def further_table_moments(
 def _draw_counts(
     mean: np.ndarray, variance: np.ndarray, most: np.ndarray, rng: np.random.Generator
 ) -> np.ndarray:
-    """From a binomial law, or from a normal one where no binomial up to ``most`` is wide enough."""
-    trials = np.ceil(mean / np.maximum(1 - variance / mean, 1e-6)).astype(np.int64)
-    binomial = rng.binomial(trials, np.minimum(mean / trials, 1))
+    """From a binomial law, or from a normal one near ``most``, where no binomial is wide enough."""
+    trials = np.ceil(mean / np.maximum(1 - variance / mean, 1e-9)).clip(1, most)
+    binomial = rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
     normal = rng.normal(mean, np.sqrt(np.maximum(variance, 0))).round().clip(0, most)
-    return np.where(trials <= most, binomial, normal)
+    return np.where((trials == most) & (2 * mean > most), normal, binomial)
 
 
 @cache

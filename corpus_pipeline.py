@@ -5,12 +5,11 @@ their columns unchanged, and treat odd rows as the operator that they call descr
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.llm.decontamination import drop_contaminated
 from loadbay.llm.exact_dedup import drop_exact_duplicates
 from loadbay.llm.language_id import drop_unknown_languages, learn_languages
-from loadbay.llm.packing import pack_documents
+from loadbay.llm.packing import pack_documents, with_checksums
 from loadbay.llm.simhash import drop_near_duplicates
 from loadbay.llm.tokenizing import Encoding
 from loadbay.sources.datasets import read_table
@@ -39,10 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of sequences of 1,024 tokens, with their ids and a checksum of these."""
-    pieces = pack_documents(docs, Encoding.from_file("byte_bpe_50k.json", end_id=0), 1024)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    place = "sequence_id", "offset"
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "token_ids")
+    encoding = Encoding.from_file("byte_bpe_50k.json", end_id=0)
+    pieces = with_checksums(pack_documents(docs, encoding, capacity=1024), encoding)
+    return pieces.select(*pieces.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [

@@ -6,6 +6,7 @@ length of a sequence and not on the corpus. A piece finds its place by its rank
 """
 
 import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.documents import texts_of
 from loadbay.llm.tasks import Batches, Output, map_batches, offsets_of, slices
-from loadbay.llm.tokenizing import ID_TYPE, Encoding
+from loadbay.llm.tokenizing import Encoding
 from loadbay.operators.ordering import Ordering, count_before, with_running
+from loadbay.session import default_settings
 from loadbay.storage import materialize
 
 Pattern = tuple[int, ...]
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
+# Spark's default codec only finds repeats, of which token ids have few.
+_FOR_TOKEN_IDS = {"spark.sql.parquet.compression.codec": "zstd"}
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "repeats")
 
 
@@ -32,14 +36,15 @@ def pack_documents(documents: DataFrame, encoding: Encoding, capacity: int = 102
     """One row for each piece of each document, with its ``sequence_id`` and its ``offset`` there.
 
     A document is cut every ``capacity`` tokens, and nowhere else. A piece is the ``length`` ids
-    from ``start`` on of its ``doc_tokens``, held in ``token_ids`` as little-endian 32-bit integers.
+    from ``start`` on of its ``doc_tokens``, held in ``token_ids`` in the encoding's ``id_type``.
     Sequences are numbered from 0 without gaps. An empty or null text is the end id alone. Pieces
     of equal length are ranked by a hash, so the result does not depend on the order of the input.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     cut = partial(_cut, encoding=encoding, capacity=capacity)
-    pieces = materialize(map_batches(texts_of(documents), cut, _PIECES))
+    with default_settings(documents.sparkSession, _FOR_TOKEN_IDS):
+        pieces = materialize(map_batches(texts_of(documents), cut, _PIECES))
     histogram = dict(pieces.groupBy("length").count().collect())
 
     # Most pieces may have one length. This keeps both the blocks and their number small.
@@ -82,7 +87,22 @@ def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tup
     return [pack for room in sorted(packs) for pack in packs[room]]
 
 
-def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
+def with_checksums(pieces: DataFrame, encoding: Encoding) -> DataFrame:
+    """Add ``ids_crc32``, taken over the ids as 32-bit integers however they are stored."""
+
+    def check(batches: Batches) -> Iterator[Output]:
+        for batch in slices(batches, "token_ids"):
+            stored = (np.frombuffer(ids, encoding.id_type) for ids in batch["token_ids"].to_pylist())
+            checksums = [zlib.crc32(ids.astype("<u4")) for ids in stored]
+            yield {**dict(zip(batch.column_names, batch.columns)), "ids_crc32": checksums}
+
+    checked = map_batches(pieces, check, f"{pieces.schema.toDDL()}, ids_crc32 bigint")
+    return checked.select(*pieces.columns[:3], "ids_crc32", *pieces.columns[3:])
+
+
+def assemble_sequences(
+    pieces: DataFrame, encoding: Encoding, pad_id: int, capacity: int = 1024
+) -> DataFrame:
     """One row for each sequence: its ``token_ids``, and the ``doc_ids`` and ``lengths`` in it.
 
     A sequence is padded to ``capacity``, unless its ``n_tokens`` are a power of two.
@@ -92,8 +112,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) ->
         parts.alias("parts"), F.sum("length").alias("n_tokens")
     )
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda left, right: F.concat(left, right))
-    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    padded = F.rpad(joined, capacity * ID_TYPE.itemsize, padding)
+    padding = F.lit(np.array(pad_id, encoding.id_type).tobytes())
+    padded = F.rpad(joined, capacity * encoding.id_bytes, padding)
     return sequences.select(
         "sequence_id",
         "n_tokens",
@@ -111,8 +131,7 @@ def _cut(batches: Batches, encoding: Encoding, capacity: int) -> Iterator[Output
         document = np.repeat(np.arange(len(batch)), piece_counts)
         start = (np.arange(len(document)) - offsets_of(piece_counts)[document]) * capacity
         bounds = np.append(offsets[document] + start, len(ids))
-        byte_bounds = (bounds * ID_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(ids.astype(ID_TYPE, copy=False))]
+        buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
         yield {
             "doc_id": batch["doc_id"].take(document),
             "start": start,

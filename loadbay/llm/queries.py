@@ -11,7 +11,7 @@ from loadbay.llm.decontamination import leak_report
 from loadbay.llm.exact_dedup import exact_duplicates
 from loadbay.llm.language_id import identify_languages, learn_languages
 from loadbay.llm.lm_scoring import score_documents
-from loadbay.llm.packing import pack_documents
+from loadbay.llm.packing import pack_documents, with_checksums
 from loadbay.llm.reply_trees import format_branches, reply_chains
 from loadbay.llm.simhash import near_duplicates
 from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices
@@ -24,14 +24,9 @@ from loadbay.storage import materialize, new_run_folder
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_report(read_table(spark, data_dir, "documents"))
-
-
-def packing_report(documents: DataFrame) -> DataFrame:
-    """The packed pieces of byte-level tokens, with a checksum in place of their ids."""
-    pieces = pack_documents(documents, Encoding.from_file("byte_bpe_50k.json", end_id=0), 1024)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    encoding = Encoding.from_file("byte_bpe_50k.json", end_id=0)
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), encoding, capacity=1024)
+    return with_checksums(pieces, encoding).drop("token_ids")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from loadbay.llm.documents import texts_of
 from loadbay.llm.files import attempt_name, read_file, write_file
 from loadbay.llm.packed import pack, unpack
 from loadbay.llm.tasks import SLICE_BYTES, Batches, Output, map_batches, offsets_of, rows_in, slices
-from loadbay.llm.tokenizing import ID_TYPE, Encoding
+from loadbay.llm.tokenizing import Encoding
 from loadbay.llm.wavelet import BitPlane, WaveletMatrix
 from loadbay.operators.ordering import Ordering, sum_before, with_running
 from loadbay.session import shuffle_partitions
@@ -83,7 +83,7 @@ class TokenStore:
 
         def decode(shard: TokenShard, start: int) -> Output:
             offsets = offsets_of(shard.lengths)
-            ids = np.split(shard.tokens.decode().astype(ID_TYPE, copy=False), offsets[1:-1])
+            ids = np.split(shard.tokens.decode().astype("<u4", copy=False), offsets[1:-1])
             return {
                 "doc_id": shard.doc_ids,
                 "start": start + offsets[:-1],

@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 from loadbay.llm.tasks import offsets_of
 
-ID_TYPE = np.dtype("<u4")
 MAX_CACHE_BYTES = 64 * 2**20
 
 _IDS = pa.list_(pa.uint32())
@@ -23,16 +22,26 @@ _PROBE = "It's 12.5 km, Émile said.  Déjà vu!\n\n  x,y... e.g. ΟΔΟΣ да.
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer's definition, which travels to the tasks, and the id that ends each document."""
+    """A tokenizer's definition, which travels to the tasks, and the id that ends each document.
+
+    Ids are stored as unsigned little-endian integers of ``id_bytes``.
+    """
 
     definition: str
     end_id: int
+    id_bytes: int = 4
 
     @classmethod
     def from_file(cls, path: str | os.PathLike, end_id: int) -> "Encoding":
         """A relative path is looked up in the folder that ``TOKENIZER_DIR`` names."""
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
-        return cls(file.read_text(encoding="utf-8"), end_id)
+        definition = file.read_text(encoding="utf-8")
+        highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        return cls(definition, end_id, 2 if highest_id < 2**16 else 4)
+
+    @property
+    def id_type(self) -> np.dtype:
+        return np.dtype(f"<u{self.id_bytes}")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``end_id``, and the texts' offsets.
@@ -40,7 +49,8 @@ class Encoding:
         They are the ids that the tokenizer gives for whole texts without adding special tokens.
         """
         ids, offsets = _encoder(self.definition).encode(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
+        return ended, offsets + np.arange(len(offsets))
 
 
 class _CachingEncoder:

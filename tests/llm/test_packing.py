@@ -1,5 +1,7 @@
 import random
+import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -10,7 +12,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loadbay.llm import tokenizing
-from loadbay.llm.packing import assemble_sequences, pack_documents, shortest_pack_first
+from loadbay.llm.packing import (
+    assemble_sequences,
+    pack_documents,
+    shortest_pack_first,
+    with_checksums,
+)
 from loadbay.llm.tokenizing import Encoding
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents, identified, prose
@@ -66,38 +73,43 @@ def test_the_plan_is_what_placing_piece_after_piece_gives(lengths):
     assert len(plan) <= 3 * 24
 
 
-def test_every_token_lies_once_in_a_well_filled_sequence(spark):
+@pytest.mark.parametrize("width", [2, 4])
+def test_every_token_lies_once_in_a_well_filled_sequence(spark, width):
     rng, (encoding, tokenizer) = random.Random(1), load("byte_bpe_50k.json")
+    encoding = replace(encoding, id_bytes=width)
     rows = [(number, prose(rng, rng.randint(1, 60))) for number in range(200)]
     rows += [(number, "one length for many") for number in range(200, 500)] + ODD_DOCUMENTS
     packed = pack_documents(documents(spark, rows), encoding, capacity=100)
     expected = []
     for doc_id, text in identified(rows):
-        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], f"<u{width}")
         for start in range(0, len(ids), 100):
             piece = ids[start : start + 100]
             expected.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
     pieces = rows_of(packed)
     assert [piece[:5] for piece in pieces] == sorted(expected)
+    for ids, checksum in rows_of(with_checksums(packed, encoding), "token_ids", "ids_crc32"):
+        assert checksum == zlib.crc32(np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes())
 
     contents = defaultdict(bytes)
     for *_, ids, sequence, offset in sorted(pieces, key=lambda piece: piece[5:]):
-        assert 4 * offset == len(contents[sequence])
+        assert width * offset == len(contents[sequence])
         contents[sequence] += ids
     assert list(contents) == list(range(len(contents)))
-    assert max(map(len, contents.values())) == 400
-    assert sum(map(len, contents.values())) > 0.99 * 400 * len(contents)
+    assert max(map(len, contents.values())) == 100 * width
+    assert sum(map(len, contents.values())) > 0.99 * 100 * width * len(contents)
 
-    for sequence in assemble_sequences(packed, pad_id=7, capacity=100).collect():
+    for sequence in assemble_sequences(packed, encoding, pad_id=7, capacity=100).collect():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 100 - sequence.n_tokens
-        assert sequence.token_ids == contents[sequence.sequence_id] + b"\7\0\0\0" * padding
+        assert sequence.token_ids == contents[sequence.sequence_id] + b"\7\0\0\0"[:width] * padding
         assert sum(sequence.lengths) == sequence.n_tokens
     assert rows_of(pack_documents(documents(spark, rows[::-1], 2), encoding, 100)) == pieces
 
 
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
-    packed = pack_documents(documents(spark, [(1, None), (2, "")]), load("byte_bpe_50k.json")[0])
-    assert rows_of(assemble_sequences(packed, pad_id=7), "token_ids") == [(bytes(8),)]
+    encoding = load("byte_bpe_50k.json")[0]
+    packed = pack_documents(documents(spark, [(1, None), (2, "")]), encoding)
+    assert rows_of(assemble_sequences(packed, encoding, pad_id=7), "token_ids") == [(bytes(4),)]
 
 
 def test_no_documents_give_no_pieces(spark):

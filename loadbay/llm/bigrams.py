@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from loadbay.llm.tasks import Batches, Output, map_batches, slices, split_words
+from loadbay.llm.arrays import slices, split_words
 from loadbay.session import shuffle_partitions
 from loadbay.storage import materialize_measured
+from loadbay.tasks import Batches, Output, map_batches
 
 # A word is frequent if it has this share of all tokens, so there are at most 2 ** 22 such words.
 FREQUENT_SHARE = 2**-22

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.tasks import Batches, Output, map_batches
 from loadbay.storage import materialize_measured
+from loadbay.tasks import Batches, Output, map_batches
 
 # 32 MiB. More keys than it is made for raise the rate of false hits, but no key is ever missed.
 MAX_BITS = 2**28

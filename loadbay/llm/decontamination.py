@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from loadbay.llm.arrays import runs, slices
 from loadbay.llm.bloom import BloomFilter
 from loadbay.llm.documents import keyed_texts_of, valid_text, without
 from loadbay.llm.packed import pack, unpack
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, runs, slices
 from loadbay.llm.templates import NAME, WORD, Template, Tokens, lexicon_keys
 from loadbay.operators.joins import lookup
 from loadbay.storage import materialize
+from loadbay.tasks import Batches, Output, map_batches, rows_in
 
 _ITEM_WINDOWS = (
     "item_id bigint, item_hash bigint, item_tokens int, key bigint, item_position int, size int, "

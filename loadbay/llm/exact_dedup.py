@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,13 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.files import attempt_name
+from loadbay.llm.arrays import slices
 from loadbay.llm.documents import kept_once, keyed_texts_of, texts_of
 from loadbay.llm.extendible_hash import IndexReader, IndexWriter
-from loadbay.llm.files import attempt_name
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices
 from loadbay.operators.joins import lookup
 from loadbay.session import shuffle_partitions
 from loadbay.storage import SharedPath, materialize, new_run_folder
+from loadbay.tasks import Batches, Output, all_rows, map_batches, rows_in
 
 # An owner keeps about half a kilobyte in memory for each distinct text.
 DOCUMENTS_PER_OWNER = 500_000
@@ -130,7 +131,7 @@ def _collapse(batches: Batches, owners: int, key_bits: int) -> Iterator[Output]:
 def _insert(batches: Batches, folder: str, bucket_keys: int) -> Iterator[Output]:
     owner, file = TaskContext.get().partitionId(), attempt_name()
     index = IndexWriter(f"{folder}/{file}", bucket_keys)
-    for row in chain.from_iterable(map(rows_in, slices(batches))):
+    for row in all_rows(slices(batches)):
         index.add(*row)
     if any(index.entries()):
         index.save()

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import zstandard
 
-from loadbay.llm.files import open_file, read_file, write_file
+from loadbay.files import open_file, read_file, write_file
 
 SEGMENT_BYTES = 16 * 2**20
 

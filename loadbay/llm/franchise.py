@@ -20,11 +20,12 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.files import read_file, write_file
+from loadbay.llm.arrays import groups, offsets_of, slices
 from loadbay.llm.bigrams import scramble
-from loadbay.llm.files import read_file, write_file
 from loadbay.llm.packed import pack, unpack
 from loadbay.llm.pitman_yor import Prior, Seating, draw_table_weights, draw_tables
-from loadbay.llm.tasks import Batches, Output, groups, map_batches, offsets_of, rows_in, slices
+from loadbay.tasks import Batches, Output, all_rows, map_batches, rows_in
 
 ROOT_PRIOR = Prior(0.5, 1.0)
 FIRST_PRIOR = Prior(0.8, 10.0)
@@ -145,7 +146,7 @@ class Franchise:
         self, spark: SparkSession, work: Callable[[int], Iterable[tuple]], schema: str
     ) -> DataFrame:
         def run(batches: Batches) -> Iterator[Output]:
-            for (shard,) in chain.from_iterable(map(rows_in, batches)):
+            for (shard,) in all_rows(batches):
                 yield list(work(shard))
 
         return map_batches(spark.range(self.shards, numPartitions=self.shards), run, schema)

@@ -7,7 +7,7 @@ than long ones, so the limit follows what is usual for a text of that language a
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.arrays import slices
 from loadbay.llm.documents import keyed_texts_of, valid_text, without
 from loadbay.llm.ngram_vectors import FEATURES, cluster, count_ngrams
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices
+from loadbay.tasks import Batches, Output, all_rows, map_batches, rows_in
 
 UNDETERMINED = "und"
 # A centroid takes 256 KiB, which bounds the model that is broadcast.
@@ -111,7 +112,7 @@ def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
     def count(batches: Batches) -> Iterator[Output]:
         # The place after the last feature counts the texts.
         texts_with = np.zeros(FEATURES + 1, np.int64)
-        for (text,) in chain.from_iterable(map(rows_in, slices(batches))):
+        for (text,) in all_rows(slices(batches)):
             features = count_ngrams(text).features
             texts_with[features] += 1
             texts_with[FEATURES] += len(features) > 0
@@ -134,7 +135,7 @@ def _sample_candidates(rows: DataFrame, size: int) -> DataFrame:
 
 
 def _fit_centroids(batches: Batches, idf: np.ndarray, size: int, clusters: int) -> Iterator[Output]:
-    for lang, rows in groupby(chain.from_iterable(map(rows_in, slices(batches))), itemgetter(0)):
+    for lang, rows in groupby(all_rows(slices(batches)), itemgetter(0)):
         counted = (count_ngrams(text) for _, text in islice(rows, size))
         if vectors := [counts.weighted(idf) for counts in counted if len(counts.features)]:
             yield [(lang, centroid.tobytes()) for centroid in cluster(vectors, clusters).T]

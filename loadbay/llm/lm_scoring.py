@@ -9,14 +9,15 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.arrays import groups, offsets_of, slices
 from loadbay.llm.bigrams import ShardLayout, scramble
 from loadbay.llm.documents import valid_text
 from loadbay.llm.franchise import Franchise, Sweep
 from loadbay.llm.packed import pack, unpack
 from loadbay.llm.pitman_yor import Prior
-from loadbay.llm.tasks import Batches, Output, groups, map_batches, offsets_of, slices
 from loadbay.session import default_settings
 from loadbay.storage import materialize, new_run_folder, scratch_folder
+from loadbay.tasks import Batches, Output, map_batches
 
 # Each step leaves its result on shared storage, so its shuffle files are not needed afterwards.
 _SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.arrays import offsets_of, slices
 from loadbay.llm.documents import texts_of
-from loadbay.llm.tasks import Batches, Output, map_batches, offsets_of, slices
 from loadbay.llm.tokenizing import Encoding
 from loadbay.operators.ordering import Ordering, count_before, with_running
 from loadbay.session import default_settings
 from loadbay.storage import materialize
+from loadbay.tasks import Batches, Output, map_batches
 
 Pattern = tuple[int, ...]
 

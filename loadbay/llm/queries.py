@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm import chat_template
+from loadbay.llm.arrays import slices
 from loadbay.llm.decontamination import leak_report
 from loadbay.llm.exact_dedup import exact_duplicates
 from loadbay.llm.language_id import identify_languages, learn_languages
@@ -14,12 +15,12 @@ from loadbay.llm.lm_scoring import score_documents
 from loadbay.llm.packing import pack_documents, with_checksums
 from loadbay.llm.reply_trees import format_branches, reply_chains
 from loadbay.llm.simhash import near_duplicates
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices
 from loadbay.llm.token_store import TokenStore
 from loadbay.llm.tokenizing import Encoding
 from loadbay.llm.warc import page_id_of, read_archives, write_archives
 from loadbay.sources.datasets import read_table
 from loadbay.storage import materialize, new_run_folder
+from loadbay.tasks import Batches, Output, map_batches, rows_in
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,18 @@ log2(d) joins. They move only ids and scores, and the texts join the chosen path
 """
 
 from collections.abc import Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadbay.llm.arrays import SLICE_BYTES, slices
 from loadbay.llm.chat_template import render
 from loadbay.llm.documents import valid_text
-from loadbay.llm.tasks import SLICE_BYTES, Batches, Output, map_batches, rows_in, slices
 from loadbay.operators.joins import lookup
 from loadbay.operators.ordering import max_before, serial_order, with_running
 from loadbay.storage import materialize, materialize_measured
+from loadbay.tasks import Batches, Output, all_rows, map_batches
 
 _LAST_TURN = 2**63 - 1
 _BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score")
@@ -134,7 +135,7 @@ def _with_ancestors(paths: DataFrame, jump: DataFrame, distance: int) -> DataFra
 
 
 def _render_branches(batches: Batches) -> Iterator[Output]:
-    rows = chain.from_iterable(map(rows_in, slices(batches)))
+    rows = all_rows(slices(batches))
     rendered, size = [], 0
     for branch, turns in groupby(rows, lambda row: row[: len(_BRANCH)]):
         formatted, loss_spans = render(turn[len(_BRANCH) :] for turn in turns)

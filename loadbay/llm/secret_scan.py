@@ -17,10 +17,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.llm.arrays import slices, split_words
 from loadbay.llm.documents import texts_of, valid_text
 from loadbay.llm.secret_features import CONTEXT_CHARS, Dictionary, candidate_spans, describe
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices, split_words
 from loadbay.storage import materialize, new_run_folder
+from loadbay.tasks import Batches, Output, all_rows, map_batches, rows_in
 
 FINDING = ("value", "before", "after", "path")
 
@@ -124,7 +125,7 @@ def _count_words(batches: Batches) -> Iterator[Output]:
 
 def _propose(batches: Batches) -> Iterator[Output]:
     def findings() -> Iterator[tuple]:
-        for doc_id, text, path in chain.from_iterable(map(rows_in, slices(batches))):
+        for doc_id, text, path in all_rows(slices(batches)):
             for start, end in candidate_spans(text):
                 before = text[max(start - CONTEXT_CHARS, 0) : start]
                 yield doc_id, start, text[start:end], before, text[end : end + CONTEXT_CHARS], path

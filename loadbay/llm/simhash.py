@@ -8,7 +8,7 @@ task, searches it for its members and visitors, and keeps only as many links as
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, islice, repeat
+from itertools import groupby, islice, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from loadbay.llm.arrays import slices
 from loadbay.llm.documents import kept_once, keyed_texts_of
-from loadbay.llm.tasks import Batches, Output, map_batches, rows_in, slices
 from loadbay.llm.vantage_tree import VantageTree
 from loadbay.operators.components import connected_components, lowest_connected, relabel
 from loadbay.operators.joins import lookup
 from loadbay.storage import materialize, materialize_measured
+from loadbay.tasks import Batches, Output, all_rows, map_batches
 
 HASH_SEED = 42
 # The top of the tree is grown on a sample. It decides how even the shards are, never a result.
@@ -132,7 +133,7 @@ def _visit_shards(batches: Batches, top: VantageTree, reach: int) -> Iterator[Ou
 def _search_shard(batches: Batches, reach: int) -> Iterator[Output]:
     """The members come first and are held in memory. The visitors pass through in blocks."""
     tree = VantageTree(np.empty(0, np.uint64), _LEAF_SIZE)
-    for is_visitor, rows in groupby(chain.from_iterable(map(rows_in, batches)), itemgetter(0)):
+    for is_visitor, rows in groupby(all_rows(batches), itemgetter(0)):
         parts = (np.frombuffer(points, np.uint64) for _, points in rows)
         if not is_visitor:
             tree = VantageTree(np.concatenate(list(parts)), _LEAF_SIZE)

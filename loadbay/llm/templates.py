@@ -14,8 +14,8 @@ import regex
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
+from loadbay.llm.arrays import offsets_of, split_words
 from loadbay.llm.bloom import BloomFilter
-from loadbay.llm.tasks import offsets_of, split_words
 
 WORD, NUMBER, NAME, UNIT = range(4)
 

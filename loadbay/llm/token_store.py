@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.files import attempt_name, read_file, write_file
+from loadbay.llm.arrays import SLICE_BYTES, offsets_of, slices
 from loadbay.llm.documents import texts_of
-from loadbay.llm.files import attempt_name, read_file, write_file
 from loadbay.llm.packed import pack, unpack
-from loadbay.llm.tasks import SLICE_BYTES, Batches, Output, map_batches, offsets_of, rows_in, slices
 from loadbay.llm.tokenizing import Encoding
 from loadbay.llm.wavelet import BitPlane, WaveletMatrix
 from loadbay.operators.ordering import Ordering, sum_before, with_running
 from loadbay.session import shuffle_partitions
 from loadbay.storage import SharedPath, materialize
+from loadbay.tasks import Batches, Output, map_batches, rows_in
 
 FORMAT_MARK = b"LBWM0001"
 

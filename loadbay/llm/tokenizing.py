@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadbay.llm.tasks import offsets_of
+from loadbay.llm.arrays import offsets_of
 
 MAX_CACHE_BYTES = 64 * 2**20
 

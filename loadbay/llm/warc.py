@@ -4,15 +4,15 @@ import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count
+from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.files import attempt_name, new_file, open_file
+from loadbay.llm.arrays import SLICE_BYTES, slices
 from loadbay.llm.documents import valid_text
-from loadbay.llm.files import attempt_name, new_file, open_file
-from loadbay.llm.tasks import SLICE_BYTES, Batches, Output, map_batches, rows_in, slices
 from loadbay.llm.warc_format import (
     BrokenArchive,
     Record,
@@ -24,6 +24,7 @@ from loadbay.llm.warc_format import (
 from loadbay.operators.joins import lookup, store_for_lookups
 from loadbay.session import shuffle_partitions
 from loadbay.storage import SharedPath, materialize, unique_name
+from loadbay.tasks import Batches, Output, all_rows, map_batches
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -113,7 +114,7 @@ def _encode_page(
 
 
 def _write_files(batches: Batches, folder: str, encode: partial, file_bytes: int) -> Iterator[Output]:
-    pages = chain.from_iterable(map(rows_in, slices(batches, "payload")))
+    pages = all_rows(slices(batches, "payload"))
     members, attempt = (encode(*page) for page in pages), attempt_name()
     for number, first in zip(count(), members):
         file = f"{folder}/{attempt}-{number:05d}.warc.gz"
@@ -125,7 +126,7 @@ def _write_files(batches: Batches, folder: str, encode: partial, file_bytes: int
 
 
 def _read_files(batches: Batches) -> Iterator[Output]:
-    for (file,) in chain.from_iterable(map(rows_in, batches)):
+    for (file,) in all_rows(batches):
         rows, size = [], 0
         with open_file(file) as stream:
             try:

@@ -11,7 +11,7 @@ from functools import cached_property
 
 import numpy as np
 
-from loadbay.llm.tasks import offsets_of
+from loadbay.llm.arrays import offsets_of
 
 
 class BitPlane:

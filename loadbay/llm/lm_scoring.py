@@ -21,6 +21,7 @@ from loadbay.tasks import Batches, Output, map_batches
 
 # Each step leaves its result on shared storage, so its shuffle files are not needed afterwards.
 _SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BLOCKS = "task int, arrays binary"
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -61,11 +62,11 @@ def score_documents(
         # A shard with a very common pair gets several tasks, each for some of the documents.
         first_tasks = offsets_of(np.maximum(1, np.round(loads / max(loads.mean(), 1))))
         send = partial(_send_tokens, layout=layout, first_tasks=first_tasks)
-        tokens = map_batches(texts.drop("is_training"), send, "task int, arrays binary")
+        tokens = map_batches(texts.drop("is_training"), send, _BLOCKS)
         score = partial(_score_tokens, model=model, sweeps=sweeps, first_tasks=first_tasks)
-        parts = map_batches(tokens.repartitionById(int(first_tasks[-1]), "task"), score, _SUMS)
-        sums = (F.sum(name).alias(name) for name in parts.columns[1:])
-        scores = materialize(parts.groupBy("doc_id").agg(*sums), folder / "scores")
+        parts = map_batches(tokens.repartitionById(int(first_tasks[-1]), "task"), score, _BLOCKS)
+        sums = map_batches(parts.repartitionById(model.shards, "task"), _add_parts, _SUMS)
+        scores = materialize(sums, folder / "scores")
     return scores.withColumns(
         {
             "train_tokens": F.lit(sweeps[-1].train_tokens).cast("bigint"),
@@ -93,6 +94,7 @@ def _send_tokens(batches: Batches, layout: Broadcast, first_tasks: np.ndarray) -
 def _score_tokens(
     batches: Batches, model: Franchise, sweeps: Sequence[Sweep], first_tasks: np.ndarray
 ) -> Iterator[Output]:
+    """This shard's part of each document's sums, packed for the task that adds them up."""
     shard = int(np.searchsorted(first_tasks, TaskContext.get().partitionId(), side="right")) - 1
     dishes = model.dishes(shard)
     counts = model.word_counts(shard, dishes)
@@ -100,17 +102,25 @@ def _score_tokens(
     scores = np.log10(model.predict(shard, dishes, sweeps))
     contexts, words = pd.Index(dishes.context_keys), pd.Index(dishes.word_keys)
     pairs = pd.Index(dishes.context.astype(np.int64) * len(words) + dishes.word)
-    for batch in slices(batches, "arrays", 2**20):
+    for batch in slices(batches, "arrays", 2**22):
         blocks = map(unpack, batch["arrays"].to_pylist())
         doc_ids, lengths, context_keys, word_keys = map(np.concatenate, zip(*blocks))
         word, firsts = words.get_indexer(word_keys), offsets_of(lengths)[:-1]
         dish = pairs.get_indexer(contexts.get_indexer(context_keys) * len(words) + word)
         if min(word.min(), dish.min()) < 0:
             raise RuntimeError("the documents changed between learning and scoring")
-        yield {
-            "doc_id": doc_ids,
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat(counts[word] > 0, firsts, dtype=np.int64),
-            "base_score": np.add.reduceat(base_scores[word], firsts),
-            "score": np.add.reduceat(scores[dish], firsts),
-        }
+        of_tokens = (counts[word] > 0).astype(np.int64), base_scores[word], scores[dish]
+        parts = [doc_ids, lengths, *(np.add.reduceat(values, firsts) for values in of_tokens)]
+        tasks = groups(scramble(doc_ids, model.shards))
+        yield [(task, pack(*(part[places] for part in parts))) for task, places in tasks]
+
+
+def _add_parts(batches: Batches) -> Iterator[Output]:
+    sums: list[list[np.ndarray]] = []
+    for batch in slices(batches, "arrays"):
+        blocks = [*sums, *map(unpack, batch["arrays"].to_pylist())]
+        doc_ids, *parts = map(np.concatenate, zip(*blocks))
+        doc_ids, places = np.unique(doc_ids, return_inverse=True)
+        sums = [[doc_ids, *(np.bincount(places, part).astype(part.dtype) for part in parts)]]
+    for columns in sums:
+        yield dict(zip(("doc_id", "n_tokens", "n_known", "base_score", "score"), columns))

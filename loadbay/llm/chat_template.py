@@ -40,7 +40,8 @@ def render(turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
     parts, position, loss_spans = [BEGIN], len(BEGIN), []
     for role, text in turns:
         before_name, after_name, after_text = OTHER_ROLE
-        opening, closing = MARKERS.get(role) or (before_name + escape(role) + after_name, after_text)
+        of_other_role = before_name + escape(role) + after_name, after_text
+        opening, closing = MARKERS.get(role, of_other_role)
         content = escape(text)
         if role == "assistant":
             loss_spans.append((position + len(opening), len(content)))

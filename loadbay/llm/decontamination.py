@@ -43,7 +43,9 @@ class LeakRule:
     min_share: float = 0.6
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """One row for each passage of a document that leaks one of the ``text`` of ``benchmark``.
 
     ``item_id`` is the item with the most ``matched_tokens``, the lowest on a tie, and ``n_items``
@@ -67,7 +69,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     return lookup(passages.drop("template"), verdicts, ["passage"]).drop("passage")
 
 
-def leak_report(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def leak_report(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """One row for each document: whether it is ``contaminated``, and its longest leak if so."""
     details = ("item_id", "matched_tokens", "coverage", "reparameterised")
     longest = F.max_by(F.struct(*details), F.struct("matched_tokens", -F.col("first_token")))
@@ -148,7 +152,9 @@ def _item_windows(batches: Batches, lexicon: Broadcast, size: int) -> Iterator[O
             yield listed
 
 
-def _passages(batches: Batches, lexicon: Broadcast, known: Broadcast, size: int) -> Iterator[Output]:
+def _passages(
+    batches: Batches, lexicon: Broadcast, known: Broadcast, size: int
+) -> Iterator[Output]:
     for batch in slices(batches):
         tokens = Tokens.of(batch["text"])
         templates = Template.of(tokens, lexicon.value)

@@ -52,7 +52,8 @@ class TextIndex:
         needed = math.ceil(documents.count() / DOCUMENTS_PER_OWNER)
         index = cls(folder, max(needed, shuffle_partitions(folder.spark)), key_bits)
         insert = partial(_insert, folder=str(folder), bucket_keys=bucket_keys)
-        classes = map_batches(index._route(documents), insert, f"{_CLASSES}, owner int, file string")
+        schema = f"{_CLASSES}, owner int, file string"
+        classes = map_batches(index._route(documents), insert, schema)
         materialize(classes, folder / "classes")
         (folder / "layout").write_text(f"{index.owners} {key_bits}")
         return index

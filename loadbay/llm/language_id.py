@@ -63,7 +63,9 @@ def learn_languages(
         raise ValueError(f"these labels would need more than {MAX_CENTROIDS} centroids")
 
     idf = _inverse_frequencies(rows)
-    fit = partial(_fit_centroids, idf=idf, size=sample_per_language, clusters=centroids_per_language)
+    fit = partial(
+        _fit_centroids, idf=idf, size=sample_per_language, clusters=centroids_per_language
+    )
     candidates = _sample_candidates(rows, sample_per_language)
     by_language = candidates.repartition("lang").sortWithinPartitions("lang", F.xxhash64("text"))
     fitted = sorted(map_batches(by_language, fit, "lang string, centroid binary").collect())
@@ -130,7 +132,8 @@ def _sample_candidates(rows: DataFrame, size: int) -> DataFrame:
     lettered = rows.where(F.col("text").rlike(r"\p{L}"))
     texts = lettered.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     place = F.xxhash64("text") / 2.0**64 + 0.5
-    sampled = lettered.join(F.broadcast(texts), "lang").where(place * F.col("texts") <= 2 * size + 20)
+    is_drawn = place * F.col("texts") <= 2 * size + 20
+    sampled = lettered.join(F.broadcast(texts), "lang").where(is_drawn)
     return sampled.select("lang", "text").distinct()
 
 

@@ -46,7 +46,7 @@ def count_ngrams(text: str) -> Vector:
 
 
 def cluster(vectors: Sequence[Vector], clusters: int) -> np.ndarray:
-    """The centroids, as columns of length 1, that spherical k-means finds from a k-means++ start."""
+    """The centroids, as unit columns, that spherical k-means finds from a k-means++ start."""
     rng = np.random.default_rng(0)
     centroids = _mean_directions(vectors, np.zeros(len(vectors), int))
     # Short texts are far from everything, and would be poor seeds.

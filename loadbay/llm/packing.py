@@ -93,7 +93,8 @@ def with_checksums(pieces: DataFrame, encoding: Encoding) -> DataFrame:
 
     def check(batches: Batches) -> Iterator[Output]:
         for batch in slices(batches, "token_ids"):
-            stored = (np.frombuffer(ids, encoding.id_type) for ids in batch["token_ids"].to_pylist())
+            contents = batch["token_ids"].to_pylist()
+            stored = (np.frombuffer(content, encoding.id_type) for content in contents)
             checksums = [zlib.crc32(ids.astype("<u4")) for ids in stored]
             yield {**dict(zip(batch.column_names, batch.columns)), "ids_crc32": checksums}
 

@@ -47,7 +47,9 @@ class Seating:
         return Seating(*remaining, self.all_customers - leaving, self.all_tables - closed, parent)
 
 
-def draw_table_weights(all_tables: np.ndarray, prior: Prior, rng: np.random.Generator) -> np.ndarray:
+def draw_table_weights(
+    all_tables: np.ndarray | int, prior: Prior, rng: np.random.Generator
+) -> np.ndarray:
     """The auxiliary variable of each restaurant. Times a dish's parent chance, it is its weight."""
     return prior.discount * rng.gamma(prior.strength / prior.discount + all_tables)
 

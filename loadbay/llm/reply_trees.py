@@ -103,9 +103,9 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
 
     ``length`` and ``total`` count the messages and their scores from it up to below that ancestor.
     """
-    present = nodes.select("tree_id", F.col("message_id").alias("ancestor"), F.lit(1).alias("found"))
+    present = nodes.selectExpr("tree_id", "message_id AS ancestor", "true AS found")
     jump = lookup(nodes, present, ["tree_id", "ancestor"], "left").selectExpr(
-        "tree_id", "message_id", "IF(found = 1, ancestor, NULL) AS ancestor", "total", "1L AS length"
+        "tree_id", "message_id", "IF(found, ancestor, NULL) AS ancestor", "total", "1L AS length"
     )
     tables, unfinished = [], None
     while True:

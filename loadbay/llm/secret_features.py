@@ -32,7 +32,7 @@ HARMLESS_CUES = frozenset(
 PATH_KINDS = {
     "test": frozenset("fixture fixtures mock mocks spec test testdata tests".split()),
     "documentation": frozenset("doc docs example examples md readme rst sample tutorial".split()),
-    "configuration": frozenset("cfg conf config deploy env ini prod settings toml yaml yml".split()),
+    "settings": frozenset("cfg conf config deploy env ini prod settings toml yaml yml".split()),
     "generated": frozenset("build dist lock log logs min sum vendor".split()),
 }
 

@@ -74,7 +74,9 @@ class SecretFilter:
         examples = materialize(_with_features(sample, words).select("features", "is_secret"))
         if examples.select("is_secret").distinct().count() < 2:
             return cls(words, None)
-        forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=0)
+        forest = RandomForestClassifier(
+            labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=0
+        )
         # A fitted model holds on to its session, which cannot always be sent to tasks with it.
         stored = str(new_run_folder(findings.sparkSession, "forest"))
         forest.setFeatureSubsetStrategy("onethird").fit(examples).save(stored)
@@ -114,7 +116,8 @@ def _count_words(batches: Batches) -> Iterator[Output]:
     for batch in chain(slices(batches), [None]):
         if batch is not None:
             words, _ = split_words(pc.ascii_lower(batch["text"]))
-            counts = pa.table({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())})
+            occurrences = np.bincount(words.indices.to_numpy())
+            counts = pa.table({"word": words.dictionary, "n": occurrences})
             waiting.append(counts.filter(pc.match_substring_regex(counts["word"], "^[a-z]{4,15}$")))
         if waiting and (batch is None or sum(map(len, waiting)) >= _WORDS_PER_MERGE):
             merged = pa.concat_tables(waiting).group_by("word", use_threads=False)

@@ -16,7 +16,7 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Split:
-    """Points within ``radius`` of ``vantage`` are inside. A branch is a split or a leaf's number."""
+    """Points within ``radius`` of ``vantage`` are inside. A branch is a split or a leaf number."""
 
     vantage: np.uint64
     radius: int
@@ -66,7 +66,7 @@ class VantageTree:
         within = np.cumsum(np.bincount(away))[:-1]
         radius = int(np.abs(within - len(points) / 2).argmin())
         inside, outside = points[away <= radius], points[away > radius]
-        return _Split(vantage, radius, self._grow(inside, leaf_size), self._grow(outside, leaf_size))
+        return _Split(vantage, radius, *(self._grow(half, leaf_size) for half in (inside, outside)))
 
 
 def _most_telling(points: np.ndarray) -> np.uint64:

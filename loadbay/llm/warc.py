@@ -1,7 +1,7 @@
 """Web pages into WARC archives, and archives into rows. Each file is one task's work."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import count
@@ -70,7 +70,8 @@ def list_archives(folder: SharedPath) -> DataFrame:
     read = folder.spark.read
     if (folder / "manifest").exists():
         return read.parquet(str(folder / "manifest")).select("file")
-    found = read.load(str(folder), "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    read = read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    found = read.load(str(folder), "binaryFile")
     return found.select(F.col("path").alias("file"))
 
 
@@ -113,7 +114,9 @@ def _encode_page(
     return compress_record(headers, head)
 
 
-def _write_files(batches: Batches, folder: str, encode: partial, file_bytes: int) -> Iterator[Output]:
+def _write_files(
+    batches: Batches, folder: str, encode: Callable[..., bytes], file_bytes: int
+) -> Iterator[Output]:
     pages = all_rows(slices(batches, "payload"))
     members, attempt = (encode(*page) for page in pages), attempt_name()
     for number, first in zip(count(), members):

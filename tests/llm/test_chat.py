@@ -11,7 +11,7 @@ from loadbay.llm.chat_template import CONTROL_STRINGS, masked_text, parse, rende
 from loadbay.llm.reply_trees import format_branches, reply_chains
 from tests.llm.corpus import LONG_TEXT, table
 
-MESSAGES = "tree_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
+MESSAGES = "tree_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 texts = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/s\n🙂", "INST]"])).map("".join)
@@ -19,7 +19,7 @@ texts = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/s\n🙂", "INST]"])
 
 def branches_of(formatted) -> list[tuple]:
     rows = formatted.collect()
-    return sorted((r.tree_id, r.branch_rank, [text for _, text in parse(r.formatted)]) for r in rows)
+    return sorted((r.tree_id, r.branch_rank, [t for _, t in parse(r.formatted)]) for r in rows)
 
 
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | texts, texts)))

@@ -61,7 +61,8 @@ def test_one_whole_row_of_each_text_stays(spark):
     kept = drop_exact_duplicates(corpus)
     last = {text.encode().lower(): (doc_id, text) for doc_id, text in identified(rows)}
     assert kept.dtypes == corpus.dtypes
-    assert rows_of(kept, "doc_id", "text", "kept") == sorted((*row, "extra") for row in last.values())
+    expected = sorted((*row, "extra") for row in last.values())
+    assert rows_of(kept, "doc_id", "text", "kept") == expected
 
 
 def test_no_documents_have_no_copies(spark):

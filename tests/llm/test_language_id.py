@@ -66,7 +66,10 @@ def test_odd_rows_get_a_verdict(spark, model):
 def test_a_model_that_learned_nothing_rejects_only_texts_without_letters(spark):
     blank = learn_languages(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "words"), (2, "7")]), blank)
-    assert rows_of(found, "doc_id", "lang_pred", "rejected") == [(1, "und", False), (2, "und", True)]
+    assert rows_of(found, "doc_id", "lang_pred", "rejected") == [
+        (1, "und", False),
+        (2, "und", True),
+    ]
 
 
 def test_a_tie_goes_to_the_first_language(spark):

@@ -133,7 +133,8 @@ def test_the_chances_after_a_split_context_add_up_to_one(spark, folder):
     parts, key = [], layout.read(pa.array(["w0"])).keys[0]
     for shard in range(layout.shards):
         dishes = model.dishes(shard)
-        parts.append(model.predict(shard, dishes, sweeps)[dishes.context_keys[dishes.context] == key])
+        follows_key = dishes.context_keys[dishes.context] == key
+        parts.append(model.predict(shard, dishes, sweeps)[follows_key])
     assert sum(len(part) > 0 for part in parts) > 3
     assert np.concatenate(parts).sum() == pytest.approx(1)
 

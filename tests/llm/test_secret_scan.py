@@ -41,7 +41,7 @@ def model(spark) -> SecretFilter:
 
 
 def test_what_counts_as_a_candidate():
-    text = 'short words; pwd = "p@ss w" or pwd: "p@ssw0rd" KEY=abcd1234 é' + "x" * 20 + " " + "Q" * 16
+    text = f'short words; pwd = "p@ss w" or pwd: "p@ssw0rd" KEY=abcd1234 é{"x" * 20} {"Q" * 16}'
     assert [text[a:b] for a, b in candidate_spans(text)] == ["p@ssw0rd", "abcd1234", "Q" * 16]
 
 
@@ -79,7 +79,8 @@ def test_a_scan_locates_secrets_and_clears_the_rest(spark, model):
 
 def test_without_labels_no_candidate_is_cleared(spark):
     blank = SecretFilter.train(table(spark, [], FINDINGS), common_words(documents(spark, [])))
-    assert rows_of(scan_for_secrets(documents(spark, [(1, "a" * 16)]), blank), "is_secret") == [(True,)]
+    found = scan_for_secrets(documents(spark, [(1, "a" * 16)]), blank)
+    assert rows_of(found, "is_secret") == [(True,)]
 
 
 def test_the_dictionary_has_the_most_frequent_words(spark):

@@ -4,67 +4,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.dates import HOUR, time_slot
+from loadbay.operators.joins import lookup, store_for_lookups
 from loadbay.schemas import POSITION
+from loadbay.session import shuffle_partitions
+from loadbay.storage import materialize_measured
 
 DEFAULT_THRESHOLD = 4.0
 
 # However steady a topic is, an hour is only flagged if its volume has halved or doubled.
 _LEAST_FACTOR = 2
-_LONGEST_SILENCE_HOURS = 48
+# A day with less than this share of a typical day's messages has no weight in what is learned.
+_REGULAR_SHARE = 0.02
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MAD_TO_SIGMA = 1.4826
+_HOURS_PER_STRETCH = 4096
+_WEEK_HOUR = f"pmod(hour, {7 * 24})"
 
 
 def hourly_volumes(messages: DataFrame) -> DataFrame:
-    """Each topic's distinct messages in every ``hour``, also in silent ones between messages.
-
-    A silence is listed for two days. Beyond that the topic counts as out of use, so that a single
-    wrong clock does not bury the real traffic under years of empty hours.
-    """
-    counts = (
-        messages.select(*POSITION, time_slot("msg_ts", HOUR).alias("hour"))
-        .distinct()
-        .groupBy("topic", "hour")
-        .count()
+    """Each topic's distinct messages in every ``hour`` from its first to the last of any topic."""
+    positions = messages.select(*POSITION, time_slot("msg_ts", HOUR).alias("hour")).distinct()
+    counts, end = materialize_measured(positions.groupBy("topic", "hour").count(), F.max("hour"))
+    following = F.lead("hour", 1, end + 1).over(Window.partitionBy("topic").orderBy("hour"))
+    # One wrong clock can make a silence last for centuries, so it is spelled out in stretches.
+    stretches = counts.withColumn("last", following - 1).selectExpr(
+        "*", f"explode(sequence(hour, last, {_HOURS_PER_STRETCH})) AS first"
     )
-    following = F.lead("hour").over(Window.partitionBy("topic").orderBy("hour"))
-    last_silent = F.least(F.coalesce(following - 1, "hour"), F.col("hour") + _LONGEST_SILENCE_HOURS)
-    until_next = F.sequence("hour", last_silent)
+    hours = f"explode(sequence(first, least(first + {_HOURS_PER_STRETCH - 1}, last))) AS listed"
     return (
-        counts.withColumn("hours", until_next)
-        .selectExpr("topic", "count", "posexplode(hours) AS (hours_later, hour)")
-        .selectExpr("topic", "hour", "IF(hours_later = 0, count, 0) AS message_count")
+        stretches.repartition(shuffle_partitions(messages.sparkSession), "topic", "first")
+        .selectExpr("*", hours)
+        .selectExpr("topic", "listed AS hour", "IF(listed = hour, count, 0) AS message_count")
     )
 
 
 def volume_anomalies(volumes: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add each hour's ``expected_count``, a ``score`` in standard deviations and the ``finding``.
 
-    An hour is expected to have its weekday's level times its time of day's share. Both come from
-    medians and trimmed means, so outages and surges do not teach the model that they are normal.
-    The windows hold one row per hour, however many messages there are.
+    A silence is scored as a whole, so that all hours of an outage are flagged, quiet ones too, and
+    also if it is still going on. A topic is observed from its first regular day until the last
+    message of any topic that is within a day of a regular one. Other hours exist only through a
+    wrong clock, and are 'out_of_period'.
     """
-    topic = Window.partitionBy("topic")
-    day = Window.partitionBy("topic", F.expr("floor(hour / 24)"))
-    weekday = Window.partitionBy("topic", F.expr("pmod(floor(hour / 24), 7)"))
-    time_of_day = Window.partitionBy("topic", F.expr("pmod(hour, 24)"))
-    usual_range = F.percentile("ratio", [0.1, 0.9]).over(time_of_day)
-    trimmed_ratio = F.expr("nvl2(ratio, greatest(usual[0], least(ratio, usual[1])), NULL)")
-    expected = F.zeroifnull(F.col("level") * F.avg(trimmed_ratio).over(time_of_day))
-    # Senders come in bursts, so counts scatter more than chance alone would make them.
-    scatter = F.greatest(F.median(F.abs("surprise")).over(topic) * _MAD_TO_SIGMA, F.lit(1.0))
+    regular, last_regular = materialize_measured(_regular_hours(volumes), F.max("hour"))
+    rhythm = store_for_lookups(_rhythm(regular))
+    expected = lookup(
+        volumes.withColumn("week_hour", F.expr(_WEEK_HOUR)), rhythm, ["topic", "week_hour"], "left"
+    ).fillna({"expected_count": 0.0, "scatter": 1.0})
+    timely = volumes.where(f"message_count > 0 AND hour <= {last_regular + 24}")
+    in_period = F.col("hour").between(F.col("first_regular"), timely.agg(F.max("hour")).first()[0])
+
+    # Hours out of the period may be very many, and need no window of their topic.
+    spread = Window.partitionBy("topic", F.when(~in_period, F.col("hour")))
+    last_active = F.expr("max(IF(message_count > 0, hour, NULL))").over(spread.orderBy("hour"))
     score, count = F.col("score"), F.col("message_count")
+    spell = Window.partitionBy("topic", F.when(~in_period, F.col("hour")), "last_active", count > 0)
     is_outage = (score <= -threshold) & (count * _LEAST_FACTOR <= F.col("expected_count"))
     is_surge = (score >= threshold) & (count >= _LEAST_FACTOR * F.col("expected_count"))
-    finding = F.when(is_outage, "outage").when(is_surge, "surge")
+    finding = F.when(~in_period, "out_of_period").when(is_outage, "outage").when(is_surge, "surge")
     return (
-        volumes.withColumn("day_mean", F.avg("message_count").over(day))
-        .withColumn("level", F.median("day_mean").over(weekday))
-        .withColumn("ratio", F.try_divide("message_count", "level"))
-        .withColumn("usual", usual_range)
-        .withColumn("expected_count", expected)
-        .withColumn("surprise", _stabilized("message_count") - _stabilized("expected_count"))
-        .withColumn("score", F.col("surprise") / scatter)
+        expected.withColumn("last_active", last_active)
+        .withColumn("due", F.sum("expected_count").over(spell))
+        .withColumn("score", _surprise("due") / F.col("scatter"))
         .select(
             "topic",
             F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"),
@@ -76,6 +77,46 @@ def volume_anomalies(volumes: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     )
 
 
-def _stabilized(count: str) -> Column:
-    """Anscombe's transform, under which a Poisson count of any size has a variance of about 1."""
-    return 2 * F.sqrt(F.col(count) + 3 / 8)
+def _regular_hours(volumes: DataFrame) -> DataFrame:
+    """The hours of regular days. A typical day is a typical message's, so strays count little."""
+    dated = volumes.withColumn("day", F.expr("floor(hour / 24)"))
+    days = dated.where("message_count > 0").groupBy("topic", "day")
+    typical = F.percentile("total", 0.25, F.col("total")).over(Window.partitionBy("topic"))
+    weighed = days.agg(F.sum("message_count").alias("total")).withColumn("typical", typical)
+    regular = weighed.where(F.col("total") >= _REGULAR_SHARE * F.col("typical"))
+    return dated.join(regular, ["topic", "day"], "left_semi")
+
+
+def _rhythm(regular: DataFrame) -> DataFrame:
+    """For each hour of the week, its weekday's level times its time of day's share.
+
+    Both come from medians and trimmed means, so short outages and surges do not count as normal.
+    The windows hold one row per hour, however many messages there are.
+    """
+    day = Window.partitionBy("topic", "day")
+    weekday = Window.partitionBy("topic", F.expr("pmod(day, 7)"))
+    time_of_day = Window.partitionBy("topic", F.expr("pmod(hour, 24)"))
+    trimmed_ratio = F.expr("greatest(usual[0], least(ratio, usual[1]))")
+    fitted = (
+        regular.repartition("topic")
+        .withColumn("day_mean", F.avg("message_count").over(day))
+        .withColumn("level", F.median("day_mean").over(weekday))
+        .withColumn("ratio", F.col("message_count") / F.col("level"))
+        .withColumn("usual", F.percentile("ratio", [0.1, 0.9]).over(time_of_day))
+        .withColumn("expected_count", F.col("level") * F.avg(trimmed_ratio).over(time_of_day))
+    )
+    # Senders come in bursts, so counts scatter more than chance alone would make them.
+    scatter = F.greatest(F.median(F.abs(_surprise("expected_count"))) * _MAD_TO_SIGMA, F.lit(1.0))
+    week = F.map_from_entries(F.collect_set(F.struct(F.expr(_WEEK_HOUR), "expected_count")))
+    return (
+        fitted.groupBy("topic")
+        .agg(scatter.alias("scatter"), F.min("hour").alias("first_regular"), week.alias("week"))
+        .selectExpr("*", f"explode(sequence(0L, {7 * 24 - 1})) AS week_hour")
+        .withColumn("expected_count", F.try_element_at("week", F.col("week_hour")))
+        .drop("week")
+    )
+
+
+def _surprise(expected: str) -> Column:
+    """By Anscombe's transform, under which any Poisson count has a variance of about 1."""
+    return 2 * (F.sqrt(F.col("message_count") + 3 / 8) - F.sqrt(F.col(expected) + 3 / 8))

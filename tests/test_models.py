@@ -17,7 +17,7 @@ from loadbay.plans.employees import employee_salary_imputation
 from loadbay.plans.topics import topic_volume_anomalies
 from loadbay.schemas import CONTACT_FIELDS
 from loadbay.sources.datasets import read_table, table_path
-from tests.builders import CONTACT_SCHEMA, frame, message, messages
+from tests.builders import CONTACT_SCHEMA, at, frame, message, messages
 from tests.compare import rows_of, run_sql
 
 
@@ -112,20 +112,38 @@ def test_predicted_salaries_are_finite_and_positive(salaries):
     assert all(0 < row.predicted_salary < math.inf for row in model.predict(asked).collect())
 
 
-def test_an_outage_and_a_surge_stand_out_from_the_rhythm():
-    def usual(hour: int) -> int:
-        return (100 if 8 <= hour % 24 < 18 else 10) // (3 if hour // 24 % 7 > 4 else 1) + hour % 5
+def usual_volume(hour: int) -> int:
+    return (100 if 8 <= hour % 24 < 18 else 10) // (3 if hour // 24 % 7 > 4 else 1) + hour % 5
+
 
+def test_an_outage_and_a_surge_stand_out_from_the_rhythm():
     odd = {200: 0, 201: 0, 410: 90}
-    volumes = [("t", hour, odd.get(hour, usual(hour))) for hour in range(28 * 24)]
+    volumes = [("t", hour, odd.get(hour, usual_volume(hour))) for hour in range(28 * 24)]
     judged = volume_anomalies(frame("topic string, hour bigint, message_count bigint", volumes))
     unusual = judged.where("finding != 'normal'").orderBy("hour_start")
     assert [row.finding for row in unusual.collect()] == ["outage", "outage", "surge"]
 
 
+def test_every_hour_of_a_long_or_running_outage_is_flagged_despite_wrong_clocks():
+    hours, strays = range(28 * 24), [-20_000, 30_000]
+    silent = {"paused": hours[200:320], "dead": hours[-24:], "live": ()}
+    active = [(topic, hour) for topic in silent for hour in hours if hour not in silent[topic]]
+    sent = [(topic, hour) for topic, hour in active for _ in range(usual_volume(hour))]
+    sent += [("live", hour) for hour in strays]
+    rows = [(topic, *message(n, seconds=hour * 3600)[1:]) for n, (topic, hour) in enumerate(sent)]
+    judged = volume_anomalies(hourly_volumes(messages(rows)))
+    flagged = judged.where("finding = 'outage'").orderBy("topic", "hour_start")
+    outages = flagged.toArrow().to_pylist()
+    assert [(row["topic"], row["hour_start"]) for row in outages] == [
+        (topic, at(hour * 3600)) for topic in sorted(silent) for hour in silent[topic]
+    ]
+    listed = rows_of(judged.groupBy("topic").count())
+    assert listed == [("dead", 30_001), ("live", 50_001), ("paused", 30_001)]
+
+
 def test_silent_hours_are_counted_too():
-    volumes = hourly_volumes(messages(map(message, [0, 0, 1, 3 * 3600, 10**10])))
-    assert [count for _, _, count in rows_of(volumes)] == [2, 0, 0, 1, *48 * [0], 1]
+    volumes = hourly_volumes(messages(map(message, [0, 0, 1, 3 * 3600, 10_000 * 3600])))
+    assert [count for _, _, count in rows_of(volumes)] == [2, 0, 0, 1, *9996 * [0], 1]
 
 
 def test_few_recorded_hours_are_unusual(spark, data_dir):

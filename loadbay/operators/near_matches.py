@@ -9,6 +9,7 @@ paired up: its members move on to smaller buckets by each of those halves, with
 Nothing is capped, so no pair is missed.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -41,20 +42,33 @@ def near_pairs(
     renamed = records.select("id", first, second).toDF("id", "first", "second")
     records = materialize(renamed.repartition(shuffle_partitions(spark), "id"), folder / "records")
 
-    members, candidates = _first_members(records), []
+    source, expand, candidates = records, _first_members, []
     for step in count():
-        shared = _in_shared_buckets(reduce(_narrowed, _PIECES, members), members_per_bucket)
+        shared = _in_shared_buckets(reduce(_narrowed, _PIECES, expand(source)), members_per_bucket)
         shared, crowded = materialize_measured(shared, F.count_if("is_crowded"), folder / f"{step}")
         candidates.append(_paired(shared.where("NOT is_crowded")))
         if not crowded:
             return _verified(reduce(DataFrame.union, candidates).distinct(), records)
-        members = _with_edits_apart(shared.where("is_crowded").drop("is_crowded"))
+        moving_on = _with_pieces(shared.where("is_crowded"), source, expand)
+        source, expand = materialize(moving_on, folder / f"{step}-pieces"), _with_edits_apart
+
+
+def _with_pieces(
+    crowded: DataFrame, source: DataFrame, expand: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Make the members of crowded buckets again from their records, now with their text."""
+    plan = F.struct("bucket", F.struct("narrows_one", "narrows_other"))
+    plans = crowded.groupBy("id").agg(F.map_from_entries(F.collect_set(plan)).alias("plans"))
+    members = reduce(_narrowed, _PIECES, expand(source.join(plans, "id")))
+    planned = members.withColumn("plan", computed_once(F.try_element_at("plans", F.col("bucket"))))
+    columns = "id", "bucket", *_PIECES, *(f"{piece}_size" for piece in _PIECES)
+    return planned.where("plan IS NOT NULL").select(*columns, "plan.*")
 
 
 def _first_members(records: DataFrame) -> DataFrame:
     """Both edits may be in the first field, both in the second, or one in each."""
     members = records.selectExpr(
-        "id",
+        "* EXCEPT (first, second)",
         """stack(3, xxhash64(1, second), first, NULL, false,
                     xxhash64(2, first), second, NULL, false,
                     xxhash64(3), first, second, true) AS (bucket, one, other, narrows_one)""",
@@ -132,11 +146,11 @@ def _in_shared_buckets(members: DataFrame, members_per_bucket: int) -> DataFrame
 
     Narrowing a piece that nearly all members share would double them and tell none apart. So only
     pieces with a good part of the variety are narrowed, which is judged by a sketch of 64 bits.
+    Only ids and those bits are shuffled.
     """
-    variety = [
-        F.expr(f"bit_count(bit_or(shiftleft(1L, hash(bucket, {piece}) & 63))) AS {piece}_kinds")
-        for piece in _PIECES
-    ]
+    bits = (f"hash(bucket, {piece}) & 63 AS {piece}" for piece in _PIECES)
+    members = members.selectExpr("id", "bucket", *bits)
+    variety = [F.expr(f"bit_count(bit_or(shiftleft(1L, {p}))) AS {p}_kinds") for p in _PIECES]
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), *variety)
     plans = buckets.where("members > 1").selectExpr(
         "bucket",
@@ -145,7 +159,7 @@ def _in_shared_buckets(members: DataFrame, members_per_bucket: int) -> DataFrame
         "other_kinds > 1 AND 2 * other_kinds >= one_kinds AS narrows_other",
     )
     # Spark does not see that a record is many members, and might take the buckets for few.
-    return lookup(members.drop("narrows_one", "narrows_other"), plans.hint("merge"), ["bucket"])
+    return lookup(members.drop(*_PIECES), plans.hint("merge"), ["bucket"])
 
 
 def _paired(members: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadbay.functions.text import quoted
-from loadbay.operators.ordering import count_before, serial_order, with_running
+from loadbay.operators.ordering import count_before, measured_order, with_running
 from loadbay.schemas import GENERATED_COLUMNS
+from loadbay.session import shuffle_partitions
 
 # The Spark types that a target keeps, with their database types. All others are stored as text.
 SINK_TYPES = {
@@ -19,6 +20,7 @@ SINK_TYPES = {
     "timestamp": "timestamp",
 }
 
+_KEYS_PER_TURN = 1000
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z")
 
 
@@ -101,12 +103,18 @@ def with_generated_columns(
     """Put a key above ``last_id`` and the load time, by default now, in front of each row.
 
     Given ``order_by``, a unique integer column, the keys follow it without gaps, at the price of a
-    shuffle. Otherwise each task numbers its own rows, in a range of its own.
+    shuffle. Otherwise each task numbers its own rows, and the tasks take ranges of keys in turn.
     """
     columns = [quoted(name) for name in rows.columns]
-    position = F.monotonically_increasing_id()
-    if order_by is not None:
-        rows = with_running(rows, serial_order([], order_by), _position=count_before())
+    if order_by is None:
+        spark = rows.sparkSession
+        tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        # The low 33 bits of this id count the rows of a task.
+        rows = rows.coalesce(tasks).withColumn("_row", F.monotonically_increasing_id() % 2**33)
+        turn = F.expr(f"_row DIV {_KEYS_PER_TURN}") * tasks + F.spark_partition_id()
+        position = turn * _KEYS_PER_TURN + F.col("_row") % _KEYS_PER_TURN
+    else:
+        rows = with_running(rows, measured_order(rows, [], order_by), _position=count_before())
         position = F.col("_position")
     key = F.coalesce(F.try_add(position, F.lit(last_id + 1)), F.raise_error("keys are used up"))
     stamp = F.current_timestamp() if load_time is None else F.lit(load_time)

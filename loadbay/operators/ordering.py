@@ -4,18 +4,21 @@ A plain window sorts each group in one task. Here the order is cut into blocks.
 block tells it what the blocks before it amount to, and the window only spans a block.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import HOUR, time_slot
 from loadbay.functions.text import ColumnOrName, quoted
+from loadbay.session import shuffle_partitions
 
 # A block has 16,384 consecutive keys. Unless a shuffle has more tasks than that, the summaries of
 # a whole table are fewer than the rows of one task.
 SERIAL_BLOCK_BITS = 14
+# Blocks go to tasks by a hash, so it takes several for each task to even that out.
+BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -36,13 +39,50 @@ class Ordering:
 
 
 def serial_order(keys: Sequence[str], serial: str, *tie_breakers: str) -> Ordering:
-    """The order of an integer that counts upwards, such as an offset or a key."""
+    """The order of a counter with few gaps, such as an offset or a line number."""
     return Ordering(tuple(keys), (serial, *tie_breakers), F.shiftright(serial, SERIAL_BLOCK_BITS))
 
 
-def time_order(keys: Sequence[str], instant: str, *tie_breakers: str) -> Ordering:
-    """The order of a timestamp, in blocks of an hour."""
-    return Ordering(tuple(keys), (instant, *tie_breakers), time_slot(instant, HOUR))
+def measured_order(rows: DataFrame, keys: Sequence[str], *columns: str) -> Ordering:
+    """The order of integers or timestamps however they are spread, at the price of a pass.
+
+    Blocks end at quantiles of the first column, which are fixed here. A value that many rows share
+    is such a quantile, and its rows are cut by the next column's. So blocks have about equal shares
+    of the rows, and their number follows that of the tasks.
+    """
+    kinds = dict(rows.dtypes)
+    numbers = [
+        F.unix_micros(quoted(name)) if kinds[name] == "timestamp" else F.col(quoted(name))
+        for name in columns
+    ]
+    blocks = BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = _constant([place / blocks for place in range(1, blocks)], "double")
+    measures = (F.percentile_approx(number, shares, 4 * blocks) for number in numbers)
+    parts, is_shared = [], F.lit(True)
+    for number, quantiles in zip(numbers, rows.agg(*measures).first(), strict=True):
+        bounds = sorted(set(quantiles or ()))
+        below = _count_below(bounds, number)
+        is_bound = F.get(_constant(bounds, "bigint"), below).eqNullSafe(number)
+        parts.append(F.when(is_shared, 2 * below + is_bound.cast("int")).otherwise(0))
+        is_shared &= is_bound
+    block = F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+    return Ordering(tuple(keys), columns, block)
+
+
+def _constant(values: list, type_name: str) -> Column:
+    """An array that is a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{type_name}>")
+
+
+def _count_below(bounds: list[int], value: Column) -> Column:
+    """A binary search in ascending ``bounds``."""
+    listed = _constant(bounds, "bigint")
+    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(_constant(strides, "int"), F.lit(0), advance)
 
 
 @dataclass(frozen=True)
@@ -64,6 +104,11 @@ def count_before(condition: Column | None = None) -> Running:
     return Running(count, F.sum, lambda near, far: near + F.zeroifnull(far))
 
 
+def count_after() -> Running:
+    """The number of later rows."""
+    return replace(count_before(), looks_ahead=True)
+
+
 def sum_before(value: ColumnOrName) -> Running:
     """The total of earlier rows, which is 0 for the first."""
     return Running(F.sum(value), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))

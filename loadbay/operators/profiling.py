@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import quoted, utf8_length
-from loadbay.operators.ordering import max_before, time_order, with_running
+from loadbay.operators.ordering import max_before, measured_order, with_running
 from loadbay.schemas import GENERATED_COLUMNS
 
 
@@ -118,7 +118,8 @@ def audit_loads(rows: DataFrame) -> DataFrame:
     loads = rows.groupBy("date_created").agg(
         F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
-    ordered = with_running(loads, time_order([], "date_created"), reached=max_before("max_id"))
+    in_time = measured_order(loads, [], "date_created")
+    ordered = with_running(loads, in_time, reached=max_before("max_id"))
     return ordered.join(first_seen, "date_created", "left").selectExpr(
         *loads.columns,
         "row_count - coalesce(new_rows, 0) AS repeated_rows",

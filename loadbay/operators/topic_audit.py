@@ -11,9 +11,9 @@ from loadbay.operators.offsets import NOTHING_READ, end_offsets, unseen
 from loadbay.operators.ordering import (
     count_before,
     max_before,
+    measured_order,
     min_after,
     serial_order,
-    time_order,
     with_running,
 )
 from loadbay.schemas import PARTITION, POSITION
@@ -62,7 +62,7 @@ def progress_rewinds(progress: DataFrame) -> DataFrame:
     A consumer that trusted its latest save would read the ``rewound_offsets`` a second time.
     """
     saves = progress.select(*PARTITION, "saved_at", "last_offset").distinct()
-    in_time = time_order(PARTITION, "saved_at", "last_offset")
+    in_time = measured_order(progress, PARTITION, "saved_at", "last_offset")
     return (
         with_running(saves, in_time, reached_offset=max_before("last_offset"))
         .where("last_offset < reached_offset")

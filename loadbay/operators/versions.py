@@ -10,8 +10,8 @@ from loadbay.operators.ordering import (
     count_before,
     latest_per_key,
     max_before,
+    measured_order,
     min_after,
-    time_order,
     with_running,
 )
 from loadbay.storage import materialize
@@ -55,7 +55,7 @@ def validity_periods(
     large_keys = dated.groupBy(key).count().where(F.col("count") > rows_per_window)
     marks = store_for_lookups(large_keys.select(key, F.lit(True).alias("is_large")))
     edits = lookup(latest_per_key(dated, [key, "valid_from"], ["id"]), marks, [key], "left")
-    in_time = time_order([key], "valid_from").cutting_only(F.col("is_large"))
+    in_time = measured_order(dated, [key], "valid_from").cutting_only(F.col("is_large"))
     paired = with_running(edits, in_time, previous=max_before(F.struct("valid_from", "state")))
     changes = paired.where("state IS DISTINCT FROM previous.state").drop("id", "previous")
     periods = with_running(

@@ -5,6 +5,8 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from loadbay.functions.distance import small_edit_distance
 from loadbay.operators.components import connected_components
@@ -15,6 +17,7 @@ from loadbay.operators.offsets import first_positions
 from loadbay.operators.ordering import (
     count_before,
     max_before,
+    measured_order,
     min_after,
     serial_order,
     with_running,
@@ -52,6 +55,26 @@ def test_running_values_carry_across_blocks(dice):
     assert rows_of(running) == sorted(expected(*row) for row in rows)
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["xxhash64(id)"],
+        ["timestamp_micros(id * 1000)"],
+        ["timestamp_seconds(IF(id % 10 = 0, id, 0))", "xxhash64(id)"],
+    ],
+    ids=["hashes", "within one hour", "mostly one instant"],
+)
+def test_measured_blocks_are_few_and_small_however_the_values_lie(spark, columns):
+    names = [f"c{place}" for place in range(len(columns))]
+    rows = spark.range(40_000).selectExpr("IF(id % 4 = 0, 1, 0)", *columns).toDF("key", *names)
+    order = measured_order(rows, ["key"], *names)
+    sizes = [row["count"] for row in rows.groupBy("key", order.block).count().collect()]
+    assert len(sizes) < 300 and max(sizes) < 2000
+    plain = F.row_number().over(Window.partitionBy("key").orderBy(*names)) - 1
+    numbered = with_running(rows, order, earlier=count_before()).withColumn("plain", plain)
+    assert numbered.where("earlier = plain").count() == 40_000
+
+
 def test_histories_are_the_same_when_busy_keys_are_spread(spark, odd_data_dir):
     records = read_table(spark, odd_data_dir, "emp_records")
     tracked = ("job_id", "salary", "manager_id", "is_active")

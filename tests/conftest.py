@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The recorded tables, at a size that is enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the recorded tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -11,57 +11,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loadbay.functions.dates import utc_date
+from loadbay.functions.dates import DAY
 from loadbay.functions.text import quoted
+from loadbay.operators.conform import ColumnError
 from loadbay.operators.joins import lookup
 from loadbay.operators.versions import merge_newer
 from loadbay.session import default_settings, listing_settings, shuffle_partitions
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
-from loadbay.storage import SharedPath, materialize
+from loadbay.sinks.versions import Partitioning
+from loadbay.storage import SharedPath
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 
+BY_LOAD_DATE = Partitioning(
+    "load_date", "date", f"date_from_unix_date(int(floor(unix_seconds(date_created) / {DAY})))"
+)
+
 
 def compact_by_day(table: FolderTable, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Rewrite a table as files of about ``file_bytes``, partitioned by the day of the load.
+    """Partition a table by the UTC day of the load, in files of about ``file_bytes``.
 
-    Afterwards no day has more than one file under half that size. Large files compress better than
-    small ones, by an unknown factor, so a day that comes out in too many is planned again from the
-    measured sizes. Row counts are compared before the new files take the place of the old.
+    Later loads join that layout. Afterwards no day has more than one file under half that size, and
+    only the days that have are rewritten. Large files compress better than small ones, by an
+    unknown factor, so a day that still comes out in too many is rewritten once more.
     """
-    dated = table.read().withColumn("load_date", utc_date("date_created"))
-    day_rows = dict(dated.groupBy("load_date").count().collect())
-    if not day_rows:
-        return
-    row_bytes = table.version_folder(table.state()).size() / sum(day_rows.values())
-    files = {day: max(1, int(count * row_bytes / file_bytes)) for day, count in day_rows.items()}
-    while True:
-        with table.rewrite() as rewrite:
-            _write_days(dated, files, rewrite.folder)
-            written = _measure_days(_read_days(table, rewrite.folder), file_bytes)
-            counts = {day.load_date: day.row_count for day in written}
-            if counts != day_rows or sum(counts.values()) != rewrite.rows.count():
-                raise RuntimeError(f"row counts changed in the rewrite; {table.root} was kept")
-            fragmented = [day for day in written if day.small_files > 1]
-            if not fragmented:
-                rewrite.commit()
-                return
-        for day in fragmented:
-            fewer = min(files[day.load_date] - 1, day.byte_count // file_bytes)
-            files[day.load_date] = max(1, fewer)
-
-
-def read_compacted(table: FolderTable) -> DataFrame:
-    """The rows of the last compaction with their ``load_date``, on which filters skip folders."""
     state = table.state()
-    return _read_days(table, table.load_folder(state, min(1, state.load_count)))
-
-
-def _read_days(table: FolderTable, folder: SharedPath) -> DataFrame:
-    with default_settings(table.spark, listing_settings(table.spark)):
-        reader = table.spark.read.schema(f"{table.schema.toDDL()}, load_date date")
-        return reader.parquet(str(folder))
+    if state.partitioning != BY_LOAD_DATE:
+        dated = table.read().withColumn("load_date", F.expr(BY_LOAD_DATE.expression))
+        if "load_date" in state.schema.names:
+            raise ColumnError("the table has a column load_date of its own")
+        day_rows = dict(dated.groupBy("load_date").count().collect())
+        if not day_rows:
+            return
+        size = sum(folder.size() for folder in table.versions.folders(state))
+        files_per_row = size / sum(day_rows.values()) / file_bytes
+        files = {day: max(1, int(count * files_per_row)) for day, count in day_rows.items()}
+        _rewrite_days(table, files, day_rows)
+    while True:
+        days = _measure_days(table.read_partitioned(), file_bytes)
+        if not (fragmented := [day for day in days if day.small_files > 1]):
+            return
+        files = {
+            day.load_date: max(1, min(day.file_count - 1, day.byte_count // file_bytes))
+            for day in fragmented
+        }
+        _rewrite_days(table, files, {day.load_date: day.row_count for day in fragmented})
+
+
+def _rewrite_days(table: FolderTable, files: dict[date, int], counts: dict[date, int]) -> None:
+    """Row counts are compared before the new files of these days take the place of the old."""
+    with table.rewrite() as rewrite:
+        state, rows, kept = table.state(), rewrite.rows, []
+        if state.partitioning == BY_LOAD_DATE:
+            names = {f"load_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in files}
+            folders = table.versions.partition_folders(state)
+            rows = table.read([folder for folder in folders if folder.name in names])
+            kept = [folder for folder in folders if folder.name not in names]
+        dated = rows.withColumn("load_date", F.expr(BY_LOAD_DATE.expression))
+        _write_days(dated, files, rewrite.folder)
+        with default_settings(table.spark, listing_settings(table.spark)):
+            written = table.spark.read.schema(dated.schema).parquet(str(rewrite.folder))
+        found = dict(written.groupBy("load_date").count().collect())
+        if found != counts or sum(found.values()) != rows.count():
+            raise RuntimeError(f"row counts changed in the rewrite; {table.root} was kept")
+        rewrite.commit(partitioning=BY_LOAD_DATE, kept=tuple(kept))
 
 
 def _write_days(dated: DataFrame, files: Mapping[date, int], folder: SharedPath) -> None:
@@ -88,6 +102,7 @@ def _write_days(dated: DataFrame, files: Mapping[date, int], folder: SharedPath)
 def _measure_days(rows: DataFrame, file_bytes: int) -> list[Row]:
     files = rows.groupBy("load_date", "_metadata.file_path", "_metadata.file_size").count()
     days = files.groupBy("load_date").agg(
+        F.count("*").alias("file_count"),
         F.sum("count").alias("row_count"),
         F.sum("file_size").alias("byte_count"),
         F.count_if(F.col("file_size") < math.ceil(file_bytes / 2)).alias("small_files"),
@@ -109,7 +124,7 @@ def remove_copies(table: FolderTable, content: Sequence[str], removed: FolderTab
         firsts = rows.groupBy(*map(quoted, content)).agg(
             F.min("id").alias("id"), *(F.min_by(quoted(name), "id").alias(name) for name in others)
         )
-        kept = materialize(firsts.select(*map(quoted, rows.columns)), rewrite.folder)
+        kept = rewrite.write(firsts.select(*map(quoted, rows.columns)))
         kept_ids = kept.select(*map(quoted, content), F.col("id").alias("kept_id"))
         copies = lookup(rows, kept_ids, content).where("id != kept_id").select("id", "kept_id")
         is_resumed = removed.has_load(key)

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.text import quoted
 from loadbay.operators.conform import fold_names, with_generated_columns
-from loadbay.sinks.folder import FolderTable, TableState
+from loadbay.session import default_settings, listing_settings
+from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
+from loadbay.sinks.versions import Partitioning, TableState
 from loadbay.storage import SharedPath
 
 DEFAULT_NAMESPACE = "mdm"
 
-_TABLE_OPTIONS = {"recursiveFileLookup": "true"}
-
 
 class Namespace:
     """A namespace of the session's catalog, whose tables lie in ``warehouse/name``."""
@@ -60,7 +60,10 @@ class Namespace:
 
 
 class CatalogTable(FolderTable):
-    """A ``FolderTable`` with a catalog entry that always points at its current version."""
+    """A ``FolderTable`` with a catalog entry that always points at its current folders.
+
+    SQL also sees the column of its partitioning, unless that has a name that starts with '_'.
+    """
 
     def __init__(self, namespace: Namespace, name: str):
         name = _plain_name(name)
@@ -69,14 +72,18 @@ class CatalogTable(FolderTable):
         self.identifier = f"{quoted(namespace.name)}.{quoted(name)}"
         self._entry: _Entry | None = None
 
-    def provision(self, schema: StructType) -> None:
-        super().provision(schema)
+    def provision(self, schema: StructType, partitioning: Partitioning | None = None) -> None:
+        super().provision(schema, partitioning)
         if self._entry is None:
             self.register(self.state())
 
     def register(self, state: TableState) -> None:
         """Create the namespace and the entry if they are missing, or bring the entry up to date."""
-        wanted = _Entry(str(self.version_folder(state)), state.schema.toDDL())
+        is_hidden = state.partitioning and state.partitioning.name.startswith("_")
+        partitioning = None if is_hidden else state.partitioning
+        schema = state.schema_with(partitioning)
+        names = ",".join(map(self.versions.name_of, self.versions.folders(state)))
+        wanted = _Entry(str(self.root / (f"{{{names}}}" if state.kept else names)), schema.toDDL())
         entry = self._entry or self._stored_entry()
         if entry and entry.columns != wanted.columns:
             # The table is external, so dropping its entry leaves the files alone.
@@ -85,9 +92,11 @@ class CatalogTable(FolderTable):
         if entry is None:
             self.namespace.provision()
             # Column names come from files, so they are kept out of SQL text.
-            self.spark.catalog.createTable(
-                self.identifier, wanted.location, "parquet", state.schema, **_TABLE_OPTIONS
-            )
+            options = self.versions.read_options(partitioning)
+            with default_settings(self.spark, listing_settings(self.spark)):
+                self.spark.catalog.createTable(
+                    self.identifier, wanted.location, "parquet", schema, **options
+                )
         elif entry.location != wanted.location:
             location = _sql_text(wanted.location)
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {location}")
@@ -103,7 +112,7 @@ class CatalogTable(FolderTable):
         described = json.loads(answer[0])
         if described["type"] == "EXTERNAL":
             location = SharedPath(self.spark, described["location"])
-            if location.parent == self.root:
+            if str(location).startswith(f"{self.root}/"):
                 columns = self.spark.table(self.identifier).schema.toDDL()
                 return _Entry(str(location), columns)
         raise ValueError(f"{self.identifier} exists, but is not stored in {self.root}")
@@ -119,11 +128,11 @@ class CatalogTable(FolderTable):
 class CatalogTarget(CatalogTable):
     """A catalog table that gives every loaded row a serial ``id`` and a ``date_created``."""
 
-    def provision(self, schema: StructType) -> None:
+    def provision(self, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Create the table with the generated columns and these, if it is missing."""
         generated = StructType().add("id", "long").add("date_created", "timestamp")
         others = [column for column in schema if column.name not in generated.names]
-        super().provision(StructType([*generated, *others]))
+        super().provision(StructType([*generated, *others]), partitioning)
 
     def load(
         self,

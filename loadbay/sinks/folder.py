@@ -3,39 +3,33 @@
 Spark's own append can leave half a load behind, and its overwrite deletes before it writes. Here
 Spark writes each change into a hidden folder, which is then renamed into place::
 
-    <table>/v00000002/00000007/part-*.parquet
+    <table>/v00000002/00000007/[<partition>=<value>/]part-*.parquet
 
-An append adds a load to the newest version, and a replacement starts the next version. Older
-versions are never read again. A table has one writer at a time, and its file system must rename
+An append adds a load to the newest version. A replacement starts the next version, which may keep
+partition folders of older ones. A table has one writer at a time, and its file system must rename
 folders atomically, as Spark's checkpoints also need.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.operators.conform import align_columns
+from loadbay.session import default_settings, listing_settings
 from loadbay.sinks.target import LoadKey
+from loadbay.sinks.versions import Partitioning, TableState, Versions
 from loadbay.storage import SharedPath, scratch_folder, write_measured
 
 # Every load is a folder that each read has to list. Five-minute batches make this many a day.
 MAX_LOADS = 288
 
-_DIGITS = 8
-_NUMBER = "[0-9]" * _DIGITS
-
-# Each load notes the state that it leaves, so the next need not read rows or older loads.
-_NOTE = "_load.json"
-
 log = logging.getLogger(__name__)
 
 
@@ -43,24 +37,17 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was stored."""
 
 
-@dataclass(frozen=True)
-class TableState:
-    """A table after its newest change. The defaults describe one that does not exist."""
-
-    version: int = 0
-    load_count: int = 0
-    schema: StructType | None = None
-    last_id: int = 0
-    load_keys: tuple[LoadKey, ...] = ()
-
-
 @dataclass(frozen=True)
 class Rewrite:
-    """A table's ``rows``, and a hidden ``folder`` whose files take their place on ``commit``."""
+    """A table's ``rows``, and a hidden ``folder`` whose files take their place on ``commit``.
+
+    ``write`` fills the folder in the table's partitioning, and reads it back.
+    """
 
     rows: DataFrame
     folder: SharedPath
-    commit: Callable[[], None]
+    write: Callable[[DataFrame], DataFrame]
+    commit: Callable[..., None]
 
 
 class FolderTable:
@@ -69,21 +56,11 @@ class FolderTable:
     def __init__(self, root: SharedPath):
         self.root = root
         self.spark = root.spark
+        self.versions = Versions(root)
 
     def state(self) -> TableState:
         """What is stored now, read afresh from the note of the newest load."""
-        version = self.root.last_match(f"v{_NUMBER}")
-        if version is None:
-            return TableState()
-        load = version.last_match(_NUMBER)
-        note = json.loads((load / _NOTE).read_text())
-        return TableState(
-            version=int(version.name.removeprefix("v")),
-            load_count=int(load.name),
-            schema=StructType.fromJson(note["schema"]),
-            last_id=note["last_id"],
-            load_keys=tuple(LoadKey(*key) for key in note["load_keys"]),
-        )
+        return self.versions.state()
 
     @property
     def schema(self) -> StructType | None:
@@ -94,21 +71,28 @@ class FolderTable:
         """Whether this is the latest change that its writer made to the table."""
         return load_key in self.state().load_keys
 
-    def provision(self, schema: StructType) -> None:
+    def provision(self, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Create the table, empty, if it is missing. An existing one is left as it is."""
         state = self.state()
         if state.schema is None:
             with self._change(state, version=0, load=0) as (_, commit):
-                commit(schema)
+                commit(schema=schema, partitioning=partitioning)
+
+    def read(self, folders: Sequence[SharedPath] | None = None) -> DataFrame:
+        """The rows as they are now, or those in some of its folders. Later loads are not seen."""
+        return self._read(self.state(), folders)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later changes to the table do not alter the result."""
+    def read_partitioned(self) -> DataFrame:
+        """``read`` with the column of the table's partitioning, on which filters skip folders."""
         state = self.state()
-        return self._read(state, self.version_folder(state))
+        reader = self.spark.read.options(**self.versions.read_options(state.partitioning))
+        with default_settings(self.spark, listing_settings(self.spark)):
+            folders = map(str, self.versions.folders(state))
+            return reader.schema(state.schema_with(state.partitioning)).parquet(*folders)
 
     def read_newest_load(self) -> DataFrame:
         state = self.state()
-        return self._read(state, self.load_folder(state, state.load_count))
+        return self._read(state, [self.versions.load_folder(state)])
 
     def append(
         self, rows: DataFrame, load_key: LoadKey | None = None, *, widen: bool = False
@@ -120,42 +104,51 @@ class FolderTable:
         """
         return self._append(self.state(), rows, load_key, widen)
 
-    def replace(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
-        """Make ``rows``, which may be computed from this table, its whole content."""
+    def replace(
+        self,
+        rows: DataFrame,
+        load_key: LoadKey | None = None,
+        partitioning: Partitioning | None = None,
+        kept: Sequence[SharedPath] = (),
+    ) -> None:
+        """Make ``rows``, which may be computed from this table, its content beside ``kept``."""
         state = self.state()
+        partitioning = partitioning or state.partitioning
         if load_key not in state.load_keys:
             with self._change(state, state.version + 1, load=1) as (folder, commit):
-                count, highest_id = _write(rows, folder)
-                commit(rows.schema, highest_id, load_key)
-                log.info("replaced %s by %d rows", self.root, count)
+                count, highest_id = _write(rows, folder, partitioning)
+                layout = {"partitioning": partitioning, "kept": tuple(kept)}
+                commit(highest_id, load_key, schema=rows.schema, **layout)
+                log.info("wrote %d rows as the next version of %s", count, self.root)
 
     @contextmanager
     def rewrite(self) -> Iterator[Rewrite]:
         """``replace`` for a job that lays out the files itself, or checks them first."""
         state = self.state()
-        rows = self._read(state, self.version_folder(state))
         with self._change(state, state.version + 1, load=1) as (folder, commit):
-            yield Rewrite(rows, folder, partial(commit, state.schema))
 
-    def consolidate(self, sorted_by: str, max_loads: int = MAX_LOADS) -> None:
-        """Once there are many loads, rewrite them as one whose files a filter on a column can skip.
+            def write(rows: DataFrame) -> DataFrame:
+                _write(rows, folder, state.partitioning)
+                return self._read(state, [folder])
+
+            yield Rewrite(self._read(state), folder, write, commit)
+
+    def consolidate(
+        self, arrange: Callable[[DataFrame], DataFrame], max_loads: int = MAX_LOADS
+    ) -> None:
+        """Once there are many loads, make them one, as ``arrange`` sorts or combines their rows.
 
         This is for tables that every batch of a job both extends and reads.
         """
         if self.state().load_count >= max_loads:
-            self.replace(self.read().orderBy(sorted_by))
+            self.replace(arrange(self.read()))
+            self.versions.expire()
 
-    def version_folder(self, state: TableState) -> SharedPath:
-        return self.root / f"v{_numbered(state.version)}"
-
-    def load_folder(self, state: TableState, number: int) -> SharedPath:
-        """The files of one load of the current version. They are numbered from 1."""
-        return self.version_folder(state) / _numbered(number)
-
-    def _read(self, state: TableState, folder: SharedPath) -> DataFrame:
-        if state.schema is None:
-            raise FileNotFoundError(f"there is no table at {self.root}")
-        return self.spark.read.schema(state.schema).parquet(str(folder), recursiveFileLookup=True)
+    def _read(self, state: TableState, folders: Sequence[SharedPath] | None = None) -> DataFrame:
+        paths = map(str, self.versions.folders(state) if folders is None else folders)
+        settings = listing_settings(self.spark) if state.partitioning else {}
+        with default_settings(self.spark, settings):
+            return self.spark.read.schema(state.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _append(
         self, state: TableState, rows: DataFrame, load_key: LoadKey | None, widen: bool
@@ -166,12 +159,12 @@ class FolderTable:
         added = [field for field in rows.schema if widen and field.name not in stored.names]
         schema = StructType([*stored, *added])
         with self._change(state, state.version, state.load_count + 1) as (folder, commit):
-            count, highest_id = _write(align_columns(rows, schema), folder)
+            count, highest_id = _write(align_columns(rows, schema), folder, state.partitioning)
             if count:
-                commit(schema, highest_id, load_key)
+                commit(highest_id, load_key, schema=schema)
                 log.info("appended %d rows to %s", count, self.root)
             elif schema != state.schema:
-                commit(schema)
+                commit(schema=schema)
         return count
 
     @contextmanager
@@ -180,36 +173,26 @@ class FolderTable:
     ) -> Iterator[tuple[SharedPath, Callable[..., None]]]:
         """A hidden folder for the files of a load, and the function that makes them visible."""
 
-        def commit(schema: StructType, highest_id: int = 0, key: LoadKey | None = None) -> None:
-            keys = before.load_keys
-            if key is not None:
-                keys = (*(other for other in keys if other.writer != key.writer), key)
-            last_id = max(before.last_id, highest_id)
-            after = TableState(version, load, schema.toNullable(), last_id, keys)
-            note = {"schema": after.schema.jsonValue(), "last_id": last_id, "load_keys": keys}
-            (files / _NOTE).write_text(json.dumps(note))
+        def commit(highest_id: int = 0, key: LoadKey | None = None, **changes) -> None:
+            after = replace(before.after(version, load, highest_id, key), **changes)
+            after = replace(after, schema=after.schema.toNullable())
             if self.state() != before:
                 raise ConcurrentWriteError(str(self.root))
-            if before.schema is not None and version == before.version:
-                files.move_to(self.load_folder(after, load))
-            else:
-                hidden.move_to(self.version_folder(after))
+            self.versions.publish(files, after)
             self._changed(after)
 
         with scratch_folder(self.root) as hidden:
-            files = hidden / _numbered(load)
+            files = hidden / Versions.load_name(load)
             yield files, commit
 
     def _changed(self, state: TableState) -> None:
         """Called after every change, for subclasses that keep something in step with the table."""
 
 
-def _write(rows: DataFrame, folder: SharedPath) -> tuple[int, int]:
+def _write(rows: DataFrame, folder: SharedPath, by: Partitioning | None) -> tuple[int, int]:
     """Write rows, and return their number and their highest ``id`` or 0."""
     key = F.col("id") if ("id", "bigint") in rows.dtypes else F.lit(0)
-    measured = write_measured(rows, folder, count=F.count("*"), highest_id=F.max(key))
+    added = {by.name: F.expr(by.expression)} if by else {}
+    measures = {"count": F.count("*"), "highest_id": F.max(key)}
+    measured = write_measured(rows.withColumns(added), folder, *added, **measures)
     return measured["count"], measured["highest_id"] or 0
-
-
-def _numbered(number: int) -> str:
-    return f"{number:0{_DIGITS}d}"

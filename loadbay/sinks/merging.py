@@ -4,49 +4,57 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loadbay.sinks.folder import MAX_LOADS, FolderTable, TableState
+from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
+from loadbay.sinks.versions import Partitioning, TableState
+from loadbay.storage import cached
 
-SMALL_TABLE_BYTES = 16 * 2**20
+BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETS = 4096
+
+_BUCKET_OF = "_bucket_of_"
 
 
 @dataclass(frozen=True)
 class MergingTable:
-    """A table whose content is ``combine`` of all the rows that were ever merged into it.
+    """A table whose stored rows are ``combine`` of all the rows that were ever merged into it.
 
-    ``combine`` keeps the columns and gives the same result however its input was combined before.
-    Rewriting a large table for every batch would cost more and more, so there a batch is combined
-    and stored beside the table, and readers combine the two. Once such batches reach a quarter of
-    the table's size, or a day's number, the next one folds them in.
+    ``combine`` keeps the columns, gives the same result however its input was combined before, and
+    puts together only rows with the same value of the SQL expression ``key``. The table is kept in
+    buckets by a hash of that value, and a merge rewrites the buckets that its batch touches.
     """
 
     table: FolderTable
     combine: Callable[[DataFrame], DataFrame]
-    small_table_bytes: int = SMALL_TABLE_BYTES
+    key: str
 
     def merge(self, rows: DataFrame, load_key: LoadKey | None = None) -> None:
         """Merge a batch, unless it was merged before."""
+        self.table.provision(rows.schema)
         state = self.table.state()
-        if state.load_count == 0:
-            self.table.replace(self.combine(rows), load_key)
-        elif self._is_worth_folding(state):
-            self.table.replace(self.combine(rows.unionByName(self.table.read())), load_key)
-        else:
-            self.table.append(self.combine(rows), load_key)
-
-    def read(self) -> DataFrame:
-        stored = self.table.read()
-        return self.combine(stored) if self.table.state().load_count > 1 else stored
-
-    def fold(self) -> None:
-        """Fold waiting batches in now, for readers that go to the stored table directly."""
-        if self.table.state().load_count > 1:
-            self.table.replace(self.read())
-
-    def _is_worth_folding(self, state: TableState) -> bool:
-        folded = self.table.load_folder(state, 1).size()
-        if folded <= self.small_table_bytes or state.load_count >= MAX_LOADS:
-            return True
-        waiting = self.table.version_folder(state).size() - folded
-        return 4 * waiting >= folded
+        if load_key in state.load_keys:
+            return
+        name, _, bucket = buckets = self._buckets(state)
+        with cached(self.combine(rows)) as batch:
+            touched = {f"{name}={row[0]}" for row in batch.selectExpr(bucket).distinct().collect()}
+            if not touched:
+                return
+            stored, kept = self.table.versions.folders(state), []
+            if buckets == state.partitioning:
+                folders = self.table.versions.partition_folders(state)
+                stored = [folder for folder in folders if folder.name in touched]
+                kept = [folder for folder in folders if folder.name not in touched]
+            merged = self.combine(batch.unionByName(self.table.read(stored))) if stored else batch
+            by_bucket = merged.withColumn(name, F.expr(bucket)).hint("rebalance", name).drop(name)
+            self.table.replace(by_bucket, load_key, buckets, kept)
+        self.table.versions.expire()
+
+    def _buckets(self, state: TableState) -> Partitioning:
+        """Their number doubles whenever they outgrow ``BUCKET_BYTES``, which rewrites them all."""
+        size = sum(folder.size() for folder in self.table.versions.folders(state))
+        count = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+        if state.partitioning and state.partitioning.name.startswith(_BUCKET_OF):
+            count = max(count, int(state.partitioning.name.removeprefix(_BUCKET_OF)))
+        return Partitioning(f"{_BUCKET_OF}{count}", "long", f"pmod(xxhash64({self.key}), {count})")

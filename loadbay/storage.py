@@ -8,10 +8,15 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
+# The folders whose whole content this process has written. The library deletes nothing else.
+_own_folders: set[str] = set()
+_temporary_folders: ContextVar[list | None] = ContextVar("temporary_folders", default=None)
+
 
 class SharedPath:
     """A path on any file system that Spark can read, with the few operations that jobs need."""
@@ -68,9 +73,9 @@ class SharedPath:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, text: str) -> None:
-        """Create a small file. An existing one is never replaced."""
-        with closing(self._files.create(self._path, False)) as stream:
+    def write_text(self, text: str, *, update: bool = False) -> None:
+        """Create a small file. An existing one is an error, unless this is an ``update``."""
+        with closing(self._files.create(self._path, update)) as stream:
             stream.write(text.encode())
 
     def glob(self, pattern: str) -> list[SharedPath]:
@@ -115,10 +120,7 @@ def unique_name() -> str:
 
 @contextmanager
 def scratch_folder(parent: SharedPath) -> Iterator[SharedPath]:
-    """A new path in a hidden folder below ``parent``. What the block leaves there is removed.
-
-    This is the only place where the library deletes files, so it can only delete its own.
-    """
+    """A new path in a hidden folder below ``parent``. What the block leaves there is removed."""
     hidden = parent / f"_scratch-{unique_name()}"
     try:
         yield hidden / "files"
@@ -132,6 +134,39 @@ def appearing_whole(target: SharedPath) -> Iterator[SharedPath]:
     with scratch_folder(target.parent) as pending:
         yield pending
         pending.move_to(target)
+        note_own(target)
+
+
+def note_own(folder: SharedPath) -> None:
+    """Record that this process has just made ``folder`` and all that is in it."""
+    _own_folders.add(str(folder))
+
+
+def own_folders(root: SharedPath) -> list[SharedPath]:
+    """The folders below ``root`` that this process has made and not yet removed."""
+    below = [text for text in _own_folders.copy() if text.startswith(f"{root}/")]
+    return [root._on_same_storage(text) for text in sorted(below)]
+
+
+def remove_own(path: SharedPath) -> None:
+    """Delete a folder that this process has made, or an entry of one. Any other is refused."""
+    if _own_folders.isdisjoint([str(path), str(path.parent)]):
+        raise PermissionError(f"{path} was not made by this run")
+    path._files.delete(path._path, True)
+    _own_folders.discard(str(path))
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove the run folders that are made in the block, such as by ``materialize``, at its end."""
+    made: list[SharedPath] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            remove_own(folder)
 
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
@@ -151,7 +186,11 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
 
 def new_run_folder(spark: SparkSession, label: str) -> SharedPath:
     """A path in shared storage that no other run uses."""
-    return checkpoint_root(spark) / f"loadbay/{label}-{unique_name()}"
+    folder = checkpoint_root(spark) / f"loadbay/{label}-{unique_name()}"
+    if (made := _temporary_folders.get()) is not None:
+        note_own(folder)
+        made.append(folder)
+    return folder
 
 
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -159,11 +198,13 @@ def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
 
 
-def write_measured(rows: DataFrame, folder: SharedPath, **aggregates: Column) -> dict:
+def write_measured(
+    rows: DataFrame, folder: SharedPath, *partition_by: str, **aggregates: Column
+) -> dict:
     """Write ``rows`` as Parquet and compute the named aggregates on the way, in no extra pass."""
     observation = Observation()
     named = (value.alias(name) for name, value in aggregates.items())
-    unmarked_writer(rows.observe(observation, *named)).parquet(str(folder))
+    unmarked_writer(rows.observe(observation, *named)).parquet(str(folder), None, partition_by)
     return observation.get
 
 

@@ -1,8 +1,5 @@
 """Tables of contacts that follow the contact topic."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,47 +14,42 @@ from loadbay.schemas import CONTACT_FIELDS, POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
 from loadbay.sinks.target import LoadKey, Target
+from loadbay.storage import cached, materialize_measured
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
 
+# Sixteen bytes each. Those of them that were seen before cannot be more.
+_MAX_BROADCAST_DIGESTS = 2_000_000
+
 
 def load_distinct_contacts(
     messages: DataFrame, target: Target, runner: StreamRunner
 ) -> StreamingQuery:
     """Append each distinct valid record once, under whatever offsets it is sent again.
 
-    The state holds a digest of every record seen, so a batch costs the same however many came
-    before it.
+    A batch is reduced to one row for each digest, map-side first, and held against a table of the
+    digests seen so far. That table is only scanned, unless a batch is too large to broadcast.
     """
-    valid = accepted(decode_messages(_thinned_values(messages)))
-    digested = valid.select(digest("msg_value").alias("digest"), *CONTACT_FIELDS)
-    records = digested.dropDuplicates(["digest"]).drop("digest")
-    target.provision(records.schema)
+    valid = accepted(decode_messages(messages))
+    records = valid.select(digest("msg_value").alias("digest"), *CONTACT_FIELDS)
+    seen = FolderTable(runner.state / "seen_digests")
+    target.provision(records.drop("digest").schema)
+    seen.provision(records.select("digest").schema)
 
     def load(batch: DataFrame, load_key: LoadKey) -> None:
-        if target.has_load(load_key):
-            # Spark only saves the state of a batch that was computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            target.load(batch, load_key)
+        if seen.has_load(load_key):
+            return
+        distinct, size = materialize_measured(batch.dropDuplicates(["digest"]), F.count("*"))
+        plan = "broadcast" if size <= _MAX_BROADCAST_DIGESTS else "merge"
+        repeated = seen.read().join(distinct.select("digest").hint(plan), "digest", "left_semi")
+        with cached(distinct.join(repeated.hint(plan), "digest", "left_anti")) as new:
+            target.load(new.drop("digest"), load_key)
+            seen.append(new.select("digest"), load_key)
+        seen.consolidate(lambda digests: digests.hint("rebalance"))
 
     return runner.start(records, load)
 
 
-def _thinned_values(messages: DataFrame) -> DataFrame:
-    """The message values, without those that are repeated among a few thousand neighbours.
-
-    In a stream Spark drops duplicates only after the shuffle, which would bring all copies of a
-    much repeated record to one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch["msg_value"].unique()], schema=batch.schema)
-
-    return messages.select("msg_value").mapInArrow(thin, "msg_value binary")
-
-
 def latest_contacts_table(table: FolderTable) -> MergingTable:
     """One row for each ``email_key``, from its message with the latest time, then position."""
 
@@ -66,7 +58,7 @@ def latest_contacts_table(table: FolderTable) -> MergingTable:
         latest = latest_per_key(rows, ["email_key"], order, F.min("first_seen").alias("earliest"))
         return latest.withColumn("first_seen", F.col("earliest")).drop("earliest")
 
-    return MergingTable(table, combine)
+    return MergingTable(table, combine, "email_key")
 
 
 def upsert_contacts(

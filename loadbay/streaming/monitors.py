@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from loadbay.functions.dates import MICROS_PER_SECOND, MINUTE, time_slot
+from loadbay.functions.dates import DAY, MICROS_PER_SECOND, MINUTE, time_slot
 from loadbay.functions.text import digest
 from loadbay.operators.intervals import activity_spans, count_following, merge_spans
 from loadbay.operators.joins import lookup, store_for_lookups
@@ -20,12 +20,15 @@ from loadbay.schemas import POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
 from loadbay.sinks.target import LoadKey
+from loadbay.sinks.versions import Partitioning
 from loadbay.storage import cached
 from loadbay.streaming.redeliveries import once_per_message
 from loadbay.streaming.runner import StreamRunner
 
 FIVE_MINUTES = 5 * MINUTE
 
+_DAY_MICROS = DAY * MICROS_PER_SECOND
+_BY_DAY = Partitioning("day", "long", f"micros DIV {_DAY_MICROS}")
 _METRICS = ("message_count", "valid_count", "invalid_count", "value_bytes")
 _DELIVERIES_SCHEMA = "contact_id bigint, match_count bigint, first_msg_ts timestamp"
 
@@ -33,7 +36,8 @@ _DELIVERIES_SCHEMA = "contact_id bigint, match_count bigint, first_msg_ts timest
 def metrics_table(table: FolderTable) -> MergingTable:
     """The counts and bytes of each ``window_start``."""
     sums = [F.sum(name).alias(name) for name in _METRICS]
-    return MergingTable(table, lambda rows: rows.groupBy("window_start").agg(*sums))
+    by_day = f"unix_seconds(window_start) DIV {DAY}"
+    return MergingTable(table, lambda rows: rows.groupBy("window_start").agg(*sums), by_day)
 
 
 def track_metrics(
@@ -66,7 +70,8 @@ def track_metrics(
 
 def sessions_table(table: FolderTable, gap_seconds: int = FIVE_MINUTES) -> MergingTable:
     """Each ``msg_key``'s spells of activity, which a pause longer than the gap separates."""
-    return MergingTable(table, partial(merge_spans, key="msg_key", gap_seconds=gap_seconds))
+    combine = partial(merge_spans, key="msg_key", gap_seconds=gap_seconds)
+    return MergingTable(table, combine, "msg_key")
 
 
 def track_sessions(
@@ -87,7 +92,9 @@ def track_sessions(
 def deliveries_table(table: FolderTable) -> MergingTable:
     """Each ``contact_id``'s matches. They are counted anew as messages come, and only ever grow."""
     best = F.max("match_count").alias("match_count"), F.min("first_msg_ts").alias("first_msg_ts")
-    return MergingTable(table, lambda rows: rows.groupBy("contact_id").agg(*best))
+    # Contacts that were queued together are delivered together, so they share a bucket.
+    by_range = "contact_id >> 14"
+    return MergingTable(table, lambda rows: rows.groupBy("contact_id").agg(*best), by_range)
 
 
 def check_deliveries(
@@ -99,8 +106,8 @@ def check_deliveries(
 ) -> StreamingQuery:
     """Keep ``deliveries_table`` up to date: which queued contacts reached the topic in time?
 
-    Both streams are logged by the digest of their record. Each batch then counts again, for the
-    queued records that it touches, in the stretch of the log that it can affect.
+    Both streams are logged by the digest of their record, in a folder for each day. Each batch then
+    counts again for the queued records that it touches, reading only the days within its reach.
     """
     queued = contacts.select(
         digest(CONTACT_FORMAT.line()).alias("digest"),
@@ -112,22 +119,35 @@ def check_deliveries(
     )
     table.provision(StructType.fromDDL(_DELIVERIES_SCHEMA))
     log, deliveries = FolderTable(runner.state / "events"), deliveries_table(table)
-    reach = within_seconds * MICROS_PER_SECOND
+    events = queued.unionByName(sent, allowMissingColumns=True)
+    log.provision(events.schema, _BY_DAY)
 
     def recount(batch: DataFrame, load_key: LoadKey) -> None:
         if not log.has_load(load_key):
-            log.consolidate("micros")
-            if log.append(batch, load_key) == 0:
+            log.consolidate(_gathered_by_day)
+            if log.append(_gathered_by_day(batch), load_key) == 0:
                 return
         logged = log.read_newest_load()
-        first, last = logged.agg(F.min("micros"), F.max("micros")).first()
-        nearby = log.read().where(F.col("micros").between(first - reach, last + reach))
+        nearby = events_within_reach(log, logged, within_seconds)
         awaited = nearby.dropna(subset="contact_id").select("digest").distinct()
         affected = store_for_lookups(awaited.join(logged.select("digest").distinct(), "digest"))
-        with cached(lookup(nearby, affected, ["digest"], "left_semi").distinct()) as events:
-            deliveries.merge(_count_deliveries(events, within_seconds), load_key)
+        with cached(lookup(nearby, affected, ["digest"], "left_semi").distinct()) as related:
+            deliveries.merge(_count_deliveries(related, within_seconds), load_key)
 
-    return runner.start(queued.unionByName(sent, allowMissingColumns=True), recount)
+    return runner.start(events, recount)
+
+
+def events_within_reach(log: FolderTable, events: DataFrame, seconds: int) -> DataFrame:
+    """The days of the log that have a moment at most ``seconds`` away from one of ``events``."""
+    reach = seconds * MICROS_PER_SECOND
+    days = f"sequence((micros - {reach}) DIV {_DAY_MICROS}, (micros + {reach}) DIV {_DAY_MICROS})"
+    names = {f"day={row[0]}" for row in events.selectExpr(f"explode({days})").distinct().collect()}
+    folders = log.versions.partition_folders(log.state())
+    return log.read([folder for folder in folders if folder.name in names])
+
+
+def _gathered_by_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", F.expr(_BY_DAY.expression)).hint("rebalance", "day").drop("day")
 
 
 def _count_deliveries(events: DataFrame, within_seconds: int) -> DataFrame:

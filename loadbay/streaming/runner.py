@@ -10,19 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.operators.offsets import DEFAULT_INTERVAL
 from loadbay.session import default_settings
 from loadbay.sinks.target import LoadKey
-from loadbay.storage import SharedPath
+from loadbay.storage import SharedPath, temporary_results
 
 # Takes a batch and a load key. After a failure the same batch comes again under the same key.
 BatchHandler = Callable[[DataFrame, LoadKey], object]
 
 _STREAM_SETTINGS = {
-    # Keep state off the heap, and save only what a batch changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the progress report would cost a further lookup for each.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Let a small cached batch shrink to a few partitions, and so to a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -46,7 +39,8 @@ class StreamRunner:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             if query_id is None:
                 raise RuntimeError("Spark did not say which query this batch belongs to")
-            handle(batch, LoadKey(query_id, str(number)))
+            with temporary_results():
+                handle(batch, LoadKey(query_id, str(number)))
 
         writer = stream.writeStream.foreachBatch(on_batch)
         if self.interval is None:
@@ -57,3 +51,11 @@ class StreamRunner:
         # A query copies the session's settings when it starts.
         with default_settings(spark, _STREAM_SETTINGS):
             return writer.start(checkpointLocation=str(self.state / "checkpoint"))
+
+    def has_open_batch(self) -> bool:
+        """Whether the stream has begun a batch that it has not finished."""
+        begun, finished = (
+            max([-1, *(int(entry.name) for entry in self.state.glob(f"checkpoint/{log}/*[0-9]"))])
+            for log in ("offsets", "commits")
+        )
+        return begun > finished

@@ -19,8 +19,8 @@ def scattered(spark, namespace):
 def test_compaction_leaves_at_most_one_small_file_a_day(scattered, namespace):
     before, file_bytes = rows_of(scattered.read()), 50_000
     maintenance.compact_by_day(scattered, file_bytes)
-    assert rows_of(namespace.read("contacts")) == before
-    files = maintenance.read_compacted(scattered).select("load_date", "_metadata.*")
+    assert rows_of(namespace.read("contacts").drop("load_date")) == before
+    files = scattered.read_partitioned().select("load_date", "_metadata.*")
     days = (
         files.dropDuplicates(["file_path"])
         .groupBy("load_date")
@@ -31,6 +31,26 @@ def test_compaction_leaves_at_most_one_small_file_a_day(scattered, namespace):
     assert [day[1] for day in quiet] == [1, 1]
 
 
+def test_later_loads_join_the_days_and_only_those_are_compacted_again(spark, scattered, namespace):
+    def days() -> list[tuple]:
+        return rows_of(namespace.read("contacts").groupBy(F.day("load_date")).count())
+
+    maintenance.compact_by_day(scattered)
+    files = set(scattered.read().inputFiles())
+    scattered.append(scattered.read().where("id = 1").withColumn("id", F.lit(6000)))
+    assert days() == [(1, 5980), (2, 10), (3, 11)]
+    for _ in range(2):
+        maintenance.compact_by_day(scattered)
+    assert days() == [(1, 5980), (2, 10), (3, 11)]
+    assert scattered.state().version == 2
+    assert len(files & set(scattered.read().inputFiles())) == 2
+
+    one_day = f"SELECT * FROM {scattered.identifier} WHERE load_date = DATE '1970-01-02'"
+    assert "PartitionFilters: [isnotnull(load_date" in spark.sql(f"EXPLAIN {one_day}").first()[0]
+    maintenance.remove_copies(scattered, ["t"], namespace.table("removed"))
+    assert days() == [(1, 5980), (2, 10), (3, 10)]
+
+
 def test_a_compaction_that_lost_rows_is_not_committed(scattered, monkeypatch):
     write = maintenance._write_days
     monkeypatch.setattr(

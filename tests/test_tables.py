@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadbay.operators.conform import ColumnError, to_sink_types
+from loadbay.sinks import merging
 from loadbay.sinks.catalog import Namespace
 from loadbay.sinks.folder import ConcurrentWriteError, FolderTable
 from loadbay.sinks.merging import MergingTable
@@ -84,6 +85,13 @@ def test_loading_again_appends_again_under_higher_keys(spark, namespace):
     assert stored[0][1] == stored[9][1] < stored[10][1] == stored[19][1]
 
 
+def test_a_small_load_of_many_tasks_uses_few_keys(spark, namespace):
+    target = namespace.target("t")
+    target.load(spark.range(100_000, numPartitions=200).toDF("n"))
+    assert target.read().select("id").distinct().count() == 100_000
+    assert target.state().last_id < 300_000
+
+
 def test_ordered_keys_have_no_gaps_and_are_never_used_twice(namespace):
     target = namespace.target("t")
     target.load(numbers(2**50, -3, 70_000), load_time=START, order_by="n")
@@ -140,7 +148,7 @@ def test_many_loads_are_consolidated_into_one(folder):
     table = FolderTable(folder)
     for number in (3, 1, 2):
         table.append(numbers(number), LoadKey("job", str(number)))
-        table.consolidate("n", max_loads=3)
+        table.consolidate(lambda rows: rows.orderBy("n"), max_loads=3)
     assert table.read_newest_load().collect() == [(1,), (2,), (3,)]
     assert table.has_load(LoadKey("job", "2"))
 
@@ -167,16 +175,34 @@ def test_names_cannot_leave_the_warehouse(folder, name):
         Namespace(folder, name)
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 2**30])
-def test_merged_batches_count_once_whether_folded_in_or_not(spark, folder, small_table_bytes):
-    def combine(rows):
-        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+def totals_in(table: FolderTable) -> MergingTable:
+    merged = F.sum("total").alias("total"), F.max("text").alias("text")
+    return MergingTable(table, lambda rows: rows.groupBy("key").agg(*merged), "key")
+
+
+def entries(spark, *bounds: int):
+    return spark.range(*bounds).selectExpr("id AS key", "1L AS total", "sha2(hex(id), 256) AS text")
 
-    totals = MergingTable(FolderTable(folder), combine, small_table_bytes)
-    totals.merge(spark.range(5000).selectExpr("id AS key", "1L AS total"))
-    for batch in ("1", "1", "2"):
-        totals.merge(frame("key bigint, total bigint", [(0, 10)]), LoadKey("job", batch))
-    assert totals.table.state().load_count == (1 if small_table_bytes else 3)
-    assert rows_of(totals.read().where("key = 0")) == [(0, 21)]
-    totals.fold()
-    assert rows_of(totals.table.read().where("key = 0")) == [(0, 21)]
+
+def test_a_large_table_holds_the_merged_rows_after_every_batch(spark, namespace):
+    totals = totals_in(namespace.table("t"))
+    totals.merge(entries(spark, 400_000))
+    assert totals.table.root.size() > 16 * 2**20
+    for batch in ("1", "1"):
+        totals.merge(entries(spark, 500), LoadKey("job", batch))
+        for rows in (namespace.read("t"), totals.table.read()):
+            assert rows_of(rows.groupBy("total").count()) == [(1, 399_500), (2, 500)]
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder, monkeypatch):
+    monkeypatch.setattr(merging, "BUCKET_BYTES", 50_000)
+    namespace = Namespace(folder / "it's 100% é", f"test_{unique_name()}")
+    table = namespace.table("t")
+    for keys in ((5000,), (0,), (1,), (1, 2), (5000, 5001), (1,)):
+        totals_in(namespace.table("t")).merge(entries(spark, *keys))
+    buckets = table.versions.partition_folders(table.state())
+    assert len(buckets) >= 8 and len(table.state().kept) == len(buckets) - 1
+    assert table.versions.superseded() == []
+    for rows in (namespace.read("t"), table.read()):
+        assert rows.columns == ["key", "total", "text"]
+        assert rows_of(rows.groupBy("total").count()) == [(1, 4999), (2, 1), (3, 1)]

@@ -7,7 +7,7 @@ from functools import cache
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import TaskContext
 
 from loadbay.storage import unique_name
@@ -50,6 +50,20 @@ def read_file(uri: str, offset: int = 0, size: int | None = None) -> bytes:
         return stream.read(size)
 
 
+def visible_names(folder_uri: str) -> list[str]:
+    """The entries of a folder that Spark would read."""
+    storage, path = _locate(folder_uri)
+    names = (entry.base_name for entry in storage.get_file_info(FileSelector(path)))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def move_file(uri: str, target_uri: str) -> None:
+    """Rename a file or folder, unless an earlier attempt of the task has done so."""
+    (storage, path), (_, target) = _locate(uri), _locate(target_uri)
+    if storage.get_file_info(target).type == FileType.NotFound:
+        storage.move(path, target)
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Spark writes paths without percent escapes, so only their first part is read as a URI."""
     scheme, host = urlsplit(uri)[:2]

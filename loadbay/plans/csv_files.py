@@ -21,7 +21,7 @@ from loadbay.plans.inputs import (
 )
 from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import EMPLOYEE_COLUMNS, GENERATED_COLUMNS
-from loadbay.sources.csv_files import read_csv
+from loadbay.sources.csv_files import scan_csv
 from loadbay.sources.datasets import read_table
 from loadbay.sources.landing import Landing, pack_downloads
 from loadbay.sources.urls import fetch_urls
@@ -35,7 +35,7 @@ def _land_and_read(files: CsvFiles, work: Workspace) -> DataFrame:
     """Write the standard ones of the downloads as CSV files, and read those as text columns."""
     landing = work.folder / "landing"
     pack_downloads(files, STANDARD_NAMES, landing)
-    return read_csv(landing.spark, [landing], PACKED_COLUMNS)
+    return scan_csv(landing.spark, [landing], PACKED_COLUMNS)
 
 
 def employee_csv_load(
@@ -135,14 +135,8 @@ def csv_uri_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(Workspace.new(spark, "uri-landing").folder / "landing")
     landing.land(current_files(spark, data_dir))
     summary = downloads.fetch_summary(read_table(spark, data_dir, "csv_downloads"))
-    return summary.join(landing.inventory(), "download_id", "left").selectExpr(
-        "uri",
-        "attempts",
-        "failures",
-        "download_id",
-        "nvl2(download_id, nvl(line_count, 0), NULL) AS line_count",
-        "nvl2(download_id, nvl(byte_count, 0), NULL) AS byte_count",
-        "is_stale",
+    return summary.join(landing.inventory(), "uri", "left").select(
+        "uri", "attempts", "failures", "download_id", "line_count", "byte_count", "is_stale"
     )
 
 
@@ -159,7 +153,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sampled_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standard file's column types, from a tenth of its lines but at least 200."""
-    schemas = csv_types.infer_file_schemas_from_sample(_standard(fetched_files(spark, data_dir)))
+    fetched = downloads.successful(read_table(spark, data_dir, "csv_downloads"))
+    files = CsvFiles.of_measured_downloads(read_table(spark, data_dir, "csv_lines"), fetched)
+    schemas = csv_types.infer_file_schemas_from_sample(_standard(files))
     return schemas.select("download_id", "column_name", "line_count", "inferred_type")
 
 

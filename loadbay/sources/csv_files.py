@@ -4,24 +4,29 @@ Files that share a header go through Spark's own reader, which needs no shuffle.
 may differ are read as lines, so that each can be matched by name or refused on its own.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadbay.functions.text import equals_in_any_case, quoted
 from loadbay.operators.csv_rows import CsvFiles
+from loadbay.operators.joins import store_for_lookups
 from loadbay.sources.text_files import read_lines, watch_options
 from loadbay.storage import SharedPath
 
 # By default Spark would read a file with another header by position, and swap its values.
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
+_FILE, _HEADER = "_csv_file", "_csv_header"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
-def read_csv(
+def scan_csv(
     spark: SparkSession,
     paths: Sequence[SharedPath | str],
     names: Iterable[str] | None = None,
@@ -34,28 +39,60 @@ def read_csv(
     """
     reader = spark.read.options(**(_CHECKED_HEADER | options))
     schema = None if names is None else _text_schema(names)
-    return _without_repeated_headers(reader.csv([str(path) for path in paths], schema=schema))
+    return reader.csv([str(path) for path in paths], schema=schema)
+
+
+def read_csv(
+    spark: SparkSession,
+    paths: Sequence[SharedPath | str],
+    names: Iterable[str] | None = None,
+    **options,
+) -> DataFrame:
+    """``scan_csv`` for files that may have been joined end to end, and so repeat their header."""
+    rows = scan_csv(spark, paths, names, **options)
+    located = rows.withColumn(_FILE, rows.metadataColumn("_metadata")["file_path"])
+    return without_repeated_headers(located, **options).drop(_FILE)
 
 
 def watch_csv(
     folder: SharedPath, names: Iterable[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """``read_csv`` as a stream of the files that arrive in a folder."""
+    """``scan_csv`` as a stream of the files that arrive in a folder."""
     folder.make_folder()
     reader = folder.spark.readStream.options(**(_CHECKED_HEADER | watch_options(files_per_batch)))
-    return _without_repeated_headers(reader.schema(_text_schema(names)).csv(str(folder)))
-
+    return reader.schema(_text_schema(names)).csv(str(folder))
 
-def _text_schema(names: Iterable[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
 
+def without_repeated_headers(rows: DataFrame, **options) -> DataFrame:
+    """Drop the rows that spell their own file's first line exactly. The last column names the file.
 
-def _without_repeated_headers(rows: DataFrame) -> DataFrame:
-    """Drop the rows that spell the header again, as happens where files were joined end to end."""
+    Spark matches a header in any letter case and then hides it. So the files that have a row like
+    it, which are rare, are read once more for their spelling.
+    """
     if any(kind != "string" for _, kind in rows.dtypes):
         return rows
-    is_header = reduce(and_, (equals_in_any_case(quoted(name), name) for name in rows.columns))
-    return rows.where(~F.coalesce(is_header, F.lit(False)))
+    *names, file = rows.columns
+    is_like_header = reduce(and_, (equals_in_any_case(quoted(name), name) for name in names))
+    suspects = [row[0] for row in rows.where(is_like_header).select(file).distinct().collect()]
+    if not suspects:
+        return rows
+
+    def spelling(path: str) -> Column:
+        # A stream and a batch read write the same path with different numbers of slashes.
+        return F.array(F.regexp_replace(path, "/+", "/"), *map(quoted, names))
+
+    paths = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(path)) for path in suspects]
+    lines = scan_csv(rows.sparkSession, paths, names, **(options | {"header": False}))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    alike = lines.where(is_like_header).select(spelling("_metadata.file_path").alias("line"), place)
+    firsts = alike.groupBy(F.col("line")[0]).agg(F.min_by("line", "place").alias("line"))
+    headers = store_for_lookups(firsts.select(F.col("line").alias(_HEADER)))
+    is_header = F.when(is_like_header, spelling(file)) == headers[_HEADER]
+    return rows.join(headers, is_header, "left_anti")
+
+
+def _text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def read_csv_files(*paths: SharedPath) -> CsvFiles:

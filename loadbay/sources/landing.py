@@ -1,67 +1,102 @@
 """Turn recorded downloads into CSV files in shared storage."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.files import new_file
 from loadbay.operators.csv_headers import unless_exactly
 from loadbay.operators.csv_rows import CsvFiles
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, stacked
+from loadbay.session import shuffle_partitions
 from loadbay.sources.csv_files import describe_files
-from loadbay.sources.text_files import read_lines, write_line_files
-from loadbay.storage import SharedPath, appearing_whole, unmarked_writer
+from loadbay.sources.text_files import read_lines
+from loadbay.storage import (
+    SharedPath,
+    appearing_whole,
+    materialize,
+    own_folders,
+    remove_own,
+    unmarked_writer,
+)
+from loadbay.tasks import Batches, Output, all_rows, map_batches
 
-# One task writes a whole file. At about a hundred bytes a line, this is a hundred megabytes.
-DEFAULT_LINES_PER_FILE = 1_000_000
+_INDEX = "uri string, file_name string"
+_LINES_PER_WRITE = 1000
 
 
 class Landing:
-    """A folder with the files of the latest landing, one for each download.
+    """What each URI holds now, as one file that is named by the SHA-256 of the URI.
 
-    Every landing is written beside the earlier ones and takes their place only once it is whole.
+    Every landing is written beside the one before and takes its place only once it is whole. That
+    one is then removed if this run made it, and is otherwise listed as ``superseded``.
     """
 
-    def __init__(self, root: SharedPath, lines_per_file: int = DEFAULT_LINES_PER_FILE):
+    def __init__(self, root: SharedPath):
         self.root = root
-        self.lines_per_file = lines_per_file
 
     def current(self) -> SharedPath | None:
-        return self.root.last_match("v[0-9]*")
+        """The folder of the landed files."""
+        version = self.root.last_match("v[0-9]*")
+        return version and version / "files"
+
+    def path_of(self, uri: str) -> SharedPath:
+        return self.current() / _file_name(uri)
 
     def land(self, files: CsvFiles) -> SharedPath:
-        """Write downloads out. A very long one continues in further files, with its header."""
-        headers = files.headers.select("download_id", "header")
-        lines = lookup(files.lines, headers.drop("header"), ["download_id"]).withColumn(
-            "part", F.expr(f"(line_no - 1) DIV {self.lines_per_file:d}")
-        )
-        continued = lines.where(F.col("line_no") > self.lines_per_file)
-        repeated_headers = (
-            lookup(continued.select("download_id", "part").distinct(), headers, ["download_id"])
-            .withColumnRenamed("header", "line_text")
-            .withColumn("line_no", F.lit(0))
-        )
-        named = lines.unionByName(repeated_headers).withColumn(
-            "download", F.concat_ws("_", "download_id", "part")
+        """Write downloads out, of which no two have the same URI. One without lines is empty."""
+        downloads = files.headers.select("download_id", "uri")
+        lines = lookup(files.lines, downloads.drop("uri"), ["download_id"])
+        # Each download's own row has no line number, and so comes before its lines.
+        ordered = (
+            stacked(downloads, lines)
+            .repartition(shuffle_partitions(self.root.spark), "download_id")
+            .sortWithinPartitions("download_id", "line_no")
+            .select("download_id", "uri", "line_text")
         )
         current = self.current()
-        version = self.root / f"v{int(current.name[1:]) + 1 if current else 1:08d}"
+        version = self.root / f"v{int(current.parent.name[1:]) + 1 if current else 1:08d}"
         with appearing_whole(version) as pending:
-            write_line_files(named, pending, ["download"])
-        return version
+            (pending / "files").make_folder()
+            write = partial(_write_files, folder=str(pending / "files"))
+            materialize(map_batches(ordered, write, _INDEX), pending / "index")
+        for earlier in own_folders(self.root)[:-1]:
+            remove_own(earlier)
+        return version / "files"
+
+    def superseded(self) -> list[SharedPath]:
+        return self.root.glob("v[0-9]*")[:-1]
 
     def inventory(self) -> DataFrame:
-        """The lines and bytes of each landed download, counted in its files."""
-        name = "split(regexp_extract(source_file, '/download=([^/]+)/[^/]+$'), '_')"
-        files = describe_files(read_lines(self.current())).selectExpr(
-            "*", f"bigint({name}[0]) AS download_id", f"int({name}[1] != '0') AS extra_headers"
+        """The lines and bytes of each landed URI, counted in its file."""
+        files = self.current()
+        counted = describe_files(read_lines(files)).selectExpr(
+            "substring_index(source_file, '/', -1) AS file_name", "line_count", "file_size"
         )
-        return files.groupBy("download_id").agg(
-            F.expr("sum(line_count - extra_headers) AS line_count"),
-            F.expr("sum(file_size - extra_headers * (octet_length(header) + 1)) AS byte_count"),
+        index = self.root.spark.read.schema(_INDEX).parquet(str(files.parent / "index"))
+        return index.join(counted, "file_name", "left").selectExpr(
+            "uri", "nvl(line_count, 0) AS line_count", "nvl(file_size, 0) AS byte_count"
         )
 
 
+def _file_name(uri: str) -> str:
+    return hashlib.sha256(uri.encode()).hexdigest() + ".csv"
+
+
+def _write_files(batches: Batches, folder: str) -> Iterator[Output]:
+    for _, rows in groupby(all_rows(batches), itemgetter(0)):
+        _, uri, _ = next(rows)
+        with new_file(f"{folder}/{_file_name(uri)}") as stream:
+            while text := "".join(f"{line}\n" for *_, line in islice(rows, _LINES_PER_WRITE)):
+                stream.write(text.encode())
+        yield [(uri, _file_name(uri))]
+
+
 def pack_downloads(
     files: CsvFiles, names: Sequence[str], folder: SharedPath, lots: int | None = None
 ) -> None:

@@ -1,12 +1,19 @@
 """A folder where text files wait to be loaded."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadbay.files import move_file, visible_names
+from loadbay.session import shuffle_partitions
 from loadbay.sinks.target import LoadKey
-from loadbay.sources.text_files import read_lines
-from loadbay.storage import SharedPath, appearing_whole, unique_name, unmarked_writer
+from loadbay.sources.text_files import read_lines, write_lines
+from loadbay.storage import SharedPath, appearing_whole, materialize, temporary_results, unique_name
+from loadbay.tasks import Batches, Output, all_rows, map_batches
+
+# So few files are renamed sooner than a job could be started for it.
+FEW_FILES = 100
 
 _VISIBLE = "[!_.]*"
 
@@ -30,7 +37,8 @@ class StagingArea:
         entry = self.folder / (name or unique_name())
         if not entry.exists():
             with appearing_whole(entry) as pending:
-                unmarked_writer(lines.select("line_text")).text(str(pending))
+                # The low 33 bits of this id count the rows of a task.
+                write_lines(lines, pending, F.monotonically_increasing_id() % 2**33 == 0)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The lines that were added under this name, or all that no load has taken up yet."""
@@ -47,9 +55,7 @@ class StagingArea:
         for the next run, and after a failure the same files come again under the same key.
         """
         loaded = self._load_gathered(load)
-        arrivals = self._loading / unique_name()
-        for entry in self.folder.glob(_VISIBLE):
-            entry.move_to(arrivals / entry.name)
+        _move_entries(self.folder, self._loading / unique_name())
         return loaded + self._load_gathered(load)
 
     def clear(self, name: str) -> None:
@@ -65,3 +71,26 @@ class StagingArea:
         loaded = load(read_lines(files), LoadKey(str(self.folder), files.name))
         files.move_to(self.archive / files.name)
         return loaded
+
+
+def _move_entries(folder: SharedPath, target: SharedPath) -> None:
+    """Move what is visible in a folder. The folder itself stays, since others write into it."""
+    if folder.count_matches(_VISIBLE) <= FEW_FILES:
+        for entry in folder.glob(_VISIBLE):
+            entry.move_to(target / entry.name)
+        return
+    spark, source, destination = folder.spark, str(folder), str(target)
+
+    def list_entries(_: Batches) -> Iterator[Output]:
+        yield {"name": visible_names(source)}
+
+    def move(batches: Batches) -> Iterator[Output]:
+        for (name,) in all_rows(batches):
+            move_file(f"{source}/{name}", f"{destination}/{name}")
+        yield []
+
+    target.make_folder()
+    with temporary_results():
+        one_task = spark.range(1, numPartitions=1)
+        names = materialize(map_batches(one_task, list_entries, "name string"))
+        map_batches(names.repartition(shuffle_partitions(spark)), move, "name string").collect()

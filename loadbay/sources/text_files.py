@@ -1,12 +1,12 @@
 """Text files as rows of lines."""
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from loadbay.session import default_settings, listing_settings, shuffle_partitions
-from loadbay.storage import SharedPath
+from loadbay.session import default_settings, listing_settings
+from loadbay.storage import SharedPath, unmarked_writer
 
+_BYTE_ORDER_MARK = "\ufeff"
 _LINE_COLUMNS = (
     "value AS line_text",
     "_metadata.file_path AS source_file",
@@ -41,12 +41,12 @@ def watch_lines(
     return reader.text(str(folder)).selectExpr(*_LINE_COLUMNS)
 
 
-def write_line_files(lines: DataFrame, folder: SharedPath, keys: Sequence[str]) -> None:
-    """Write one file for each value of ``keys``, with its ``line_text`` in ``line_no`` order."""
-    (
-        lines.repartition(shuffle_partitions(folder.spark), *keys)
-        .sortWithinPartitions(*keys, "line_no")
-        .select(*keys, "line_text")
-        .write.partitionBy(*keys)
-        .text(str(folder))
-    )
+def write_lines(lines: DataFrame, folder: SharedPath, starts_file: Column, *keys: str) -> None:
+    """Write ``line_text`` so that it reads back unchanged, a file for each task and its ``keys``.
+
+    Readers drop a byte order mark at the start of a file, so a first line with one gets a second.
+    """
+    needs_mark = F.col("starts_file") & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    line = F.concat(F.when(needs_mark, _BYTE_ORDER_MARK).otherwise(""), "line_text")
+    marked = lines.withColumn("starts_file", starts_file).select(*keys, line.alias("line_text"))
+    unmarked_writer(marked).option("maxRecordsPerFile", 0).partitionBy(*keys).text(str(folder))

@@ -16,6 +16,7 @@ from loadbay.sources.topics import FolderTopic
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 CONTACT_SCHEMA = "name string, address string, phone string, email string"
+REPAIRABLE = b"Ann Lee;1 Way;555-010-0200;a@example.com;"
 
 
 def frame(schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -60,11 +61,11 @@ def deliver(topic: FolderTopic, rows: Iterable[tuple]) -> None:
     messages(rows).coalesce(1).write.parquet(str(topic.folder), mode="append")
 
 
-def downloaded(contents: Mapping[int, Sequence[str]]) -> CsvFiles:
+def downloaded(contents: Mapping[int, Sequence[str]], read=CsvFiles.of_downloads) -> CsvFiles:
     """Successive downloads of one URI, each given by its lines."""
     lines = [(key, *line) for key, texts in contents.items() for line in enumerate(texts, start=1)]
     fetches = [(key, "https://hr.example/staff.csv", at(key), 200) for key in contents]
-    return CsvFiles.of_downloads(
+    return read(
         frame(TABLE_SCHEMAS["csv_lines"], lines), frame(TABLE_SCHEMAS["csv_downloads"], fetches)
     )
 

@@ -58,6 +58,7 @@ ODD_ROWS = {
         (-1, 5, " a ;\x00;\u2028\x85;d;;"),
         (-1, 2**40, "   "),
         (2**40, 1, ""),
+        *((-2, number, "\ufeffmarked;;;") for number in (1, 2, 2**20)),
     ],
     "outbound_contacts": [
         (-5, _BEFORE_1970, None, None, None, None),

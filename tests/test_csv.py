@@ -3,11 +3,13 @@ import pytest
 from loadbay.jobs import csv_load
 from loadbay.operators import downloads
 from loadbay.operators.csv_headers import header_verdicts
+from loadbay.operators.csv_rows import CsvFiles
 from loadbay.operators.csv_types import infer_types
 from loadbay.operators.profiling import profile_columns
 from loadbay.sources.csv_files import read_csv, read_csv_files
+from loadbay.sources.datasets import TABLE_SCHEMAS
 from loadbay.sources.landing import Landing
-from tests.builders import downloaded, frame, write_lines
+from tests.builders import at, downloaded, frame, write_lines
 from tests.compare import rows_of
 
 
@@ -99,13 +101,22 @@ def test_every_data_line_is_either_loaded_or_quarantined(namespace):
     ]
 
 
-def test_a_landing_replaces_the_one_before_and_splits_long_files(tmp_path, folder):
-    landing = Landing(folder, lines_per_file=3)
-    landing.land(downloaded({1: ["old"]}))
-    version = landing.land(downloaded({2: ["n", "é", "", "3", "4"], 3: ["n"]}))
-    assert rows_of(landing.inventory()) == [(2, 5, 10), (3, 1, 2)]
-    files = sorted((tmp_path / version.name).glob("*/part-*"))
-    assert [file.read_text("utf-8") for file in files] == ["n\né\n\n", "n\n3\n4\n", "n\n"]
+def test_a_landing_has_one_file_for_each_uri_and_replaces_the_one_before(spark, tmp_path, folder):
+    sparse = [(2, 1, "n"), (2, 10**12, "é"), (2, 10**7, "")]
+    long = spark.range(1, 1_000_011).selectExpr("1L", "id", "string(id % 10)")
+    lines = frame(TABLE_SCHEMAS["csv_lines"], sparse).union(long)
+    uris = [(key, uri, at(0), 200) for key, uri in enumerate(["long", "sparse", "empty"], start=1)]
+    landing = Landing(folder)
+    landing.land(downloaded({9: ["old"]}))
+    landing.land(CsvFiles.of_downloads(lines, frame(TABLE_SCHEMAS["csv_downloads"], uris)))
+    assert len(list(tmp_path.rglob("*.csv"))) == 3
+    assert landing.path_of("sparse").read_text() == "n\n\né\n"
+    assert landing.path_of("long").read_text() == "1\n2\n3\n4\n5\n6\n7\n8\n9\n0\n" * 100_001
+    assert rows_of(landing.inventory()) == [
+        ("empty", 0, 0),
+        ("long", 1_000_010, 2_000_020),
+        ("sparse", 3, 6),
+    ]
 
 
 def test_downloads_that_are_no_whole_export():

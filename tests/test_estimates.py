@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadbay.operators import topic_content
+from loadbay.operators.csv_rows import CsvFiles
 from loadbay.operators.csv_types import infer_file_schemas_from_sample, is_sampled
 from loadbay.plans import csv_files, csv_files_sql, topics, topics_sql
 from tests.builders import downloaded, message, messages
@@ -54,9 +55,16 @@ def test_a_sample_finds_a_misfit_that_is_in_every_eighth_line():
     def lines(count):
         return ["n,pay", *(f"{n},{n if n % 8 else 'n/a'}" for n in range(1, count + 1))]
 
-    files = downloaded({1: lines(5), 2: lines(600), 3: lines(10_000)})
+    contents = {1: lines(5), 2: lines(600), 3: lines(10_000)}
+    files = downloaded(contents, CsvFiles.of_measured_downloads)
     schemas = infer_file_schemas_from_sample(files)
     pay = rows_of(schemas.where("column_name = 'pay'"), "line_count", "inferred_type")
     assert pay == [(5, "int"), (600, "string"), (10_000, "string")]
     reshuffled = replace(files, lines=files.lines.repartition(3))
     assert rows_of(infer_file_schemas_from_sample(reshuffled)) == rows_of(schemas)
+
+
+def test_repeated_headers_do_not_thin_out_a_short_files_sample():
+    files = downloaded({1: [*["n"] * 9000, *"1" * 150, "x"]}, CsvFiles.of_measured_downloads)
+    sampled = rows_of(infer_file_schemas_from_sample(files), "line_count", "value_count")
+    assert sampled == [(151, 151)]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from loadbay.operators import joins
 from loadbay.operators.offsets import first_positions, unseen
 from loadbay.operators.records import accepted, decode_messages
-from loadbay.plans import employees, inputs
+from loadbay.plans import csv_files, employees, inputs
+from loadbay.sinks.target import LoadKey
 from loadbay.storage import checkpoint_root, materialize
+from loadbay.streaming.redeliveries import once_per_message
 from tests.builders import message, messages, progress
 from tests.compare import rows_of
 
@@ -57,6 +59,21 @@ def test_lines_meet_their_headers_without_a_shuffle(spark, data_dir, plan_of, co
     assert "hashpartitioning" not in plan
 
 
+def test_sampled_inference_reads_the_lines_as_seldom_as_the_exact_one(spark, data_dir, plan_of):
+    for query in (csv_files.csv_schema_inference, csv_files.csv_sampled_schema_inference):
+        assert plan_of(query(spark, data_dir)).count("csv_lines.parquet") == 1
+
+
+def test_a_streams_payloads_are_read_and_shuffled_once(folder, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, batch = [], materialize(messages(map(message, range(9))))
+    handle = once_per_message(lambda new, _: plans.append(plan_of(new)), folder)
+    for number in "12":
+        handle(batch, LoadKey("stream", number))
+    assert plans[1].count("msg_value:binary") == 1
+    assert plans[1].partition("msg_value:binary")[0].count("Exchange") == 1
+
+
 def test_a_table_that_only_compresses_well_is_not_broadcast(spark, plan_of):
     wide = spark.range(1000).withColumn("text", F.lit("x" * 1000))
     table = joins.store_for_lookups(wide, max_bytes=500_000)

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from loadbay.jobs.staged_load import LineLoader, export_lines, file_report, load_staged
 from loadbay.schemas import CONTACT_FIELDS
+from loadbay.sources import staging
 from loadbay.sources.staging import StagingArea
 from loadbay.streaming.loads import drain_staging
 from loadbay.streaming.runner import StreamRunner
@@ -22,7 +23,9 @@ def loader(namespace) -> LineLoader:
     return LineLoader(namespace.target("contacts"), namespace.table("quarantine"), keep_origin=True)
 
 
-def test_files_are_loaded_once_and_then_archived(tmp_path, area, loader):
+@pytest.mark.parametrize("few_files", [0, 100])
+def test_files_are_loaded_once_and_then_archived(tmp_path, area, loader, monkeypatch, few_files):
+    monkeypatch.setattr(staging, "FEW_FILES", few_files)
     assert load_staged(area, loader) == 0
     write_lines(tmp_path / "staging/a.txt", " a ;;c;d;cut;off", "", "a;b;c")
     unfinished = tmp_path / "staging/_b.txt"
@@ -58,6 +61,13 @@ def test_exported_lines_load_back(area, loader, namespace):
     assert rows_of(rejects.read(), "name", "reason") == [("a;b", "delimiter_in_field")]
 
 
+@pytest.mark.parametrize("tasks", [1, 2, 7])
+def test_a_line_keeps_its_byte_order_mark_wherever_it_lands(area, tasks):
+    lines = sorted(zip(["\ufeff", "\ufeffa;;;", "\ufeffa;;;", "\ufeff\ufeffb"]))
+    area.add(frame("line_text string", lines).repartition(tasks))
+    assert rows_of(area.read(), "line_text") == lines
+
+
 def test_a_stream_leaves_the_files_of_a_failed_load(tmp_path, folder, area, loader, monkeypatch):
     runner = StreamRunner(folder / "state", interval=None)
     write_lines(tmp_path / "staging/a.txt", "first;;;", "short")

@@ -1,6 +1,7 @@
 """Win back contact records that the unescaped format broke.
 
-A record is only repaired where it can be read in just one way. The others stay in quarantine.
+A record is only repaired if each field then has the shape of its kind, and no part of the address
+could also be a field of its own. The others stay in quarantine.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,44 +11,83 @@ from loadbay.functions.text import computed_once, matches_fully
 from loadbay.operators.records import parse_lines
 from loadbay.schemas import CONTACT_FIELDS
 
-# The ways in which a contact goes wrong, each with a pattern whose groups are its four fields.
-# Where the address takes the surplus, a digit must mark the phone and an '@' the email.
-_MISHAPS = {
-    "trailing_delimiter": r"([^;]*+);([^;]*+);([^;]*+);([^;@]*+@[^;]*+);++",
-    "quoted_name": r'"([^"]*+)";([^;]*+);([^;]*+);([^;]*+)',
-    "delimiter_in_address": r'([^;"]*+);([^@]*);([^;@0-9]*+[0-9][^;@]*+);([^;@]*+@[^;]*+)',
-    "comma_delimited": r'([^,;"]*+),([^;@]*),([^,;@0-9]*+[0-9][^,;@]*+),([^,;@]*+@[^,;]*+)',
-}
+# What the whole of each field looks like. An address starts with a house number.
+NAME_SHAPE = r"[^0-9@]+"
+ADDRESS_SHAPE = r" *[0-9]+[A-Za-z]? +[^0-9 @][^@]*"
+PHONE_SHAPE = r" *\+?(?:[ ().-]*[0-9]){7,15} *(?:[xX] *[0-9]+ *)?"
+EMAIL_SHAPE = r" *[^ @]+@[^ @]+ *"
 
 
 def repair_messages(quarantined: DataFrame) -> DataFrame:
     """The malformed messages that can be read after all, with their fields and the ``repair``."""
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    first_reading = F.coalesce(*(_reading(text, *mishap) for mishap in _MISHAPS.items()))
-    read = quarantined.withColumn("reading", computed_once(first_reading))
-    return read.where("reading IS NOT NULL").select(*quarantined.columns, "reading.*")
-
-
-def _reading(text: Column, mishap: str, pattern: str) -> Column:
-    fields = [
-        F.regexp_extract(text, rf"\A{pattern}\z", group).alias(field)
-        for group, field in enumerate(CONTACT_FIELDS, start=1)
-    ]
-    return F.when(matches_fully(text, pattern), F.struct(*fields, F.lit(mishap).alias("repair")))
+    text = F.col("_text")
+    in_quotes = F.regexp_extract(text, r'\A"([^"]*)";', 1)
+    after_quotes = F.split(F.substr(text, F.length(in_quotes) + 4), ";")
+    splits = {
+        "trailing_delimiter": F.when(text.endswith(";"), F.split(F.rtrim(text, F.lit(";")), ";")),
+        "quoted_name": F.when(in_quotes != "", F.array_prepend(after_quotes, in_quotes)),
+        "delimiter_in_address": F.when(in_quotes == "", F.split(text, ";")),
+        "comma_delimited": F.when(~text.rlike('[;"]'), F.split(text, ",")),
+    }
+    ways = (
+        F.struct(parts.alias("parts"), F.lit(way).alias("repair")) for way, parts in splits.items()
+    )
+    readings = F.filter(F.array(*ways), lambda way: _is_contact(way["parts"]))
+    parts, repair = F.col("_readings")[0]["parts"], F.col("_readings")[0]["repair"]
+    middle = F.slice(parts, 2, F.size(parts) - 3)
+    address = F.when(repair == "comma_delimited", F.array_join(middle, ","))
+    fields = parts[0], address.otherwise(F.array_join(middle, ";")), *_last_two(parts)
+    return (
+        quarantined.withColumn("_text", F.try_validate_utf8(F.col("msg_value").cast("string")))
+        .withColumn("_readings", computed_once(readings))
+        .where(F.size("_readings") == 1)
+        .select(
+            *quarantined.columns,
+            *(value.alias(name) for value, name in zip(fields, CONTACT_FIELDS, strict=True)),
+            repair.alias("repair"),
+        )
+    )
 
 
 def rejoin_torn_lines(lines: DataFrame) -> DataFrame:
     """The records that a line break in the address tore in two, under their first ``line_no``.
 
-    Such a record leaves a line of two fields, and one of three right after it in the same file.
-    Only lines of those two kinds are shuffled, each under a key of its own.
+    Such a record leaves a line of two fields, and one of three right after it in the same file. The
+    second must not start with a name, or it could be another record that lacks a field. Only lines
+    of those two kinds are shuffled, each under a key of its own.
     """
     parsed = parse_lines(lines)
     heads = parsed.where("field_count = 2").selectExpr("file_id", "line_no", "line_text AS head")
-    tails = parsed.where("field_count = 3").selectExpr(
+    is_tail = (F.col("field_count") == 3) & ~matches_fully("name", NAME_SHAPE)
+    tails = parsed.where(is_tail).selectExpr(
         "file_id", "line_no - 1 AS line_no", "line_text AS tail"
     )
-    whole = heads.join(tails, ["file_id", "line_no"]).withColumn(
-        "line_text", F.concat_ws(" ", "head", "tail")
+    whole = (
+        heads.join(tails, ["file_id", "line_no"])
+        .where(_is_contact(F.split(F.concat_ws(";", "head", "tail"), ";")))
+        .withColumn("line_text", F.concat_ws(" ", "head", "tail"))
     )
     return parse_lines(whole).select("file_id", "line_no", *CONTACT_FIELDS)
+
+
+def _is_contact(parts: Column) -> Column:
+    """Whether the parts are a name, an address in one or more pieces, a phone and an email.
+
+    Either of the last two may be empty, but not both.
+    """
+    phone, email = _last_two(parts)
+    pieces = F.slice(parts, 3, F.greatest(F.size(parts) - 4, F.lit(0)))
+    field_of_its_own = rf"{ADDRESS_SHAPE}|{PHONE_SHAPE}|[^@]*@[\s\S]*| *"
+    return (
+        (F.size(parts) >= len(CONTACT_FIELDS))
+        & matches_fully(F.get(parts, 0), NAME_SHAPE)
+        & matches_fully(F.get(parts, 1), ADDRESS_SHAPE)
+        & matches_fully(phone, f"{PHONE_SHAPE}|")
+        & matches_fully(email, f"{EMAIL_SHAPE}|")
+        & (F.concat(phone, email) != "")
+        & ~F.exists(pieces, lambda piece: matches_fully(piece, field_of_its_own))
+    )
+
+
+def _last_two(parts: Column) -> tuple[Column, Column]:
+    return F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1))

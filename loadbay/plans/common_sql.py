@@ -1,5 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several queries share."""
 
+from loadbay.operators.repairs import ADDRESS_SHAPE, EMAIL_SHAPE, NAME_SHAPE, PHONE_SHAPE
 from loadbay.schemas import EMPLOYEE_COLUMNS
 
 FIELDS = "name, address, phone, email"
@@ -60,6 +61,16 @@ def prepared_contacts(table: str) -> str:
 )"""
 
 
+def is_contact(parts: str) -> str:
+    """Whether a list of texts is a name, an address in one or more pieces, a phone and an email."""
+    return f"""len({parts}) >= 4 AND regexp_full_match({parts}[1], '{NAME_SHAPE}')
+    AND regexp_full_match({parts}[2], '{ADDRESS_SHAPE}') AND {parts}[-2] || {parts}[-1] != ''
+    AND ({parts}[-2] = '' OR regexp_full_match({parts}[-2], '{PHONE_SHAPE}'))
+    AND ({parts}[-1] = '' OR regexp_full_match({parts}[-1], '{EMAIL_SHAPE}'))
+    AND len([piece FOR piece IN {parts}[3:-3] IF trim(piece, ' ') = '' OR contains(piece, '@')
+             OR regexp_full_match(piece, '{ADDRESS_SHAPE}|{PHONE_SHAPE}')]) = 0"""
+
+
 STAFF = """staff AS (
     SELECT * FROM emp_records WHERE employee_id IS NOT NULL
     QUALIFY row_number() OVER (

@@ -1,6 +1,6 @@
 """The results of the queries in ``contacts``, in DuckDB's SQL. Open keys are left out."""
 
-from loadbay.plans.common_sql import FIELDS, LOAD_TIME, prepared_contacts
+from loadbay.plans.common_sql import FIELDS, LOAD_TIME, MESSAGES, is_contact, prepared_contacts
 
 PUBLISHED_CONTACTS = f"""
 WITH {prepared_contacts("outbound_contacts")}
@@ -25,13 +25,56 @@ SELECT {LOAD_TIME}, fields[1], fields[2], fields[3], fields[4]
 FROM (SELECT string_split(line_text, ';') AS fields FROM staged_lines) WHERE len(fields) >= 4
 """
 
-REJOINED_RECORDS = """
+REJOINED_RECORDS = f"""
 SELECT file_id, line_no, head[1] AS name, head[2] || ' ' || tail[1] AS address,
        tail[2] AS phone, tail[3] AS email
 FROM (SELECT *, string_split(line_text, ';') AS head, lead(head) OVER in_file AS tail,
              lead(line_no) OVER in_file AS next_no
       FROM staged_lines WINDOW in_file AS (PARTITION BY file_id ORDER BY line_no))
 WHERE len(head) = 2 AND len(tail) = 3 AND next_no = line_no + 1
+    AND regexp_matches(tail[1], '[0-9]') AND {is_contact("(head || tail)")}
+"""
+
+_CONTENT = "[coalesce(field, '') FOR field IN [name, address, phone, email]] AS content"
+
+TRACED_CONTACTS = f"""
+WITH {MESSAGES},
+stored AS (
+    SELECT *, {_CONTENT},
+           row_number() OVER (PARTITION BY content ORDER BY date_created DESC, id DESC) AS place
+    FROM contact_records
+),
+sent AS (
+    SELECT *, {_CONTENT}, row_number() OVER (
+        PARTITION BY content ORDER BY msg_ts DESC, partition_id DESC, msg_offset DESC) AS place
+    FROM valid WHERE NOT is_unseen
+)
+SELECT date_created, stored.name, stored.address, stored.phone, stored.email,
+       topic, partition_id, msg_offset, IF(topic IS NULL, 'unpaired', 'paired') AS origin
+FROM stored LEFT JOIN sent USING (content, place)
+UNION ALL
+SELECT {LOAD_TIME}, {FIELDS}, topic, partition_id, msg_offset, 'restored'
+FROM sent ANTI JOIN stored USING (content, place)
+"""
+
+ERASED_ROWS = f"""
+WITH {MESSAGES},
+covered AS (
+    SELECT email_key, min(request.msg_ts) AS requested_at
+    FROM valid JOIN messages AS request USING (topic, partition_id, msg_key)
+    WHERE request.msg_value IS NULL AND msg_key != 'raw'::BLOB
+        AND valid.msg_offset < request.msg_offset AND contains(email_key, '@')
+    GROUP BY email_key
+),
+held AS (
+    SELECT 'contact_records' AS table_name, id AS row_id, 0 AS line_no, email FROM contact_records
+    UNION ALL
+    SELECT 'outbound_contacts', contact_id, 0, email FROM outbound_contacts
+    UNION ALL
+    SELECT 'staged_lines', file_id, line_no, string_split(line_text, ';')[4] FROM staged_lines
+)
+SELECT table_name, row_id, line_no, requested_at
+FROM held JOIN covered ON lower(trim(email, ' ')) = email_key
 """
 
 EXPORTED_LINES = f"""

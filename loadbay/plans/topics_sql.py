@@ -1,6 +1,6 @@
 """The results of the queries in ``topics``, in DuckDB's SQL."""
 
-from loadbay.plans.common_sql import FIELDS, LOAD_TIME, MESSAGES
+from loadbay.plans.common_sql import FIELDS, LOAD_TIME, MESSAGES, is_contact
 
 NEXT_BATCH = rf"""
 WITH {MESSAGES},
@@ -54,33 +54,41 @@ FROM decoded WHERE reason IS NOT NULL
 REPAIRED_RECORDS = f"""
 WITH {MESSAGES},
 broken AS (
-    SELECT partition_id, msg_offset, fields, array_to_string(fields, ';') AS text,
+    SELECT partition_id, msg_offset, array_to_string(fields, ';') AS text,
            instr(text[2:], '"') + 1 AS closing,
-           string_split(text[closing + 1:], ';') AS after_name,
-           CASE WHEN len(fields) = 1 THEN ',' ELSE ';' END AS delimiter,
-           string_split(text, delimiter) AS parts,
-           text[length(parts[1]) + 2:-length(parts[-2] || parts[-1]) - 3] AS middle
+           text LIKE '"%' AND closing > 2 AND text[closing + 1] = ';' AS is_quoted
     FROM decoded WHERE len(fields) != 4
 ),
-judged AS (
-    SELECT *,
-           CASE WHEN contains(fields[4], '@') AND array_to_string(fields[5:], '') = ''
-                THEN 'trailing_delimiter'
-                WHEN text LIKE '"%' AND closing > 1 AND len(after_name) = 4 AND after_name[1] = ''
-                THEN 'quoted_name'
-                WHEN len(parts) >= 4 AND NOT contains(parts[1], '"') AND contains(parts[-1], '@')
-                     AND regexp_matches(parts[-2], '[0-9]')
-                     AND NOT contains(middle || parts[-2], '@')
-                THEN CASE delimiter WHEN ';' THEN 'delimiter_in_address' ELSE 'comma_delimited' END
-           END AS repair,
-           CASE repair WHEN 'trailing_delimiter' THEN fields
-                       WHEN 'quoted_name' THEN [text[2:closing - 1]] || after_name[2:]
-                       ELSE [parts[1], middle, parts[-2], parts[-1]] END AS mended
-    FROM broken
+readings AS (
+    SELECT *, 'trailing_delimiter' AS repair, string_split(rtrim(text, ';'), ';') AS parts
+    FROM broken WHERE text LIKE '%;'
+    UNION ALL
+    SELECT *, 'quoted_name', [text[2:closing - 1]] || string_split(text[closing + 2:], ';')
+    FROM broken WHERE is_quoted
+    UNION ALL
+    SELECT *, 'delimiter_in_address', string_split(text, ';') FROM broken WHERE NOT is_quoted
+    UNION ALL
+    SELECT *, 'comma_delimited', string_split(text, ',')
+    FROM broken WHERE NOT regexp_matches(text, '[;"]')
 )
-SELECT partition_id, msg_offset, repair,
-       mended[1] AS name, mended[2] AS address, mended[3] AS phone, mended[4] AS email
-FROM judged WHERE repair IS NOT NULL
+SELECT partition_id, msg_offset, repair, parts[1] AS name,
+       replace(array_to_string(parts[2:-3], ';'), ';', IF(repair = 'comma_delimited', ',', ';'))
+           AS address,
+       parts[-2] AS phone, parts[-1] AS email
+FROM readings WHERE {is_contact("parts")}
+QUALIFY count(*) OVER (PARTITION BY partition_id, msg_offset) = 1
+"""
+
+GROUP_TABLES = f"""
+WITH {MESSAGES},
+rewound AS (
+    SELECT topic, partition_id, min(last_offset) AS lowest FROM consumer_progress GROUP BY ALL
+)
+SELECT 'kafka_connection' AS group_name, partition_id, msg_offset, IF(is_unseen, 1, 2) AS run_no,
+       {FIELDS}
+FROM valid LEFT JOIN rewound USING (topic, partition_id) WHERE msg_offset > coalesce(lowest, -1)
+UNION ALL
+SELECT 'audit', partition_id, msg_offset, 1, {FIELDS} FROM valid WHERE msg_offset > 19
 """
 
 LENIENT_RECORDS = f"""

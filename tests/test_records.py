@@ -16,7 +16,7 @@ from loadbay.operators.records import (
 from loadbay.operators.repairs import rejoin_torn_lines, repair_messages
 from loadbay.schemas import CONTACT_FIELDS
 from loadbay.sources.datasets import TABLE_SCHEMAS
-from tests.builders import CONTACT_SCHEMA, frame
+from tests.builders import CONTACT_SCHEMA, REPAIRABLE, frame
 from tests.compare import rows_of
 
 few_examples = settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -90,19 +90,41 @@ def test_a_required_record_fails_the_job_even_if_no_column_is_read():
 
 
 def test_only_unambiguous_messages_are_repaired():
+    phone, email = "555-010-0200", "a@example.com"
     repairable = {
-        b"a;b;1;d@e;;": ("trailing_delimiter", "a", "b", "1", "d@e"),
-        b'"a;jr";b;1;d@e': ("quoted_name", "a;jr", "b", "1", "d@e"),
-        b"a;b; c;1;d@e": ("delimiter_in_address", "a", "b; c", "1", "d@e"),
-        b"a,b, c,1,d@e": ("comma_delimited", "a", "b, c", "1", "d@e"),
+        f"Ann;1 Way;{phone};{email};;": ("trailing_delimiter", "Ann", "1 Way", phone, email),
+        f'"Ann;jr";1 Way;{phone};': ("quoted_name", "Ann;jr", "1 Way", phone, ""),
+        f"Ann;1 Way; O;{phone};{email}": ("delimiter_in_address", "Ann", "1 Way; O", phone, email),
+        f"Ann,1 Way, Ost,{phone},{email}": ("comma_delimited", "Ann", "1 Way, Ost", phone, email),
     }
-    hopeless = [b"a;b;1;d@e;f", b"a;b;c;d;e", b"a;b;1", b"a,1,d@e", b"\xff;b;1;d@e;", b"", None]
-    repaired = repair_messages(frame("msg_value binary", zip([*repairable, *hopeless])))
+    hopeless = [
+        f"Lee; Ann;1 Way;{phone};{email}",
+        f"Lee; Ann;1 Way;{email};",
+        f"Ann Lee, Jr.,1 Way,{phone},{email}",
+        f"Ann;1 Way;555-010-0300;{phone};{email}",
+        f"Ann;3 Sisters Inc;1 Way;{phone};{email}",
+        f"Ann;1 Way;{phone};{email};extra",
+        f"Ann;1 Way;{phone};{email};{email}",
+        f"Ann;1 Way;{phone}",
+        f"Ann,{phone},{email}",
+        "a;b;c;d;e",
+        "",
+    ]
+    values = [*(text.encode() for text in [*repairable, *hopeless]), b"\xff" + REPAIRABLE, None]
+    repaired = repair_messages(frame("msg_value binary", zip(values)))
     assert rows_of(repaired, "repair", *CONTACT_FIELDS) == sorted(repairable.values())
 
 
 def test_torn_lines_are_rejoined_only_with_their_next_line():
-    head, tail = "Ann;1 Way", "Town;555;a@b"
+    head, tail = "Ann;1 Way", "Ost, XY 01234;555-010-0200;a@b"
     lines = [(1, 1, head), (1, 2, tail), (1, 3, tail), (1, 4, head), (1, 6, tail), (2, 5, tail)]
     rejoined = rejoin_torn_lines(frame(TABLE_SCHEMAS["staged_lines"], lines))
-    assert rows_of(rejoined) == [(1, 1, "Ann", "1 Way Town", "555", "a@b")]
+    assert rows_of(rejoined) == [(1, 1, "Ann", "1 Way Ost, XY 01234", "555-010-0200", "a@b")]
+
+
+@pytest.mark.parametrize(
+    "other", ["Bo Yu;9 Road;555-010-0300", "Bo Yu;555-010-0300;b@c", "9 Road;555-010-0300;b@c"]
+)
+def test_the_remains_of_two_records_are_not_joined(other):
+    lines = frame(TABLE_SCHEMAS["staged_lines"], [(1, 1, "Ann Lee;1 Way"), (1, 2, other)])
+    assert rows_of(rejoin_torn_lines(lines)) == []

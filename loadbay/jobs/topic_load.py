@@ -1,5 +1,6 @@
 """Load a topic into a table in separate runs, as a scheduler would start them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Literal
@@ -8,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadbay.jobs.progress import ProgressTable
 from loadbay.operators.conform import ColumnError, align_columns
 from loadbay.operators.offsets import (
     DEFAULT_BATCH_SIZE,
     batch_ranges,
     before_rejects,
+    end_offsets,
     first_rejects,
-    saved_offsets,
+    progress_at,
     time_ranges,
 )
 from loadbay.operators.records import (
@@ -34,7 +37,8 @@ from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey, Target
 from loadbay.sources.staging import StagingArea
 from loadbay.sources.topics import Topic
-from loadbay.storage import SharedPath, unique_name
+from loadbay.storage import SharedPath, temporary_results, unique_name
+from loadbay.streaming.runner import StreamRunner
 
 OnError = Literal["quarantine", "stop", "fail"]
 
@@ -47,12 +51,14 @@ class MessageLoader:
     """Loads the valid ones of some distinct messages, and quarantines the others.
 
     A row has its message's partition and offset, any ``kept`` message columns, and the fields.
+    With ``skips_stored``, messages are left out whose position a table holds already.
     """
 
     target: Target
     quarantine: FolderTable
     record_format: RecordFormat = CONTACT_FORMAT
     kept: tuple[str, ...] = ()
+    skips_stored: bool = False
 
     def provision(self) -> None:
         """Create both tables if they are missing, so that they exist before any message does."""
@@ -63,7 +69,7 @@ class MessageLoader:
 
     def __call__(self, messages: DataFrame, load_key: LoadKey | None = None) -> int:
         decoded = decode_messages(messages, self.record_format)
-        self.quarantine.append(quarantine_rows(decoded), load_key)
+        self.set_aside(quarantine_rows(decoded), load_key)
         return self.store(self.records(accepted(decoded)), load_key)
 
     def records(self, decoded: DataFrame) -> DataFrame:
@@ -74,8 +80,14 @@ class MessageLoader:
         """Load ``records``. A table that was made without columns for their origin gets none."""
         schema = self.target.schema or records.schema
         lacking = [name for name in ORIGIN if name not in schema.names]
+        if self.skips_stored and not lacking:
+            records = _not_stored(records, self.target)
         return self.target.load(records.drop(*lacking), load_key)
 
+    def set_aside(self, rejects: DataFrame, load_key: LoadKey | None = None) -> None:
+        new = _not_stored(rejects, self.quarantine) if self.skips_stored else rejects
+        self.quarantine.append(new, load_key)
+
 
 class ScheduledConsumer:
     """Takes the next batch of a topic with each run, skipping and repeating nothing.
@@ -87,6 +99,8 @@ class ScheduledConsumer:
     ``on_error`` decides about a malformed message: 'quarantine' sets it aside and goes on, 'stop'
     ends its partition before it and lists it in ``blocked``, and 'fail' fails the run. With a
     ``staging`` area, records pass through text files, where a line break is an error too.
+
+    Between runs, ``streaming.loads.follow_topic`` can carry on from the same progress.
     """
 
     def __init__(
@@ -104,47 +118,71 @@ class ScheduledConsumer:
         self.state = state
         self.batches = FolderTable(state / "batches")
         self.blocked = FolderTable(state / "blocked")
-        self.progress = progress_table(state)
+        self.progress = ProgressTable(state)
         self.progress.provision(StructType.fromDDL(PROGRESS_SCHEMA))
         self.loader.provision()
 
     def start_from(self, progress: DataFrame) -> None:
         """Set where a new consumer starts. One that has progress of its own keeps that."""
-        if self.progress.state().load_count == 0:
-            self.progress.replace(saved_offsets(progress))
+        self.progress.start_from(progress.where(F.col("topic") == self.topic.name))
+
+    def seek(self, markers: int | Mapping[int, int] | DataFrame) -> None:
+        """Go on after these offsets: one for all partitions there are, or one for each of some.
+
+        They may be lower than the stored ones. What the tables hold already is not stored again.
+        """
+        self.finish_open_batch()
+        self._require_resting_stream()
+        if isinstance(markers, int):
+            markers = self.topic.ends().withColumn("last_offset", F.lit(markers).cast("bigint"))
+        elif isinstance(markers, Mapping):
+            markers = progress_at(self.state.spark, self.topic.name, markers)
+        self.progress.seek(markers.where(F.col("topic") == self.topic.name))
+
+    @property
+    def stream_state(self) -> SharedPath:
+        """Where the consumer's stream has its checkpoint. After a ``seek`` it starts a new one."""
+        return self.state / f"stream-{self.progress.last_seek() or 'first'}"
+
+    def take_from_stream(self, messages: DataFrame, load_key: LoadKey) -> None:
+        """Store the distinct messages of a stream's batch, and move the progress past them."""
+        self._current_loader()(messages, load_key)
+        self.progress.advance(end_offsets(messages), load_key, by_stream=True)
 
     def run(self, cap: int | None = DEFAULT_BATCH_SIZE) -> int:
         """Load up to ``cap`` messages of each partition, or all, and return the rows added."""
-        loaded = self._finish_open_batch()
-        self.open_batch(cap)
-        return loaded + self._finish_open_batch()
+        with temporary_results():
+            loaded = self.finish_open_batch()
+            self.open_batch(cap)
+            return loaded + self.finish_open_batch()
 
     def open_batch(self, cap: int | None) -> None:
         """Write down the next batch. If there is nothing to take, there is no batch."""
         if self._open_batch_key() is not None:
             raise RuntimeError("the previous batch is not finished")
+        self._require_resting_stream()
         waiting = self.topic.read(self.progress.read())
         if self.on_error == "stop":
             self.blocked.replace(first_rejects(self._decode(waiting)))
             waiting = before_rejects(waiting, self.blocked.read())
-        self.batches.consolidate("last_offset")
+        self.batches.consolidate(lambda ranges: ranges.orderBy("last_offset"))
         self.batches.append(batch_ranges(waiting, cap), LoadKey(str(self.state), unique_name()))
 
     def store_batch(self) -> int:
         """Store the open batch. Doing so again changes nothing."""
-        key = self._open_batch_key()
-        if key is None or self.loader.target.has_load(key):
+        key, loader = self._open_batch_key(), self._current_loader()
+        if key is None or loader.target.has_load(key):
             return 0
         decoded = self._decode(self.topic.read_ranges(self.batches.read_newest_load()))
         if self.on_error == "quarantine":
-            self.loader.quarantine.append(quarantine_rows(decoded).distinct(), key)
+            loader.set_aside(quarantine_rows(decoded).distinct(), key)
             valid = accepted(decoded)
         else:
             valid = require_accepted(decoded, *POSITION)
-        records = self.loader.records(valid).distinct()
+        records = loader.records(valid).distinct()
         if self.staging is not None:
             records = self._through_staging(records, key.batch)
-        return self.loader.store(records, key)
+        return loader.store(records, key)
 
     def close_batch(self) -> None:
         """Clear the open batch's staged lines and move the progress past it."""
@@ -153,14 +191,20 @@ class ScheduledConsumer:
             return
         if self.staging is not None:
             self.staging.clear(key.batch)
-        reached = self.batches.read_newest_load().drop("first_offset")
-        self.progress.replace(saved_offsets(self.progress.read().unionByName(reached)), key)
+        self.progress.advance(self.batches.read_newest_load(), key)
 
-    def _finish_open_batch(self) -> int:
+    def finish_open_batch(self) -> int:
         loaded = self.store_batch()
         self.close_batch()
         return loaded
 
+    def _current_loader(self) -> MessageLoader:
+        return replace(self.loader, skips_stored=True) if self.progress.last_seek() else self.loader
+
+    def _require_resting_stream(self) -> None:
+        if StreamRunner(self.stream_state).has_open_batch():
+            raise BlockingIOError("the consumer's stream is in a batch; let it finish that first")
+
     def _open_batch_key(self) -> LoadKey | None:
         keys = self.batches.state().load_keys
         return keys[-1] if keys and not self.progress.has_load(keys[-1]) else None
@@ -179,11 +223,6 @@ class ScheduledConsumer:
         return align_columns(staged.select(*records.columns), records.schema)
 
 
-def progress_table(state: SharedPath) -> FolderTable:
-    """The markers of the ``ScheduledConsumer`` that has this state folder."""
-    return FolderTable(state / "progress")
-
-
 def replay_time_range(topic: Topic, loader: MessageLoader, start: datetime, end: datetime) -> int:
     """Load the stretch of a topic between two times, whatever any consumer has seen.
 
@@ -213,4 +252,6 @@ def _not_stored(rows: DataFrame, table: Target | FolderTable) -> DataFrame:
         return rows
     if not set(ORIGIN) <= set(schema.names):
         raise ColumnError(f"only a table with the columns {ORIGIN} can tell which messages it has")
-    return rows.join(table.read(), list(ORIGIN), "left_anti")
+    lowest = rows.agg(F.min("msg_offset")).first()[0]
+    stored = table.read().where(F.col("msg_offset") >= lowest)
+    return rows.join(stored, list(ORIGIN), "left_anti")

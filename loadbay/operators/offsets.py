@@ -4,18 +4,20 @@ Messages may be delivered more than once, offsets may have gaps, and one partiti
 a topic. Progress is kept per topic and partition, and only its highest marker counts.
 """
 
+import json
 from collections import Counter
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.operators.joins import broadcast_if_small, fetch_if_small, lookup
 from loadbay.operators.ordering import count_before, serial_order, with_running
 from loadbay.operators.records import rejected
-from loadbay.schemas import PARTITION, POSITION
+from loadbay.schemas import PARTITION, POSITION, PROGRESS_SCHEMA
 
 # How many messages a scheduled run takes from each partition, and how often there is one.
 DEFAULT_BATCH_SIZE = 20
@@ -29,6 +31,13 @@ HIGHEST_OFFSET = 2**63 - 1
 _MAX_PUSHED_RANK = 1000
 
 
+def progress_at(spark: SparkSession, topic: str, last_offsets: Mapping[int, int]) -> DataFrame:
+    """The progress of a consumer that has read each of these partitions up to the given offset."""
+    rows = [dict(topic=topic, partition_id=n, last_offset=last) for n, last in last_offsets.items()]
+    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{PROGRESS_SCHEMA}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def saved_offsets(progress: DataFrame) -> DataFrame:
     """One marker per partition. A later but lower one never moves a consumer backwards."""
     return progress.groupBy(*PARTITION).agg(F.max("last_offset").alias("last_offset"))

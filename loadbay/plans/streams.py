@@ -2,10 +2,12 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import utf8_length
 from loadbay.jobs.publish import Publisher
+from loadbay.operators.joins import stacked
 from loadbay.operators.offsets import mark_arrivals
 from loadbay.plans.inputs import (
     PACKED_COLUMNS,
@@ -20,22 +22,61 @@ from loadbay.schemas import CONTACT_FIELDS, CONTACT_TOPIC, GENERATED_COLUMNS
 from loadbay.sources.datasets import read_table
 from loadbay.sources.landing import pack_downloads
 from loadbay.sources.playback import DEFAULT_LOTS, Playback
-from loadbay.sources.topics import FolderTopic, stream_after
+from loadbay.sources.topics import FolderTopic
+from loadbay.storage import materialize
 from loadbay.streaming import contacts, loads, monitors
 
 CONSUMER_START = datetime(2024, 3, 18, tzinfo=UTC)
+HANDOVERS = (datetime(2024, 3, 18, tzinfo=UTC), datetime(2024, 3, 25, tzinfo=UTC))
 
 
 def contact_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact table that a stream fills from the saved progress on, across a restart."""
     work = Workspace.new(spark, "topic-load")
     playback, topic = replayed_topic(data_dir, work.folder)
-    progress, runner = read_table(spark, data_dir, "consumer_progress"), work.runner()
-    loader = work.contact_loader()
+    work.consumer(topic).start_from(read_table(spark, data_dir, "consumer_progress"))
     for _ in playback.in_two_deliveries():
-        messages = stream_after(topic.stream(), progress, runner.state)
-        loads.load_messages(messages, loader, runner).awaitTermination()
-    return loader.target.read().select("partition_id", "msg_offset", "id", *CONTACT_FIELDS)
+        consumer = work.consumer(topic)
+        loads.follow_topic(consumer, interval=None).awaitTermination()
+    return consumer.loader.target.read().select("partition_id", "msg_offset", "id", *CONTACT_FIELDS)
+
+
+def contact_growing_topic_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run, a stream and a run each take of a topic that grows and gains partitions."""
+    work = Workspace.new(spark, "handover")
+    messages = contact_topic(spark, data_dir).read().withColumn("lot", F.col("partition_id") % 3)
+    for lot, start in enumerate(HANDOVERS, start=1):
+        later = F.greatest("lot", F.when(F.col("is_arrival"), lot))
+        messages = mark_arrivals(messages, start).withColumn("lot", later).drop("is_arrival")
+    playback = Playback.of_lots(messages, work.folder / "messages")
+    consumer, phases = work.consumer(topic_of(playback)), []
+    consumer.start_from(read_table(spark, data_dir, "consumer_progress"))
+    size = utf8_length(CONTACT_FIELDS).alias("bytes")
+    for phase in (1, 2, 3):
+        playback.deliver(below=phase)
+        if phase != 2:
+            consumer.run(cap=None)
+        if phase != 1:
+            loads.follow_topic(consumer, interval=None).awaitTermination()
+        # These reads keep to the loads that are there now. The progress will soon be replaced.
+        stored = stacked(
+            consumer.loader.target.read().select("partition_id", size),
+            consumer.loader.quarantine.read().select("partition_id", "reason"),
+            materialize(consumer.progress.read().select("partition_id", "last_offset")),
+        )
+        phases.append(stored.withColumn("phase_no", F.lit(phase)))
+    totals = {
+        "loaded_rows": F.count("bytes"),
+        "quarantined_rows": F.count("reason"),
+        "loaded_bytes": F.zeroifnull(F.sum("bytes")),
+    }
+    in_turn = Window.partitionBy("partition_id").orderBy("phase_no")
+    added = (
+        (total - F.lag(total, 1, 0).over(in_turn)).alias(name) for name, total in totals.items()
+    )
+    by_phase = stacked(*phases).groupBy("phase_no", "partition_id")
+    report = by_phase.agg(*added, F.max("last_offset").alias("last_offset"))
+    return report.where("loaded_rows + quarantined_rows > 0")
 
 
 def stream_start_latest(
@@ -85,7 +126,7 @@ def stream_contact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.namespace.table("latest_contacts")
     for _ in playback.in_two_deliveries():
         contacts.upsert_contacts(topic.stream(), table, work.runner()).awaitTermination()
-    return contacts.latest_contacts_table(table).read().drop("partition_id", "msg_offset")
+    return table.read().drop("partition_id", "msg_offset")
 
 
 def stream_contact_employee_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +146,7 @@ def stream_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.namespace.table("ingest_metrics")
     for _ in playback.in_two_deliveries():
         monitors.track_metrics(topic.stream(), table, work.runner()).awaitTermination()
-    return monitors.metrics_table(table).read()
+    return table.read()
 
 
 def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +156,7 @@ def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     playback.deliver()
     table = work.namespace.table("producer_sessions")
     monitors.track_sessions(topic.stream(), table, work.runner()).awaitTermination()
-    sessions = monitors.sessions_table(table).read()
-    return sessions.selectExpr(
+    return table.read().selectExpr(
         "hex(msg_key) AS key_hex", "first_ts", "last_ts", "event_count AS message_count"
     )
 
@@ -132,7 +172,7 @@ def stream_publish_delivery_check(spark: SparkSession, data_dir: str) -> DataFra
     table = work.namespace.table("deliveries")
     streams = queue.stream(queued.schema), topic.stream()
     monitors.check_deliveries(*streams, table, work.runner()).awaitTermination()
-    return monitors.deliveries_table(table).read()
+    return table.read()
 
 
 def stream_csv_autoload(spark: SparkSession, data_dir: str) -> DataFrame:

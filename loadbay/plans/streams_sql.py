@@ -1,13 +1,6 @@
 """The final results of the queries in ``streams``, in DuckDB's SQL. Open keys are left out."""
 
-from loadbay.plans.common_sql import (
-    FIELDS,
-    FILES,
-    MESSAGES,
-    STAFF,
-    prepared_contacts,
-    typed_fields,
-)
+from loadbay.plans.common_sql import FIELDS, FILES, MESSAGES, STAFF, prepared_contacts, typed_fields
 from loadbay.schemas import EMPLOYEE_COLUMNS
 
 UNSEEN_CONTACTS = f"""
@@ -92,3 +85,20 @@ FROM (SELECT download_id, {typed_fields(EMPLOYEE_COLUMNS)}
       FROM data_lines JOIN fetched USING (download_id) WHERE is_standard)
 GROUP BY download_id
 """
+
+PHASE_TOTALS = f"""
+WITH {MESSAGES},
+phased AS (
+    SELECT *, max(msg_ts) OVER (PARTITION BY partition_id ORDER BY msg_offset) AS clock,
+           greatest(1 + partition_id % 3,
+                    CASE WHEN clock >= TIMESTAMPTZ '2024-03-25 00:00:00+00' THEN 3
+                         WHEN clock >= TIMESTAMPTZ '2024-03-18 00:00:00+00' THEN 2
+                         ELSE 1 END)::INTEGER AS phase_no
+    FROM decoded
+)
+SELECT phase_no, partition_id, count(*) - count(reason) AS loaded_rows,
+       count(reason) AS quarantined_rows,
+       sum(IF(reason IS NULL, strlen(concat({FIELDS})), 0))::BIGINT AS loaded_bytes,
+       max(msg_offset) AS last_offset
+FROM phased WHERE is_unseen GROUP BY ALL
+"""

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.contacts import email_key
 from loadbay.functions.text import utf8_length
 from loadbay.jobs.archive import archive_messages, read_archive
-from loadbay.jobs.topic_load import (
-    ORIGIN,
-    OnError,
-    ScheduledConsumer,
-    load_repaired,
-    replay_time_range,
-)
+from loadbay.jobs.topic_load import ORIGIN, ScheduledConsumer, load_repaired, replay_time_range
 from loadbay.models.volume import hourly_volumes, volume_anomalies
 from loadbay.operators import offsets, topic_audit, topic_content
 from loadbay.operators.joins import stacked
@@ -22,7 +16,7 @@ from loadbay.operators.offsets import DEFAULT_BATCH_SIZE, NOTHING_READ
 from loadbay.operators.records import accepted, decode_messages, quarantine_rows
 from loadbay.plans.inputs import contact_topic
 from loadbay.plans.workspace import LOAD_TIME, Workspace
-from loadbay.schemas import CONTACT_FIELDS, GENERATED_COLUMNS
+from loadbay.schemas import CONTACT_FIELDS, GENERATED_COLUMNS, PARTITION
 from loadbay.sinks.merging import MergingTable
 from loadbay.sources.datasets import read_table
 from loadbay.sources.staging import StagingArea
@@ -39,17 +33,10 @@ def _progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "consumer_progress")
 
 
-def _consumer(
-    work: Workspace,
-    data_dir: str,
-    on_error: OnError = "quarantine",
-    staging: StagingArea | None = None,
-) -> ScheduledConsumer:
-    """The workspace's consumer of the contact topic, which knows only what is stored there."""
-    spark = work.folder.spark
-    topic, state = contact_topic(spark, data_dir), work.folder / "consumer"
-    consumer = ScheduledConsumer(topic, work.contact_loader(), state, on_error, staging)
-    consumer.start_from(_progress(spark, data_dir).where(F.col("topic") == topic.name))
+def _consumer(work: Workspace, data_dir: str, **settings) -> ScheduledConsumer:
+    """The workspace's consumer of the contact topic, which starts from the recorded progress."""
+    consumer = work.consumer(contact_topic(work.folder.spark, data_dir), **settings)
+    consumer.start_from(_progress(work.folder.spark, data_dir))
     return consumer
 
 
@@ -93,6 +80,29 @@ def contact_load_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def contact_consumer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of two consumer groups after two runs, between which one of them is rewound."""
+    work = Workspace.new(spark, "consumer-groups")
+    groups = {
+        "kafka_connection": _consumer(work, data_dir, group="kafka_connection"),
+        "audit": work.consumer(contact_topic(spark, data_dir), "audit"),
+    }
+    groups["audit"].seek(19)
+    for consumer in groups.values():
+        consumer.run(cap=None)
+    last_ids = {name: consumer.loader.target.state().last_id for name, consumer in groups.items()}
+    saves = _progress(spark, data_dir).groupBy(*PARTITION)
+    groups["kafka_connection"].seek(saves.agg(F.min("last_offset").alias("last_offset")))
+    tables = []
+    for name, consumer in groups.items():
+        consumer.run(cap=None)
+        run_no = F.when(F.col("id") <= last_ids[name], 1).otherwise(2).alias("run_no")
+        rows = consumer.loader.target.read()
+        group_name = F.lit(name).alias("group_name")
+        tables.append(rows.select(group_name, *ORIGIN, run_no, *CONTACT_FIELDS))
+    return stacked(*tables)
+
+
 def topic_load_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a strict load gets in each partition, and the malformed message that stops it."""
     consumer = _consumer(Workspace.new(spark, "fail-fast"), data_dir, on_error="stop")
@@ -224,11 +234,11 @@ def topic_message_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def topic_distinct_contacts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct emails of each day and of all days so far, from stored sketches."""
     table = Workspace.new(spark, "distinct-contacts").namespace.table("contact_sketches")
-    sketches = MergingTable(table, topic_content.combine_sketches)
+    sketches = MergingTable(table, topic_content.combine_sketches, "msg_date")
     valid = accepted(decode_messages(contact_topic(spark, data_dir).read()))
     senders = valid.withColumn("contact", email_key("email"))
     sketches.merge(topic_content.daily_sketches(senders, "contact"))
-    estimates = topic_content.distinct_estimates(sketches.read()).drop("topic")
+    estimates = topic_content.distinct_estimates(table.read()).drop("topic")
     return estimates.withColumnsRenamed(
         {"day_items": "day_contacts", "items_to_date": "contacts_to_date"}
     )

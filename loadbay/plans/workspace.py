@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from loadbay.jobs.topic_load import MessageLoader
+from loadbay.jobs.topic_load import MessageLoader, ScheduledConsumer
 from loadbay.schemas import CONTACT_TABLE
 from loadbay.sinks.catalog import DEFAULT_NAMESPACE, CatalogTarget, Namespace
 from loadbay.sinks.database import DatabaseTarget
 from loadbay.sinks.jdbc import Database
 from loadbay.sources.datasets import read_table
+from loadbay.sources.topics import Topic
 from loadbay.storage import SharedPath, new_run_folder, unique_name
 from loadbay.streaming.runner import StreamRunner
 
@@ -50,8 +51,13 @@ class Workspace:
     def contact_loader(
         self, table_name: str = CONTACT_TABLE, kept: tuple[str, ...] = ()
     ) -> MessageLoader:
-        target, quarantine = self.namespace.target(table_name), self.namespace.table("quarantine")
-        return MessageLoader(target, quarantine, kept=kept)
+        quarantine = self.namespace.table(f"{table_name}_quarantine")
+        return MessageLoader(self.namespace.target(table_name), quarantine, kept=kept)
+
+    def consumer(self, topic: Topic, group: str = CONTACT_TABLE, **settings) -> ScheduledConsumer:
+        """A consumer with tables and progress under its ``group``. It knows only what is stored."""
+        state = self.folder / f"consumers/{group}"
+        return ScheduledConsumer(topic, self.contact_loader(group), state, **settings)
 
     def runner(self, name: str = "stream") -> StreamRunner:
         """Runs a stream until its input is used up. The same name resumes the same stream."""

@@ -5,7 +5,10 @@ To publish, both take rows of ``partition_id``, ``msg_key``, ``msg_value`` and a
 """
 
 import json
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from contextlib import closing
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from loadbay.operators.offsets import (
     HIGHEST_OFFSET,
     NOTHING_READ,
     end_offsets,
+    progress_at,
     saved_offsets,
     unseen,
     within_ranges,
@@ -42,6 +46,8 @@ _FROM_KAFKA = (
 )
 _TO_KAFKA = ("int(partition_id) AS partition", "msg_key AS key", "msg_value AS value")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -65,15 +71,24 @@ class FolderTopic:
         """The deliveries from ``first_offset`` to ``last_offset`` of each listed partition."""
         return within_ranges(self.read(), ranges)
 
-    def stream(self) -> DataFrame:
-        """All deliveries, as their files arrive."""
+    def ends(self) -> DataFrame:
+        """Each partition that the topic has now, with its ``last_offset``."""
+        return end_offsets(self.read())
+
+    def stream(self, progress: DataFrame | None = None) -> DataFrame:
+        """All deliveries, or those that come after ``progress``, as their files arrive."""
         self.folder.make_folder()
         reader = self.folder.spark.readStream.options(**watch_options(self.batch_limit))
-        return self._own(reader.schema(MESSAGE_SCHEMA).parquet(str(self.folder)))
+        messages = self._own(reader.schema(MESSAGE_SCHEMA).parquet(str(self.folder)))
+        return messages if progress is None else unseen(messages, progress)
 
     def stream_from_end(self, state: SharedPath) -> DataFrame:
         """Only the messages that arrive after the first call with this ``state`` folder."""
-        return stream_after(self.stream(), end_offsets(self.read()), state)
+        start = FolderTable(state / "start_position")
+        if start.schema is None:
+            self.folder.make_folder()
+            start.replace(self.ends())
+        return self.stream(start.read())
 
     def publish(self, messages: DataFrame, load_key: LoadKey | None = None) -> None:
         """Append all messages or none. Each partition's offsets continue without a gap."""
@@ -113,6 +128,7 @@ class KafkaTopic:
 
     A stream takes at most ``batch_limit`` messages at a time. Kafka keeps the order of one sender
     only, so one task serves each partition, unless messages may be published in ``any_order``.
+    Only publishing needs the number of ``partitions``. ``options`` go to the connector as they are.
     """
 
     spark: SparkSession
@@ -121,11 +137,11 @@ class KafkaTopic:
     partitions: int = 1
     batch_limit: int | None = None
     any_order: bool = False
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, progress: DataFrame | None = None) -> DataFrame:
         """All retained messages, or those that come after ``progress``."""
-        start = "earliest" if progress is None else self.starting_offsets(progress)
-        return self._load(self.spark.read, start)
+        return self._load_after(self.spark.read, progress)
 
     def read_ranges(self, ranges: DataFrame) -> DataFrame:
         """The messages from ``first_offset`` to ``last_offset`` of each listed partition."""
@@ -143,9 +159,14 @@ class KafkaTopic:
         messages = self._load(self.spark.read, json.dumps({self.name: starts}), listed)
         return within_ranges(messages, ranges)
 
-    def stream(self) -> DataFrame:
-        """All retained messages and then the new ones."""
-        return self._load(self._stream_reader(), "earliest")
+    def ends(self) -> DataFrame:
+        """Each partition that the topic has now, with its ``last_offset``."""
+        last = {number: held.stop - 1 for number, held in self.retained_offsets().items()}
+        return progress_at(self.spark, self.name, last)
+
+    def stream(self, progress: DataFrame | None = None) -> DataFrame:
+        """All retained messages, or those that come after ``progress``, and then the new ones."""
+        return self._load_after(self._stream_reader(), progress)
 
     def stream_from_end(self, state: SharedPath) -> DataFrame:
         """Only new messages. The query's checkpoint keeps the start, so ``state`` stays empty."""
@@ -160,18 +181,50 @@ class KafkaTopic:
         (
             messages.selectExpr(*_TO_KAFKA)
             .write.format("kafka")
-            .options(topic=self.name, **{"kafka.bootstrap.servers": self.servers})
+            .options(topic=self.name, **self._connection)
             .mode("append")
             .save()
         )
 
+    def retained_offsets(self) -> dict[int, range]:
+        """Ask the cluster for the topic's partitions, and the offsets that each still holds."""
+        with closing(self._client()) as client:
+            partition = getattr(self.spark._jvm, "org.apache.kafka.common.TopicPartition")
+            found = [partition(self.name, it.partition()) for it in client.partitionsFor(self.name)]
+            firsts, ends = client.beginningOffsets(found), client.endOffsets(found)
+            return {it.partition(): range(firsts.get(it), ends.get(it)) for it in found}
+
     def starting_offsets(self, progress: DataFrame) -> str:
-        """The connector's ``startingOffsets`` after ``progress``. It must name every partition."""
-        saved = self._by_partition(saved_offsets(progress), "last_offset")
-        starts = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
-        starts |= {number: last + 1 for number, last in saved.items() if last != NOTHING_READ}
+        """The connector's ``startingOffsets``: for every partition, one that it can serve."""
+        saved, starts = self._by_partition(saved_offsets(progress), "last_offset"), {}
+        for number, held in self.retained_offsets().items():
+            wanted = saved.get(number, NOTHING_READ) + 1
+            if 0 < wanted < held.start:
+                lost = wanted, held.start - 1, self.name, number
+                log.warning("offsets %d to %d of %s:%d expired before they were loaded", *lost)
+            starts[number] = min(wanted, held.stop) if wanted > held.start else _KAFKA_EARLIEST
         return json.dumps({self.name: starts})
 
+    @property
+    def _connection(self) -> dict[str, str]:
+        return {**self.options, "kafka.bootstrap.servers": self.servers}
+
+    def _client(self):
+        """A consumer of the Kafka library that comes with the connector."""
+        as_bytes = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
+        settings = {"key.deserializer": as_bytes, "value.deserializer": as_bytes}
+        for name, value in self._connection.items():
+            if name.startswith("kafka."):
+                settings[name.removeprefix("kafka.")] = value
+        return getattr(self.spark._jvm, "org.apache.kafka.clients.consumer.KafkaConsumer")(settings)
+
+    def _load_after(
+        self, reader: DataFrameReader | DataStreamReader, progress: DataFrame | None
+    ) -> DataFrame:
+        if progress is None:
+            return self._load(reader, "earliest")
+        return unseen(self._load(reader, self.starting_offsets(progress)), progress)
+
     def _by_partition(self, offsets: DataFrame, column: str) -> dict[int, int]:
         """One number per partition of this topic, which is what the connector itself holds."""
         own = offsets.where(F.col("topic") == self.name)
@@ -187,7 +240,7 @@ class KafkaTopic:
         start: str,
         selection: dict[str, str] | None = None,
     ) -> DataFrame:
-        source = {"kafka.bootstrap.servers": self.servers} | (selection or {"subscribe": self.name})
+        source = self._connection | (selection or {"subscribe": self.name})
         records = reader.format("kafka").options(startingOffsets=start, **source).load()
         return records.selectExpr(*_FROM_KAFKA)
 
@@ -203,17 +256,10 @@ def open_topic(
     batch_limit: int | None = None,
     *,
     any_order: bool = False,
+    options: Mapping[str, str] | None = None,
 ) -> Topic:
     """The topic at ``kafka://host:port[,host:port]``, or in the folder at any other address."""
     if address.startswith(KAFKA_PREFIX):
         servers = address.removeprefix(KAFKA_PREFIX)
-        return KafkaTopic(spark, servers, name, partitions, batch_limit, any_order)
+        return KafkaTopic(spark, servers, name, partitions, batch_limit, any_order, options or {})
     return FolderTopic(SharedPath(spark, address), name, partitions, batch_limit)
-
-
-def stream_after(messages: DataFrame, progress: DataFrame, state: SharedPath) -> DataFrame:
-    """A stream from ``progress`` on. The first start stores that position and restarts keep it."""
-    start = FolderTable(state / "start_position")
-    if start.schema is None:
-        start.replace(saved_offsets(progress))
-    return unseen(messages, start.read())

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadbay.jobs.publish import Publisher
-from loadbay.jobs.topic_load import MessageLoader
+from loadbay.jobs.topic_load import MessageLoader, ScheduledConsumer
+from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
 from loadbay.sources.datasets import TABLE_SCHEMAS
 from loadbay.sources.playback import Playback
@@ -107,7 +108,7 @@ def test_a_repeated_batch_is_not_counted_again(topic, runner, namespace):
     deliver(topic, [message(0), message(300, value=None)])
     deliver(topic, [message(0), message(299)])
     die_and_resume(lambda run: monitors.track_metrics(topic.stream(), table, run), runner)
-    metrics = monitors.metrics_table(table).read()
+    metrics = namespace.read("metrics")
     assert rows_of(metrics, "valid_count", "invalid_count") == [(0, 1), (2, 0)]
 
 
@@ -116,7 +117,7 @@ def test_a_late_message_joins_two_sessions(topic, runner, namespace):
     deliver(topic, [message(0), message(600), message(901)])
     deliver(topic, [message(1000, seconds=300)])
     monitors.track_sessions(topic.stream(), table, runner).awaitTermination()
-    sessions = monitors.sessions_table(table).read().orderBy("first_ts").toArrow().to_pylist()
+    sessions = namespace.read("sessions").orderBy("first_ts").toArrow().to_pylist()
     spans = [(row["first_ts"], row["last_ts"], row["event_count"]) for row in sessions]
     assert spans == [(at(0), at(600), 3), (at(901), at(901), 1)]
 
@@ -139,10 +140,46 @@ def test_deliveries_are_matched_whichever_side_comes_first(topic, runner, folder
     start(runner).awaitTermination()
     queue.deliver()
     die_and_resume(start, runner)
-    matches = rows_of(monitors.deliveries_table(table).read(), "contact_id", "match_count")
+    matches = rows_of(namespace.read("deliveries"), "contact_id", "match_count")
     assert matches == [(1, 2), (2, 2), (3, 0)]
 
 
+def test_a_very_late_message_makes_only_its_own_day_be_read(topic, runner, folder, namespace):
+    queued = frame(TABLE_SCHEMAS["outbound_contacts"], [])
+    queue = Playback.of_rows(queued, folder / "queue").stream(queued.schema)
+    for days in (range(10), (0.5, 9)):
+        deliver(topic, [message(int(2 * day), seconds=day * 86_400 + 3600) for day in days])
+        streams = queue, topic.stream()
+        monitors.check_deliveries(*streams, namespace.table("t"), runner).awaitTermination()
+    log = FolderTable(runner.state / "events")
+    files = monitors.events_within_reach(log, log.read_newest_load(), 300).inputFiles()
+    assert {file.split("/")[-2] for file in files} == {"day=19786", "day=19795"}
+
+
+def test_runs_and_a_stream_take_turns_on_one_progress(topic, folder, namespace, monkeypatch):
+    loader = MessageLoader(namespace.target("contacts"), namespace.table("quarantine"))
+    consumer = ScheduledConsumer(topic, loader, folder / "state")
+
+    def stream(*arriving: tuple) -> None:
+        deliver(topic, arriving)
+        loads.follow_topic(consumer, interval=None).awaitTermination()
+
+    deliver(topic, [message(0), message(1)])
+    consumer.run(cap=1)
+    stream(message(4))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(consumer.progress, "advance", outage)
+        stream(message(2), message(5))
+    with pytest.raises(BlockingIOError):
+        consumer.run()
+    stream()
+    deliver(topic, [message(6)])
+    assert consumer.run() == 1
+    stream(message(6))
+    assert rows_of(loader.target.read(), "msg_offset") == list(zip([0, 1, 2, 4, 5, 6]))
+    assert rows_of(consumer.progress.read(), "last_offset") == [(6,)]
+
+
 def test_invented_contacts_are_published_at_a_steady_rate(spark, topic, folder, namespace):
     publish, has_sent = Publisher(topic, namespace.table("rejects"), order_by="row_no"), Event()
 

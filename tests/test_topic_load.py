@@ -14,7 +14,17 @@ from loadbay.sinks.database import DatabaseTarget
 from loadbay.sinks.jdbc import Database
 from loadbay.sources.staging import StagingArea
 from loadbay.sources.topics import FolderTopic
-from tests.builders import CONTACT_SCHEMA, at, deliver, frame, message, outage, progress, record
+from tests.builders import (
+    CONTACT_SCHEMA,
+    REPAIRABLE,
+    at,
+    deliver,
+    frame,
+    message,
+    outage,
+    progress,
+    record,
+)
 from tests.compare import rows_of
 
 
@@ -78,6 +88,18 @@ def test_runs_go_on_after_their_batches_are_consolidated(topic, loader, folder):
     assert offsets_in(loader.target) == [0, 1, 2]
 
 
+def test_a_rewound_consumer_adds_only_what_its_tables_lack(topic, loader, folder):
+    deliver(topic, [*map(message, [0, 1, 2]), message(3, value=None), message(0, partition=1)])
+    consumer = ScheduledConsumer(topic, loader, folder / "state")
+    consumer.seek(1)
+    assert (consumer.run(), markers_of(consumer)) == (1, {0: 3, 1: 1})
+    consumer.seek({0: 0})
+    assert markers_of(consumer) == {0: 0, 1: 1}
+    assert (consumer.run(), markers_of(consumer)) == (1, {0: 3, 1: 1})
+    assert (offsets_in(loader.target), offsets_in(loader.quarantine)) == ([1, 2], [3])
+    assert consumer.progress.root.count_matches("v*") == 2
+
+
 def test_a_malformed_message_stops_only_its_partition(topic, loader, folder):
     deliver(topic, [message(0), message(1, value=b"\xff"), message(2), message(7, partition=1)])
     consumer = ScheduledConsumer(topic, loader, folder / "state", on_error="stop")
@@ -115,7 +137,7 @@ def test_overlapping_replays_double_nothing(topic, loader):
 
 
 def test_repaired_messages_are_loaded_once(topic, loader):
-    deliver(topic, [message(0), message(1, value=b"a;b;1;d@e;"), message(2, value=b"a")])
+    deliver(topic, [message(0), message(1, value=REPAIRABLE), message(2, value=b"a")])
     loader(topic.read())
     assert [load_repaired(loader), load_repaired(loader)] == [1, 0]
     assert (offsets_in(loader.target), offsets_in(loader.quarantine)) == ([0, 1], [1, 2])

@@ -18,7 +18,7 @@ from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
 from loadbay.sources.datasets import read_table
 from loadbay.sources.synthetic import generate_contacts, stream_contacts
-from loadbay.sources.topics import FolderTopic, open_topic
+from loadbay.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.builders import frame, message, messages, progress
 from tests.compare import rows_of
 
@@ -75,18 +75,28 @@ class TestKafka:
             monkeypatch.setattr(kind, "options", lambda it, **given: asked.update(given) or it)
         for kind in (DataFrameReader, DataStreamReader):
             monkeypatch.setattr(kind, "load", lambda reader: records)
+        retained = {0: range(50), 1: range(50), 2: range(0), 3: range(9), 4: range(30, 50)}
+        monkeypatch.setattr(KafkaTopic, "retained_offsets", lambda topic: retained)
         monkeypatch.setattr(DataFrameWriter, "save", lambda writer: asked.update(sent=writer._df))
         return asked
 
     @pytest.fixture
     def topic(self, spark):
-        return open_topic(spark, "kafka://a:1,b:2", "transactions", partitions=3, batch_limit=20)
+        options = {"kafka.group.id": "loaders"}
+        return open_topic(spark, "kafka://a:1,b:2", "transactions", 3, 20, options=options)
 
-    def test_a_read_starts_after_each_partitions_marker(self, topic, asked):
-        read = topic.read(progress((0, 7), (0, 2), (1, -1)))
+    @pytest.mark.parametrize("start", [KafkaTopic.read, KafkaTopic.stream])
+    def test_every_partition_starts_as_near_after_its_marker_as_it_can(self, topic, asked, start):
+        read = start(topic, progress((0, 7), (0, 2), (1, -1), (3, 99), (4, 5), (5, 1)))
         assert read.schema == messages([]).schema
         assert (asked["kafka.bootstrap.servers"], asked["subscribe"]) == ("a:1,b:2", "transactions")
-        assert json.loads(asked["startingOffsets"]) == {"transactions": {"0": 8, "1": -2, "2": -2}}
+        assert asked["kafka.group.id"] == "loaders"
+        starts = {"0": 8, "1": -2, "2": -2, "3": 9, "4": -2}
+        assert json.loads(asked["startingOffsets"]) == {"transactions": starts}
+
+    def test_the_ends_are_asked_of_the_cluster(self, topic, asked):
+        ends = dict(rows_of(topic.ends(), "partition_id", "last_offset"))
+        assert ends == {0: 49, 1: 49, 2: -1, 3: 8, 4: 49}
 
     def test_a_batch_fetches_only_its_ranges(self, topic, asked):
         schema = "topic string, partition_id bigint, first_offset bigint, last_offset bigint"

@@ -1,5 +1,6 @@
 """Which commands there are and what each of them takes."""
 
+import re
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
@@ -10,6 +11,7 @@ from loadbay.operators.offsets import DEFAULT_BATCH_SIZE, DEFAULT_INTERVAL
 from loadbay.plans.registry import named_queries
 from loadbay.schemas import CONTACT_FIELDS, CONTACT_TABLE, CONTACT_TOPIC, EMPLOYEE_TABLE
 from loadbay.sinks.catalog import DEFAULT_NAMESPACE
+from loadbay.sinks.versions import KEPT_VERSIONS
 
 # Makes a function of ``commands`` a command, and returns the parser for its arguments.
 CommandAdder = Callable[[Callable], ArgumentParser]
@@ -31,6 +33,7 @@ def build_parser() -> ArgumentParser:
     _add_staging_commands(command)
     _add_producer_commands(command)
     _add_table_commands(command)
+    _add_upkeep_commands(command)
     return parser
 
 
@@ -65,6 +68,10 @@ def _add_consumer_commands(command: CommandAdder) -> None:
         parser.add_argument(
             "--start", choices=("earliest", "latest"), default="earliest", help="of a new consumer"
         )
+        parser.add_argument(
+            "--after", type=_markers, help="go on after this offset, or partition:offset,..."
+        )
+        _add_group(parser)
     _add_state(load)
     load.add_argument(
         "--cap", type=_cap, default=DEFAULT_BATCH_SIZE, help="messages per partition, or 'all'"
@@ -83,6 +90,7 @@ def _add_observer_commands(command: CommandAdder) -> None:
         _add_topic(parser)
     _add_warehouse_table(lag, CONTACT_TABLE)
     _add_state(lag)
+    _add_group(lag)
     lag.add_argument("--rows", type=int, default=20)
     track.add_argument("what", choices=commands.TRACKERS)
     _add_warehouse_table(track, default=None)
@@ -141,6 +149,20 @@ def _add_table_commands(command: CommandAdder) -> None:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
 
 
+def _add_upkeep_commands(command: CommandAdder) -> None:
+    backfill, erase = command(commands.backfill_positions), command(commands.erase)
+    for parser in (backfill, erase):
+        _add_topic(parser)
+        _add_warehouse_table(parser, CONTACT_TABLE)
+    for add in (_add_state, _add_group, _add_load_time, _add_record_format):
+        add(backfill)
+    erase.add_argument("--row-id", default="id", help="the column that names a row in the log")
+
+    superseded = command(commands.superseded)
+    superseded.add_argument("folders", nargs="+", help="one for each table")
+    superseded.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="so many versions")
+
+
 def _add_namespace(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the shared folder for Parquet tables")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="or database schema")
@@ -170,10 +192,17 @@ def _add_load_time(parser: ArgumentParser) -> None:
 def _add_topic(parser: ArgumentParser) -> None:
     parser.add_argument("--broker", required=True, help="kafka://host:port, or a folder")
     parser.add_argument("--topic", default=CONTACT_TOPIC, help="default: %(default)s")
-    parser.add_argument("--partitions", type=int, default=1, help="how many the topic has")
+    parser.add_argument("--partitions", type=int, default=1, help="how many to publish to")
+    parser.add_argument(
+        "--kafka-option", type=_setting, action="append", default=[], help="as kafka.group.id=a"
+    )
     parser.set_defaults(any_order=False)
 
 
+def _add_group(parser: ArgumentParser) -> None:
+    parser.add_argument("--group", type=_group, help="whose progress to use; default: the table's")
+
+
 def _add_record_format(parser: ArgumentParser) -> None:
     parser.add_argument("--fields", type=_names, default=CONTACT_FIELDS, help="a,b,... in order")
     parser.add_argument("--delimiter", default=";")
@@ -211,6 +240,18 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _group(text: str) -> str:
+    if not re.fullmatch(r"[\w.-]+", text):
+        raise ArgumentTypeError("expected letters, digits, '_', '.' or '-'")
+    return text
+
+
+def _markers(text: str) -> int | dict[int, int]:
+    if ":" not in text:
+        return int(text)
+    return dict(map(int, entry.split(":")) for entry in text.split(","))
+
+
 def _cap(text: str) -> int | None:
     return None if text == "all" else int(text)
 

@@ -10,16 +10,18 @@ from argparse import Namespace as Options
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.functions.text import quoted
-from loadbay.jobs import archive, csv_load, maintenance, staged_load, topic_load
+from loadbay.jobs import archive, backfill, csv_load, erasure, maintenance, staged_load, topic_load
+from loadbay.jobs.progress import ProgressTable
 from loadbay.jobs.publish import Publisher
 from loadbay.operators import profiling, topic_audit
 from loadbay.operators.csv_headers import unless_exactly
-from loadbay.operators.offsets import end_offsets
+from loadbay.operators.offsets import consumed, saved_offsets
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat
 from loadbay.plans.registry import named_queries
 from loadbay.schemas import GENERATED_COLUMNS
 from loadbay.sinks.catalog import CatalogTable, CatalogTarget, Namespace
 from loadbay.sinks.database import DatabaseTarget
+from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.jdbc import Database
 from loadbay.sinks.target import Target
 from loadbay.sources.csv_files import read_csv, read_csv_files
@@ -76,30 +78,24 @@ def watch_csv(spark: SparkSession, options: Options) -> None:
 
 def load_topic(spark: SparkSession, options: Options) -> None:
     """Load the next batch of a topic and save the progress. Meant to be run on a schedule."""
-    topic, loader = _topic(spark, options), _message_loader(spark, options)
-    state = _consumer_state(spark, options)
     staging = StagingArea(SharedPath(spark, options.staging)) if options.staging else None
-    consumer = topic_load.ScheduledConsumer(topic, loader, state, options.on_error, staging)
-    if options.start == "latest":
-        consumer.start_from(end_offsets(topic.read()))
+    consumer = _consumer(spark, options, on_error=options.on_error, staging=staging)
     consumer.run(options.cap)
     if options.on_error == "stop" and (count := consumer.blocked.read().count()):
         log.warning("%d partitions are blocked; see %s", count, consumer.blocked.root)
 
 
 def lag(spark: SparkSession, options: Options) -> None:
-    """Show the partitions in which the scheduled load is furthest behind."""
-    progress = topic_load.progress_table(_consumer_state(spark, options)).read()
+    """Show the partitions in which a consumer is furthest behind."""
+    progress = saved_offsets(ProgressTable(_consumer_state(spark, options)).read())
     partitions = topic_audit.consumer_lag(_topic(spark, options).read(), progress)
     partitions.orderBy("lag_messages", ascending=False).show(options.rows, truncate=False)
 
 
 def stream_topic(spark: SparkSession, options: Options) -> None:
-    """Stream a topic into a table, each message exactly once."""
-    topic = _topic(spark, options, options.batch_limit)
-    runner = _runner(spark, options, f"{options.topic}-{options.table}")
-    messages = topic.stream_from_end(runner.state) if options.start == "latest" else topic.stream()
-    loads.load_messages(messages, _message_loader(spark, options), runner).awaitTermination()
+    """Stream a topic into a table from the saved progress on, each message exactly once."""
+    consumer = _consumer(spark, options, options.batch_limit)
+    loads.follow_topic(consumer, None if options.drain else options.interval).awaitTermination()
 
 
 def track_topic(spark: SparkSession, options: Options) -> None:
@@ -194,6 +190,30 @@ def dedup(spark: SparkSession, options: Options) -> None:
     maintenance.remove_copies(table, content, _beside_target(spark, options, "removed"))
 
 
+def backfill_positions(spark: SparkSession, options: Options) -> None:
+    """Give a table's rows their topic positions, and restore the consumed messages it lacks."""
+    progress = ProgressTable(_consumer_state(spark, options)).read()
+    messages = consumed(_topic(spark, options).read(), progress)
+    target = _namespace(spark, options).target(options.table)
+    backfill.backfill_positions(target, messages, options.load_time, _record_format(options))
+
+
+def erase(spark: SparkSession, options: Options) -> None:
+    """Remove the contacts whose senders asked for it, and list old folders that still hold them."""
+    namespace = _namespace(spark, options)
+    store = erasure.ContactStore(namespace.table(options.table), options.row_id)
+    requested = erasure.requested_erasures(_topic(spark, options).read())
+    for folder in erasure.erase(store, requested, namespace.table("erasure_log")):
+        print(folder)
+
+
+def superseded(spark: SparkSession, options: Options) -> None:
+    """List the folders of tables and of saved progress that are no longer read, and can go."""
+    for root in options.folders:
+        for folder in FolderTable(SharedPath(spark, root)).versions.superseded(options.keep):
+            print(folder)
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a named query over a folder of recorded tables."""
     result = named_queries()[options.name](spark, options.data_dir)
@@ -230,7 +250,21 @@ def _rejects(spark: SparkSession, options: Options) -> CatalogTable:
 
 def _topic(spark: SparkSession, options: Options, batch_limit: int | None = None) -> Topic:
     place = options.broker, options.topic, options.partitions
-    return open_topic(spark, *place, batch_limit, any_order=options.any_order)
+    settings = dict(options.kafka_option)
+    return open_topic(spark, *place, batch_limit, any_order=options.any_order, options=settings)
+
+
+def _consumer(
+    spark: SparkSession, options: Options, batch_limit: int | None = None, **settings
+) -> topic_load.ScheduledConsumer:
+    topic, loader = _topic(spark, options, batch_limit), _message_loader(spark, options)
+    state = _consumer_state(spark, options)
+    consumer = topic_load.ScheduledConsumer(topic, loader, state, **settings)
+    if options.start == "latest":
+        consumer.start_from(topic.ends())
+    if options.after is not None:
+        consumer.seek(options.after)
+    return consumer
 
 
 def _record_format(options: Options) -> RecordFormat:
@@ -254,7 +288,7 @@ def _state(spark: SparkSession, options: Options, job: str) -> SharedPath:
 
 
 def _consumer_state(spark: SparkSession, options: Options) -> SharedPath:
-    return _state(spark, options, f"load-topic/{options.topic}-{options.table}")
+    return _state(spark, options, f"load-topic/{options.topic}-{options.group or options.table}")
 
 
 def _runner(spark: SparkSession, options: Options, subject: str) -> StreamRunner:

@@ -5,15 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.jobs.backfill import backfill_positions
+from loadbay.jobs.erasure import ContactStore, erase, requested_erasures
 from loadbay.jobs.maintenance import remove_copies
 from loadbay.jobs.publish import Publisher
 from loadbay.jobs.staged_load import LineLoader, export_lines, load_staged
 from loadbay.models import contact_match
 from loadbay.models.field_classifier import FieldClassifier, field_values
 from loadbay.operators import contacts
+from loadbay.operators.offsets import consumed
 from loadbay.operators.records import readable_messages, unsendable_fields
 from loadbay.operators.repairs import rejoin_torn_lines
-from loadbay.plans.inputs import held_out
+from loadbay.plans.inputs import contact_topic, held_out
 from loadbay.plans.workspace import LOAD_TIME, Workspace
 from loadbay.schemas import CONTACT_FIELDS, CONTACT_TOPIC
 from loadbay.sources.datasets import read_table
@@ -102,6 +105,33 @@ def contact_table_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(counts, "id", "left").fillna({"removed_rows": 0})
 
 
+def contact_position_backfill(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The contact table with each row's position in the topic, and the messages it had lost."""
+    target = Workspace.new(spark, "position-backfill").copy_of(data_dir, "contact_records")
+    progress = read_table(spark, data_dir, "consumer_progress")
+    for _ in range(2):
+        messages = consumed(contact_topic(spark, data_dir).read(), progress)
+        backfill_positions(target, messages, load_time)
+    return target.read()
+
+
+def contact_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the rows that deletion requests remove from the table, the queue and staging."""
+    work = Workspace.new(spark, "erasure")
+    stores = (
+        ContactStore(work.copy_of(data_dir, "contact_records")),
+        ContactStore(work.copy_of(data_dir, "outbound_contacts"), row_id="contact_id"),
+        ContactStore.of_lines(work.copy_of(data_dir, "staged_lines")),
+    )
+    erasures = requested_erasures(contact_topic(spark, data_dir).read())
+    journal = work.namespace.table("erasure_log")
+    for store in 2 * stores:
+        erase(store, erasures, journal)
+    return journal.read()
+
+
 def contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loaded contact in one comparable form."""
     return contacts.standardize(_records(spark, data_dir))

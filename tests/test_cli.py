@@ -5,7 +5,7 @@ import pytest
 from loadbay.cli import main
 from loadbay.sinks.jdbc import Database
 from loadbay.sources.topics import FolderTopic
-from tests.builders import deliver, frame, message, write_lines
+from tests.builders import REPAIRABLE, deliver, frame, message, write_lines
 from tests.compare import rows_of
 
 # Made-up employees.
@@ -79,6 +79,28 @@ def test_from_the_producer_to_the_table(run, tmp_path, namespace):
     assert rows_of(namespace.read("counts"), "valid_count") == [(25,)]
 
 
+def test_a_stream_goes_on_where_a_scheduled_run_stopped(run, tmp_path, namespace):
+    broker = f"--broker {tmp_path}/broker"
+    run(f"publish-invented {broker} --count 50")
+    for command in ("load-topic", "stream-topic --drain", "load-topic"):
+        run(f"{command} {broker}")
+    assert rows_of(namespace.read("contact_records"), "msg_offset") == list(zip(range(50)))
+
+    audit = f"{broker} --group audit --table audited"
+    run(f"load-topic {audit} --after 44")
+    run(f"stream-topic {audit} --after 0:39 --drain")
+    assert rows_of(namespace.read("audited"), "msg_offset") == list(zip(range(40, 50)))
+
+
+@pytest.mark.parametrize("command", ["load-csv", "watch-csv --columns status:string --drain"])
+def test_only_lines_equal_to_their_own_header_are_dropped(run, tmp_path, namespace, command):
+    write_lines(tmp_path / "in/a.csv", "status", "open", "Status", "STATUS", "status", "closed")
+    write_lines(tmp_path / "in/b {1} 100%.csv", "STATUS", "status", "STATUS")
+    run(f"{command} {tmp_path}/in")
+    loaded = rows_of(namespace.read("emp_records"), "status")
+    assert loaded == list(zip(["STATUS", "Status", "closed", "open", "status"]))
+
+
 def test_a_file_that_was_loaded_twice_with_options_of_sparks_reader(run, tmp_path, namespace):
     source = write_lines(tmp_path / "a.csv", "a;b", "1;.25", "2;-")
     for _ in range(2):
@@ -98,7 +120,7 @@ def test_any_table_can_be_published(run, tmp_path, folder):
 
 def test_replay_repair_and_archive(spark, run, folder, namespace):
     topic = FolderTopic(folder / "broker", "transactions")
-    deliver(topic, [message(0), message(1, value=b"a;b;1;d@e;"), message(86_400)])
+    deliver(topic, [message(0), message(1, value=REPAIRABLE), message(86_400)])
     run(f"replay-topic --broker {topic.folder} --since 2024-03-04 --until 2024-03-05")
     run("repair-quarantine")
     assert rows_of(namespace.read("contact_records"), "msg_offset") == [(0,), (1,)]

@@ -36,6 +36,7 @@ EXACT = {
     csv_files.csv_download_health: csv_files_sql.DOWNLOAD_VERDICTS,
     topics.contact_scheduled_run: topics_sql.NEXT_BATCH,
     topics.contact_load_crash_recovery: topics_sql.STORED_BACKLOG,
+    topics.contact_consumer_groups: topics_sql.GROUP_TABLES,
     topics.topic_load_fail_fast: topics_sql.STRICT_LOAD_REACH,
     topics.topic_replay_time_range: topics_sql.REPLAYED_MESSAGES,
     topics.topic_quarantine: topics_sql.REJECTED_MESSAGES,
@@ -59,6 +60,7 @@ EXACT = {
     contacts.contact_text_export: contacts_sql.EXPORTED_LINES,
     contacts.contact_surrogate_keys: contacts_sql.SURROGATE_KEYS,
     contacts.contact_table_dedup: contacts_sql.FIRST_COPIES,
+    contacts.contact_erasure: contacts_sql.ERASED_ROWS,
     contacts.contact_standardize: contacts_sql.STANDARD_FORMS,
     contacts.contact_identity_clusters: contacts_sql.IDENTITY_CLUSTERS,
     contacts.contact_golden_records: contacts_sql.GOLDEN_RECORDS,
@@ -75,6 +77,7 @@ EXACT = {
     tables.loaded_table_listing: tables_sql.COLUMN_LISTING,
     tables.table_load_audit: tables_sql.LOAD_AUDIT,
     tables.database_table_export: tables_sql.EXPORTED_EMPLOYEES,
+    streams.contact_growing_topic_handover: streams_sql.PHASE_TOTALS,
     streams.contact_publish_and_load: streams_sql.ROUTED_CONTACTS,
     streams.stream_start_latest: streams_sql.ARRIVED_CONTACTS,
     streams.stream_csv_autoload: streams_sql.DOWNLOAD_TOTALS,
@@ -90,6 +93,7 @@ WITH_OPEN_KEYS = {
     csv_files.employee_csv_load: csv_files_sql.LOADED_EMPLOYEES,
     csv_files.employee_database_load: csv_files_sql.DATABASE_EMPLOYEES,
     streams.contact_topic_load: streams_sql.UNSEEN_CONTACTS,
+    contacts.contact_position_backfill: contacts_sql.TRACED_CONTACTS,
 }
 
 APPENDING = {

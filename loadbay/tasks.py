@@ -1,20 +1,18 @@
 """Run Python code on batches of rows in Spark tasks."""
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import loadbay
-from loadbay.files import write_file
-from loadbay.storage import checkpoint_root, unique_name
+from loadbay.storage import unique_name
 
 Batches = Iterable[pa.RecordBatch]
 Output = Mapping[str, object] | Sequence[tuple]
@@ -24,8 +22,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Output]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, or lists of rows as tuples."""
-    spark = rows.sparkSession
-    _ship_library(spark.sparkContext, str(checkpoint_root(spark)))
+    _ship_library(rows.sparkSession.sparkContext)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -49,15 +46,15 @@ def all_rows(batches: Batches) -> Iterator[tuple]:
 
 
 @cache
-def _ship_library(context: SparkContext, shared_folder: str) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Make this library importable in tasks, so that executors need only its dependencies."""
     package = Path(loadbay.__file__).parent
     if not package.is_dir():
         return
-    archive = io.BytesIO()
+    # Spark hands out the files of this folder for as long as the application runs.
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"loadbay-{unique_name()}.zip")
+    archive.parent.mkdir(exist_ok=True)
     with zipfile.ZipFile(archive, "w") as modules:
         for module in package.rglob("*.py"):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{shared_folder}/loadbay/library-{unique_name()}.zip"
-    write_file(path, archive.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(str(archive))

@@ -6,6 +6,7 @@ log2(d) joins. They move only ids and scores, and the texts join the chosen path
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,7 @@ from loadbay.storage import materialize, materialize_measured
 from loadbay.tasks import Batches, Output, all_rows, map_batches
 
 _LAST_TURN = 2**63 - 1
+_ABOVE = ("next_ancestor", "next_total", "next_length")
 _BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score")
 
 
@@ -61,10 +63,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     jumps = _jump_tables(nodes)
     answered = nodes.select("tree_id", F.col("ancestor").alias("message_id")).distinct()
-    leaves = jumps[-1].where("ancestor IS NULL").join(answered, ["tree_id", "message_id"], "anti")
+    leaves = _at_their_roots(jumps).join(answered, ["tree_id", "message_id"], "anti")
     score = F.col("total") / F.col("length")
     ranking = Window.partitionBy("tree_id").orderBy(score.desc(), F.desc("length"), "message_id")
-    paths = leaves.select(
+    ranked = leaves.select(
         "tree_id",
         F.col("message_id").alias("leaf_id"),
         F.row_number().over(ranking).alias("branch_rank"),
@@ -72,11 +74,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         "message_id",
         (F.col("length") - 1).alias("depth"),
     )
-    if branches is not None:
-        paths = paths.where(F.col("branch_rank") <= branches)
+    is_chosen = F.lit(True) if branches is None else F.col("branch_rank") <= branches
+    chosen = materialize(ranked.where(is_chosen))
+    paths = chosen.limit(0)
     for level, jump in reversed(list(enumerate(jumps[:-1]))):
-        paths = _with_ancestors(paths, jump, 2**level)
-    return paths
+        # A leaf joins in at the longest jump that it can make.
+        entering = chosen.where(F.shiftright("depth", level) == 1)
+        paths = _with_ancestors(paths.union(entering), jump, 2**level)
+    return paths.union(chosen.where("depth = 0"))
 
 
 def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -102,6 +107,7 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
     """Table k gives each message its ``ancestor`` 2 ** k replies up, or null beyond the root.
 
     ``length`` and ``total`` count the messages and their scores from it up to below that ancestor.
+    A message that has passed its root is in no later table, so shallow trees are done early.
     """
     present = nodes.selectExpr("tree_id", "message_id AS ancestor", "true AS found")
     jump = lookup(nodes, present, ["tree_id", "ancestor"], "left").selectExpr(
@@ -115,16 +121,21 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
         # Every round takes some message to its root, unless only circles are left.
         if unfinished in (0, before):
             return tables
-        above = jump.toDF("tree_id", "ancestor", "next_ancestor", "next_total", "next_length")
-        jump = lookup(jump, above, ["tree_id", "ancestor"], "left").selectExpr(
+        climbing = jump.where("ancestor IS NOT NULL")
+        above = _at_their_roots(tables).union(climbing).toDF("tree_id", "ancestor", *_ABOVE)
+        jump = lookup(climbing, above, ["tree_id", "ancestor"]).selectExpr(
             "tree_id",
             "message_id",
             "next_ancestor AS ancestor",
-            "total + zeroifnull(next_total) AS total",
-            "length + zeroifnull(next_length) AS length",
+            "total + next_total AS total",
+            "length + next_length AS length",
         )
 
 
+def _at_their_roots(jumps: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, jumps).where("ancestor IS NULL")
+
+
 def _with_ancestors(paths: DataFrame, jump: DataFrame, distance: int) -> DataFrame:
     """Add to each path, for every message on it so far, the one ``distance`` replies above."""
     links = jump.where("ancestor IS NOT NULL").select("tree_id", "message_id", "ancestor")

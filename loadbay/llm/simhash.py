@@ -1,6 +1,6 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), searched exactly with vantage-point trees.
 
-The top of one tree cuts the distinct fingerprints into shards. A fingerprint lives in one shard,
+The top of each tree cuts the distinct fingerprints into shards. A fingerprint lives in one shard,
 and visits the others whose boundary it is close to. Each shard grows the rest of the tree in a
 task, searches it for its members and visitors, and keeps only as many links as connect them.
 """
@@ -13,24 +13,26 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loadbay.llm.arrays import slices
+from loadbay.llm.arrays import offsets_of, slices
 from loadbay.llm.documents import kept_once, keyed_texts_of
-from loadbay.llm.vantage_tree import VantageTree
+from loadbay.llm.vantage_tree import VantageTree, forest_bounds
 from loadbay.operators.components import connected_components, lowest_connected, relabel
 from loadbay.operators.joins import lookup
 from loadbay.storage import materialize, materialize_measured
 from loadbay.tasks import Batches, Output, all_rows, map_batches
 
 HASH_SEED = 42
-# The top of the tree is grown on a sample. It decides how even the shards are, never a result.
+# The tops of the trees are grown on a sample. It decides how even the shards are, never a result.
 SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 2**20
 
 _LEAF_SIZE = 64
+_POINTS_PER_ROUTING = 2**18
 _QUERIES_PER_SEARCH = 2**15
 _MAX_WAITING_LINKS = 2**20
 _SHINGLES_PER_COUNT = 2**16 - 1
@@ -69,17 +71,20 @@ def group_fingerprints(rows: DataFrame, max_bits: int = 4, shard_size: int = 2**
     """Add ``component_id``: the lowest ``doc_id`` reached in steps of at most ``max_bits`` bits.
 
     Equal fingerprints are searched once. A shard holds about ``shard_size`` distinct ones, or more
-    where the sample for the top of the tree would exceed ``MAX_SAMPLE``.
+    where the sample for the tops of the trees would exceed ``MAX_SAMPLE``.
     """
     rows = materialize(rows)
     lowest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
     distinct, size = materialize_measured(lowest, F.count("*"))
-    top = _top_of_tree(distinct, math.ceil(size / shard_size))
-    visit = partial(_visit_shards, top=top, reach=max_bits)
-    schema = "shard int, is_visitor boolean, points binary"
-    visits = map_batches(distinct.select("fingerprint"), visit, schema)
-    shards = visits.repartitionById(len(top.leaves), "shard").sortWithinPartitions("is_visitor")
-    search = partial(_search_shard, reach=max_bits)
+    tops = _tops_of_trees(distinct, math.ceil(size / shard_size), max_bits)
+    visit = partial(_visit_shards, tops=rows.sparkSession.sparkContext.broadcast(tops))
+    schema = "shard int, tree int, is_visitor boolean, points binary"
+    shards = (
+        map_batches(distinct.select("fingerprint"), visit, schema)
+        .repartitionById(sum(len(top.leaves) for top in tops), "shard")
+        .sortWithinPartitions("is_visitor")
+    )
+    search = partial(_search_shard, max_bits=max_bits)
     links = map_batches(shards.drop("shard"), search, "left bigint, right bigint")
 
     own_group = distinct.withColumn("group", F.col("fingerprint"))
@@ -111,46 +116,52 @@ def drop_near_duplicates(
     return kept_once(documents, verdicts.withColumn("kept", identity == F.col("first")))
 
 
-def _top_of_tree(distinct: DataFrame, shards: int) -> VantageTree:
+def _tops_of_trees(distinct: DataFrame, shards: int, max_bits: int) -> list[VantageTree]:
     size = min(max(shards, 1) * SAMPLE_PER_SHARD, MAX_SAMPLE)
-    sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size)
-    return VantageTree(sample.toArrow()[0].to_numpy().view(np.uint64), SAMPLE_PER_SHARD * 3 // 2)
-
-
-def _visit_shards(batches: Batches, top: VantageTree, reach: int) -> Iterator[Output]:
-    for batch in batches:
-        points = batch[0].to_numpy().view(np.uint64)
-        home = np.empty(len(points), np.int64)
-        for shard, positions in top.route(points, 0):
-            home[positions] = shard
-            yield [(shard, False, points[positions].tobytes())]
-        # A link between two shards is found in either, so only the later one is visited.
-        for shard, positions in top.route(points, reach):
-            if len(visitors := points[positions[home[positions] < shard]]):
-                yield [(shard, True, visitors.tobytes())]
-
-
-def _search_shard(batches: Batches, reach: int) -> Iterator[Output]:
+    drawn = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size)
+    sample, leaf_size = drawn.toArrow()[0].to_numpy().view(np.uint64), SAMPLE_PER_SHARD * 3 // 2
+    return [VantageTree(sample, bounds, leaf_size) for bounds in forest_bounds(max_bits)]
+
+
+def _visit_shards(batches: Batches, tops: Broadcast) -> Iterator[Output]:
+    first_shards = offsets_of([len(top.leaves) for top in tops.value]).tolist()
+    parts = (batch[0].to_numpy().view(np.uint64) for batch in batches)
+    for points in _blocks(parts, _POINTS_PER_ROUTING):
+        for tree, (top, first) in enumerate(zip(tops.value, first_shards)):
+            home = np.empty(len(points), np.int64)
+            members, visits = list(top.route(points, overlap=False)), []
+            for leaf, positions in members:
+                home[positions] = leaf
+            yield [(first + leaf, tree, False, points[at].tobytes()) for leaf, at in members]
+            # A link between two shards is found in either, so only the later one is visited.
+            for leaf, positions in top.route(points, overlap=True):
+                if len(visitors := points[positions[home[positions] < leaf]]):
+                    visits.append((first + leaf, tree, True, visitors.tobytes()))
+            yield visits
+
+
+def _search_shard(batches: Batches, max_bits: int) -> Iterator[Output]:
     """The members come first and are held in memory. The visitors pass through in blocks."""
-    tree = VantageTree(np.empty(0, np.uint64), _LEAF_SIZE)
-    for is_visitor, rows in groupby(all_rows(batches), itemgetter(0)):
-        parts = (np.frombuffer(points, np.uint64) for _, points in rows)
+    for (number, is_visitor), rows in groupby(all_rows(batches), itemgetter(0, 1)):
+        parts = (np.frombuffer(points, np.uint64) for *_, points in rows)
         if not is_visitor:
-            tree = VantageTree(np.concatenate(list(parts)), _LEAF_SIZE)
+            members = np.concatenate(list(parts))
+            tree = VantageTree(members, forest_bounds(max_bits)[number], _LEAF_SIZE)
             parts = tree.leaves
-        for queries in _blocks(parts):
-            left, right = _spanning_links(tree.neighbours(queries, reach)).view(np.int64)
+        for queries in _blocks(parts, _QUERIES_PER_SEARCH):
+            left, right = _spanning_links(tree.neighbours(queries)).view(np.int64)
             yield {"left": left, "right": right}
 
 
-def _blocks(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    waiting, size = [], 0
+def _blocks(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The points of all parts, at most twice ``size`` at a time."""
+    waiting, count = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part)
-        if size >= _QUERIES_PER_SEARCH:
-            yield np.concatenate(waiting)
-            waiting, size = [], 0
+        count += len(part)
+        if count >= size:
+            yield from np.array_split(np.concatenate(waiting), count // size)
+            waiting, count = [], 0
     if waiting:
         yield np.concatenate(waiting)
 

@@ -1,23 +1,49 @@
-"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints, searched for many at a time."""
+"""Vantage-point trees (Yianilos, 1993) over 64-bit fingerprints, searched for many at a time.
 
-from collections.abc import Iterator
+Distances between unrelated fingerprints are all close to 32, so with a reach of four bits, two in
+three queries would go down both branches of a split. A forest does better. Neighbours differ by at
+most one bit in at least one of a few parts of the fingerprint, and each tree measures in one part.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 _CANDIDATES = 8
 _PROBES = 256
+_LEAST_SHARE = 0.2
+
+
+class Bound(NamedTuple):
+    """The pairs that are sought differ in at most ``reach`` of the bits in ``mask``."""
+
+    reach: int
+    mask: np.uint64 = ~np.uint64(0)
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left & self.mask) ^ (right & self.mask))
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The numbers of differing bits of unsigned fingerprints."""
-    return np.bitwise_count(left ^ right)
+def forest_bounds(max_bits: int) -> list[tuple[Bound, Bound]]:
+    """The bounds of each of some trees that together find all pairs within ``max_bits``.
+
+    A pair that exceeded the reach of every part would differ in more than ``max_bits`` bits.
+    """
+    if not 0 <= max_bits <= 64:
+        raise ValueError("fingerprints differ in 0 to 64 bits")
+    parts = max_bits // 2 + 1
+    reaches = [1] * (parts - 1) + [max_bits % 2]
+    masks = (sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts))
+    return [(Bound(reach, np.uint64(mask)), Bound(max_bits)) for reach, mask in zip(reaches, masks)]
 
 
 @dataclass(frozen=True)
 class _Split:
     """Points within ``radius`` of ``vantage`` are inside. A branch is a split or a leaf number."""
 
+    bound: Bound
     vantage: np.uint64
     radius: int
     inside: "_Split | int"
@@ -25,17 +51,21 @@ class _Split:
 
 
 class VantageTree:
-    """Halves distinct points at their median distance from one of them, down to ``leaf_size``."""
+    """Halves distinct points at their median distance from one of them, down to ``leaf_size``.
+
+    A split measures by the first of ``bounds`` that tells its points apart. The last covers all
+    bits, and says which pairs are neighbours.
+    """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
-        self.leaves: list[np.ndarray] = []
+    def __init__(self, points: np.ndarray, bounds: Sequence[Bound], leaf_size: int):
+        self.bounds, self.leaves = bounds, []
         self._root = self._grow(np.unique(points), leaf_size)
 
-    def route(self, queries: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf, with the positions of the queries that may be within ``reach`` of its region.
+    def route(self, queries: np.ndarray, *, overlap: bool) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the positions of the queries that lie in it, or ``overlap`` its region.
 
-        By the triangle inequality, a query and its neighbour differ by at most ``reach`` in their
-        distances from any vantage point. With no reach, a query meets exactly one leaf.
+        By the triangle inequality, a query and its neighbour differ by at most the reach in their
+        distances from any vantage point.
         """
         waiting = [(self._root, np.arange(len(queries)))]
         while waiting:
@@ -45,15 +75,17 @@ class VantageTree:
             if isinstance(node, int):
                 yield node, positions
                 continue
-            away = distances(queries.take(positions), node.vantage)
+            away = node.bound.distances(queries.take(positions), node.vantage)
+            reach = node.bound.reach if overlap else 0
             waiting.append((node.outside, positions.compress(away > node.radius - reach)))
             waiting.append((node.inside, positions.compress(away <= node.radius + reach)))
 
-    def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[np.ndarray]:
-        """Leaf by leaf, all pairs of a query and a point within ``reach``, as two rows."""
-        for leaf, positions in self.route(queries, reach):
+    def neighbours(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Leaf by leaf, pairs of a query and a neighbour as two rows: all that meet the bounds."""
+        whole = self.bounds[-1]
+        for leaf, positions in self.route(queries, overlap=True):
             asking, points = queries.take(positions), self.leaves[leaf]
-            is_near = distances(points[:, None], asking) <= reach
+            is_near = whole.distances(points[:, None], asking) <= whole.reach
             point, query = np.divmod(np.flatnonzero(is_near), len(asking))
             yield np.stack([asking[query], points[point]])
 
@@ -61,16 +93,20 @@ class VantageTree:
         if len(points) <= leaf_size:
             self.leaves.append(points)
             return len(self.leaves) - 1
-        vantage = _most_telling(points)
-        away = distances(points, vantage)
-        within = np.cumsum(np.bincount(away))[:-1]
-        radius = int(np.abs(within - len(points) / 2).argmin())
-        inside, outside = points[away <= radius], points[away > radius]
-        return _Split(vantage, radius, *(self._grow(half, leaf_size) for half in (inside, outside)))
-
-
-def _most_telling(points: np.ndarray) -> np.uint64:
+        for bound in self.bounds:
+            vantage = _most_telling(points, bound)
+            away = bound.distances(points, vantage)
+            within = np.cumsum(np.bincount(away))
+            smaller_side = np.minimum(within, len(points) - within)
+            radius = int(smaller_side.argmax())
+            if smaller_side[radius] >= _LEAST_SHARE * len(points):
+                break
+        halves = points[away <= radius], points[away > radius]
+        return _Split(bound, vantage, radius, *(self._grow(half, leaf_size) for half in halves))
+
+
+def _most_telling(points: np.ndarray, bound: Bound) -> np.uint64:
     """Of a few candidates, the one from which the fewest points lie near the median distance."""
     candidates = points[:: max(1, len(points) // _CANDIDATES)]
-    away = distances(candidates[:, None], points[:: max(1, len(points) // _PROBES)])
+    away = bound.distances(candidates[:, None], points[:: max(1, len(points) // _PROBES)])
     return candidates[np.abs(away - np.median(away, axis=1, keepdims=True)).mean(axis=1).argmax()]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loadbay.llm import simhash
-from loadbay.llm.vantage_tree import VantageTree
+from loadbay.llm.vantage_tree import VantageTree, forest_bounds
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, ascii_words, documents, identified, prose, table
 
@@ -40,16 +40,26 @@ def wandering_points(count: int) -> list[int]:
     return points
 
 
-def test_the_tree_finds_all_pairs_without_trying_all():
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3, 4, 5])
+def test_the_trees_find_all_pairs_without_trying_all(max_bits):
     points = np.unique(np.array(wandering_points(3000), np.uint64))
-    tree = VantageTree(points, leaf_size=4)
-    found = {tuple(pair) for pairs in tree.neighbours(points, 4) for pair in pairs.T.tolist()}
-    near = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= 4)
+    found, tried = set(), 0
+    for bounds in forest_bounds(max_bits):
+        tree = VantageTree(points, bounds, leaf_size=4)
+        found |= {tuple(pair) for pairs in tree.neighbours(points) for pair in pairs.T.tolist()}
+        routed = tree.route(points, overlap=True)
+        tried += sum(len(asking) * len(tree.leaves[leaf]) for leaf, asking in routed)
+    near = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= max_bits)
     assert found == set(map(tuple, points[near].tolist()))
-    tried = sum(len(asking) * len(tree.leaves[leaf]) for leaf, asking in tree.route(points, 4))
     assert tried < len(points) ** 2 / 4
 
 
+def test_points_that_agree_in_a_trees_part_are_still_split():
+    bounds = forest_bounds(4)[0]
+    points = np.array(wandering_points(500), np.uint64) | bounds[0].mask
+    assert max(map(len, VantageTree(points, bounds, leaf_size=4).leaves)) <= 4
+
+
 @pytest.mark.parametrize("max_bits", [1, 4])
 def test_no_link_is_lost_between_shards(spark, max_bits):
     rows = list(enumerate(wandering_points(1500)))

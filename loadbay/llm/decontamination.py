@@ -27,11 +27,11 @@ from loadbay.storage import materialize
 from loadbay.tasks import Batches, Output, map_batches, rows_in
 
 _ITEM_WINDOWS = (
-    "item_id bigint, item_hash bigint, item_tokens int, key bigint, item_position int, size int, "
-    "kinds array<int>, item_values array<bigint>"
+    "item_id bigint, item_hash bigint, item_tokens int, key bigint, kinds array<int>, "
+    "item_values array<bigint>, item_position int, covered array<int>"
 )
 _PASSAGES = "doc_id bigint, text_hash bigint, first_token bigint, passage binary, template binary"
-_PASSAGE_WINDOWS = "passage binary, key bigint, position int, values array<bigint>"
+_PASSAGE_WINDOWS = "passage binary, key bigint, values array<bigint>, position int"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
         return F.size(F.array_distinct(bindings[side])) == F.size(bindings)
 
     item = ("passage", "item_id", "item_hash", "item_tokens")
-    covered = F.sequence("item_position", F.col("item_position") + F.col("size") - 1)
+    covered = F.col("covered")
     alignments = matches.groupBy(*item, F.col("position") - F.col("item_position")).agg(
         union_of(covered).alias("covered"),
         union_of(F.when(F.col("values") == F.col("item_values"), covered)).alias("verbatim"),
@@ -125,31 +125,31 @@ def _lexicon(batches: Batches) -> Iterator[Output]:
         yield {"key": lexicon_keys(Tokens.of(batch["text"]))}
 
 
-def _windows(template: Template, size: int) -> Iterator[tuple[int, int, list[int], list[int]]]:
-    """The key and position of each window, and the kinds and values of its slots."""
-    kinds, values = template.kinds.tolist(), template.values.tolist()
+def _windows(template: Template, size: int) -> dict[tuple, list[int]]:
+    """The positions of each distinct window, which is its key and its slots' kinds and values.
+
+    A repeated window is joined once, so that repetitive texts do not match all places to all.
+    """
+    kinds, values, windows = template.kinds.tolist(), template.values.tolist(), {}
     for position, key in enumerate(template.window_keys(size).tolist()):
         inside = range(position, min(position + size, len(kinds)))
         slots = [place for place in inside if kinds[place] != WORD]
-        yield key, position, [kinds[place] for place in slots], [values[place] for place in slots]
+        window = key, tuple(kinds[slot] for slot in slots), tuple(values[slot] for slot in slots)
+        windows.setdefault(window, []).append(position)
+    return windows
 
 
 def _item_windows(batches: Batches, lexicon: Broadcast, size: int) -> Iterator[Output]:
-    """A window that an item repeats is listed only as often as it has tokens.
-
-    That is enough to cover two windows' length, and keeps repetitive texts from joining all to all.
-    """
     for batch in slices(batches):
         tokens = Tokens.of(batch["text"])
         templates = Template.of(tokens, lexicon.value)
         items = rows_in(batch.select(["item_id", "item_hash"]))
         for item, (first, end) in zip(items, pairwise(tokens.offsets.tolist())):
-            listed, seen, length = [], {}, end - first
-            for key, position, kinds, values in _windows(templates[first:end], size):
-                seen[key, *values] = seen.get((key, *values), 0) + 1
-                if seen[key, *values] <= size:
-                    listed.append((*item, length, key, position, min(size, length), kinds, values))
-            yield listed
+            span = np.arange(min(size, end - first))
+            yield [
+                (*item, end - first, *window, places[0], np.unique(np.add.outer(places, span)))
+                for window, places in _windows(templates[first:end], size).items()
+            ]
 
 
 def _passages(
@@ -187,7 +187,7 @@ def _suspect_spans(
 def _passage_windows(batches: Batches, size: int) -> Iterator[Output]:
     for batch in slices(batches, "template", 2**18):
         yield [
-            (passage, key, position, values)
+            (passage, key, values, positions[0])
             for passage, content in rows_in(batch)
-            for key, position, _, values in _windows(Template(*unpack(content)), size)
+            for (key, _, values), positions in _windows(Template(*unpack(content)), size).items()
         ]

@@ -7,10 +7,12 @@ length of a sequence and not on the corpus. A piece finds its place by its rank
 
 import math
 import zlib
+from bisect import insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,26 +27,42 @@ from loadbay.session import default_settings
 from loadbay.storage import materialize
 from loadbay.tasks import Batches, Output, map_batches
 
-Pattern = tuple[int, ...]
-
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 # Spark's default codec only finds repeats, of which token ids have few.
 _FOR_TOKEN_IDS = {"spark.sql.parquet.compression.codec": "zstd"}
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "repeats")
+_SLOT_COLUMNS = (
+    "taken length skipped first_rank end_rank first_sequence first_offset repeats"
+).split()
+_MAX_BROADCAST_SLOTS = 1_000_000
+
+
+class Part(NamedTuple):
+    """``length`` tokens, after ``skipped``, of the pieces of one length from ``first_rank`` on."""
+
+    length: int
+    piece_length: int
+    skipped: int = 0
+    first_rank: int = 0
+
 
+Plan = list[tuple[tuple[Part, ...], int]]
 
-def pack_documents(documents: DataFrame, encoding: Encoding, capacity: int = 1024) -> DataFrame:
+
+def pack_documents(
+    documents: DataFrame, encoding: Encoding, capacity: int = 1024, max_padding: float = 0.005
+) -> DataFrame:
     """One row for each piece of each document, with its ``sequence_id`` and its ``offset`` there.
 
-    A document is cut every ``capacity`` tokens, and nowhere else. A piece is the ``length`` ids
-    from ``start`` on of its ``doc_tokens``, held in ``token_ids`` in the encoding's ``id_type``.
-    Sequences are numbered from 0 without gaps. An empty or null text is the end id alone. Pieces
-    of equal length are ranked by a hash, so the result does not depend on the order of the input.
+    A document is cut every ``capacity`` tokens, and further only where the share of padding would
+    otherwise exceed ``max_padding``. A piece is the ``length`` ids from ``start`` on of its
+    ``doc_tokens``, held in ``token_ids`` in the encoding's ``id_type``. Sequences are numbered from
+    0 without gaps. An empty or null text is the end id alone. Pieces of equal length are ranked by
+    a hash, so the result does not depend on the order of the input.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    cut = partial(_cut, encoding=encoding, capacity=capacity)
-    with default_settings(documents.sparkSession, _FOR_TOKEN_IDS):
+    spark, cut = documents.sparkSession, partial(_cut, encoding=encoding, capacity=capacity)
+    with default_settings(spark, _FOR_TOKEN_IDS):
         pieces = materialize(map_batches(texts_of(documents), cut, _PIECES))
     histogram = dict(pieces.groupBy("length").count().collect())
 
@@ -54,37 +72,56 @@ def pack_documents(documents: DataFrame, encoding: Encoding, capacity: int = 102
     order = Ordering(("length",), ("doc_id", "start", "doc_tokens", "token_ids"), block)
     ranked = with_running(pieces, order, rank=count_before())
 
-    planned = np.array(list(_slots(shortest_pack_first(histogram, capacity))), dtype=np.int64)
-    slots = pa.table(list(planned.reshape(-1, len(_SLOT_COLUMNS)).T), names=_SLOT_COLUMNS)
-    placed = ranked.join(F.broadcast(documents.sparkSession.createDataFrame(slots)), "length")
-    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
-        *pieces.columns,
-        "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
-        "first_offset + (rank - first_rank) % repeats * length AS offset",
+    plan = shortest_pack_first(histogram, capacity, max_padding)
+    listed = np.array(list(_slots(plan)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
+    slots = spark.createDataFrame(pa.table(list(listed.T), names=_SLOT_COLUMNS))
+    slots = slots.hint("broadcast" if len(listed) <= _MAX_BROADCAST_SLOTS else "merge")
+    width = encoding.id_bytes
+    return (
+        ranked.join(slots, "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .selectExpr(
+            "doc_id",
+            "start + skipped AS start",
+            "taken AS length",
+            "doc_tokens",
+            f"substring(token_ids, int(skipped * {width} + 1), int(taken * {width})) AS token_ids",
+            "first_sequence + (rank - first_rank) DIV repeats AS sequence_id",
+            "first_offset + (rank - first_rank) % repeats * taken AS offset",
+        )
     )
 
 
-def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
-    """The patterns of lengths to pack together, each with its number of sequences.
+def shortest_pack_first(histogram: Mapping[int, int], capacity: int, max_padding: float) -> Plan:
+    """The patterns of parts to pack together, each with its number of sequences.
 
-    Lengths are placed longest first, always into the packs with the most room. Each length adds
-    at most three patterns, so there are never more than three times ``capacity``.
+    Lengths are placed longest first, always into the packs with the most room. What does not fit
+    there opens new packs, as long as ``max_padding`` allows for more. After that it is cut to fit,
+    and its rest waits among the shorter lengths.
     """
-    packs: dict[int, list[tuple[Pattern, int]]] = defaultdict(list)
-    for length, waiting in sorted(histogram.items(), reverse=True):
-        while waiting and (room := max(packs, default=0)) >= length:
-            pattern, count = packs[room].pop()
-            extended = min(count, waiting)
-            packs[room - length].append(((*pattern, length), extended))
-            waiting -= extended
-            if extended < count:
-                packs[room].append((pattern, count - extended))
-            elif not packs[room]:
-                del packs[room]
+    full_packs = sum(length * count for length, count in histogram.items()) / capacity
+    unopened = max(math.ceil(full_packs), int(full_packs / max(1 - max_padding, 1 / capacity)))
+    queue = sorted((Part(length, length), count) for length, count in histogram.items())
+    packs: dict[int, Plan] = defaultdict(list)
+    while queue:
+        part, waiting = queue.pop()
+        uncut = waiting
         while waiting:
-            repeats = min(capacity // length, waiting)
-            opened, waiting = divmod(waiting, repeats)
-            packs[capacity - repeats * length].append(((length,) * repeats, opened))
+            room = max(packs, default=0)
+            if room < part.length and unopened:
+                repeats = min(capacity // part.length, waiting)
+                opened = min(waiting // repeats, unopened)
+                packs[capacity - repeats * part.length].append(((part,) * repeats, opened))
+                waiting, unopened = waiting - repeats * opened, unopened - opened
+                continue
+            pattern, extended = _take(packs, room, waiting)
+            placed, waiting = part, waiting - extended
+            if room < part.length:
+                uncut -= extended
+                placed = part._replace(length=room, first_rank=part.first_rank + uncut)
+                rest = placed._replace(length=part.length - room, skipped=part.skipped + room)
+                insort(queue, (rest, extended))
+            packs[room - placed.length].append(((*pattern, placed), extended))
     return [pack for room in sorted(packs) for pack in packs[room]]
 
 
@@ -143,15 +180,25 @@ def _cut(batches: Batches, encoding: Encoding, capacity: int) -> Iterator[Output
         }
 
 
-def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
-    """For each run of one length in a pattern, the ranks of the pieces that fill it."""
-    ranks_used: dict[int, int] = defaultdict(int)
+def _take(packs: dict[int, Plan], room: int, wanted: int) -> tuple[tuple[Part, ...], int]:
+    """Remove up to ``wanted`` packs of one pattern that has this much room."""
+    pattern, count = packs[room].pop()
+    if count > wanted:
+        packs[room].append((pattern, count - wanted))
+    elif not packs[room]:
+        del packs[room]
+    return pattern, min(count, wanted)
+
+
+def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
+    """For each run of one part in a pattern, the ranks of the pieces that fill it."""
+    ranks_used: dict[Part, int] = defaultdict(int)
     first_sequence = 0
     for pattern, count in plan:
         offset = 0
-        for length, run in groupby(pattern):
-            repeats, first_rank = len(list(run)), ranks_used[length]
-            ranks_used[length] += repeats * count
-            yield length, first_rank, ranks_used[length], first_sequence, offset, repeats
-            offset += repeats * length
+        for part, run in groupby(pattern):
+            repeats, first = len(list(run)), part.first_rank + ranks_used[part]
+            yield *part[:3], first, first + repeats * count, first_sequence, offset, repeats
+            ranks_used[part] += repeats * count
+            offset += repeats * part.length
         first_sequence += count

@@ -66,28 +66,39 @@ def test_the_plan_is_what_placing_piece_after_piece_gives(lengths):
             fills[0] += length
         else:
             fills.append(length)
-    plan = shortest_pack_first(Counter(lengths), 24)
-    packs = [pattern for pattern, count in plan for _ in range(count)]
+    plan = shortest_pack_first(Counter(lengths), 24, max_padding=1)
+    packs = [[part.length for part in pattern] for pattern, count in plan for _ in range(count)]
     assert sorted(map(sum, packs)) == sorted(fills)
     assert sorted(length for pack in packs for length in pack) == sorted(lengths)
     assert len(plan) <= 3 * 24
 
 
-@pytest.mark.parametrize("width", [2, 4])
-def test_every_token_lies_once_in_a_well_filled_sequence(spark, width):
+@given(st.dictionaries(st.integers(1, 24), st.integers(1, 10**9)))
+def test_with_no_padding_allowed_any_histogram_takes_the_fewest_sequences(histogram):
+    tokens = sum(length * count for length, count in histogram.items())
+    plan = shortest_pack_first(histogram, 24, max_padding=0)
+    fills = [(sum(part.length for part in pattern), count) for pattern, count in plan]
+    assert all(fill <= 24 for fill, _ in fills)
+    assert sum(fill * count for fill, count in fills) == tokens
+    assert sum(count for _, count in fills) == -(-tokens // 24)
+
+
+@pytest.mark.parametrize(("width", "common_length"), [(2, 4), (2, 59), (4, 59)])
+def test_every_token_lies_once_in_a_well_filled_sequence(spark, width, common_length):
     rng, (encoding, tokenizer) = random.Random(1), load("byte_bpe_50k.json")
     encoding = replace(encoding, id_bytes=width)
     rows = [(number, prose(rng, rng.randint(1, 60))) for number in range(200)]
-    rows += [(number, "one length for many") for number in range(200, 500)] + ODD_DOCUMENTS
+    rows += [(number, " a" * common_length) for number in range(200, 500)] + ODD_DOCUMENTS
     packed = pack_documents(documents(spark, rows), encoding, capacity=100)
-    expected = []
+    pieces, expected, found = rows_of(packed), [], []
     for doc_id, text in identified(rows):
-        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], f"<u{width}")
-        for start in range(0, len(ids), 100):
-            piece = ids[start : start + 100]
-            expected.append((doc_id, start, len(piece), len(ids), piece.tobytes()))
-    pieces = rows_of(packed)
-    assert [piece[:5] for piece in pieces] == sorted(expected)
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected += [(doc_id, len(ids), *token) for token in enumerate(ids)]
+    for doc_id, start, length, doc_tokens, ids, _, _ in pieces:
+        tokens = zip(range(start, start + length), np.frombuffer(ids, f"<u{width}"), strict=True)
+        found += [(doc_id, doc_tokens, *token) for token in tokens]
+    assert sorted(found) == sorted(expected)
+    assert any(start % 100 for _, start, *_ in pieces) == (common_length > 50)
     for ids, checksum in rows_of(with_checksums(packed, encoding), "token_ids", "ids_crc32"):
         assert checksum == zlib.crc32(np.frombuffer(ids, f"<u{width}").astype("<u4").tobytes())
 

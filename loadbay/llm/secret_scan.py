@@ -33,7 +33,7 @@ def common_words(documents: DataFrame, size: int = 20_000) -> tuple[str, ...]:
     """The ``size`` most frequent words of 4 to 15 ASCII letters in all texts, in lower case."""
     counted = map_batches(texts_of(documents).select("text"), _count_words, "word string, n bigint")
     ranked = counted.groupBy("word").sum("n").orderBy(F.desc("sum(n)"), "word").limit(size)
-    return tuple(row.word for row in ranked.collect())
+    return tuple(ranked.toArrow()["word"].to_pylist())
 
 
 def find_candidates(documents: DataFrame, path_column: str = "source") -> DataFrame:

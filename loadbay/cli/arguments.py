@@ -172,6 +172,9 @@ def _add_database(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", help="keep the target in this database, not in the warehouse")
     parser.add_argument("--user", help=f"whose password is in ${commands.PASSWORD_VARIABLE}")
     parser.add_argument("--connections", type=int, default=8, help="at most, at the same time")
+    parser.add_argument(
+        "--direct", action="store_true", help="write CSV loads in parallel, not all or nothing"
+    )
 
 
 def _add_warehouse_table(parser: ArgumentParser, default: str | None) -> None:

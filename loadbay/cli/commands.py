@@ -235,7 +235,8 @@ def _database(spark: SparkSession, options: Options) -> Database:
 
 def _target(spark: SparkSession, options: Options) -> Target:
     if options.jdbc_url:
-        return DatabaseTarget(_database(spark, options), options.namespace, options.table)
+        place = options.namespace, options.table
+        return DatabaseTarget(_database(spark, options), *place, direct=options.direct)
     return _namespace(spark, options).target(options.table)
 
 

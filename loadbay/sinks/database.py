@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -33,10 +34,14 @@ class DatabaseTarget:
 
     Spark's tasks commit one by one, so they write into a staging table. One transaction then
     copies that into the target and notes the load's key in the ledger ``<table>_loads``.
+
+    With ``direct``, loads without a key skip the staging table. Each row is then written only once,
+    but a load that fails may leave some rows, and a task that is repeated may double its own.
     """
 
-    def __init__(self, database: Database, schema_name: str, table_name: str):
+    def __init__(self, database: Database, schema_name: str, table_name: str, direct: bool = False):
         self.database = database
+        self.direct = direct
         self.schema_name = schema_name.lower()
         self.table_name = table_name.lower()
         self.identifier = self._qualified(self.table_name)
@@ -108,9 +113,13 @@ class DatabaseTarget:
         if load_key is not None and self.has_load(load_key):
             return 0
         named = StructType([column for column in self.schema if column.name in rows.columns])
-        rows = align_columns(rows, named).withColumn(_TASK_MARK, _first_of_task())
+        rows = align_columns(rows, named)
         if not self.database.dialect.has_nan_and_infinity:
             rows = _null_unless_finite(rows)
+        if self.direct and load_key is None and "id" not in named.names:
+            self._send(rows, self.identifier)
+            return rows.count()
+        rows = rows.withColumn(_TASK_MARK, _first_of_task())
         for _ in range(_STAGING_ATTEMPTS):
             with suppress(_TaskCommittedTwice), self._staging_table(rows.schema) as staging:
                 self._send(rows, staging)
@@ -180,6 +189,9 @@ def _first_of_task() -> Column:
 def _null_unless_finite(rows: DataFrame) -> DataFrame:
     reals = {name: F.col(quoted(name)) for name, kind in rows.dtypes if kind in ("float", "double")}
     # To Spark, NaN is greater than infinity.
-    return rows.withColumns(
-        {name: F.when(F.abs(value) < float("inf"), value) for name, value in reals.items()}
-    )
+    finite = {name: F.when(F.abs(value) < float("inf"), value) for name, value in reals.items()}
+    if reals:
+        lost = rows.agg(*(F.count(reals[name]) - F.count(finite[name]) for name in reals)).first()
+        for name, count in filter(itemgetter(1), zip(reals, lost)):
+            log.warning("%d values of %s are NaN or infinite, and are stored as null", count, name)
+    return rows.withColumns(finite)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -76,6 +77,8 @@ class Database:
             settings.putIfAbsent(name, str(value))
         scheme, _, path = str(folder).partition(":")
         place = path if scheme == "file" else f"memory:{unique_name()}"
+        if scheme != "file":
+            warnings.warn(f"Derby cannot use {folder} and keeps its tables in memory", stacklevel=2)
         # In Derby, writers that take turns at a table are faster than ones that lock every row.
         url = f"jdbc:derby:{place};create=true"
         database = cls(folder.spark, url, batch_size=1000, staging_tuning="LOCKSIZE TABLE")

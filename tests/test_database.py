@@ -7,7 +7,7 @@ from loadbay.sinks.database import DatabaseTarget
 from loadbay.sinks.jdbc import Database
 from loadbay.sinks.target import LoadKey
 from loadbay.storage import SharedPath, unique_name
-from tests.builders import at, frame
+from tests.builders import at, frame, outage
 from tests.compare import rows_of
 
 
@@ -77,8 +77,16 @@ def test_tasks_that_commit_twice_double_no_row(spark, target, monkeypatch):
     assert rows_of(target.read(), "n") == list(zip(range(100)))
 
 
-def test_restored_keys_are_read_in_parallel_and_continued(target):
+def test_a_direct_load_needs_no_staging_table(spark, target, monkeypatch):
+    direct = DatabaseTarget(target.database, target.schema_name, target.table_name, direct=True)
+    monkeypatch.setattr(direct, "_staging_table", outage)
+    assert direct.load(spark.range(100).toDF("n")) == 100
+    assert rows_of(target.read(), "n") == list(zip(range(100)))
+
+
+def test_restored_keys_are_read_in_parallel_and_continued(target, caplog):
     target.restore(frame("id bigint, n double", [(1, 1.0), (2, float("nan")), (2**40, 3.0)]))
+    assert "1 values of n are NaN" in caplog.text
     target.load(frame("n double", [(4.0,)]))
     stored = target.read()
     assert stored.rdd.getNumPartitions() == target.database.max_connections

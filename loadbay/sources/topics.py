@@ -24,7 +24,7 @@ from loadbay.operators.offsets import (
     unseen,
     within_ranges,
 )
-from loadbay.operators.ordering import count_before, serial_order, with_running
+from loadbay.operators.ordering import count_before, measured_order, with_running
 from loadbay.schemas import MESSAGE_SCHEMA
 from loadbay.session import no_rows
 from loadbay.sinks.folder import FolderTable
@@ -92,12 +92,12 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load_key: LoadKey | None = None) -> None:
         """Append all messages or none. Each partition's offsets continue without a gap."""
-        log = FolderTable(self.folder / self.name)
-        order = serial_order(["partition_id"], "sequence")
+        stored = FolderTable(self.folder / self.name)
+        order = measured_order(messages, ["partition_id"], "sequence")
         numbered = with_running(messages, order, ahead=count_before())
         offset = "ahead"
         if self.folder.exists():
-            numbered = lookup(numbered, self._ends(log), ["partition_id"], "left")
+            numbered = lookup(numbered, self._ends(stored), ["partition_id"], "left")
             offset = f"coalesce(last_offset, {NOTHING_READ}) + 1 + ahead"
         stamped = numbered.select(
             F.lit(self.name).alias("topic"),
@@ -107,12 +107,12 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
-        log.append(stamped, load_key)
+        stored.append(stamped, load_key)
 
-    def _ends(self, log: FolderTable) -> DataFrame:
+    def _ends(self, stored: FolderTable) -> DataFrame:
         """Each partition's last offset, from the last publish alone if that reached them all."""
-        if log.schema is not None:
-            ends, rows = fetch_if_small(end_offsets(log.read_newest_load()).drop("topic"))
+        if stored.schema is not None:
+            ends, rows = fetch_if_small(end_offsets(stored.read_newest_load()).drop("topic"))
             reached = set() if rows is None else set(rows["partition_id"].to_pylist())
             if reached.issuperset(range(self.partitions)):
                 return ends

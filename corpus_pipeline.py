@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 their columns unchanged, and treat odd rows as the operator that they call describes.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadbay.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from loadbay.llm.language_id import drop_unknown_languages, learn_languages
 from loadbay.llm.packing import pack_documents, with_checksums
 from loadbay.llm.simhash import drop_near_duplicates
 from loadbay.llm.tokenizing import Encoding
+from loadbay.session import build_session
 from loadbay.sources.datasets import read_table
 from loadbay.storage import materialize, new_run_folder
 
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), folder / name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)

@@ -1,4 +1,4 @@
-"""A bigram Pitman-Yor hierarchy, spread over shards and seated by rounds of Spark jobs.
+"""A bigram Pitman-Yor hierarchy, spread over shards and seated by a series of Spark jobs.
 
 Each context has a restaurant, and each of its tables sends a customer to one root restaurant that
 all share. A shard holds some of the dishes. What a dish needs from other shards are sums by key:

@@ -14,7 +14,7 @@ LONGEST_NGRAM = 3
 
 _CHARACTERS_PER_STEP = 2**20
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_PASSES = 8
 
 
 class Vector(NamedTuple):
@@ -55,7 +55,7 @@ def cluster(vectors: Sequence[Vector], clusters: int) -> np.ndarray:
         odds = sizes * np.array([1 - v.cosines(centroids).max() for v in vectors]) ** 2 + 1e-12
         seed = vectors[rng.choice(len(vectors), p=odds / odds.sum())]
         centroids = np.hstack([centroids, _mean_directions([seed], np.zeros(1, int))])
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_PASSES):
         nearest = [vector.cosines(centroids).argmax() for vector in vectors]
         centroids = _mean_directions(vectors, np.unique(nearest, return_inverse=True)[1])
     return centroids

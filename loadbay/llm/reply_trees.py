@@ -118,7 +118,7 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
         before = unfinished
         jump, unfinished = materialize_measured(jump, F.count("ancestor"))
         tables.append(jump)
-        # Every round takes some message to its root, unless only circles are left.
+        # Every join takes some message to its root, unless only circles are left.
         if unfinished in (0, before):
             return tables
         climbing = jump.where("ancestor IS NOT NULL")

@@ -76,7 +76,7 @@ def group_fingerprints(rows: DataFrame, max_bits: int = 4, shard_size: int = 2**
     rows = materialize(rows)
     lowest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
     distinct, size = materialize_measured(lowest, F.count("*"))
-    tops = _tops_of_trees(distinct, math.ceil(size / shard_size), max_bits)
+    tops = _tops_of_trees(distinct, size, shard_size, max_bits)
     visit = partial(_visit_shards, tops=rows.sparkSession.sparkContext.broadcast(tops))
     schema = "shard int, tree int, is_visitor boolean, points binary"
     shards = (
@@ -116,9 +116,12 @@ def drop_near_duplicates(
     return kept_once(documents, verdicts.withColumn("kept", identity == F.col("first")))
 
 
-def _tops_of_trees(distinct: DataFrame, shards: int, max_bits: int) -> list[VantageTree]:
-    size = min(max(shards, 1) * SAMPLE_PER_SHARD, MAX_SAMPLE)
-    drawn = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(size)
+def _tops_of_trees(
+    distinct: DataFrame, count: int, shard_size: int, max_bits: int
+) -> list[VantageTree]:
+    size = min(math.ceil(count / shard_size) * SAMPLE_PER_SHARD, MAX_SAMPLE)
+    lot = F.xxhash64("fingerprint") / 2.0**64 + 0.5
+    drawn = distinct.select("fingerprint").where(lot * count <= 2 * size).orderBy(lot).limit(size)
     sample, leaf_size = drawn.toArrow()[0].to_numpy().view(np.uint64), SAMPLE_PER_SHARD * 3 // 2
     return [VantageTree(sample, bounds, leaf_size) for bounds in forest_bounds(max_bits)]
 

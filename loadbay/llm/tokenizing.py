@@ -24,20 +24,24 @@ _PROBE = "It's 12.5 km, Émile said.  Déjà vu!\n\n  x,y... e.g. ΟΔΟΣ да.
 class Encoding:
     """A tokenizer's definition, which travels to the tasks, and the id that ends each document.
 
-    Ids are stored as unsigned little-endian integers of ``id_bytes``.
+    Ids are stored as unsigned little-endian integers of ``id_bytes``. With ``specials_as_text``, a
+    text that spells a special token gets the ids of its characters, and not that token's.
     """
 
     definition: str
     end_id: int
     id_bytes: int = 4
+    specials_as_text: bool = False
 
     @classmethod
-    def from_file(cls, path: str | os.PathLike, end_id: int) -> "Encoding":
+    def from_file(
+        cls, path: str | os.PathLike, end_id: int, *, specials_as_text: bool = False
+    ) -> "Encoding":
         """A relative path is looked up in the folder that ``TOKENIZER_DIR`` names."""
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
         definition = file.read_text(encoding="utf-8")
         highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, 2 if highest_id < 2**16 else 4)
+        return cls(definition, end_id, 2 if highest_id < 2**16 else 4, specials_as_text)
 
     @property
     def id_type(self) -> np.dtype:
@@ -48,7 +52,7 @@ class Encoding:
 
         They are the ids that the tokenizer gives for whole texts without adding special tokens.
         """
-        ids, offsets = _encoder(self.definition).encode(texts)
+        ids, offsets = _encoder(self.definition, self.specials_as_text).encode(texts)
         ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
         return ended, offsets + np.arange(len(offsets))
 
@@ -56,8 +60,9 @@ class Encoding:
 class _CachingEncoder:
     """Encodes texts word by word, unless a probe shows that the tokenizer looks across words."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = specials_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
@@ -101,10 +106,10 @@ class _CachingEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _CachingEncoder:
+def _encoder(definition: str, specials_as_text: bool) -> _CachingEncoder:
     # A task has one core, and threads beyond it would only take time from other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _CachingEncoder(definition)
+    return _CachingEncoder(definition, specials_as_text)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:

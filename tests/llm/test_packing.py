@@ -51,6 +51,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert_encodes_like(Encoding(tokenizer.to_str(), 0), tokenizer, ["One, two.\nThree", ""])
 
 
+def test_a_special_token_in_a_text_can_be_taken_as_plain_characters():
+    encoding = Encoding.from_file("byte_bpe_50k.json", end_id=0, specials_as_text=True)
+    tokenizer = Tokenizer.from_str(encoding.definition)
+    tokenizer.encode_special_tokens = True
+    assert_encodes_like(encoding, tokenizer, ["It ends with <|endoftext|>, they say."])
+
+
 def test_a_full_word_cache_starts_again(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_CACHE_BYTES", 10)
     for text in ("some words here", "here are other words"):

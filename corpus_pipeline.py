@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return documents with
-their columns unchanged, and treat odd rows as the operator that they call describes.
+all their columns unchanged, whatever these are called. Every stage reads texts whole, leaves out
+rows without a ``doc_id``, and turns an empty table into an empty one.
 """
 
 from argparse import ArgumentParser
@@ -20,27 +21,42 @@ from loadbay.storage import materialize, new_run_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts far from all of them."""
+    """Learn the languages from the labelled documents, and drop the texts far from all of them.
+
+    Null and empty texts go too. A null ``lang`` only keeps a row from being learned.
+    """
     return drop_unknown_languages(docs, learn_languages(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the one with the highest id."""
+    """Of texts that differ only in the case of A to Z, keep the one with the highest id.
+
+    Null and empty texts are equal, and of a repeated row one copy stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked, keep the one with the lowest id."""
+    """Of texts whose fingerprints are linked, keep the one with the lowest id.
+
+    Null and blank texts share a fingerprint, and of a repeated row one copy stays.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay, and the copies of a row stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, with their ids and a checksum of these."""
+    """The pieces of sequences of 1,024 tokens, with their ids and a checksum of these.
+
+    A null or empty text is the end id alone, and a repeated row is packed each time.
+    """
     encoding = Encoding.from_file("byte_bpe_50k.json", end_id=0)
     pieces = with_checksums(pack_documents(docs, encoding, capacity=1024), encoding)
     return pieces.select(*pieces.drop("token_ids").columns, "token_ids")

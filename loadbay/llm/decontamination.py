@@ -52,6 +52,9 @@ def find_leaks(
     counts all that leak. ``reparameterised`` says that some slot has another value. An item shorter
     than a window is found only in a document that says nothing else. Empty and null items match
     nothing, and a repeated item counts once.
+
+    A text is searched whole, a null or empty one leaks nothing, and a repeated row has its leaks
+    each time. Rows without a ``doc_id`` and other columns are ignored. Empty tables give no rows.
     """
     context = documents.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))

@@ -81,8 +81,11 @@ class TextIndex:
 def exact_duplicates(documents: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """For each document, the ``keep_id`` that stays of its ``group_size`` equal texts.
 
-    The highest ``doc_id`` stays, and ``kept`` marks its rows. Null and empty texts are one group,
-    and a repeated row counts each time. ``index`` is the one of these documents, if already built.
+    The highest ``doc_id`` stays, and ``kept`` marks its rows. ``index`` is the one of these
+    documents, if it is built already.
+
+    Texts are compared whole. Null and empty ones are one group, and a repeated row counts each
+    time. Rows without an id and other columns are ignored, and no documents give no rows.
     """
     index = index or TextIndex.build(documents, new_run_folder(documents.sparkSession, "texts"))
     shared = index.classes().where("group_size > 1").select("digest", "keep_id", "group_size")
@@ -98,7 +101,7 @@ def exact_duplicates(documents: DataFrame, index: TextIndex | None = None) -> Da
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """One row for each distinct text: the one with the highest ``doc_id``."""
+    """One whole row for each distinct text: that with the highest ``doc_id``, once."""
     return kept_once(documents, exact_duplicates(documents))
 
 

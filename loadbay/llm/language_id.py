@@ -84,6 +84,8 @@ def identify_languages(
     where the cosine falls to ``min_share_of_usual``. A null text or one without a letter is
     ``und``, scores 0 and is rejected. A model that learned nothing calls all other texts ``und``
     too, but does not reject them. Equal cosines go to the first language in alphabetical order.
+    A text is read whole, and a repeated row judged each time. Rows without an id and other columns
+    are ignored, and no documents give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

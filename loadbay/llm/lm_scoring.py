@@ -42,7 +42,9 @@ def score_documents(
     same for add-one word counts, and ``n_known`` counts the tokens that occur in training.
 
     An empty or null text is the end alone. Rows that share a ``doc_id`` are scored as the parts of
-    one document. Without any training text all tokens are the one unknown word, and score 0.
+    one document. Without any training text all tokens are the one unknown word, and score 0. A text
+    is scored whole, and a null ``is_training`` is false. Rows without an id and other columns are
+    ignored, and no documents give no rows.
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("at least one seating must be sampled")

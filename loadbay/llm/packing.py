@@ -56,8 +56,11 @@ def pack_documents(
     A document is cut every ``capacity`` tokens, and further only where the share of padding would
     otherwise exceed ``max_padding``. A piece is the ``length`` ids from ``start`` on of its
     ``doc_tokens``, held in ``token_ids`` in the encoding's ``id_type``. Sequences are numbered from
-    0 without gaps. An empty or null text is the end id alone. Pieces of equal length are ranked by
-    a hash, so the result does not depend on the order of the input.
+    0 without gaps.
+
+    An empty or null text is the end id alone, and a repeated row is packed each time. Ties in
+    length are ranked by a hash, so the order of the input does not matter. Rows without an id and
+    other columns are ignored, and no documents give no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -88,6 +88,7 @@ def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """One ``formatted`` conversation, with its ``loss_spans``, for each of the ``best_paths``.
 
     A null role or text is empty. Each row of a message is a turn, in the order of role and text.
+    Texts are kept whole, other columns are ignored, and no messages give no conversations.
     """
     contents = messages.select(
         "tree_id", "message_id", valid_text("role").alias("role"), valid_text("text").alias("text")

@@ -7,7 +7,7 @@ or placeholders. A finding is its ``value``, the text ``before`` and ``after`` i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from loadbay.tasks import Batches, Output, all_rows, map_batches, rows_in
 FINDING = ("value", "before", "after", "path")
 
 _CANDIDATES_PER_OUTPUT = 10_000
-_WORDS_PER_MERGE = 2**20
+_SLICES_PER_SUM = 8
 
 
 def common_words(documents: DataFrame, size: int = 20_000) -> tuple[str, ...]:
@@ -98,8 +98,9 @@ def scan_for_secrets(
 ) -> DataFrame:
     """The span of every candidate, and whether it ``is_secret``. Values appear only as digests.
 
-    A document without candidates has no row, and a repeated one has its rows each time. A null
-    path is empty. A probability equal to ``threshold`` counts as a secret.
+    A text is scanned whole. One without candidates, such as a null or empty one, has no row, and a
+    repeated one has its rows each time. A null path is empty, and a probability that equals
+    ``threshold`` counts as a secret. Rows without an id and other columns are ignored.
     """
     return model.judge(find_candidates(documents, path_column)).select(
         "doc_id",
@@ -112,18 +113,18 @@ def scan_for_secrets(
 
 
 def _count_words(batches: Batches) -> Iterator[Output]:
-    waiting: list[pa.Table] = []
-    for batch in chain(slices(batches), [None]):
-        if batch is not None:
-            words, _ = split_words(pc.ascii_lower(batch["text"]))
-            occurrences = np.bincount(words.indices.to_numpy())
-            counts = pa.table({"word": words.dictionary, "n": occurrences})
-            waiting.append(counts.filter(pc.match_substring_regex(counts["word"], "^[a-z]{4,15}$")))
-        if waiting and (batch is None or sum(map(len, waiting)) >= _WORDS_PER_MERGE):
-            merged = pa.concat_tables(waiting).group_by("word", use_threads=False)
-            for totals in merged.aggregate([("n", "sum")]).to_batches():
-                yield {"word": totals["word"], "n": totals["n_sum"]}
-            waiting = []
+    """Several slices are summed up here, since they have most of their words in common."""
+    counted = map(_word_counts, slices(batches))
+    while some := list(islice(counted, _SLICES_PER_SUM)):
+        merged = pa.concat_tables(some).group_by("word", use_threads=False)
+        for totals in merged.aggregate([("n", "sum")]).to_batches():
+            yield {"word": totals["word"], "n": totals["n_sum"]}
+
+
+def _word_counts(batch: pa.RecordBatch) -> pa.Table:
+    words, _ = split_words(pc.ascii_lower(batch["text"]))
+    counts = pa.table({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())})
+    return counts.filter(pc.match_substring_regex(counts["word"], "^[a-z]{4,15}$"))
 
 
 def _propose(batches: Batches) -> Iterator[Output]:

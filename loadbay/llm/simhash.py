@@ -97,7 +97,9 @@ def group_fingerprints(rows: DataFrame, max_bits: int = 4, shard_size: int = 2**
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Each document's ``fingerprint`` and ``component_id``, the lowest ``doc_id`` of its group.
 
-    Texts without words have the fingerprint 0, which links like any other.
+    A text is hashed whole. Null and blank ones have the fingerprint 0, which links like any other,
+    and a tie leaves a bit clear. A repeated row is listed each time. Rows without an id and other
+    columns are ignored, and no documents give no rows.
     """
     return group_fingerprints(fingerprints(documents, shingle_words), max_bits)
 

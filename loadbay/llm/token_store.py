@@ -65,7 +65,9 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode the documents into a new folder, by ascending ``doc_id`` and then by text.
 
-        No document is split over shards. An empty or null text is the end id alone.
+        No document is split over shards, however long it is. An empty or null text is the end id
+        alone, and a repeated row is stored each time. Rows without an id and other columns are
+        ignored, and no documents give a store without files.
         """
         order = ("doc_id", "text")
         ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions(*order)

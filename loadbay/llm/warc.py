@@ -42,7 +42,8 @@ def write_archives(
     Pages have ``page_id``, ``url`` and ``html``. Of equal payloads with ``min_revisit_bytes`` or
     more, the one with the highest id is a response, and the others are revisits that refer to it.
     Null html is empty, a null URL is ``about:blank``, and a row without an id is left out. A
-    repeated row is written each time. A file is closed once it has ``file_bytes``.
+    repeated row is written each time, and other columns are ignored. A file is closed once it has
+    ``file_bytes``, but no page is split, however long it is. No pages give no files.
     """
     captures = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("bigint"),

@@ -110,9 +110,9 @@ def with_generated_columns(
         spark = rows.sparkSession
         tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         # The low 33 bits of this id count the rows of a task.
-        rows = rows.coalesce(tasks).withColumn("_row", F.monotonically_increasing_id() % 2**33)
-        turn = F.expr(f"_row DIV {_KEYS_PER_TURN}") * tasks + F.spark_partition_id()
-        position = turn * _KEYS_PER_TURN + F.col("_row") % _KEYS_PER_TURN
+        rows, row = rows.coalesce(tasks), "monotonically_increasing_id() % (1L << 33)"
+        turn = f"{row} DIV {_KEYS_PER_TURN} * {tasks} + spark_partition_id()"
+        position = F.expr(f"({turn}) * {_KEYS_PER_TURN} + {row} % {_KEYS_PER_TURN}")
     else:
         rows = with_running(rows, measured_order(rows, [], order_by), _position=count_before())
         position = F.col("_position")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.operators.conform import align_columns
+from loadbay.operators.conform import ColumnError, align_columns
 from loadbay.session import default_settings, listing_settings
 from loadbay.sinks.target import LoadKey
 from loadbay.sinks.versions import Partitioning, TableState, Versions
@@ -193,6 +193,8 @@ def _write(rows: DataFrame, folder: SharedPath, by: Partitioning | None) -> tupl
     """Write rows, and return their number and their highest ``id`` or 0."""
     key = F.col("id") if ("id", "bigint") in rows.dtypes else F.lit(0)
     added = {by.name: F.expr(by.expression)} if by else {}
+    if by and by.name in rows.columns:
+        raise ColumnError(f"the table is partitioned by {by.name}, and fills that itself")
     measures = {"count": F.count("*"), "highest_id": F.max(key)}
     measured = write_measured(rows.withColumns(added), folder, *added, **measures)
     return measured["count"], measured["highest_id"] or 0

@@ -18,6 +18,7 @@ KEPT_VERSIONS = 2
 
 _DIGITS = 8
 _NUMBER = "[0-9]" * _DIGITS
+_LOAD = f"v{_NUMBER}/{_NUMBER}"
 
 # Each load notes the state that it leaves, so the next need not read rows or older loads.
 _NOTE = "_load.json"
@@ -84,7 +85,7 @@ class Versions:
 
     def all_loads(self) -> list[SharedPath]:
         """The loads of every version that is still stored."""
-        return self.root.glob(f"v{_NUMBER}/{_NUMBER}")
+        return self.root.glob(_LOAD)
 
     def read_options(self, partitioning: Partitioning | None) -> dict[str, str]:
         """What Spark must be told to find files, or partitions, below the folders of loads."""
@@ -137,7 +138,7 @@ class Versions:
 
     def expire(self, keep: int = KEPT_VERSIONS) -> None:
         """Delete those ``superseded`` folders that this run has written itself."""
-        for folder in self._unused(own_folders(self.root), keep):
+        for folder in self._unused(own_folders(self.root, _LOAD), keep):
             version = folder.parent
             if version.parent == self.root and version.count_matches("*") == 1:
                 # Only the run that wrote a version's first load has made that version's folder.

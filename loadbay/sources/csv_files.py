@@ -18,11 +18,12 @@ from loadbay.functions.text import equals_in_any_case, quoted
 from loadbay.operators.csv_rows import CsvFiles
 from loadbay.operators.joins import store_for_lookups
 from loadbay.sources.text_files import read_lines, watch_options
-from loadbay.storage import SharedPath
+from loadbay.storage import SharedPath, unique_name
 
 # By default Spark would read a file with another header by position, and swap its values.
 _CHECKED_HEADER = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
-_FILE, _HEADER = "_csv_file", "_csv_header"
+# Any fixed name could also stand in a header.
+_FILE, _HEADER = f"file_{unique_name()}", f"header_{unique_name()}"
 _GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -77,14 +78,15 @@ def without_repeated_headers(rows: DataFrame, **options) -> DataFrame:
     if not suspects:
         return rows
 
-    def spelling(path: str) -> Column:
+    def spelling(path: Column | str) -> Column:
         # A stream and a batch read write the same path with different numbers of slashes.
         return F.array(F.regexp_replace(path, "/+", "/"), *map(quoted, names))
 
     paths = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(path)) for path in suspects]
     lines = scan_csv(rows.sparkSession, paths, names, **(options | {"header": False}))
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    alike = lines.where(is_like_header).select(spelling("_metadata.file_path").alias("line"), place)
+    origin = lines.metadataColumn("_metadata")
+    place = F.struct(origin["file_block_start"], F.monotonically_increasing_id()).alias("place")
+    alike = lines.where(is_like_header).select(spelling(origin["file_path"]).alias("line"), place)
     firsts = alike.groupBy(F.col("line")[0]).agg(F.min_by("line", "place").alias("line"))
     headers = store_for_lookups(firsts.select(F.col("line").alias(_HEADER)))
     is_header = F.when(is_like_header, spelling(file)) == headers[_HEADER]

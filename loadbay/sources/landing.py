@@ -65,7 +65,7 @@ class Landing:
             (pending / "files").make_folder()
             write = partial(_write_files, folder=str(pending / "files"))
             materialize(map_batches(ordered, write, _INDEX), pending / "index")
-        for earlier in own_folders(self.root)[:-1]:
+        for earlier in own_folders(self.root, "v[0-9]+")[:-1]:
             remove_own(earlier)
         return version / "files"
 

@@ -142,10 +142,11 @@ def note_own(folder: SharedPath) -> None:
     _own_folders.add(str(folder))
 
 
-def own_folders(root: SharedPath) -> list[SharedPath]:
-    """The folders below ``root`` that this process has made and not yet removed."""
-    below = [text for text in _own_folders.copy() if text.startswith(f"{root}/")]
-    return [root._on_same_storage(text) for text in sorted(below)]
+def own_folders(root: SharedPath, name: str) -> list[SharedPath]:
+    """The folders that this process has made whose path below ``root`` matches a regex."""
+    pattern = re.compile(re.escape(str(root / "")) + name)
+    found = sorted(filter(pattern.fullmatch, _own_folders.copy()))
+    return [root._on_same_storage(text) for text in found]
 
 
 def remove_own(path: SharedPath) -> None:

@@ -5,7 +5,7 @@ import pytest
 from loadbay.cli import main
 from loadbay.sinks.jdbc import Database
 from loadbay.sources.topics import FolderTopic
-from tests.builders import REPAIRABLE, deliver, frame, message, write_lines
+from tests.builders import REPAIRABLE, deliver, frame, message, record, write_lines
 from tests.compare import rows_of
 
 # Made-up employees.
@@ -128,6 +128,19 @@ def test_replay_repair_and_archive(spark, run, folder, namespace):
     assert folder.count_matches("archive/msg_date=*") == 2
 
 
+def test_backfill_and_erase(run, tmp_path, folder, namespace):
+    topic = FolderTopic(folder / "broker", "transactions")
+    deliver(topic, [message(0, key=b"k"), message(1), message(2), message(3, key=b"k", value=None)])
+    write_lines(tmp_path / "staged/a.txt", record(0).decode(), record(1).decode())
+    run(f"load-staged {tmp_path}/staged")
+    run(f"load-topic --broker {topic.folder} --after 3")
+    run(f"backfill-positions --broker {topic.folder}")
+    assert run(f"erase --broker {topic.folder}") == ""
+    traced = rows_of(namespace.read("contact_records"), "msg_offset", "origin")
+    assert traced == [(1, "paired"), (2, "restored")]
+    assert rows_of(namespace.read("erasure_log"), "row_id") == [(1,)]
+
+
 def test_a_mistake_ends_the_command_with_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="a staging area is a folder"):
         run(f"load-staged {write_lines(tmp_path / 'one.txt', ';;;')}")

@@ -82,6 +82,7 @@ def test_the_gravest_fault_of_a_header_is_reported():
 def test_any_name_can_become_a_column(namespace):
     # Made-up names that mean something to SQL, to Spark or to the loader.
     names = ["a.b", "a`b", "${system:java.home}", "*", "select", " ", "x;{}()=", "it's", "fields"]
+    names += ["_row"]
     files = downloaded({1: [",".join(names), ",".join(names[::-1])], 2: ['"late, too"', "1"]})
     csv_load.load_widening(files, namespace.target("t"), namespace.table("refused"))
     profile = profile_columns(namespace.read("t").drop("id", "date_created"))

@@ -97,11 +97,12 @@ def test_a_run_deletes_its_own_old_versions_and_lists_the_others(spark, folder,
 
 
 def test_only_each_partitions_highest_save_is_kept(folder):
-    saves = FolderTable(folder)
+    saves, nested = FolderTable(folder), FolderTable(folder / "_nested")
+    nested.append(progress((9, 9)))
     saves.append(progress((0, 5), (0, 5), (0, 2), (1, -1)))
     assert [reclaim.reclaim_progress(saves) for _ in range(2)] == [[], []]
     assert rows_of(saves.read([folder]), "partition_id", "last_offset") == [(0, 5), (1, -1)]
-    assert saves.state().version == 1
+    assert (saves.state().version, nested.read().count()) == (1, 1)
 
 
 def test_the_newest_version_is_found_without_listing_the_others(spark, folder, monkeypatch):

@@ -15,7 +15,6 @@ from loadbay.operators.offsets import (
     DEFAULT_BATCH_SIZE,
     batch_ranges,
     before_rejects,
-    end_offsets,
     first_rejects,
     progress_at,
     time_ranges,
@@ -147,7 +146,8 @@ class ScheduledConsumer:
     def take_from_stream(self, messages: DataFrame, load_key: LoadKey) -> None:
         """Store the distinct messages of a stream's batch, and move the progress past them."""
         self._current_loader()(messages, load_key)
-        self.progress.advance(end_offsets(messages), load_key, by_stream=True)
+        reached = messages.withColumnRenamed("msg_offset", "last_offset")
+        self.progress.advance(reached, load_key, by_stream=True)
 
     def run(self, cap: int | None = DEFAULT_BATCH_SIZE) -> int:
         """Load up to ``cap`` messages of each partition, or all, and return the rows added."""

@@ -1,6 +1,7 @@
 """Tables that batches are merged into, such as running totals or the latest value of each key."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,16 +38,15 @@ class MergingTable:
         if load_key in state.load_keys:
             return
         name, _, bucket = buckets = self._buckets(state)
-        with cached(self.combine(rows)) as batch:
-            touched = {f"{name}={row[0]}" for row in batch.selectExpr(bucket).distinct().collect()}
-            if not touched:
-                return
-            stored, kept = self.table.versions.folders(state), []
-            if buckets == state.partitioning:
-                folders = self.table.versions.partition_folders(state)
+        stored, kept = self.table.versions.folders(state), []
+        folders = self.table.versions.partition_folders(state)
+        with ExitStack() as cleanup:
+            if buckets == state.partitioning and len(folders) > 1:
+                rows = cleanup.enter_context(cached(self.combine(rows)))
+                touched = {f"{name}={n}" for (n,) in rows.selectExpr(bucket).distinct().collect()}
                 stored = [folder for folder in folders if folder.name in touched]
                 kept = [folder for folder in folders if folder.name not in touched]
-            merged = self.combine(batch.unionByName(self.table.read(stored))) if stored else batch
+            merged = self.combine(rows.unionByName(self.table.read(stored)) if stored else rows)
             by_bucket = merged.withColumn(name, F.expr(bucket)).hint("rebalance", name).drop(name)
             self.table.replace(by_bucket, load_key, buckets, kept)
         self.table.versions.expire()

@@ -46,4 +46,5 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     is_word = pc.binary_length(split.values).to_numpy() > 0
     offsets = split.offsets.to_numpy()
     blanks_before = np.searchsorted(np.flatnonzero(~is_word), offsets)
-    return split.values.filter(is_word).dictionary_encode(), offsets - blanks_before
+    words = split.values if is_word.all() else split.values.filter(is_word)
+    return words.dictionary_encode(), offsets - blanks_before

@@ -15,7 +15,6 @@ from functools import partial
 from itertools import chain, product
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,7 +232,10 @@ class Franchise:
             closed = seating.tables / np.maximum(seating.customers, 1)
             parent = root.less(closed, root.parent).predict(ROOT_PRIOR)
             others = seating.less(np.minimum(seating.customers, 1.0), parent)
-            fits += [np.log(others.predict(p)) @ seating.customers for p in CANDIDATE_PRIORS]
+            # Single precision is enough to rank the candidates, at a third of the cost.
+            rough = Seating(*(part.astype(np.float32) for part in vars(others).values()))
+            weights = seating.customers.astype(np.float32)
+            fits += [np.log(rough.predict(prior)) @ weights for prior in CANDIDATE_PRIORS]
         return enumerate(fits.tolist())
 
     def _state(self, shard: int, dishes: Dishes, sweep: Sweep) -> tuple:
@@ -289,12 +291,11 @@ def _received(batches: Batches) -> list[tuple[int, list[np.ndarray]]]:
 
 def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and each key's place among them."""
-    encoded = pa.array(keys).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    order, places = np.argsort(distinct), np.empty(len(distinct), np.int32)
-    places[order] = np.arange(len(distinct))
-    return distinct[order], places[encoded.indices.to_numpy()]
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, places.astype(np.int32)
 
 
 def _sums(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(places, counts).astype(np.int64)
+    sums = np.zeros(places.max(initial=-1) + 1, np.int64)
+    np.add.at(sums, places, counts.astype(np.int64, copy=False))
+    return sums

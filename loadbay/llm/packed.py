@@ -5,17 +5,22 @@ import struct
 import numpy as np
 import zstandard
 
-_HEADER = struct.Struct("<3sQ")
+_HEADER = struct.Struct("<3sBQ")
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Store the numbers one byte position after the other, so that small ones take little room."""
+    """Store the numbers one byte position after the other, so that small ones take little room.
+
+    The upper positions are left out where they are zero throughout.
+    """
     compressor = zstandard.ZstdCompressor(level=1, write_checksum=True)
     parts = []
     for array in map(np.ascontiguousarray, arrays):
-        planes = array.view(np.uint8).reshape(len(array), array.itemsize).T
+        highest = int(array.view(f"<u{array.itemsize}").max(initial=1))
+        width = (highest.bit_length() + 7) // 8
+        planes = array.view(np.uint8).reshape(len(array), array.itemsize).T[:width]
         frame = compressor.compress(np.ascontiguousarray(planes).reshape(-1))
-        parts += [_HEADER.pack(array.dtype.str.encode(), len(frame)), frame]
+        parts += [_HEADER.pack(array.dtype.str.encode(), width, len(frame)), frame]
     return b"".join(parts)
 
 
@@ -24,9 +29,11 @@ def unpack(content: bytes) -> list[np.ndarray]:
     decompressor = zstandard.ZstdDecompressor()
     arrays, position = [], 0
     while position < len(content):
-        code, size = _HEADER.unpack_from(content, position)
+        code, width, size = _HEADER.unpack_from(content, position)
         position += _HEADER.size + size
-        kind = np.dtype(code.decode())
         planes = np.frombuffer(decompressor.decompress(content[position - size : position]), "u1")
-        arrays.append(np.stack(np.split(planes, kind.itemsize), axis=1).reshape(-1).view(kind))
+        array = np.zeros(len(planes) // width, code.decode())
+        for place, plane in enumerate(planes.reshape(width, len(array))):
+            array.view(np.uint8)[place :: array.itemsize] = plane
+        arrays.append(array)
     return arrays

@@ -139,13 +139,9 @@ class Versions:
     def expire(self, keep: int = KEPT_VERSIONS) -> None:
         """Delete those ``superseded`` folders that this run has written itself."""
         for folder in self._unused(own_folders(self.root, _LOAD), keep):
-            version = folder.parent
-            if version.parent == self.root and version.count_matches("*") == 1:
-                # Only the run that wrote a version's first load has made that version's folder.
-                if int(folder.name) == (0 if version == self.folder(0) else 1):
-                    note_own(version)
-                    remove_own(version)
-            remove_own(folder)
+            # A version's folder is made together with its first load.
+            first_load = self.load_name(0 if folder.parent == self.folder(0) else 1)
+            remove_own(folder, with_empty_parent=folder.name == first_load)
 
     def _unused(self, loads: Sequence[SharedPath], keep: int) -> Iterator[SharedPath]:
         if keep < 1:

@@ -149,12 +149,14 @@ def own_folders(root: SharedPath, name: str) -> list[SharedPath]:
     return [root._on_same_storage(text) for text in found]
 
 
-def remove_own(path: SharedPath) -> None:
+def remove_own(path: SharedPath, *, with_empty_parent: bool = False) -> None:
     """Delete a folder that this process has made, or an entry of one. Any other is refused."""
     if _own_folders.isdisjoint([str(path), str(path.parent)]):
         raise PermissionError(f"{path} was not made by this run")
     path._files.delete(path._path, True)
     _own_folders.discard(str(path))
+    if with_empty_parent and not path._files.listStatus(path.parent._path):
+        path._files.delete(path.parent._path, False)
 
 
 @contextmanager

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# For steps that leave their result on shared storage, and so need no shuffle files afterwards.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(

@@ -15,12 +15,10 @@ from loadbay.llm.documents import valid_text
 from loadbay.llm.franchise import Franchise, Sweep
 from loadbay.llm.packed import pack, unpack
 from loadbay.llm.pitman_yor import Prior
-from loadbay.session import default_settings
+from loadbay.session import SHORT_LIVED_SHUFFLES, default_settings
 from loadbay.storage import materialize, new_run_folder, scratch_folder
 from loadbay.tasks import Batches, Output, map_batches
 
-# Each step leaves its result on shared storage, so its shuffle files are not needed afterwards.
-_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BLOCKS = "task int, arrays binary"
 _SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -55,7 +53,7 @@ def score_documents(
         F.coalesce(is_training, F.lit(False)).alias("is_training"),
     )
     folder = new_run_folder(spark, "language-model")
-    with default_settings(spark, _SHORT_LIVED_SHUFFLES), scratch_folder(folder) as state:
+    with default_settings(spark, SHORT_LIVED_SHUFFLES), scratch_folder(folder) as state:
         layout = spark.sparkContext.broadcast(ShardLayout.measure(texts, tokens_per_shard))
         model = Franchise(str(state), layout.value.shards, seed)
         loads = model.open(texts.drop("doc_id"), layout)

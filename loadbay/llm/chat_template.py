@@ -32,12 +32,14 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text)
 
 
-def render(turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
+def render(turns: Iterable[Turn], *, continues: bool = False) -> tuple[str, list[tuple[int, int]]]:
     """The conversation as one text, and the start and length in it of each assistant's text.
 
-    These spans are the loss mask. They count code points from 0.
+    These spans are the loss mask. They count code points from 0. A text that ``continues`` an
+    earlier part of its conversation lacks the string that begins one.
     """
-    parts, position, loss_spans = [BEGIN], len(BEGIN), []
+    begin = "" if continues else BEGIN
+    parts, position, loss_spans = [begin], len(begin), []
     for role, text in turns:
         before_name, after_name, after_text = OTHER_ROLE
         of_other_role = before_name + escape(role) + after_name, after_text
@@ -50,11 +52,11 @@ def render(turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
     return "".join(parts), loss_spans
 
 
-def parse(formatted: str) -> list[Turn]:
+def parse(formatted: str, *, continues: bool = False) -> list[Turn]:
     """The turns that ``render`` was given."""
     pieces = _CONTROL.split(formatted)
     markers, contents = pieces[1::2], [unescape(piece) for piece in pieces[2::2]]
-    turns, place = [], 1
+    turns, place = [], 0 if continues else 1
     while place < len(markers):
         if role := _ROLE_OF.get(tuple(markers[place : place + 2])):
             turns.append((role, contents[place]))
@@ -64,7 +66,7 @@ def parse(formatted: str) -> list[Turn]:
             place += 3
         else:
             break
-    if render(turns)[0] != formatted:
+    if render(turns, continues=continues)[0] != formatted:
         raise ValueError("the text is not a conversation in this template")
     return turns
 

@@ -1,7 +1,9 @@
 """The corpus operators applied to a folder of recorded tables, with results that can be audited."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,16 @@ from loadbay.llm.exact_dedup import exact_duplicates
 from loadbay.llm.language_id import identify_languages, learn_languages
 from loadbay.llm.lm_scoring import score_documents
 from loadbay.llm.packing import pack_documents, with_checksums
-from loadbay.llm.reply_trees import format_branches, reply_chains
+from loadbay.llm.reply_trees import PART_CHARS, format_branches, reply_chains
 from loadbay.llm.simhash import near_duplicates
 from loadbay.llm.token_store import TokenStore
 from loadbay.llm.tokenizing import Encoding
 from loadbay.llm.warc import page_id_of, read_archives, write_archives
 from loadbay.sources.datasets import read_table
-from loadbay.storage import materialize, new_run_folder
-from loadbay.tasks import Batches, Output, map_batches, rows_in
+from loadbay.storage import new_run_folder
+from loadbay.tasks import Batches, Output, all_rows, map_batches
+
+_DIGESTS_PER_OUTPUT = 10_000
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +72,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_report(turns: DataFrame) -> DataFrame:
+def chat_report(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Format each conversation, and digest the turns and the loss mask that the output yields."""
-    formatted = format_branches(reply_chains(turns)).select("tree_id", "formatted", "loss_spans")
+    formatted = format_branches(reply_chains(turns), part_chars=part_chars)
+    parts = formatted.select("tree_id", "part", "formatted", "loss_spans")
     schema = (
         "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
         "loss_sha256 string, formatted_chars bigint"
     )
-    return map_batches(materialize(formatted), _digest_chats, schema)
+    return map_batches(parts, _digest_chats, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +108,21 @@ def _in_fold(remainder: int, of: int) -> Column:
 
 
 def _digest_chats(batches: Batches) -> Iterator[Output]:
-    def sha256(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
-
-    for batch in slices(batches, "formatted"):
-        digests = []
-        for conv_id, formatted, spans in rows_in(batch):
-            turns = chat_template.parse(formatted)
-            listing = "".join(f"{role}\n{text}\n" for role, text in turns)
-            masked = chat_template.masked_text(formatted, (span.values() for span in spans))
-            loss = len(masked), sha256(masked)
-            digests.append((conv_id, len(turns), sha256(listing), *loss, len(formatted)))
-        yield digests
+    chats = groupby(all_rows(slices(batches, "formatted")), itemgetter(0))
+    digests = ((conv_id, *_digest_chat(parts)) for conv_id, parts in chats)
+    while output := list(islice(digests, _DIGESTS_PER_OUTPUT)):
+        yield output
+
+
+def _digest_chat(parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for _, part, formatted, spans in parts:
+        turns = chat_template.parse(formatted, continues=part > 0)
+        masked = chat_template.masked_text(formatted, (span.values() for span in spans))
+        of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        of_loss.update(masked.encode())
+        n_turns += len(turns)
+        loss_chars += len(masked)
+        formatted_chars += len(formatted)
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars

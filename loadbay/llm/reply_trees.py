@@ -5,24 +5,33 @@ a ``score``. Each self-join doubles how far a message sees up its branch, so dep
 log2(d) joins. They move only ids and scores, and the texts join the chosen paths at the end.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import SLICE_BYTES, slices
-from loadbay.llm.chat_template import render
+from loadbay.llm.chat_template import Turn, render
 from loadbay.llm.documents import valid_text
-from loadbay.operators.joins import lookup
+from loadbay.operators.joins import lookup, stacked, store_for_lookups
 from loadbay.operators.ordering import max_before, serial_order, with_running
-from loadbay.storage import materialize, materialize_measured
+from loadbay.session import SHORT_LIVED_SHUFFLES, default_settings
+from loadbay.storage import materialize, materialize_measured, new_run_folder, temporary_results
 from loadbay.tasks import Batches, Output, all_rows, map_batches
 
+# A tree with more rows is spread over tasks by message, at the price of a second shuffle.
+SMALL_TREE_ROWS = 4096
+# Far beyond any model's context, and far below what a row or a task can hold.
+PART_CHARS = 2**24
+
 _LAST_TURN = 2**63 - 1
 _ABOVE = ("next_ancestor", "next_total", "next_length")
 _BRANCH = ("tree_id", "leaf_id", "branch_rank", "branch_score")
+_FORMATTED = "part int, formatted string, loss_spans array<struct<start: bigint, length: bigint>>"
+# About what the template adds to a turn, so that empty turns fill a part too.
+_MARKER_CHARS = 16
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -53,6 +62,41 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     is null or missing is a root. A message in or below a circle of replies is on no path, nor is
     one that lacks an id. Rows with one id are one message, with their lowest parent and best score.
     """
+    spark = messages.sparkSession
+    folder = new_run_folder(spark, "paths")
+    with default_settings(spark, SHORT_LIVED_SHUFFLES), temporary_results():
+        return materialize(_chosen_paths(messages, branches), folder)
+
+
+def format_branches(
+    messages: DataFrame, branches: int | None = 1, part_chars: int = PART_CHARS
+) -> DataFrame:
+    """One ``formatted`` conversation, with its ``loss_spans``, for each of the ``best_paths``.
+
+    A conversation is one row, with ``part`` 0, until its turns reach ``part_chars``. Then it goes
+    on in the following rows, so that no task holds it whole. Joined in order, their texts are the
+    conversation, and each row's spans count from its own start.
+
+    A null role or text is empty. Each row of a message is a turn, in the order of role and text.
+    Texts are kept whole, other columns are ignored, and no messages give no conversations.
+    """
+    paths = best_paths(messages, branches)
+    contents = messages.dropna(subset=["tree_id", "message_id"]).select(
+        "tree_id", "message_id", valid_text("role").alias("role"), valid_text("text").alias("text")
+    )
+    sizes = contents.groupBy("tree_id").count()
+    large = store_for_lookups(sizes.where(F.col("count") > SMALL_TREE_ROWS).select("tree_id"))
+    turns = _turns_by_tree(*(rows.join(large, "tree_id", "anti") for rows in (paths, contents)))
+    if not large.isEmpty():
+        of_large = (rows.join(large, "tree_id", "semi") for rows in (paths, contents))
+        turns = turns.unionByName(_turns_by_branch(*of_large))
+    ordered = turns.sortWithinPartitions("tree_id", "leaf_id", "depth", "role", "text")
+    schema = f"{paths.select(*_BRANCH).schema.toDDL()}, {_FORMATTED}"
+    write_out = partial(_render_branches, part_chars=part_chars)
+    return map_batches(ordered.select(*_BRANCH, "role", "text"), write_out, schema)
+
+
+def _chosen_paths(messages: DataFrame, branches: int | None) -> DataFrame:
     nodes = materialize(
         messages.where(F.col("tree_id").isNotNull() & F.col("message_id").isNotNull())
         .groupBy("tree_id", "message_id")
@@ -84,26 +128,6 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     return paths.union(chosen.where("depth = 0"))
 
 
-def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One ``formatted`` conversation, with its ``loss_spans``, for each of the ``best_paths``.
-
-    A null role or text is empty. Each row of a message is a turn, in the order of role and text.
-    Texts are kept whole, other columns are ignored, and no messages give no conversations.
-    """
-    contents = messages.select(
-        "tree_id", "message_id", valid_text("role").alias("role"), valid_text("text").alias("text")
-    )
-    turns = (
-        lookup(best_paths(messages, branches), contents, ["tree_id", "message_id"])
-        .repartition("tree_id", "leaf_id")
-        .sortWithinPartitions("tree_id", "leaf_id", "depth", "role", "text")
-        .select(*_BRANCH, "role", "text")
-    )
-    branch = turns.select(*_BRANCH).schema.toDDL()
-    output = "formatted string, loss_spans array<struct<start: bigint, length: bigint>>"
-    return map_batches(turns, _render_branches, f"{branch}, {output}")
-
-
 def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
     """Table k gives each message its ``ancestor`` 2 ** k replies up, or null beyond the root.
 
@@ -146,14 +170,39 @@ def _with_ancestors(paths: DataFrame, jump: DataFrame, distance: int) -> DataFra
     return joined.select(*_BRANCH, both).where("message_id IS NOT NULL")
 
 
-def _render_branches(batches: Batches) -> Iterator[Output]:
-    rows = all_rows(slices(batches))
+def _turns_by_tree(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each text at its places on the paths. One shuffle joins them and gathers the branches too."""
+    places = paths.select("tree_id", "message_id", F.struct(*_BRANCH, "depth").alias("place"))
+    of_message = F.collect_list("place").over(Window.partitionBy("tree_id", "message_id"))
+    together = stacked(places, contents).repartition("tree_id").withColumn("places", of_message)
+    return together.where("text IS NOT NULL").select(F.inline("places"), "role", "text")
+
+
+def _turns_by_branch(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each text at its places on the paths, joined by message and then gathered by branch."""
+    turns = lookup(paths, contents, ["tree_id", "message_id"]).drop("message_id")
+    return turns.repartition("tree_id", "leaf_id")
+
+
+def _render_branches(batches: Batches, part_chars: int) -> Iterator[Output]:
     rendered, size = [], 0
-    for branch, turns in groupby(rows, lambda row: row[: len(_BRANCH)]):
-        formatted, loss_spans = render(turn[len(_BRANCH) :] for turn in turns)
-        rendered.append((*branch, formatted, loss_spans))
-        size += len(formatted)
-        if size >= SLICE_BYTES:
-            yield rendered
-            rendered, size = [], 0
+    for branch, rows in groupby(all_rows(slices(batches)), lambda row: row[: len(_BRANCH)]):
+        for part, turns in enumerate(_parts((row[len(_BRANCH) :] for row in rows), part_chars)):
+            formatted, loss_spans = render(turns, continues=part > 0)
+            rendered.append((*branch, part, formatted, loss_spans))
+            size += len(formatted)
+            if size >= SLICE_BYTES:
+                yield rendered
+                rendered, size = [], 0
     yield rendered
+
+
+def _parts(turns: Iterable[Turn], part_chars: int) -> Iterator[list[Turn]]:
+    part, size = [], 0
+    for role, text in turns:
+        if part and size >= part_chars:
+            yield part
+            part, size = [], 0
+        part.append((role, text))
+        size += len(role) + len(text) + _MARKER_CHARS
+    yield part

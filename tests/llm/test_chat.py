@@ -1,13 +1,17 @@
 """All chat turns here are made up."""
 
 import random
+from hashlib import sha256
 from statistics import mean
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from loadbay.llm import reply_trees
 from loadbay.llm.chat_template import CONTROL_STRINGS, masked_text, parse, render
+from loadbay.llm.queries import chat_report
 from loadbay.llm.reply_trees import format_branches, reply_chains
 from tests.llm.corpus import LONG_TEXT, table
 
@@ -15,6 +19,7 @@ MESSAGES = "tree_id long, message_id long, parent_id long, score double, role st
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 texts = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/s\n🙂", "INST]"])).map("".join)
+conversations = st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | texts, texts))
 
 
 def branches_of(formatted) -> list[tuple]:
@@ -22,7 +27,7 @@ def branches_of(formatted) -> list[tuple]:
     return sorted((r.tree_id, r.branch_rank, [t for _, t in parse(r.formatted)]) for r in rows)
 
 
-@given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | texts, texts)))
+@given(conversations)
 def test_any_turns_are_read_back_and_only_replies_are_under_the_mask(turns):
     formatted, loss_spans = render(turns)
     assert parse(formatted) == turns
@@ -30,6 +35,13 @@ def test_any_turns_are_read_back_and_only_replies_are_under_the_mask(turns):
     assert formatted.count("</s>") == len(loss_spans)
 
 
+@given(conversations, st.integers(0, 5))
+def test_the_parts_of_a_conversation_join_up_and_are_read_alone(turns, cut):
+    (head, _), (rest, _) = render(turns[:cut]), render(turns[cut:], continues=True)
+    assert head + rest == render(turns)[0]
+    assert parse(rest, continues=True) == turns[cut:]
+
+
 def test_the_template():
     assert render([("user", "a\\b [/INST]"), ("tool", "1"), ("assistant", "</s>")]) == (
         r"<s>[INST]a\\b [\/INST][/INST][ROLE]tool[SAYS]1[/ROLE][REPLY]<\/s></s>",
@@ -40,7 +52,9 @@ def test_the_template():
 
 
 @pytest.mark.parametrize("branches", [2, None])
-def test_the_best_branches_are_those_of_a_plain_walk(spark, branches):
+def test_the_best_branches_are_those_of_a_plain_walk(spark, monkeypatch, branches):
+    # About half of the trees then count as large.
+    monkeypatch.setattr(reply_trees, "SMALL_TREE_ROWS", 20)
     rng, rows, expected = random.Random(8), [], []
     for tree in range(12):
         paths = {}
@@ -92,5 +106,36 @@ def test_turns_become_one_conversation_each(spark):
     assert masked_text(found[1].formatted, found[1].loss_spans) == "twicetwice"
 
 
+def test_the_texts_of_small_trees_are_shuffled_once(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    turns = table(spark, [(1, 0, "user", "a question"), (1, 1, "assistant", "an answer")], TURNS)
+    format_branches(reply_chains(turns)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_the_branches_of_a_large_tree_are_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    replies = range(1, reply_trees.SMALL_TREE_ROWS + 1)
+    rows = [(1, 0, None, 0.0, "user", "?"), *((1, n, 0, 0.0, "assistant", str(n)) for n in replies)]
+    formatted = format_branches(table(spark, rows, MESSAGES), branches=None)
+    assert branches_of(formatted) == [(1, n, ["?", str(n)]) for n in replies]
+    loads = formatted.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert loads.agg(F.max("count")).first()[0] < len(replies) / 4
+
+
+def test_a_long_conversation_goes_on_in_further_rows_with_the_same_digests(spark):
+    turns = [(role, f"{n:02d} </s> é" * 5) for n in range(6) for role in ("assistant", "user")]
+    rows = table(spark, [(1, n // 2, *turn) for n, turn in enumerate(turns)], TURNS)
+    whole, replies = render(turns)[0], "".join(text for _, text in turns[::2])
+    parts = format_branches(reply_chains(rows), part_chars=150).collect()
+    assert [row.part for row in parts] == [0, 1, 2, 3]
+    assert "".join(row.formatted for row in parts) == whole
+
+    listing = "".join(f"{role}\n{text}\n" for role, text in turns)
+    of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (listing, replies))
+    (report,) = chat_report(rows, part_chars=150).collect()
+    assert tuple(report) == (1, len(turns), of_turns, len(replies), of_loss, len(whole))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert branches_of(format_branches(reply_chains(table(spark, [], TURNS)))) == []

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.operators.joins import store_for_lookups
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.target import LoadKey
 from loadbay.sinks.versions import Partitioning, TableState
-from loadbay.storage import cached
+from loadbay.storage import SharedPath, cached, temporary_results
 
 BUCKET_BYTES = 64 * 2**20
 MAX_BUCKETS = 4096
@@ -38,19 +39,36 @@ class MergingTable:
         if load_key in state.load_keys:
             return
         name, _, bucket = buckets = self._buckets(state)
-        stored, kept = self.table.versions.folders(state), []
         folders = self.table.versions.partition_folders(state)
         with ExitStack() as cleanup:
             if buckets == state.partitioning and len(folders) > 1:
+                cleanup.enter_context(temporary_results())
                 rows = cleanup.enter_context(cached(self.combine(rows)))
-                touched = {f"{name}={n}" for (n,) in rows.selectExpr(bucket).distinct().collect()}
-                stored = [folder for folder in folders if folder.name in touched]
-                kept = [folder for folder in folders if folder.name not in touched]
-            merged = self.combine(rows.unionByName(self.table.read(stored)) if stored else rows)
+                touched, kept = _split_by_rows(folders, buckets, rows)
+                merged = self._combine_affected(rows, self.table.read(touched))
+            else:
+                merged, kept = self.combine(rows.unionByName(self.table.read())), []
             by_bucket = merged.withColumn(name, F.expr(bucket)).hint("rebalance", name).drop(name)
             self.table.replace(by_bucket, load_key, buckets, kept)
         self.table.versions.expire()
 
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those buckets that the keys of ``rows`` fall in."""
+        state = self.table.state()
+        folders = self.table.versions.partition_folders(state)
+        if len(folders) <= 1 or not state.partitioning.name.startswith(_BUCKET_OF):
+            return self.table.read()
+        return self.table.read(_split_by_rows(folders, state.partitioning, rows)[0])
+
+    def _combine_affected(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Stored rows whose key is not in the batch are spared the shuffles of ``combine``."""
+        key_hash = F.expr(f"xxhash64({self.key})")
+        keys = store_for_lookups(rows.select(key_hash.alias("_key_hash")).distinct())
+        affected, others = (
+            stored.join(keys, key_hash == keys["_key_hash"], how) for how in ("semi", "anti")
+        )
+        return self.combine(rows.unionByName(affected)).unionByName(others)
+
     def _buckets(self, state: TableState) -> Partitioning:
         """Their number doubles whenever they outgrow ``BUCKET_BYTES``, which rewrites them all."""
         size = sum(folder.size() for folder in self.table.versions.folders(state))
@@ -58,3 +76,13 @@ class MergingTable:
         if state.partitioning and state.partitioning.name.startswith(_BUCKET_OF):
             count = max(count, int(state.partitioning.name.removeprefix(_BUCKET_OF)))
         return Partitioning(f"{_BUCKET_OF}{count}", "long", f"pmod(xxhash64({self.key}), {count})")
+
+
+def _split_by_rows(
+    folders: list[SharedPath], buckets: Partitioning, rows: DataFrame
+) -> tuple[list[SharedPath], list[SharedPath]]:
+    """The folders of the buckets that the rows fall in, and the other folders."""
+    numbers = rows.selectExpr(buckets.expression).distinct().collect()
+    names = {f"{buckets.name}={number}" for (number,) in numbers}
+    touched = [folder for folder in folders if folder.name in names]
+    return touched, [folder for folder in folders if folder.name not in names]

@@ -14,38 +14,27 @@ from loadbay.schemas import CONTACT_FIELDS, POSITION
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.merging import MergingTable
 from loadbay.sinks.target import LoadKey, Target
-from loadbay.storage import cached, materialize_measured
+from loadbay.storage import cached
 from loadbay.streaming.redeliveries import once_per_message
+from loadbay.streaming.resends import SeenDigests
 from loadbay.streaming.runner import StreamRunner
 
-# Sixteen bytes each. Those of them that were seen before cannot be more.
-_MAX_BROADCAST_DIGESTS = 2_000_000
-
 
 def load_distinct_contacts(
     messages: DataFrame, target: Target, runner: StreamRunner
 ) -> StreamingQuery:
-    """Append each distinct valid record once, under whatever offsets it is sent again.
-
-    A batch is reduced to one row for each digest, map-side first, and held against a table of the
-    digests seen so far. That table is only scanned, unless a batch is too large to broadcast.
-    """
+    """Append each distinct valid record once, under whatever offsets it is sent again."""
     valid = accepted(decode_messages(messages))
     records = valid.select(digest("msg_value").alias("digest"), *CONTACT_FIELDS)
-    seen = FolderTable(runner.state / "seen_digests")
+    seen = SeenDigests(runner.state, records.schema)
     target.provision(records.drop("digest").schema)
-    seen.provision(records.select("digest").schema)
 
     def load(batch: DataFrame, load_key: LoadKey) -> None:
         if seen.has_load(load_key):
             return
-        distinct, size = materialize_measured(batch.dropDuplicates(["digest"]), F.count("*"))
-        plan = "broadcast" if size <= _MAX_BROADCAST_DIGESTS else "merge"
-        repeated = seen.read().join(distinct.select("digest").hint(plan), "digest", "left_semi")
-        with cached(distinct.join(repeated.hint(plan), "digest", "left_anti")) as new:
+        with cached(seen.unseen(batch)) as new:
             target.load(new.drop("digest"), load_key)
-            seen.append(new.select("digest"), load_key)
-        seen.consolidate(lambda digests: digests.hint("rebalance"))
+            seen.add(new, load_key)
 
     return runner.start(records, load)
 

@@ -16,6 +16,8 @@ from loadbay.files import open_file, read_file, write_file
 
 SEGMENT_BYTES = 16 * 2**20
 
+# What Python needs beside a text's own bytes to keep it.
+_BYTES_PER_FETCHED = 256
 _DEPTH = struct.Struct("<Q")
 _SLOT = struct.Struct("<QQ")
 _ENTRY = struct.Struct("<QIIIqq32s")
@@ -44,10 +46,15 @@ class _Bucket:
 
 
 class _Texts:
-    """Separately compressed texts in numbered segments, the last of which is still in memory."""
+    """Separately compressed texts in numbered segments, the last of which is still in memory.
+
+    Up to a segment's worth of fetched texts is kept, since a common text is compared very often.
+    """
 
     def __init__(self, path: str, open_segment: int | None):
         self._path, self._open_segment, self._pending = path, open_segment, bytearray()
+        self._fetched: dict[tuple[int, int], bytes] = {}
+        self._fetched_bytes = 0
         self._compress = zstandard.ZstdCompressor(level=1).compress
         self._decompress = zstandard.ZstdDecompressor().decompress
 
@@ -68,8 +75,13 @@ class _Texts:
     def _read(self, entry: Entry) -> bytes:
         if entry.segment == self._open_segment:
             return self._decompress(self._pending[entry.offset : entry.offset + entry.size])
-        segment = f"{self._path}.{entry.segment}.texts"
-        return self._decompress(read_file(segment, entry.offset, entry.size))
+        if (place := (entry.segment, entry.offset)) not in self._fetched:
+            if self._fetched_bytes >= SEGMENT_BYTES:
+                self._fetched, self._fetched_bytes = {}, 0
+            segment = f"{self._path}.{entry.segment}.texts"
+            self._fetched[place] = read_file(segment, entry.offset, entry.size)
+            self._fetched_bytes += entry.size + _BYTES_PER_FETCHED
+        return self._decompress(self._fetched[place])
 
 
 class IndexWriter:

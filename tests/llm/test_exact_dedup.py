@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import defaultdict
 from contextlib import closing
+from unittest.mock import Mock
 
 import pytest
 
@@ -39,6 +40,18 @@ def test_buckets_split_and_colliding_texts_stay_apart(tmp_path, monkeypatch):
         assert reader.find(keys[0], b"text 1") is None
 
 
+def test_a_common_text_is_fetched_once_however_often_it_is_compared(tmp_path, monkeypatch):
+    fetch = Mock(wraps=extendible_hash.read_file)
+    monkeypatch.setattr(extendible_hash, "read_file", fetch)
+    monkeypatch.setattr(extendible_hash, "SEGMENT_BYTES", 500)
+    writer = IndexWriter(str(tmp_path / "range"), bucket_keys=4)
+    for number in range(1, 300):
+        writer.add(0, bytes(32), b"a common text", number, copies=1)
+        writer.add(number, bytes(32), f"text {number}".encode(), -number, copies=1)
+    assert [e.group_size for e in writer.entries() if e.key == 0] == [299]
+    assert fetch.call_count == 1
+
+
 @pytest.mark.parametrize("key_bits", [63, 4])
 def test_groups_are_those_of_equal_bytes_however_keys_collide(spark, folder, key_bits):
     corpus, groups = documents(spark, ROWS), defaultdict(list)

@@ -32,6 +32,8 @@ _RECORDS = (
     "file string, offset bigint, record_type string, record_id string, url string, "
     "refers_to string, payload_digest string, payload_bytes bigint, damage string, payload binary"
 )
+# The columns between ``file`` and ``damage``.
+_NO_RECORD = (None,) * 7
 
 
 def write_archives(
@@ -76,14 +78,15 @@ def list_archives(folder: SharedPath) -> DataFrame:
     return found.select(F.col("path").alias("file"))
 
 
-def read_archives(files: DataFrame) -> DataFrame:
+def read_archives(files: DataFrame, *, strict: bool = True) -> DataFrame:
     """One row for each record of each ``file``. ``damage`` names a digest that does not hold.
 
     A revisit has an empty ``payload``, but the digest and size of the one it stands for. A file
-    that is cut short or wrongly framed fails the job with its name.
+    that is cut short or wrongly framed fails the job with its name. Without ``strict`` it yields
+    the records before the fault instead, and one more row with only ``file`` and ``damage``.
     """
     spread = files.select("file").repartition(shuffle_partitions(files.sparkSession))
-    return map_batches(spread, _read_files, _RECORDS)
+    return map_batches(spread, partial(_read_files, strict=strict), _RECORDS)
 
 
 def page_id_of(record_id: str) -> Column:
@@ -129,7 +132,7 @@ def _write_files(
         yield [(file, records, size)]
 
 
-def _read_files(batches: Batches) -> Iterator[Output]:
+def _read_files(batches: Batches, strict: bool) -> Iterator[Output]:
     for (file,) in all_rows(batches):
         rows, size = [], 0
         with open_file(file) as stream:
@@ -141,7 +144,9 @@ def _read_files(batches: Batches) -> Iterator[Output]:
                         yield rows
                         rows, size = [], 0
             except BrokenArchive as error:
-                raise BrokenArchive(f"{file}: {error}") from error
+                if strict:
+                    raise BrokenArchive(f"{file}: {error}") from error
+                rows.append((file, *_NO_RECORD, str(error), None))
         yield rows
 
 

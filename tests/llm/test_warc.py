@@ -67,6 +67,18 @@ def test_foreign_files_are_read_and_their_digests_verified(spark, folder, tmp_pa
         read_archives(list_archives(folder)).collect()
 
 
+def test_a_lenient_read_reports_a_broken_file_and_goes_on(spark, folder, tmp_path):
+    member = gzip.compress(FOREIGN)
+    (tmp_path / "whole.warc.gz").write_bytes(member * 2)
+    # This file is cut short on purpose.
+    (tmp_path / "short.warc.gz").write_bytes(member + member[:-9])
+    records = read_archives(list_archives(folder), strict=False)
+    assert rows_of(records.where("damage IS NULL"), "payload") == [(b"hello",)] * 3
+    (fault,) = records.where("damage IS NOT NULL").collect()
+    assert fault.file.endswith("/short.warc.gz")
+    assert (fault.damage, fault.payload) == ("the file ends inside a record", None)
+
+
 @pytest.mark.parametrize("min_revisit_bytes", [0, 10])
 def test_pages_come_back_as_responses_and_revisits(spark, folder, min_revisit_bytes):
     rng = random.Random(7)

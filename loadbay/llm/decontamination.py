@@ -6,7 +6,7 @@ documents share is joined once. Windows that line up with an item must then fill
 consistently: what is one value in the item is one value in the passage, and two names stay two.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,14 +21,14 @@ from loadbay.llm.arrays import runs, slices
 from loadbay.llm.bloom import BloomFilter
 from loadbay.llm.documents import keyed_texts_of, valid_text, without
 from loadbay.llm.packed import pack, unpack
-from loadbay.llm.templates import NAME, WORD, Template, Tokens, lexicon_keys
+from loadbay.llm.templates import NAME, WORD, Template, Tokens, Windows, lexicon_keys
 from loadbay.operators.joins import lookup
 from loadbay.storage import materialize
 from loadbay.tasks import Batches, Output, map_batches, rows_in
 
 _ITEM_WINDOWS = (
-    "item_id bigint, item_hash bigint, item_tokens int, key bigint, kinds array<int>, "
-    "item_values array<bigint>, item_position int, covered array<int>"
+    "item_id bigint, item_hash bigint, item_tokens int, is_whole boolean, key bigint, "
+    "kinds array<int>, item_values array<bigint>, item_position int, covered array<int>"
 )
 _PASSAGES = "doc_id bigint, text_hash bigint, first_token bigint, passage binary, template binary"
 _PASSAGE_WINDOWS = "passage binary, key bigint, values array<bigint>, position int"
@@ -43,6 +43,19 @@ class LeakRule:
     min_share: float = 0.6
 
 
+@dataclass(frozen=True)
+class _Search:
+    """The keys of a benchmark's windows, and the lengths of its items that are searched whole."""
+
+    known: BloomFilter
+    size: int
+    whole_lengths: list[int]
+
+    def hits(self, template: Template) -> list[Windows]:
+        windows = template.windows(self.size, self.whole_lengths)
+        return [some.held_by(self.known) for some in windows]
+
+
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
@@ -53,6 +66,9 @@ def find_leaks(
     than a window is found only in a document that says nothing else. Empty and null items match
     nothing, and a repeated item counts once.
 
+    A copy with other values must hold half a window of the item's plain words, or the whole item.
+    An item without any plain word is known only by its values, and matches only with these.
+
     A text is searched whole, a null or empty one leaks nothing, and a repeated row has its leaks
     each time. Rows without a ``doc_id`` and other columns are ignored. Empty tables give no rows.
     """
@@ -62,12 +78,14 @@ def find_leaks(
     lexicon = context.broadcast(BloomFilter.of(map_batches(items, _lexicon, "key bigint")))
     cut_items = partial(_item_windows, lexicon=lexicon, size=rule.window)
     item_windows = materialize(map_batches(items, cut_items, _ITEM_WINDOWS))
-    known = context.broadcast(BloomFilter.of(item_windows.select("key")))
+    known = BloomFilter.of(item_windows.select("key"))
+    lengths = item_windows.where("is_whole").select("item_tokens").distinct().toArrow()[0]
+    search = context.broadcast(_Search(known, rule.window, lengths.to_pylist()))
 
-    narrow = partial(_passages, lexicon=lexicon, known=known, size=rule.window)
+    narrow = partial(_passages, lexicon=lexicon, search=search)
     passages = materialize(map_batches(keyed_texts_of(documents), narrow, _PASSAGES))
     distinct = passages.select("passage", "template").distinct()
-    windows = map_batches(distinct, partial(_passage_windows, size=rule.window), _PASSAGE_WINDOWS)
+    windows = map_batches(distinct, partial(_passage_windows, search=search), _PASSAGE_WINDOWS)
     verdicts = _judge(windows.join(item_windows, "key"), rule)
     return lookup(passages.drop("template"), verdicts, ["passage"]).drop("passage")
 
@@ -128,17 +146,18 @@ def _lexicon(batches: Batches) -> Iterator[Output]:
         yield {"key": lexicon_keys(Tokens.of(batch["text"]))}
 
 
-def _windows(template: Template, size: int) -> dict[tuple, list[int]]:
-    """The positions of each distinct window, which is its key and its slots' kinds and values.
+def _distinct(template: Template, found: Iterable[Windows]) -> dict[tuple, list[int]]:
+    """The positions of each distinct window: its size, its key and its slots' kinds and values.
 
     A repeated window is joined once, so that repetitive texts do not match all places to all.
     """
     kinds, values, windows = template.kinds.tolist(), template.values.tolist(), {}
-    for position, key in enumerate(template.window_keys(size).tolist()):
-        inside = range(position, min(position + size, len(kinds)))
-        slots = [place for place in inside if kinds[place] != WORD]
-        window = key, tuple(kinds[slot] for slot in slots), tuple(values[slot] for slot in slots)
-        windows.setdefault(window, []).append(position)
+    for some in found:
+        for position, key in zip(some.positions.tolist(), some.keys.tolist()):
+            inside = range(position, position + some.size)
+            slots = [place for place in inside if kinds[place] != WORD]
+            filling = tuple(kinds[slot] for slot in slots), tuple(values[slot] for slot in slots)
+            windows.setdefault((some.size, key, *filling), []).append(position)
     return windows
 
 
@@ -147,23 +166,24 @@ def _item_windows(batches: Batches, lexicon: Broadcast, size: int) -> Iterator[O
         tokens = Tokens.of(batch["text"])
         templates = Template.of(tokens, lexicon.value)
         items = rows_in(batch.select(["item_id", "item_hash"]))
-        for item, (first, end) in zip(items, pairwise(tokens.offsets.tolist())):
-            span = np.arange(min(size, end - first))
+        for ids, (first, end) in zip(items, pairwise(tokens.offsets.tolist())):
+            template = templates[first:end]
+            is_whole = template.is_searched_whole(size)
+            windows = template.windows(size, [len(template)] if is_whole else [])
+            item = *ids, len(template), is_whole
             yield [
-                (*item, end - first, *window, places[0], np.unique(np.add.outer(places, span)))
-                for window, places in _windows(templates[first:end], size).items()
+                (*item, *window, places[0], np.unique(np.add.outer(places, np.arange(length))))
+                for (length, *window), places in _distinct(template, windows).items()
             ]
 
 
-def _passages(
-    batches: Batches, lexicon: Broadcast, known: Broadcast, size: int
-) -> Iterator[Output]:
+def _passages(batches: Batches, lexicon: Broadcast, search: Broadcast) -> Iterator[Output]:
     for batch in slices(batches):
         tokens = Tokens.of(batch["text"])
         templates = Template.of(tokens, lexicon.value)
         documents = list(rows_in(batch.select(["doc_id", "text_hash"])))
         found = []
-        for row, first, end in _suspect_spans(templates, tokens.offsets, known.value, size):
+        for row, first, end in _suspect_spans(templates, tokens.offsets, search.value):
             content = pack(templates.kinds[first:end], templates.values[first:end])
             place = int(first - tokens.offsets[row])
             found.append((*documents[row], place, xxh3_128_digest(content), content))
@@ -171,26 +191,28 @@ def _passages(
 
 
 def _suspect_spans(
-    templates: Template, offsets: np.ndarray, known: BloomFilter, size: int
+    templates: Template, offsets: np.ndarray, search: _Search
 ) -> Iterator[tuple[int, int, int]]:
     """Stretches of windows that pass the filter. A few changed words do not end a stretch."""
-    hits = np.flatnonzero(known.may_hold(templates.window_keys(size)))
-    rows = np.searchsorted(offsets, hits, side="right") - 1
-    is_inside = hits + size <= offsets[rows + 1]
-    hits, rows = hits[is_inside], rows[is_inside]
-    is_first = (np.diff(rows, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 3 * size)
+    spans = np.hstack([(hits.firsts, hits.ends) for hits in search.hits(templates)])
+    firsts, ends = spans[:, np.argsort(spans[0])]
+    rows = np.searchsorted(offsets, firsts, side="right") - 1
+    is_inside = ends <= offsets[rows + 1]
+    rows, firsts, ends = rows[is_inside], firsts[is_inside], np.maximum.accumulate(ends[is_inside])
+    is_first = (np.diff(rows, prepend=-1) > 0) | (firsts - np.roll(ends, 1) > 2 * search.size)
     for first, end in runs(np.cumsum(is_first)):
-        yield rows[first], hits[first], hits[end - 1] + size
-    for row in np.flatnonzero(np.diff(offsets) < size):
+        yield rows[first], firsts[first], ends[end - 1]
+    for row in np.flatnonzero(np.diff(offsets) < search.size):
         first, end = offsets[row : row + 2]
-        if known.may_hold(templates[first:end].window_keys(size)).any():
+        if any(len(hits.keys) for hits in search.hits(templates[first:end])) and row not in rows:
             yield row, first, end
 
 
-def _passage_windows(batches: Batches, size: int) -> Iterator[Output]:
+def _passage_windows(batches: Batches, search: Broadcast) -> Iterator[Output]:
     for batch in slices(batches, "template", 2**18):
+        templates = ((passage, Template(*unpack(content))) for passage, content in rows_in(batch))
         yield [
             (passage, key, values, positions[0])
-            for passage, content in rows_in(batch)
-            for (key, _, values), positions in _windows(Template(*unpack(content)), size).items()
+            for passage, text in templates
+            for (_, key, _, values), positions in _distinct(text, search.value.hits(text)).items()
         ]

@@ -5,13 +5,13 @@ never has it in lower case, and either the benchmark or the text at hand has it
 word of the benchmark is of the same kind in every text, however it is written there.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from loadbay.llm.arrays import offsets_of, split_words
@@ -49,6 +49,8 @@ _ATOM = regex.compile(
     rf"\n|[[\p{{L}}\p{{M}}]--[{_UNSPACED}]]+|\p{{N}}+(?:[.,]\p{{N}}+)*|[{_UNSPACED}$€£¥%°]",
     regex.V1,
 )
+# Runs of tokens are hashed as polynomials in this number. It is odd, so it has an inverse.
+_BASE = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,22 @@ class Tokens:
         return pc.utf8_slice_codeunits(self.atoms, 0, 1)
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Runs of ``size`` tokens at ``positions``, keyed by the tokens from ``firsts`` to ``ends``."""
+
+    size: int
+    positions: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    keys: np.ndarray
+
+    def held_by(self, known: BloomFilter) -> "Windows":
+        hits = np.flatnonzero(known.may_hold(self.keys))
+        columns = self.positions, self.firsts, self.ends, self.keys
+        return Windows(self.size, *(column[hits] for column in columns))
+
+
 @dataclass(frozen=True)
 class Template:
     """For each token its kind, and as its value the hash of what it says."""
@@ -111,21 +129,47 @@ class Template:
     def __getitem__(self, part: slice) -> "Template":
         return Template(self.kinds[part], self.values[part])
 
-    def window_keys(self, size: int) -> np.ndarray:
-        """The hash of each run of ``size`` tokens, or of the whole if it is shorter.
+    def is_searched_whole(self, size: int) -> bool:
+        """Whether it has plain words, but too few to make a window of ``size`` specific."""
+        return 0 < int(np.count_nonzero(self.kinds == WORD)) < _words_needed(size)
+
+    def windows(self, size: int, whole_lengths: Iterable[int]) -> Iterator[Windows]:
+        """Each run of ``size`` tokens, or the whole if it is shorter, under all of its keys.
 
         Placeholders count by their kind. A window that is mostly placeholders would match nearly
-        any list of numbers or names, so there they keep their values.
+        any list of numbers or names, so its key takes in the text around it until that holds half
+        a window of plain words. It has a key for each way to share these between its two sides,
+        and one of its own values, by which it matches in any surroundings.
+
+        Runs of ``whole_lengths`` are added where they can equal a text that ``is_searched_whole``.
         """
-        if not (size := min(size, len(self))):
-            return np.empty(0, np.int64)
-        weights = _hashes([f"place {place}" for place in range(size)]) | 1
-        is_slot = self.kinds != WORD
-        keys = sliding_window_view(np.where(is_slot, self.kinds, self.values), size) @ weights
-        slots_before = offsets_of(is_slot)
-        vague = np.flatnonzero(2 * (slots_before[size:] - slots_before[:-size]) > size)
-        keys[vague] = sum(self.values[vague + place] * weights[place] for place in range(size))
-        return keys
+        size = min(size, len(self)) or size
+        is_word, needed = self.kinds == WORD, _words_needed(size)
+        words, words_before = np.flatnonzero(is_word), offsets_of(is_word)
+        by_kind = _running_hashes(np.where(is_word, self.values, self.kinds))
+        by_value = _running_hashes(self.values)
+        to_origin = _powers(pow(_BASE, -1, 2**64), len(self))
+
+        def keyed(hashes: np.ndarray, positions: np.ndarray, length: int, around=None) -> Windows:
+            firsts, ends = around or (positions, positions + length)
+            keys = (hashes[ends] - hashes[firsts]) * to_origin[positions]
+            return Windows(length, positions, firsts, ends, keys)
+
+        is_dense = words_before[size:] - words_before[:-size] < needed
+        dense = np.flatnonzero(is_dense)
+        yield keyed(by_kind, np.flatnonzero(~is_dense), size)
+        yield keyed(by_value, dense, size)
+        for before in range(needed + 1):
+            left = words_before[dense] - before
+            right = left + needed
+            fits = (left >= 0) & (words_before[dense + size] <= right) & (right <= len(words))
+            starts, first_words, last_words = dense[fits], words[left[fits]], words[right[fits] - 1]
+            around = np.minimum(starts, first_words), np.maximum(starts + size, last_words + 1)
+            yield keyed(by_kind, starts, size, around)
+        for length in whole_lengths:
+            starts = dense[dense + length <= len(self)]
+            n_words = words_before[starts + length] - words_before[starts]
+            yield keyed(by_kind, starts[(n_words > 0) & (length >= size)], length)
 
 
 def lexicon_keys(tokens: Tokens) -> np.ndarray:
@@ -133,6 +177,19 @@ def lexicon_keys(tokens: Tokens) -> np.ndarray:
     return np.where(tokens.is_capitalised(), ~tokens.hashes, tokens.hashes)
 
 
+def _words_needed(size: int) -> int:
+    return (size + 1) // 2
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64)).view(np.int64)
+
+
+def _running_hashes(symbols: np.ndarray) -> np.ndarray:
+    """The hash of each prefix, so that a run of any length is hashed by one subtraction."""
+    return offsets_of(symbols * _powers(_BASE, len(symbols)))
+
+
 def _hashes(words: list[str] | np.ndarray) -> np.ndarray:
     folded = map(str.encode, map(str.casefold, words))
     return np.fromiter(map(xxh3_64_intdigest, folded), np.uint64, len(words)).view(np.int64)

@@ -27,6 +27,8 @@ LEAKS = [
     (QUESTION.format("Zoë", "3.5", "km", "Li", "Zoë", "3.5", "km", "Li", "Zoë"), 1, True),
     (QUESTION.format("Bo", "seven", "yards", "Ann", "Bo", "seven", "yards", "Ann", "Bo"), 1, True),
     (f"Homework: {SUMS}.", 2, False),
+    (SUMS[4:-11], 2, False),
+    ("Add 1 + 2, 3 + 4, 5 + 6, 8 + 9, 10 + 11, 13 + 13 and 14 + 15", 2, True),
     ("why is GRASS green", 3, False),
     ("So an item that has no id is still one that must not leak.", None, False),
     ("ha " * 5000, 6, False),
@@ -34,7 +36,8 @@ LEAKS = [
 CLEAN = [
     QUESTION.format("Zoë", 3, "km", "Li", "Max", 4, "yards", "Eva", "Tim"),
     QUESTION.format("Li", 3, "km", "Li", "Li", 3, "km", "Li", "Li"),
-    "Add 1 + 2, 3 + 4, 5 + 6, 8 + 9, 10 + 11, 13 + 13 and 14 + 15",
+    "Add 1 + 2, 3 + 4, 5 + 6, 8 + 9, 10 + 11, 12 + 13 and 14 + 15",
+    "Scores " + " ".join(map(str, range(5000))) + " 7" * 20,
     " ".join(ITEM.split()[5:14]),
     " ".join(ITEM.split()[14:23]),
     "We often wonder: why is grass green? It is a matter of light.",
@@ -57,6 +60,27 @@ def test_leaks_are_caught_and_clean_documents_left_alone(spark, benchmark):
     )
 
 
+def test_items_dense_in_slots_are_found_with_other_values(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?".format
+
+    def series(first: int) -> str:
+        return f"sort these: {' '.join(map(str, range(first, first + 2000)))} by size"
+
+    items = [(1, race("Tom", 5, 30, "Ann", 8, 45)), (2, series(0)), (3, "1 2 3 4 5 6 7 9 8")]
+    copy = race("Max", 6, 20, "Eva", 9, 50)
+    texts = [copy, f"1 2 3 {copy} 4 5", " ".join(copy.split()[2:15]), f"now {series(5000)} please"]
+    texts += [race("Max", 6, 20, "Max", 9, 50), series(5000).replace("sort", "keep")]
+    found = find_leaks(
+        documents(spark, list(enumerate(texts))), table(spark, items, "item_id bigint, text string")
+    )
+    assert rows_of(found, "doc_id", "item_id", "matched_tokens", "reparameterised") == [
+        (0, 1, 18, True),
+        (1, 1, 18, True),
+        (2, 1, 13, True),
+        (3, 2, 2004, True),
+    ]
+
+
 def test_a_passage_that_many_share_is_located_in_each(spark, benchmark):
     rows = [(doc_id, "word " * doc_id + ITEM) for doc_id in range(200)]
     found = find_leaks(documents(spark, rows), benchmark)

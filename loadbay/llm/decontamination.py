@@ -63,8 +63,8 @@ def find_leaks(
 
     ``item_id`` is the item with the most ``matched_tokens``, the lowest on a tie, and ``n_items``
     counts all that leak. ``reparameterised`` says that some slot has another value. An item shorter
-    than a window is found only in a document that says nothing else. Empty and null items match
-    nothing, and a repeated item counts once.
+    than a window is found wherever all of it stands. Empty and null items match nothing, and a
+    repeated item counts once.
 
     A copy with other values must hold half a window of the item's plain words, or the whole item.
     An item without any plain word is known only by its values, and matches only with these.
@@ -202,10 +202,6 @@ def _suspect_spans(
     is_first = (np.diff(rows, prepend=-1) > 0) | (firsts - np.roll(ends, 1) > 2 * search.size)
     for first, end in runs(np.cumsum(is_first)):
         yield rows[first], firsts[first], ends[end - 1]
-    for row in np.flatnonzero(np.diff(offsets) < search.size):
-        first, end = offsets[row : row + 2]
-        if any(len(hits.keys) for hits in search.hits(templates[first:end])) and row not in rows:
-            yield row, first, end
 
 
 def _passage_windows(batches: Batches, search: Broadcast) -> Iterator[Output]:

@@ -130,11 +130,12 @@ class Template:
         return Template(self.kinds[part], self.values[part])
 
     def is_searched_whole(self, size: int) -> bool:
-        """Whether it has plain words, but too few to make a window of ``size`` specific."""
-        return 0 < int(np.count_nonzero(self.kinds == WORD)) < _words_needed(size)
+        """Whether it is shorter than a window, or has plain words but too few for one."""
+        n_words = int(np.count_nonzero(self.kinds == WORD))
+        return 0 < len(self) < size or 0 < n_words < _words_needed(size)
 
     def windows(self, size: int, whole_lengths: Iterable[int]) -> Iterator[Windows]:
-        """Each run of ``size`` tokens, or the whole if it is shorter, under all of its keys.
+        """Each run of ``size`` tokens, under all of its keys.
 
         Placeholders count by their kind. A window that is mostly placeholders would match nearly
         any list of numbers or names, so its key takes in the text around it until that holds half
@@ -142,8 +143,8 @@ class Template:
         and one of its own values, by which it matches in any surroundings.
 
         Runs of ``whole_lengths`` are added where they can equal a text that ``is_searched_whole``.
+        One without any plain word keeps its values.
         """
-        size = min(size, len(self)) or size
         is_word, needed = self.kinds == WORD, _words_needed(size)
         words, words_before = np.flatnonzero(is_word), offsets_of(is_word)
         by_kind = _running_hashes(np.where(is_word, self.values, self.kinds))
@@ -167,9 +168,12 @@ class Template:
             around = np.minimum(starts, first_words), np.maximum(starts + size, last_words + 1)
             yield keyed(by_kind, starts, size, around)
         for length in whole_lengths:
-            starts = dense[dense + length <= len(self)]
-            n_words = words_before[starts + length] - words_before[starts]
-            yield keyed(by_kind, starts[(n_words > 0) & (length >= size)], length)
+            starts = np.arange(len(self)) if length < size else dense
+            starts = starts[starts + length <= len(self)]
+            has_words = words_before[starts + length] > words_before[starts]
+            yield keyed(by_kind, starts[has_words], length)
+            if length < size:
+                yield keyed(by_value, starts[~has_words], length)
 
 
 def lexicon_keys(tokens: Tokens) -> np.ndarray:

@@ -30,6 +30,7 @@ LEAKS = [
     (SUMS[4:-11], 2, False),
     ("Add 1 + 2, 3 + 4, 5 + 6, 8 + 9, 10 + 11, 13 + 13 and 14 + 15", 2, True),
     ("why is GRASS green", 3, False),
+    ("We often wonder: why is grass green? It is a matter of light.", 3, False),
     ("So an item that has no id is still one that must not leak.", None, False),
     ("ha " * 5000, 6, False),
 ]
@@ -40,7 +41,7 @@ CLEAN = [
     "Scores " + " ".join(map(str, range(5000))) + " 7" * 20,
     " ".join(ITEM.split()[5:14]),
     " ".join(ITEM.split()[14:23]),
-    "We often wonder: why is grass green? It is a matter of light.",
+    "We often wonder: why is grass so green? It is a matter of light.",
     prose(random.Random(0), 500),
 ]
 
@@ -81,6 +82,20 @@ def test_items_dense_in_slots_are_found_with_other_values(spark):
     ]
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = [(n, " ".join(letter * n for letter in "qrstuvw"[:n])) for n in range(1, 8)]
+    items += [(8, "Is 12 divisible by 12?"), (9, "17 + 4")]
+    texts = [text for _, text in items] + ["is 5 divisible by 5", "is 5 divisible by 6", "18 + 4"]
+    rows = [(n, f"we ask {text} and wait for it to be answered") for n, text in enumerate(texts, 1)]
+    rows += [(20, "one text ends in qqq rrr"), (21, "sss opens the next")]
+    short = table(spark, items, "item_id bigint, text string")
+    found = find_leaks(documents(spark, rows, tasks=1), short)
+    assert rows_of(found, "doc_id", "item_id", "first_token", "coverage", "reparameterised") == [
+        *((n, n, 2, 1.0, False) for n in range(1, 10)),
+        (10, 8, 2, 1.0, True),
+    ]
+
+
 def test_a_passage_that_many_share_is_located_in_each(spark, benchmark):
     rows = [(doc_id, "word " * doc_id + ITEM) for doc_id in range(200)]
     found = find_leaks(documents(spark, rows), benchmark)

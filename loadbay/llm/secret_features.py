@@ -18,6 +18,11 @@ _CANDIDATE = re.compile(
     r"|[=:] ?[\"']([^\s\"']{6,}+)[\"']"
     r"|= ?([^\s\"'=,;]{8,}+={0,2})"
 )
+# The password in ``scheme://user:password@host``.
+_URL_PASSWORD = re.compile(r"://[^\s/:\"]*+:([^\s/\"]+)@")
+# A colon before a value without quotes. Signs that close it or lead to the next are no part of it.
+_COLON = re.compile(r":(?<!::)(?![:=]|//)[ \t]*+")
+_BARE_VALUE = re.compile(r"(?:\{\w*+\}|[^\s\"',;}]|[,;}]++(?![\s\"']|$|[\w-]++[:=]))++")
 
 # Words that announce a credential, and words that announce a harmless identifier.
 SECRET_CUES = frozenset(
@@ -55,7 +60,10 @@ FEATURE_NAMES = (
 
 
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
-    return (found.span(found.lastindex) for found in _CANDIDATE.finditer(text))
+    """The distinct spans in order. One may lie in another, as a password in an assigned URL."""
+    ends = dict(_cued_spans(text)) | dict(found.span(1) for found in _URL_PASSWORD.finditer(text))
+    spans = {found.span(found.lastindex) for found in _CANDIDATE.finditer(text)}
+    return iter(sorted(spans.union(ends.items())))
 
 
 class Dictionary:
@@ -97,6 +105,17 @@ def describe(value: str, before: str, after: str, path: str, dictionary: Diction
     ]
 
 
+def _cued_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Unquoted values after a colon that one of the last words on its line marks as credentials."""
+    cues, end = tuple(SECRET_CUES), 0
+    for colon in _COLON.finditer(text):
+        line = text[max(colon.start() - CONTEXT_CHARS, end) : colon.start()].rpartition("\n")[2]
+        is_cued = any(word.endswith(cues) for word in _words(line)[-NEIGHBOURS:])
+        if is_cued and (value := _BARE_VALUE.match(text, colon.end())):
+            end = value.end()
+            yield value.span()
+
+
 def _character_class(character: str) -> str:
     if character.isalpha():
         return "upper" if character.isupper() else "lower"

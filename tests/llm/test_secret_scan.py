@@ -45,6 +45,25 @@ def test_what_counts_as_a_candidate():
     assert [text[a:b] for a, b in candidate_spans(text)] == ["p@ssw0rd", "abcd1234", "Q" * 16]
 
 
+# These credentials are made up for the test.
+@pytest.mark.parametrize(
+    "text, values",
+    [
+        ("password: hunter2secret", ["hunter2secret"]),
+        ("db:\n  user: someone\n  PGPASSWORD :\t a,b!\n  port: 5432", ["a,b!"]),
+        ('{apiKey:k3Vq9,secret_key_base:z:1, "pwd": 1234}', ["k3Vq9", "z:1", "1234"]),
+        ("token: ${TOKEN}", ["${TOKEN}"]),
+        (f"token: {'Q' * 16}", ["Q" * 16]),
+        ("postgres://app:S3cr3tPw@db/x redis://:p@ss@cache:6379", ["S3cr3tPw", "p@ss"]),
+        ("https://token:k3Vq9@host/a@b", ["k3Vq9"]),
+        ("URL=amqp://app:pw@mq", ["amqp://app:pw@mq", "pw"]),
+        ("note: something, see the api at http://host:80/a@b\npassword:\nother: word", []),
+    ],
+)
+def test_unquoted_values_after_a_cue_and_passwords_of_urls_are_candidates(text, values):
+    assert [text[a:b] for a, b in candidate_spans(text)] == values
+
+
 def test_the_features_of_a_finding():
     numbers = describe("YourToken12", "my apiKey = '", "' x", "docs/a.md", Dictionary(WORDS))
     features = dict(zip(FEATURE_NAMES, numbers, strict=True))

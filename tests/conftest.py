@@ -1,9 +1,10 @@
 import os
+import re
 from functools import partialmethod
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from loadbay.session import build_session
 from loadbay.sinks.catalog import Namespace
@@ -65,6 +66,34 @@ def configure(spark, request):
     return change
 
 
+@pytest.fixture
+def scans_of(spark, monkeypatch, configure):
+    """Counts the scans below a folder in what was written or fetched since the last count."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    scans = []
+
+    def watch(owner, action: str, rows_of=lambda rows: rows) -> None:
+        run = getattr(owner, action)
+
+        def noted(self, *args, **kwargs):
+            plan = rows_of(self)._jdf.queryExecution().sparkPlan().toString()
+            # A cached plan is shown once for each of its readers, but runs only once.
+            scans.extend(set(re.findall("FileScan .*", plan)))
+            return run(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, action, noted)
+
+    def count(path: SharedPath) -> int:
+        found = sum(str(path) in scan for scan in scans)
+        scans.clear()
+        return found
+
+    watch(DataFrameWriter, "parquet", lambda writer: writer._df)
+    for action in ("collect", "count", "toArrow"):
+        watch(type(spark.range(0)), action)
+    return count
+
+
 @pytest.fixture
 def frequent_consolidation(monkeypatch):
     """Makes jobs consolidate their state after two loads, where they would wait for a day's."""

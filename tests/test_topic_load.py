@@ -100,6 +100,37 @@ def test_a_rewound_consumer_adds_only_what_its_tables_lack(topic, loader, folder
     assert consumer.progress.root.count_matches("v*") == 2
 
 
+def test_a_run_without_a_cap_reads_the_topic_twice_even_if_rewound(topic, loader, folder, scans_of):
+    deliver(topic, [message(0), message(1, value=b""), message(2), message(3, value=None)])
+    consumer = ScheduledConsumer(topic, loader, folder / "state")
+    for marker in (1, -1):
+        consumer.seek({0: marker})
+        assert (consumer.run(cap=None), scans_of(topic.folder)) == (1, 2)
+    assert (offsets_in(loader.target), offsets_in(loader.quarantine)) == ([0, 2], [1, 3])
+
+
+@pytest.mark.parametrize("dies", [False, True])
+def test_a_run_without_a_cap_keeps_every_odd_message(topic, loader, folder, monkeypatch, dies):
+    values = [(0, None), (1, b";;;"), (1, record(1)), (1, b""), (5, b"\xff"), (5, b";;;;")]
+    deliver(topic, 2 * [message(offset, value=value) for offset, value in values])
+    deliver(topic, [message(7, 1, value=b""), message(8, None), message(9, None, value=None)])
+    consumer = ScheduledConsumer(topic, loader, folder / "state")
+    if dies:
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(loader.quarantine, "append", outage)
+            consumer.run(cap=None)
+    assert consumer.run(cap=None) == 3
+    assert (offsets_in(loader.target), markers_of(consumer)) == ([1, 1, 8], {0: 5, 1: 7, None: 9})
+    assert rows_of(loader.quarantine.read(), "msg_offset", "reason", "field_count") == [
+        (0, "null_value", None),
+        (1, "too_few_fields", 1),
+        (5, "invalid_utf8", None),
+        (5, "too_many_fields", 5),
+        (7, "too_few_fields", 1),
+        (9, "null_value", None),
+    ]
+
+
 def test_a_malformed_message_stops_only_its_partition(topic, loader, folder):
     deliver(topic, [message(0), message(1, value=b"\xff"), message(2), message(7, partition=1)])
     consumer = ScheduledConsumer(topic, loader, folder / "state", on_error="stop")

contact_position_backfill: decode once and rank only what is needed

Symptom: Each backfill decoded the topic twice and made three passes to rank each side, even when every message already had its row.
Evidence: Two backfills made 4 topic scans, 24 scans in all and 52 stages. Cutting every group of equal contacts into blocks shuffled 436,982 summaries for 446,821 rows.
Fix: Messages without a row are stored once and serve both pairing and restoring; a repeat that finds none stops there. Only groups too large for one task are measured and cut into blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 517 s, shuffle 3.22 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.73 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 187 -> 185 MB; at 6 GB of input CPU 2258 -> 1644 s, shuffle 19.48 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 24.28 -> 16.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 445 -> 336 MB; with hot keys, at 1 GB of input CPU 692 -> 481 s, shuffle 3.22 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 187 -> 185 MB.

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import digest, quoted
-from loadbay.operators.joins import stacked
+from loadbay.operators.joins import broadcast_if_small, lookup, stacked
 from loadbay.operators.ordering import count_after, measured_order, with_running
 from loadbay.operators.records import CONTACT_FORMAT, RecordFormat, accepted, decode_messages
 from loadbay.schemas import POSITION
 from loadbay.sinks.catalog import CatalogTarget
 from loadbay.storage import materialize, materialize_measured, temporary_results
 
+# Up to this many equal rows are ranked in one task. Larger groups are cut into blocks.
+MAX_UNCUT_ROWS = 16_384
+
 
 def backfill_positions(
     target: CatalogTarget,
@@ -33,10 +36,14 @@ def backfill_positions(
     rows = stacked(target.read(), valid.select(*POSITION, F.lit("").alias("origin")).limit(0))
     with temporary_results():
         # A loader may have noted partition and offset already, though never the topic.
-        unplaced = rows.where("msg_offset IS NULL").select("date_created", "id", *fields)
-        unclaimed = valid.join(rows, position[1:], "left_anti")
-        pairs = _ranked(unplaced, fields, "date_created", "id").join(
-            _ranked(unclaimed, fields, "msg_ts", *position[1:]), ["content", "newer"]
+        unclaimed = _with_content(valid.join(rows, position[1:], "left_anti"), fields)
+        unclaimed, unclaimed_count = materialize_measured(unclaimed, F.count("*"))
+        if is_traced and not unclaimed_count:
+            return 0
+        unplaced = _with_content(rows.where("msg_offset IS NULL"), fields)
+        unplaced = materialize(unplaced.select("date_created", "id", "_content"))
+        pairs = _ranked(unplaced, "date_created", "id").join(
+            _ranked(unclaimed.drop(*fields), "msg_ts", *position[1:]), ["_content", "newer"]
         )
         found = pairs.select("id", F.struct(*POSITION).alias("found"))
         found, count = materialize_measured(found, F.count("*"))
@@ -46,12 +53,21 @@ def backfill_positions(
             origin = F.nvl2("found", F.lit("paired"), earlier)
             traced = rows.join(found, "id", "left").withColumns({**places, "origin": origin})
             target.replace(traced.select(*map(quoted, rows.columns)))
-    lost = valid.join(target.read(), position[1:], "left_anti").drop("msg_ts").distinct()
-    return target.load(lost.withColumn("origin", F.lit("restored")), load_time=load_time)
+        lost = unclaimed.select(*POSITION, *fields).join(target.read(), position[1:], "left_anti")
+        restored = lost.distinct().withColumn("origin", F.lit("restored"))
+        return target.load(restored, load_time=load_time)
 
 
-def _ranked(rows: DataFrame, fields: Sequence[str], *order: str) -> DataFrame:
-    """Each distinct row with a digest for its fields, and the count of ``newer`` equal ones."""
+def _with_content(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add a digest of the fields, in which null counts as empty."""
     content = digest(F.to_json(F.array(*(F.concat_ws("", quoted(name)) for name in fields))))
-    narrow = materialize(rows.withColumn("content", content).drop(*fields).distinct())
-    return with_running(narrow, measured_order(narrow, ["content"], *order), newer=count_after())
+    return rows.withColumn("_content", content)
+
+
+def _ranked(rows: DataFrame, *order: str) -> DataFrame:
+    """Each distinct row with the count of ``newer`` ones that have its content."""
+    sizes = rows.groupBy("_content").count()
+    large = broadcast_if_small(sizes.where(F.col("count") > MAX_UNCUT_ROWS))
+    marked, is_large = lookup(rows, large, ["_content"], "left"), F.isnotnull("count")
+    ordering = measured_order(marked.where(is_large), ["_content"], *order).cutting_only(is_large)
+    return with_running(marked.distinct(), ordering, newer=count_after()).drop("count")

@@ -4,11 +4,12 @@ import pytest
 
 from loadbay import storage
 from loadbay.cli import main
-from loadbay.jobs import reclaim
+from loadbay.jobs import backfill, reclaim
 from loadbay.jobs.backfill import backfill_positions
 from loadbay.jobs.erasure import ContactStore, erase, requested_erasures
 from loadbay.sinks.folder import FolderTable
 from loadbay.sinks.versions import Versions
+from loadbay.sources.datasets import TABLE_SCHEMAS
 from loadbay.storage import SharedPath, materialize, remove_own, temporary_results
 from tests.builders import (
     CONTACT_SCHEMA,
@@ -48,6 +49,37 @@ def test_rows_are_paired_from_the_newest_on_and_lost_messages_restored(namespace
     ]
 
 
+def test_a_backfill_reads_the_topic_once_and_a_repeat_ranks_nothing(namespace, folder, scans_of):
+    target = namespace.target("contacts")
+    target.load(frame(CONTACT_SCHEMA, [("a", "", "", ""), ("b", "", "", "")]))
+    sent = materialize(messages([message(0, value=b"a;;;"), message(1)]), folder / "broker")
+    assert (backfill_positions(target, sent), scans_of(folder / "broker")) == (1, 1)
+    assert (backfill_positions(target, sent), scans_of(target.root)) == (0, 1)
+
+
+@pytest.mark.parametrize("max_uncut_rows", [2, 100])
+def test_odd_rows_are_paired_alike_in_whole_and_cut_groups(namespace, monkeypatch, max_uncut_rows):
+    monkeypatch.setattr(backfill, "MAX_UNCUT_ROWS", max_uncut_rows)
+    names = [(1, "a"), (2, "a"), (3, "a"), (3, "a"), (4, "a"), (5, None), (None, "b")]
+    stored = [(key, at(0), name, None, "", "") for key, name in names]
+    target = namespace.target("contacts")
+    target.append(frame(TABLE_SCHEMAS["contact_records"], stored))
+    values = [b"a;;;", b"a;;;", b"a;;;", b";;;", b";;;", b"b;;;", b"", None]
+    sent = messages(2 * [message(offset, value=value) for offset, value in enumerate(values)])
+    assert [backfill_positions(target, sent), backfill_positions(target, sent)] == [2, 0]
+    rows = target.read().fillna(-1)
+    old = rows_of(rows.where("origin != 'restored'"), "id", "msg_offset")
+    assert old == [(-1, -1), (1, -1), (2, 0), (3, 1), (3, 1), (4, 2), (5, 4)]
+    assert rows_of(rows.where("origin = 'restored'"), "msg_offset", "name") == [(3, ""), (5, "b")]
+
+
+def test_a_backfill_without_messages_still_marks_the_rows(namespace):
+    target = namespace.target("contacts")
+    target.load(frame(CONTACT_SCHEMA, [("a", "", "", "")]))
+    assert backfill_positions(target, messages([])) == 0
+    assert rows_of(target.read(), "msg_offset", "origin") == [(None, "unpaired")]
+
+
 def test_a_request_covers_what_its_sender_sent_to_the_partition_before():
     sent = [
         message(1, key=b"k", value=b";;; A@x "),

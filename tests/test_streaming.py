@@ -144,6 +144,39 @@ def test_deliveries_are_matched_whichever_side_comes_first(topic, runner, folder
     assert matches == [(1, 2), (2, 2), (3, 0)]
 
 
+def test_a_delivery_check_reads_its_log_twice_a_batch(topic, runner, folder, namespace, scans_of):
+    queued = frame(TABLE_SCHEMAS["outbound_contacts"], [(1, at(0), *record(0).decode().split(";"))])
+    queue, table = Playback.of_rows(queued, folder / "queue"), namespace.table("deliveries")
+    queue.deliver()
+    deliver(topic, [message(0)])
+    streams = queue.stream(queued.schema), topic.stream()
+    monitors.check_deliveries(*streams, table, runner).awaitTermination()
+    assert scans_of(runner.state / "events") == 2
+    assert rows_of(table.read(), "contact_id", "match_count") == [(1, 1)]
+
+
+@pytest.mark.usefixtures("frequent_consolidation")
+def test_odd_contacts_are_matched_across_midnight(topic, runner, folder, namespace, monkeypatch):
+    contacts_at = [(1, at(-1), None), (1, at(-1), ""), (2, at(-1), "a"), (None, at(-1), "b")]
+    rows = [(*contact, None, "", None) for contact in [*contacts_at, (3, None, "")]]
+    queued = frame(TABLE_SCHEMAS["outbound_contacts"], rows)
+    queue = Playback.of_rows(queued, folder / "queue", lots=1)
+    queue.deliver()
+
+    def check(*arriving: tuple) -> list[tuple]:
+        deliver(topic, arriving)
+        streams = queue.stream(queued.schema), topic.stream()
+        monitors.check_deliveries(*streams, namespace.table("t"), runner).awaitTermination()
+        return rows_of(namespace.table("t").read(), "contact_id", "match_count")
+
+    assert check(message(0, value=None), message(1, value=b"")) == [(1, 0), (2, 0)]
+    assert check(message(2, value=b";;;"), message(2, value=b";;;")) == [(1, 1), (2, 0)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
+        patch.setattr(monitors, "store_for_lookups", outage)
+        check(message(2, value=b";;;"), message(299, value=b"a;;;"), message(300, value=b"a;;;"))
+    assert check() == [(1, 1), (2, 1)]
+
+
 def test_a_very_late_message_makes_only_its_own_day_be_read(topic, runner, folder, namespace):
     queued = frame(TABLE_SCHEMAS["outbound_contacts"], [])
     queue = Playback.of_rows(queued, folder / "queue").stream(queued.schema)
